@@ -1,0 +1,52 @@
+"""Fetching many pages and landing the answers."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weirhouse import storage
+from weirhouse.operators.execution import union_all
+from weirhouse.sources.web import Service
+
+
+@dataclass(frozen=True)
+class FetchRun:
+    """A finished fetch. ``outcomes`` has each request with the ``attempts``, ``status``, ``ok`` and landed ``body``
+    of its last attempt."""
+
+    run_id: str
+    folder: str
+    outcomes: DataFrame
+
+    def answers(self) -> DataFrame:
+        """The requests that succeeded."""
+        return self.outcomes.where("ok")
+
+    def failures(self) -> DataFrame:
+        """The requests that failed on every attempt."""
+        return self.outcomes.where("NOT ok").drop("body")
+
+
+def fetch(requests: DataFrame, service: Service, landing_folder: str, attempts: int = 2) -> FetchRun:
+    """Request each distinct row's ``url``, asking again for those that did not answer with status 200.
+
+    Each attempt is written under a new run folder before anything reads it, so Spark never repeats a request to
+    recompute a result. A failure keeps its status but no body, and does not stop the other requests.
+    """
+    run_id = storage.new_run_id()
+    folder = f"{landing_folder}/run_{run_id}"
+    pending, outcomes = requests.distinct(), []
+    for attempt in range(1, attempts + 1):
+        ok = F.col("status").eqNullSafe(200)
+        answers = service.answer(pending, attempt).select(
+            *requests.columns,
+            F.lit(attempt).alias("attempts"),
+            "status",
+            ok.alias("ok"),
+            F.when(ok, F.col("body")).alias("body"),
+        )
+        landed = storage.write_and_read(answers, f"{folder}/attempt_{attempt}")
+        outcomes.append(landed if attempt == attempts else landed.where("ok"))
+        pending = landed.where("NOT ok").select(*requests.columns)
+    return FetchRun(run_id, folder, union_all(outcomes))

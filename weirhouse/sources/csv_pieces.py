@@ -1,0 +1,106 @@
+"""Reading a large CSV file with many tasks.
+
+A line break ends a record only if an even number of quotes precedes it in the file. The first pass counts the
+quotes in each byte range and notes where records would end under either parity. A running sum over the ranges then
+tells which case holds, and the second pass reads whole records only. No file content is shuffled.
+"""
+
+import codecs
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from weirhouse import storage
+
+_RANGES_PER_TASK = 16
+_QUOTE, _COMMA, _LF, _CR = b'",\n\r'
+
+_CASE = pa.struct({"first_end": pa.int64(), "last_end": pa.int64(), "lines": pa.int64(), "stray_quote": pa.bool_()})
+_OUTLINE = pa.struct({"quotes": pa.int64(), "cases": pa.list_(_CASE)})
+_OUTLINE_DDL = (
+    "struct<quotes bigint, cases array<struct<first_end bigint, last_end bigint, lines bigint, stray_quote boolean>>>"
+)
+
+
+def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut files, given by ``path`` and ``length``, into small CSV files that each repeat the header.
+
+    Returns ``path``, ``records_before`` and the piece's bytes as ``content``. A quote inside an unquoted field would
+    make the record ends ambiguous, so it fails the query.
+    """
+    ranges = files.selectExpr("path", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, ranges.count() // _RANGES_PER_TASK)
+
+    def outline_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = [_outline(row["path"], row["start"], piece_bytes) for row in batch.to_pylist()]
+            yield batch.append_column("outline", pa.array(outlines, _OUTLINE))
+
+    outlined = ranges.repartition(tasks).mapInArrow(
+        outline_ranges, f"path string, length bigint, start bigint, outline {_OUTLINE_DDL}"
+    )
+
+    in_file = Window.partitionBy("path")
+    earlier = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    starts_in_quotes = F.coalesce(F.sum("outline.quotes").over(earlier), F.lit(0)) % 2
+    pieces = (
+        outlined.withColumn("actual", F.get("outline.cases", starts_in_quotes.cast("int")))
+        .where("assert_true(NOT actual.stray_quote, concat('A quote stands inside a field of ', path)) IS NULL")
+        .select(
+            "path",
+            F.coalesce(F.min("actual.first_end").over(in_file), "length").alias("header_end"),
+            F.coalesce(F.max("actual.last_end").over(earlier), F.lit(0)).alias("begin"),
+            F.expr(f"IF(start + {piece_bytes} >= length, length, actual.last_end)").alias("end"),
+            F.greatest(F.sum("actual.lines").over(earlier) - 1, F.lit(0)).alias("records_before"),
+        )
+        .where("end > begin")
+    )
+    return pieces.repartition(tasks).mapInArrow(_read_pieces, "path string, records_before bigint, content binary")
+
+
+def _read(path: str, begin: int, end: int) -> bytes:
+    filesystem, inner = storage.task_filesystem(path)
+    with filesystem.open_input_file(inner) as file:
+        return file.read_at(end - begin, begin)
+
+
+def _outline(path: str, start: int, size: int) -> dict:
+    """Describe one byte range twice: as if it began outside quotes, and as if it began inside."""
+    look_back = min(start, 8)
+    raw = _read(path, start - look_back, start + size)
+    if look_back == start and raw.startswith(codecs.BOM_UTF8):
+        raw = raw.replace(codecs.BOM_UTF8, b"\n\n\n", 1)
+    data = np.frombuffer(b"\n\n" + raw, np.uint8)
+    first = look_back + 2
+
+    quotes = first + np.flatnonzero(data[first:] == _QUOTE)
+    breaks = first + np.flatnonzero(data[first:] == _LF)
+    ends_empty_line = (data[breaks - 1] == _LF) | ((data[breaks - 1] == _CR) & (data[breaks - 2] == _LF))
+    breaks = breaks[~ends_empty_line]
+
+    cases = []
+    for inside in (0, 1):
+        ends = start + 1 - first + breaks[np.searchsorted(quotes, breaks) % 2 == inside]
+        before_opening_quotes = data[quotes[inside::2] - 1]
+        cases.append(
+            {
+                "first_end": ends[0] if len(ends) else None,
+                "last_end": ends[-1] if len(ends) else None,
+                "lines": len(ends),
+                "stray_quote": not np.isin(before_opening_quotes, (_COMMA, _LF, _QUOTE)).all(),
+            }
+        )
+    return {"quotes": len(quotes), "cases": cases}
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in batch.to_pylist():
+            header = _read(piece["path"], 0, piece["header_end"]) if piece["begin"] else b""
+            content = header + _read(piece["path"], piece["begin"], piece["end"])
+            yield pa.RecordBatch.from_pylist(
+                [{"path": piece["path"], "records_before": piece["records_before"], "content": content}]
+            )
