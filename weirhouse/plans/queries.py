@@ -6,40 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse import schemas, storage
-from weirhouse.jobs.catalog import refresh_catalog
-from weirhouse.operators.execution import map_concurrently, spread
+from weirhouse import storage
+from weirhouse.operators.execution import spread
 from weirhouse.plans import build, marts, quality_by_year, staging
 from weirhouse.plans.calendar import FIRST_DAY
 from weirhouse.sinks.database import Database, DatabaseTable
-from weirhouse.sources.tables import read_table, table_path
+from weirhouse.sources.tables import read_table
 from weirhouse.sources.uploads import read_uploads
-from weirhouse.sources.weather import observations
 from weirhouse.warehouse import Warehouse
 
 
-def register_sources(warehouse: Warehouse, data_dir: str, views: Iterable[str] = staging.MODELS) -> None:
-    """Provide the raw tables behind ``views`` from a folder of Parquet tables.
-
-    Most are used where they lie. Live weather is read out of the poll log, and the two residential datasets out of
-    the catalogue's answers.
-    """
-    spark = warehouse.spark
-
-    def register(source: str) -> None:
-        if source == "weather_5min":
-            warehouse.raw(source).replace(observations(spread(read_table(spark, data_dir, "weather_polls"))))
-        elif source in ("single_family", "multi_family"):
-            refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse, [source], schemas.RAW_TABLES)
-        else:
-            warehouse.raw(source).attach(table_path(data_dir, source))
-
-    map_concurrently(spark, register, dict.fromkeys(map(staging.source_of, views)))
-
-
 def _warehouse_for(spark: SparkSession, data_dir: str, views: Iterable[str]) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    register_sources(warehouse, data_dir, views)
+    build.register_sources(warehouse, data_dir, views)
     return warehouse
 
 
