@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.analytics import consumption, measurements, stations, water_and_weather, water_quality, weather
+from weirhouse.operators.execution import spread
 from weirhouse.sources.tables import read_table, read_tables
 from weirhouse.warehouse import Warehouse
 
@@ -21,13 +22,14 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store laboratory and field measurements as one typed table, and return its rows."""
     table = Warehouse.scratch(spark).mart("measurements")
-    table.replace(measurements.unify(*read_tables(spark, data_dir, "lab_results", "field_results")))
+    sources = read_tables(spark, data_dir, "lab_results", "field_results")
+    table.replace(measurements.unify(*(spread(rows, "sample_code") for rows in sources)))
     return table.read()
 
 
 def latest_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent laboratory result of each station and parameter."""
-    return measurements.latest_results(read_table(spark, data_dir, "lab_results"))
+    return measurements.latest_results(spread(read_table(spark, data_dir, "lab_results"), "station_id", "parameter"))
 
 
 def sample_mineral_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,11 @@ def name_history(*measurements: DataFrame) -> DataFrame:
     names = dated(written).groupBy("station_id", "sample_time").agg(F.max("station_name").alias("station_name"))
     versions = stretches(
         names,
-        Timeline(["station_id"], "sample_time", block="year(sample_time)"),
+        Timeline(["station_id"], "sample_time", block="date(sample_time)"),
         same=["station_name"],
         measures={"sample_times": (F.sum, F.lit(1))},
     )
-    by_start = Timeline(["station_id"], "first_time", block="year(first_time)")
+    by_start = Timeline(["station_id"], "first_time", block="date(first_time)")
     return with_earlier(storage.materialize(versions), by_start, "earlier_versions", F.sum, F.lit(1)).selectExpr(
         "station_id",
         "int(coalesce(earlier_versions, 0) + 1) AS version_no",

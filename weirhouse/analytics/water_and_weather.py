@@ -7,20 +7,20 @@ from weirhouse import storage
 from weirhouse.analytics import stations, weather
 from weirhouse.analytics.measurements import dated, having, of_parameter
 from weirhouse.analytics.weather import PLACE
-from weirhouse.functions.geo import is_position
+from weirhouse.functions.geo import distance_km, is_position
 from weirhouse.functions.times import local_date, local_from_epoch
 from weirhouse.operators.execution import with_parsed
 from weirhouse.operators.joins import join_lookup
-from weirhouse.operators.medians import MEAN_OF_MIDDLES, aggregate_with_middle
-from weirhouse.operators.nearest import nearest_places
+from weirhouse.operators.medians import MEAN_OF_MIDDLES, by_group_size
+from weirhouse.operators.nearest import with_nearest
 
 POSITION = ("latitude", "longitude")
 
 
 def station_places(register: DataFrame, history: DataFrame) -> DataFrame:
     """Each position of each station with the nearest place that has weather history, and its ``distance_km``."""
-    positions = stations.positions(register)
-    return join_lookup(positions, nearest_places(positions, history), POSITION)
+    matched = with_nearest(stations.positions(register), history, how="inner")
+    return matched.withColumn("distance_km", F.expr(distance_km(*POSITION, *PLACE)))
 
 
 def visits_with_weather(field_results: DataFrame, history: DataFrame, look_back_hours: int = 3) -> DataFrame:
@@ -33,7 +33,7 @@ def visits_with_weather(field_results: DataFrame, history: DataFrame, look_back_
     placed = having(field_results, ["station_id"]).where(is_position(*POSITION))
     written = placed.select("station_id", "sample_date", *POSITION).distinct()
     visits = dated(written).select("station_id", "sample_time", *POSITION).distinct()
-    visits = join_lookup(visits, nearest_places(placed, having(history, ["dt"])), POSITION, "left")
+    visits = with_nearest(visits, having(history, ["dt"]))
 
     valid_until = f"local_time + INTERVAL {look_back_hours} HOURS"
     half_days = (
@@ -66,14 +66,14 @@ def turbidity_by_prior_rain(field_results: DataFrame, history: DataFrame, days:
         .groupBy(*PLACE, F.date_add("rain_day", "lag").alias("day"))
         .agg(F.zeroifnull(F.sum("rain_1h")).alias("prior_rain"))
     )
-    placed = join_lookup(dated(readings), nearest_places(readings, having(history, ["dt"])), POSITION)
+    placed = with_nearest(dated(readings), having(history, ["dt"]))
     joined = join_lookup(placed.withColumn("day", F.col("sample_time").cast("date")), prior_rain, [*PLACE, "day"])
-    summary = aggregate_with_middle(
-        storage.materialize(joined.selectExpr("county_name", "prior_rain > 0 AS after_rain", "fdr_result", "prior_rain")),
-        ["county_name", "after_rain"],
-        "fdr_result",
-        F.count("*").alias("readings"),
-        F.avg("prior_rain").alias("mean_prior_rain_mm"),
+    joined = storage.materialize(
+        joined.selectExpr("county_name", "prior_rain > 0 AS after_rain", "fdr_result", "prior_rain")
+    )
+    keys = ["county_name", "after_rain"]
+    summary = by_group_size(joined, keys).aggregate(
+        keys, "fdr_result", F.count("*").alias("readings"), F.avg("prior_rain").alias("mean_prior_rain_mm")
     )
     return summary.selectExpr(
         "county_name", "after_rain", "readings", f"{MEAN_OF_MIDDLES} AS median_ntu", "mean_prior_rain_mm"

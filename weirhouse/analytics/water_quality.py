@@ -9,13 +9,7 @@ from weirhouse.functions.lab import is_non_detect
 from weirhouse.functions.text import number
 from weirhouse.operators.execution import with_parsed
 from weirhouse.operators.joins import join_lookup
-from weirhouse.operators.medians import (
-    MEAN_OF_MIDDLES,
-    aggregate_with_middle,
-    large_groups,
-    middle_of_sorted,
-    middles_by_slices,
-)
+from weirhouse.operators.medians import MEAN_OF_MIDDLES, by_group_size, middle_of_sorted, middles_by_slices
 from weirhouse.operators.sequences import Timeline, stretches
 from weirhouse.plans.calendar import FIRST_DAY
 
@@ -27,28 +21,34 @@ _NORMAL_MAD = 0.6745
 
 def county_years(results: DataFrame) -> DataFrame:
     """Counts and the least, mean, median and greatest value by county, parameter, units and year."""
-    rows = with_parsed(dated(having(results, ["parameter"])), amount=number("result"))
-    keys = ["county_name", "parameter", "units", "sample_year"]
-    summary = aggregate_with_middle(
-        rows.withColumn("sample_year", F.year("sample_time")),
-        keys,
+
+    def read(rows: DataFrame) -> DataFrame:
+        return with_parsed(dated(rows), sample_year="year(sample_time)", amount=number("result"))
+
+    keys = ["county_name", "parameter", "units"]
+    groups = by_group_size(having(results, ["parameter"]), keys).map(read)
+    summary = groups.aggregate(
+        [*keys, "sample_year"],
         "amount",
         F.count("*").alias("results"),
-        F.count_distinct("station_id").alias("stations"),
         F.count_if(F.expr(is_non_detect("result"))).alias("non_detects"),
         F.count("amount").alias("measured"),
         F.min("amount").alias("min_value"),
         F.avg("amount").alias("mean_value"),
         F.max("amount").alias("max_value"),
+        distinct_counts={"stations": "station_id"},
     )
-    return summary.selectExpr("* EXCEPT (middle, max_value)", f"{MEAN_OF_MIDDLES} AS median_value", "max_value")
+    counts = ("results", "stations", "non_detects", "measured")
+    values = ("min_value", "mean_value", f"{MEAN_OF_MIDDLES} AS median_value", "max_value")
+    return summary.selectExpr(*keys, "sample_year", *counts, *values)
 
 
 def top_stations(results: DataFrame, how_many: int = 5) -> DataFrame:
     """The stations with the highest lower median of each county, parameter and units; smaller ids win ties."""
     league = ["county_name", "parameter", "units"]
     keys = [*league, "station_id"]
-    medians = aggregate_with_middle(numeric(having(results, keys)), keys, "amount", F.count("*").alias("measured"))
+    groups = by_group_size(having(results, keys), keys).map(numeric)
+    medians = groups.aggregate(keys, "amount", F.count("*").alias("measured"))
     rank = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("median_value"), "station_id"))
     return (
         medians.withColumn("median_value", F.col("middle.lower"))
@@ -62,9 +62,10 @@ def trends(results: DataFrame, least_years: int = 5) -> DataFrame:
 
     Both compare every two years of a series. The calendar bounds those, so they are worked out inside its one row.
     """
-    rows = dated(numeric(having(results, SERIES))).withColumn("year", F.year("sample_time"))
     series = (
-        aggregate_with_middle(rows, [*SERIES, "year"], "amount")
+        by_group_size(having(results, SERIES), SERIES)
+        .map(lambda rows: dated(numeric(rows)).withColumn("year", F.year("sample_time")))
+        .aggregate([*SERIES, "year"], "amount")
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("year", F.col("middle.lower").alias("value")))).alias("points"))
         .where(F.size("points") >= least_years)
@@ -83,14 +84,11 @@ def trends(results: DataFrame, least_years: int = 5) -> DataFrame:
 
 def outliers(results: DataFrame, least_rows: int = 10, threshold: float = 3.5) -> DataFrame:
     """The results whose modified z-score, from their own series' median and median deviation, passes a threshold."""
-    rows = numeric(having(results, SERIES)).select(*SERIES, "sample_code", "amount")
-    large = large_groups(rows, SERIES)
-    if large is None:
-        described = _with_spread_in_arrays(rows, least_rows)
-    else:
-        in_large = storage.materialize(join_lookup(rows, large, SERIES, "left_semi"))
-        described = _with_spread_in_arrays(join_lookup(rows, large, SERIES, "left_anti"), least_rows)
-        described = described.unionByName(_with_spread_by_slices(in_large, least_rows))
+    groups = by_group_size(having(results, SERIES), SERIES)
+    groups = groups.map(lambda rows: numeric(rows).select(*SERIES, "sample_code", "amount"))
+    described = _with_spread_in_arrays(groups.small, least_rows)
+    if groups.large is not None:
+        described = described.unionByName(_with_spread_by_slices(storage.materialize(groups.large), least_rows))
     score = F.try_divide(_NORMAL_MAD * (F.col("amount") - F.col("series_median")), F.col("series_mad"))
     return described.withColumn("score", score).where(F.abs("score") > threshold)
 
@@ -111,7 +109,8 @@ def _with_spread_by_slices(rows: DataFrame, least_rows: int) -> DataFrame:
     medians = storage.materialize(medians.selectExpr(*SERIES, "middle.lower AS series_median"))
     centred = join_lookup(rows, medians, SERIES)
     deviations = middles_by_slices(centred.selectExpr("*", "abs(amount - series_median) AS distance"), SERIES, "distance")
-    return join_lookup(centred, deviations.selectExpr(*SERIES, "middle.lower AS series_mad"), SERIES)
+    spreads = medians.join(deviations.selectExpr(*SERIES, "middle.lower AS series_mad"), list(SERIES))
+    return join_lookup(rows, storage.materialize(spreads), SERIES)
 
 
 def exceedances(results: DataFrame, parameter: str = "Nitrate", units: str = "mg/L", limit: float = 10) -> DataFrame:

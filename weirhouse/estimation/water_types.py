@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from weirhouse import storage
 from weirhouse.analytics.measurements import having, numeric
-from weirhouse.operators.medians import MEAN_OF_MIDDLES, aggregate_with_middle
+from weirhouse.operators.medians import MEAN_OF_MIDDLES, by_group_size
 
 MINERALS = ("Calcium", "Magnesium", "Sodium", "Chloride", "Sulfate", "Alkalinity")
 SHARES = tuple(f"{mineral.lower()}_share" for mineral in MINERALS)
@@ -20,7 +20,8 @@ _MAX_PASSES = 50
 def mineral_shares(results: DataFrame) -> DataFrame:
     """For each station that has all six minerals, each one's median in mg/L as a share of the six medians' sum."""
     minerals = having(results, ["station_id"]).where(F.col("parameter").isin(*MINERALS) & (F.col("units") == "mg/L"))
-    medians = aggregate_with_middle(numeric(minerals).where("amount > 0"), ["station_id", "parameter"], "amount")
+    groups = by_group_size(minerals, ["station_id"]).map(lambda rows: numeric(rows).where("amount > 0"))
+    medians = groups.aggregate(["station_id", "parameter"], "amount")
     median = F.expr(MEAN_OF_MIDDLES)
     shares = [
         (F.sum(F.when(F.col("parameter") == mineral, median)) / F.sum(median)).alias(share)

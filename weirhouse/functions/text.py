@@ -44,8 +44,8 @@ def integer(text: str) -> str:
 
 def number(text: str) -> str:
     """The finite double that the text spells, else null."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE {_NUMBER} AND abs({value}) < double('infinity') THEN {value} END"
+    # Modulo infinity keeps a finite number and turns an overflowed one into NaN, so the text is parsed only once.
+    return f"CASE WHEN {text} RLIKE {_NUMBER} THEN nanvl(try_cast({text} AS DOUBLE) % double('infinity'), NULL) END"
 
 
 def boolean(text: str) -> str:
@@ -62,16 +62,14 @@ def shortest_text(value: str) -> str:
     """The shortest text that reads back as the same double: ``10``, ``0.0001``, ``2.5e-05``, ``1e+15``."""
     # Spark prints an exponent below 0.001 and from 1e7; a decimal spells those ranges out.
     positional = (
-        f"CASE WHEN {value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7) THEN string({value}) "
-        f"ELSE string(CAST({value} AS DECIMAL(38, 22))) END"
+        f"IF({value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7), "
+        f"string({value}), string(try_cast({value} AS DECIMAL(38, 22))))"
     )
-    short, longer, longest = (f"format_string('%.{digits}e', {value})" for digits in (14, 15, 16))
-    scientific = (
-        f"CASE WHEN double({short}) = {value} THEN {short} "
-        f"WHEN double({longer}) = {value} THEN {longer} ELSE {longest} END"
+    precise_enough = " ".join(
+        f"WHEN try_cast(format_string({form}, {value}) AS DOUBLE) = {value} THEN {form}" for form in ("'%.14e'", "'%.15e'")
     )
+    scientific = f"format_string(CASE {precise_enough} ELSE '%.16e' END, {value})"
     return (
-        f"CASE WHEN {value} = 0 OR (abs({value}) >= 1e-4 AND abs({value}) < 1e15) "
-        f"THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {positional})) "
-        f"WHEN {value} IS NOT NULL THEN regexp_replace({scientific}, '[.]?0*e', 'e') END"
+        f"IF({value} != 0 AND (abs({value}) < 1e-4 OR abs({value}) >= 1e15), "
+        f"regexp_replace({scientific}, '[.]?0*e', 'e'), trim(TRAILING '.' FROM trim(TRAILING '0' FROM {positional})))"
     )

@@ -23,22 +23,20 @@ MONTH_NAMES = (
     "December",
 )
 
-_OFFSET = r"(?: ?[+-]\d\d(?::?\d\d)?)?"
-_MONTH_FIRST_PARTS = literal(r"^ *(\d+)/(\d+)/(\d+)")
+_MONTH_FIRST = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d(?::\d\d)?)?"
+_ISO = r"(?!0000)(\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
+_OFFSET_AND_ZONE = r"(?: *[+-]\d\d(?::?\d\d)?)? *..."
 
 
-def wall_time(text: str, ignore_offset: bool = False) -> str:
+def wall_time(text: str, ending: str = " *") -> str:
     """The time named by ISO (``2024-03-10T02:30``) or month-first (``3/10/2024 2:30``) text, else null.
 
-    A date alone means midnight. With ``ignore_offset``, an offset such as ``-0800`` may follow and has no effect.
+    A date alone means midnight. The regular expression ``ending`` matches whatever must follow the time.
     """
-    offset = _OFFSET if ignore_offset else ""
-    iso = literal(rf"^ *(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?{offset})?)? *\z")
-    month_first = literal(rf"^ *\d\d?/\d\d?/(?!0000)\d{{4}}(?: \d\d?:\d\d(?::\d\d{offset})?)? *\z")
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE {month_first} THEN regexp_replace({text}, {_MONTH_FIRST_PARTS}, '$3-$1-$2') "
-        f"WHEN {text} RLIKE {iso} THEN {text} END AS TIMESTAMP_NTZ)"
-    )
+    # One substitution checks the shape and puts month-first parts in ISO order. It leaves two stray dashes before
+    # ISO text, and nothing but those of any other text.
+    shapes = literal(rf"(?s)^(?: *(?:{_MONTH_FIRST}|{_ISO}){ending}\z|.*)")
+    return f"try_cast(trim(LEADING '-' FROM regexp_replace({text}, {shapes}, '$3-$1-$2$4$5')) AS TIMESTAMP_NTZ)"
 
 
 def wall_date(text: str) -> str:
@@ -58,8 +56,8 @@ def named_month_start(month_name: str, day_in_year: str) -> str:
 
 
 def suffixed_wall_time(text: str) -> str:
-    """The wall-clock part of text such as ``2024-03-10 09:00:00 +0000 UTC``, else null."""
-    return wall_time(f"substr({text}, 1, length({text}) - 3)", ignore_offset=True)
+    """The wall-clock part of text such as ``2024-03-10 09:00:00 -0800 PST``, else null. The offset is not applied."""
+    return wall_time(text, _OFFSET_AND_ZONE)
 
 
 def utc_from_epoch(seconds: str) -> str:

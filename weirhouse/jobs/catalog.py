@@ -37,7 +37,7 @@ def fetch_catalog(pages: DataFrame, service: Service, warehouse: Warehouse) -> D
 def land_records(responses: DataFrame, landing_folder: str) -> DataFrame:
     """Write the answers' records as JSON lines into a new run folder, by dataset, and return a scan of them."""
     folder = f"{landing_folder}/run_{storage.new_run_id()}"
-    found = json_records.records(responses.select("dataset", "status", "body")).select("record", "dataset")
+    found = json_records.records(spread(responses, "url")).select("record", "dataset")
     found.write.partitionBy("dataset").json(folder)
     return responses.sparkSession.read.schema(found.schema).json(folder)
 
@@ -64,7 +64,7 @@ def refresh_catalog(
     A table has the ``declared`` columns, present or not, and one of an inferred type for every other key. A dataset
     with neither declared columns nor records is skipped. Keys whose cleaned names collide fail the job.
     """
-    records = land_records(spread(responses.where(F.col("dataset").isin(*datasets))), warehouse.landing("catalog"))
+    records = land_records(responses.where(F.col("dataset").isin(*datasets)), warehouse.landing("catalog"))
 
     keys: dict[str, dict[str, str]] = defaultdict(dict)
     columns = {dataset: dict((declared or {}).get(dataset, {})) for dataset in datasets}
@@ -88,7 +88,7 @@ def refresh_catalog(
 def export_csv(responses: DataFrame, folder: str) -> dict[str, CsvBatches]:
     """Write each dataset's records as headered CSV, with its keys as written and in order, to a folder of its own."""
     spark = responses.sparkSession
-    records = land_records(spread(responses), storage.scratch_folder(spark, "catalog"))
+    records = land_records(responses, storage.scratch_folder(spark, "catalog"))
     headers: dict[str, list[str]] = defaultdict(list)
     for dataset, key in sorted(json_records.dataset_fields(records).collect()):
         headers[dataset].append(key)

@@ -31,7 +31,7 @@ def load_folder(folder: str, target: Table, columns: Columns, clean_names: bool
 
     All files are written in one job, so a bad file stores nothing. Loading the same folder again doubles its rows.
     """
-    return load_files(CsvFiles.from_paths(target.spark, folder, clean_names), target, columns)
+    return load_files(CsvFiles.from_folder(target.spark, folder, clean_names), target, columns)
 
 
 def load_files(files: CsvFiles, target: Table, columns: Columns, rejected: tuple[str, ...] = ()) -> LoadReport:
@@ -48,7 +48,7 @@ def load_any_folder(folder: str, target: Table, clean_names: bool = True) -> Loa
 
     A file whose column names collide is rejected whole and does not stop the others.
     """
-    files = CsvFiles.from_paths(target.spark, folder, clean_names)
+    files = CsvFiles.from_folder(target.spark, folder, clean_names)
     rejected = tuple(sorted(row.file_name for row in files.colliding().collect()))
     if rejected:
         log.warning("Rejected for colliding column names: %s", ", ".join(rejected))
@@ -71,7 +71,7 @@ def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> Non
 
     Records without a key are skipped.
     """
-    records = CsvFiles.from_paths(target.spark, folder).select(columns, keep=["file_name", "record_no"])
+    records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
     # Caching whole records converts every value, so an unfit one fails the job even in a record that loses.
     with cached(records):
         upsert(_last_per_key(records, key), target, key)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
-from weirhouse.operators.execution import cached
+from weirhouse.operators.execution import cached, spread
 from weirhouse.operators.joins import join_lookup
 from weirhouse.operators.sequences import Timeline, with_earlier
 from weirhouse.sinks.incremental import Increment, append_newer, missing_rows
@@ -17,7 +17,8 @@ _RUNS = Timeline(keys=(), time="run_at", block="CAST(run_at AS DATE)")
 def ingest(postal_codes: DataFrame, service: WeatherService, target: Table, landing_folder: str) -> Increment:
     """Resolve each ``zip``, poll its weather, land the answers under a new run id and load them."""
     polls = service.observe(resolved_locations(postal_codes, service))
-    return load_polls(storage.write_and_read(polls, f"{landing_folder}/run_{storage.new_run_id()}"), target)
+    landed = storage.write_and_read(polls, f"{landing_folder}/run_{storage.new_run_id()}")
+    return load_polls(spread(landed, "poll_id"), target)
 
 
 def load_polls(polls: DataFrame, target: Table) -> Increment:

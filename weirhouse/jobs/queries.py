@@ -8,7 +8,7 @@ from weirhouse.functions.sql import identifier, literal, literals
 from weirhouse.jobs import catalog, csv_load, inbox, live_weather
 from weirhouse.jobs.fetch import fetch
 from weirhouse.operators.execution import map_concurrently, spread, union_all
-from weirhouse.operators.profiling import describe_tables
+from weirhouse.operators.profiling import describe_tables, describe_values
 from weirhouse.sinks.csv_batches import BATCH_SIZE, write_batches
 from weirhouse.sources import json_records, weather
 from weirhouse.sources.csv import CsvFiles
@@ -93,7 +93,7 @@ def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rechunk(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Export all laboratory results as CSV batch files and read them back."""
-    results = spread(read_table(spark, data_dir, "lab_results"))
+    results = spread(read_table(spark, data_dir, "lab_results"), "sample_code")
     return write_batches(results, storage.scratch_folder(spark, "export"), batch_size).read()
 
 
@@ -102,8 +102,7 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replaced = catalog.refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse)
     stored = {dataset: warehouse.raw(dataset).read() for dataset in replaced}
-    described = describe_tables(spark, stored, ["row_count", "filled", "distinct_values", "total"])
-    return described.withColumnRenamed("table_name", "dataset")
+    return describe_values(spark, stored).withColumnRenamed("table_name", "dataset")
 
 
 def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue record, with one row for each field that its dataset has."""
-    return json_records.record_fields(spread(read_table(spark, data_dir, "catalog_responses")))
+    return json_records.record_fields(spread(read_table(spark, data_dir, "catalog_responses"), "url"))
 
 
 def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +162,6 @@ def ingest_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the poll log as usual, then insert and return the observations that came too late for it."""
     target = Warehouse.scratch(spark).raw("weather_5min")
-    polls = spread(read_table(spark, data_dir, "weather_polls"))
+    polls = weather.read_poll_log(spark, data_dir)
     live_weather.load_polls(polls, target)
     return live_weather.backfill(polls, target).select("_pk", "poll_id", "zip", "extracted_at", "run_at")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse import storage
 from weirhouse.functions.sql import aliased
 
-# Spark gives a scan task at least 4 MB, so input below this size per core occupies at most a quarter of the cores.
-_BYTES_PER_CORE = 1 << 20
+# Spark gives each scan task at least 4 MB, so below 1 MB per core a scan leaves three quarters of the cores idle.
+_NOT_WORTH_SPREADING = 256 << 10
+_SMALL_SCAN = 32 << 20
 _CONCURRENT_JOBS = 8
 
 
@@ -25,13 +26,17 @@ def with_parsed(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({', '.join(aliased(expressions))})))")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of heavy per-row work. Larger scans are returned unchanged."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of a few small files out to all cores by ``keys``, ahead of heavy per-row work.
+
+    A scan large enough to occupy the cores by itself is returned unchanged, so at scale this shuffles nothing.
+    """
     spark = rows.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if 0 < 4 * len(files) <= cores and sum(storage.file_size(spark, file) for file in files) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    if not 0 < 4 * len(files) <= cores:
+        return rows
+    size = sum(storage.file_size(spark, file) for file in files)
+    return rows.repartition(cores, *keys) if _NOT_WORTH_SPREADING < size < min(cores << 20, _SMALL_SCAN) else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -49,6 +54,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a Spark option a value for the length of a block, unless the session has its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,10 +1,11 @@
 """Exact medians of groups of any size.
 
-A counting pass finds the large groups. A small group is sorted as one array. A large group is never gathered: its
-distinct values are range-partitioned over the cluster, and only the slice that holds its middle is looked into.
+A small group is sorted as one array. A large group is never gathered: its distinct values are range-partitioned over
+the cluster, and only the slice that holds its middle is looked into.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,27 +16,82 @@ from weirhouse.operators.joins import join_lookup
 MEAN_OF_MIDDLES = "middle.lower / 2 + middle.upper / 2"
 """The conventional median, as SQL over the ``middle`` column that these operators produce."""
 
+# A group of the limit's size is expected this often in the probe, and counts as large from half as many sightings.
+# The chance that it slips through is below 1e-14.
+_SIGHTINGS = 200
+_MAX_BROADCAST_KEYS = 50_000
+
+
+@dataclass(frozen=True)
+class SizedGroups:
+    """Rows divided by the size of their group. ``small`` is partitioned by group; ``large`` is None if it is empty."""
+
+    small: DataFrame
+    large: DataFrame | None
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> "SizedGroups":
+        """Apply a row-by-row step to both parts."""
+        return SizedGroups(step(self.small), None if self.large is None else step(self.large))
+
+    def aggregate(
+        self, keys: Sequence[str], value: str, *aggregates: Column, distinct_counts: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Group by ``keys``, which must include those that the rows were divided by, and find each group's middle.
+
+        Besides the ``aggregates`` and a count for each of ``distinct_counts`` (result name to column), a group gets
+        ``middle``, the ``lower`` and ``upper`` middle of its non-null values. They are equal if the count is odd.
+        """
+        counted = (distinct_counts or {}).items()
+        small = self.small.groupBy(*keys).agg(
+            *aggregates,
+            *(F.size(F.collect_set(column)).cast("bigint").alias(name) for name, column in counted),
+            F.sort_array(F.collect_list(value)).alias("middle"),
+        )
+        small = small.withColumn("middle", F.expr(middle_of_sorted("middle")))
+        if self.large is None:
+            return small
+        large = self.large.groupBy(*keys).agg(
+            F.lit(True).alias("_present"), *aggregates, *(F.count_distinct(column).alias(name) for name, column in counted)
+        )
+        large = join_lookup(large.drop("_present"), middles_by_slices(self.large, keys, value), keys, "left")
+        return small.unionByName(large)
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str]) -> SizedGroups:
+    """Divide all ``rows`` into those of groups that fit in one array and those of larger groups.
+
+    Sizes are judged from a random probe of the key columns. It only picks the method, and both methods are exact.
+    Divide before costly parsing, which the probe then never pays for.
+    """
+    spark = rows.sparkSession
+    limit = settings.MAX_GROUP_ROWS.get(spark)
+    fraction = min(1.0, _SIGHTINGS / limit)
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    large_keys = sightings.where(F.col("count") > limit * fraction / 2).drop("count")
+
+    listed = large_keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if not listed.num_rows:
+        return SizedGroups(rows.repartition(*keys), None)
+    if listed.num_rows <= _MAX_BROADCAST_KEYS:
+        large_keys = F.broadcast(spark.createDataFrame(listed, large_keys.schema))
+    else:
+        large_keys = storage.materialize(large_keys)
+    small = join_lookup(rows, large_keys, keys, "left_anti").repartition(*keys)
+    return SizedGroups(small, join_lookup(rows, large_keys, keys, "left_semi"))
+
 
 def middle_of_sorted(values: str) -> str:
-    """SQL for the ``lower`` and ``upper`` middle element of a sorted array; they are equal if its length is odd."""
+    """SQL for the ``lower`` and ``upper`` middle element of a sorted array."""
     return (
         f"struct(get({values}, int((size({values}) - 1) DIV 2)) AS lower, "
         f"get({values}, int(size({values}) DIV 2)) AS upper)"
     )
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that have too many rows to be gathered in one array, or None if there are none."""
-    limit = settings.MAX_GROUP_ROWS.get(rows.sparkSession)
-    large = storage.materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    return None if large.isEmpty() else large
-
-
 def middles_by_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group that has a value: its keys and ``middle``. Every group is spread over the whole cluster."""
-    counts = storage.materialize(
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
-    )
+    values = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value"))
+    counts = storage.materialize(values.agg(F.count("*").alias("_rows")))
 
     group = Window.partitionBy(*keys)
     total, through = F.sum("_rows").over(group), F.sum("_rows").over(group.orderBy("_least"))
@@ -62,24 +118,3 @@ def middles_by_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
             ).alias("middle")
         )
     )
-
-
-def aggregate_with_middle(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
-    """``rows.groupBy(keys).agg(aggregates)`` plus ``middle``, the two middle non-null values of each group.
-
-    ``middle.lower`` and ``middle.upper`` are equal for an odd count, and null for a group without values.
-    """
-    large = large_groups(rows, keys)
-    if large is None:
-        grouped = rows.groupBy(*keys).agg(*aggregates, F.sort_array(F.collect_list(value)).alias("_values"))
-        return grouped.withColumn("middle", F.expr(middle_of_sorted("_values"))).drop("_values")
-
-    known = storage.materialize(middles_by_slices(join_lookup(rows, large, keys, "left_semi"), keys, value))
-    unknown_values = F.collect_list(F.when(F.col("middle").isNull(), F.col(value)))
-    return (
-        join_lookup(rows, known, keys, "left")
-        .groupBy(*keys)
-        .agg(*aggregates, F.first("middle").alias("middle"), F.sort_array(unknown_values).alias("_values"))
-        .withColumn("middle", F.coalesce("middle", F.expr(middle_of_sorted("_values"))))
-        .drop("_values")
-    )

@@ -1,37 +1,52 @@
 """Exact nearest-place search, however far away the place is."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import settings, storage
 from weirhouse.functions.geo import distance_km
 from weirhouse.operators.cells import bounding_box, cell_of, sum_over_axes, with_vector
-from weirhouse.operators.execution import union_all, with_parsed
+from weirhouse.operators.execution import union_all
 from weirhouse.operators.joins import join_lookup
 
+_POSITION = ("latitude", "longitude")
+
 # Far above the rounding error of squared distances on the unit sphere, so that tied places are never ruled out.
 _SLACK = 1e-14
 
 
-def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
-    """Match each distinct ``latitude``, ``longitude`` to the closest ``lat``, ``lon`` and add ``distance_km``.
+def with_nearest(rows: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:
+    """Add the ``lat`` and ``lon`` of the closest place to rows with a non-null ``latitude`` and ``longitude``.
 
-    Ties go to the smaller ``lat``, then the smaller ``lon``. Without places there are no rows. A handful of places
-    is written into the plan as a constant; more than that are searched on a grid.
+    Ties go to the smaller ``lat``, then the smaller ``lon``. Without places both are null or, if ``how`` is ``inner``,
+    there are no rows. A short list of places is sent to the tasks; a longer one is searched on a grid.
     """
-    limit = settings.MAX_CANDIDATES.get(positions.sparkSession)
-    positions = positions.select("latitude", "longitude").dropna().distinct()
-    places = places.select("lat", "lon").dropna().distinct()
-
-    listed = places.limit(limit + 1).collect()
-    if len(listed) > limit:
-        matched = _search_grid(positions, places, limit)
+    limit = settings.MAX_CANDIDATES.get(rows.sparkSession)
+    places = places.where("lat IS NOT NULL AND lon IS NOT NULL").select("lat", "lon").distinct()
+    listed = sorted(places.limit(limit + 1).collect())
+    if not listed:
+        return rows.selectExpr("*", "double(NULL) AS lat", "double(NULL) AS lon").where(F.lit(how != "inner"))
+    if len(listed) <= limit:
+        matched = rows.withColumn("best", _closest_of(np.array(listed))(*_POSITION))
     else:
-        pairs = ", ".join(f"struct({lat!r}D, {lon!r}D)" for lat, lon in listed)
-        constant = f"CAST(array({pairs}) AS array<struct<lat double, lon double>>)"
-        best = f"array_min(transform({constant}, place -> {_ranking('place.lat', 'place.lon')}))"
-        matched = with_parsed(positions, best=best).where("best IS NOT NULL")
-    return matched.select("latitude", "longitude", "best.lat", "best.lon", "best.distance_km")
+        matched = join_lookup(rows, _search_grid(rows.select(*_POSITION).distinct(), places, limit), _POSITION)
+    return matched.select(*rows.columns, "best.lat", "best.lon")
+
+
+def _closest_of(places: np.ndarray) -> Callable[..., Column]:
+    @F.pandas_udf("lat double, lon double")
+    def closest(latitude: pd.Series, longitude: pd.Series) -> pd.DataFrame:
+        position, distinct = pd.factorize(latitude.to_numpy() + 1j * longitude.to_numpy())
+        lat, lon = distinct.real[:, None], distinct.imag[:, None]
+        across = np.cos(np.radians(lat)) * np.cos(np.radians(places[:, 0]))
+        north, east = np.sin(np.radians(places[:, 0] - lat) / 2), np.sin(np.radians(places[:, 1] - lon) / 2)
+        return pd.DataFrame(places[(north**2 + across * east**2).argmin(axis=1)[position]], columns=["lat", "lon"])
+
+    return closest
 
 
 def _ranking(lat: str, lon: str) -> str:

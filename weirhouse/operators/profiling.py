@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirhouse.functions import text
 from weirhouse.functions.sql import aliased, identifier, literal
@@ -14,10 +15,8 @@ _STATISTICS = {
     "row_count": "count(*)",
     "filled": "count({value})",
     "null_rows": "count(*) - count({value})",
-    "distinct_values": "count(DISTINCT {value})",
     "least_value": "min({amount})",
     "greatest_value": "max({amount})",
-    "total": "sum({amount})",
 }
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -43,13 +42,11 @@ def narrowest_type(kinds: str) -> str:
 def describe_columns(rows: DataFrame, statistics: Sequence[str]) -> DataFrame:
     """One row per column, from a single scan: ``column_name``, ``column_type`` and the chosen statistics.
 
-    They are ``row_count``, ``filled``, ``null_rows`` and ``distinct_values``, and for numeric columns
-    ``least_value``, ``greatest_value`` and ``total``.
+    They are ``row_count``, ``filled`` and ``null_rows``, and a numeric column's ``least_value`` and ``greatest_value``.
     """
     descriptions = []
     for name, kind in rows.dtypes:
-        value = identifier(name)
-        amount = f"double({value if kind in _NUMERIC_TYPES else 'NULL'})"
+        value, amount = identifier(name), _amount(name, kind)
         figures = {figure: _STATISTICS[figure].format(value=value, amount=amount) for figure in statistics}
         description = aliased({"column_name": literal(name), "column_type": literal(kind), **figures})
         descriptions.append(f"struct({', '.join(description)})")
@@ -64,3 +61,36 @@ def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame], statis
         describe_columns(rows, statistics).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, rows in tables.items()
     )
+
+
+def describe_values(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of each table that has rows: its counts, its exact ``distinct_values`` and a numeric ``total``.
+
+    The cells of all tables are stacked into one column, so a single aggregation serves however many there are.
+    """
+    if not tables:
+        return describe_values(spark, {"": spark.range(0)})
+
+    def cell(name: str, kind: str) -> str:
+        # Adding zero makes -0.0 the same value as 0.0.
+        value = identifier(name) + (" + 0" if kind in _NUMERIC_TYPES else "")
+        return f"{literal(name)}, {literal(kind)}, string({value}), {_amount(name, kind)}"
+
+    stacked = union_all(
+        rows.selectExpr(
+            f"{literal(table)} AS table_name",
+            f"stack({len(rows.columns)}, {', '.join(cell(*column) for column in rows.dtypes)}) "
+            "AS (column_name, column_type, value, amount)",
+        )
+        for table, rows in tables.items()
+    )
+    return stacked.groupBy("table_name", "column_name", "column_type").agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("filled"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.sum("amount").alias("total"),
+    )
+
+
+def _amount(name: str, kind: str) -> str:
+    return f"double({identifier(name) if kind in _NUMERIC_TYPES else 'NULL'})"

@@ -2,17 +2,18 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from weirhouse import schemas
-from weirhouse.functions.sql import literal
 from weirhouse.jobs.catalog import refresh_catalog
-from weirhouse.operators.execution import map_concurrently, spread, union_all
+from weirhouse.operators.execution import map_concurrently
 from weirhouse.plans import marts, staging
 from weirhouse.plans.calendar import calendar
 from weirhouse.sources.tables import read_table, table_path
-from weirhouse.sources.weather import observations
+from weirhouse.sources.weather import observations, read_poll_log
 from weirhouse.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ def register_sources(warehouse: Warehouse, data_dir: str, views: Iterable[str] =
 
     def register(source: str) -> None:
         if source == "weather_5min":
-            warehouse.raw(source).replace(observations(spread(read_table(spark, data_dir, "weather_polls"))))
+            warehouse.raw(source).replace(observations(read_poll_log(spark, data_dir)))
         elif source in ("single_family", "multi_family"):
             refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse, [source], schemas.RAW_TABLES)
         else:
@@ -58,16 +59,18 @@ def refresh_consumption_mart(responses: DataFrame, warehouse: Warehouse) -> Data
 def build_all(warehouse: Warehouse, last_day: date | None = None) -> DataFrame:
     """Publish every staging view, then rebuild every mart, and return ``row_counts``."""
     map_concurrently(warehouse.spark, lambda view: staging.publish(warehouse, view), staging.MODELS)
-    map_concurrently(warehouse.spark, lambda name: marts.rebuild(warehouse, name), marts.MARTS)
-    rebuild_calendar(warehouse, last_day)
+    rebuilds = [partial(marts.rebuild, warehouse, name) for name in marts.MARTS]
+    map_concurrently(warehouse.spark, call, [*rebuilds, partial(rebuild_calendar, warehouse, last_day)])
     return row_counts(warehouse)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """One row per published relation: ``layer``, ``relation_name`` and ``row_count``."""
-    relations = [("staging", view, warehouse.staged(view)) for view in staging.MODELS]
-    relations += [("marts", name, warehouse.mart(name).read()) for name in ("calendar", *marts.MARTS)]
-    return union_all(
-        rows.selectExpr(f"{literal(layer)} AS layer", f"{literal(name)} AS relation_name", "count(*) AS row_count")
-        for layer, name, rows in relations
+    published = {"staging": staging.MODELS, "marts": ("calendar", *marts.MARTS)}
+    counts = (
+        f"SELECT '{layer}' AS layer, '{name}' AS relation_name, count(*) AS row_count "
+        f"FROM {warehouse.schema(layer)}.{name}"
+        for layer, names in published.items()
+        for name in names
     )
+    return warehouse.spark.sql(" UNION ALL ".join(counts))

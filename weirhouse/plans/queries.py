@@ -76,7 +76,7 @@ def refresh_quality_mart_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the water quality mart by year, load the waiting laboratory files and rewrite the years they touch."""
     warehouse = Warehouse.scratch(spark)
     raw, mart = warehouse.raw("lab_results"), warehouse.mart("water_quality_lab_results")
-    raw.replace(spread(read_table(spark, data_dir, "lab_results")))
+    raw.replace(spread(read_table(spark, data_dir, "lab_results"), "sample_code"))
     quality_by_year.rebuild(raw, mart)
     quality_by_year.append_uploads(read_uploads(spark, data_dir, "lab_results"), raw)
     return quality_by_year.refresh(raw, mart)

@@ -188,7 +188,7 @@ def weather_hourly(raw: RawRelation, city: str = CITY, state: str = STATE) -> st
             SELECT struct(dt, lat, lon) AS place_hour, dt_iso AS partner_iso, count(*) AS copies
             FROM timed GROUP BY dt, lat, lon, dt_iso
         ),
-        counted AS (SELECT * FROM timed JOIN partners USING (place_hour)),
+        counted AS (SELECT /*+ MERGE(partners) */ * FROM timed JOIN partners USING (place_hour)),
         balanced AS (
             SELECT * FROM counted WHERE copies <= {_CROWDED_HOUR}
             UNION ALL

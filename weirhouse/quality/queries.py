@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse import schemas
 from weirhouse.functions.keys import observation_key
-from weirhouse.operators.execution import spread
 from weirhouse.operators.profiling import describe_tables
 from weirhouse.quality import checks, polls, reconciliation, uploads
 from weirhouse.sources.csv import CsvFiles
 from weirhouse.sources.tables import read_table, read_tables, table_path
 from weirhouse.sources.uploads import read_uploads
-from weirhouse.sources.weather import good_polls
+from weirhouse.sources.weather import good_polls, read_poll_log
 from weirhouse.warehouse import Warehouse
 
 _STATION_DATA = ("lab_results", "field_results", "period_of_record")
@@ -32,8 +31,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated value among the keys of the station register and of the two weather tables."""
-    stations, history, poll_log = read_tables(spark, data_dir, "stations", "weather_history", "weather_polls")
-    live = good_polls(spread(poll_log)).selectExpr(f"{observation_key('document.id', 'extracted_at')} AS _pk")
+    stations, history = read_tables(spark, data_dir, "stations", "weather_history")
+    good = good_polls(read_poll_log(spark, data_dir))
+    live = good.selectExpr(f"{observation_key('document.id', 'extracted_at')} AS _pk")
     return checks.repeated_keys(
         {
             "station_id": (stations, "station_id"),
@@ -86,4 +86,4 @@ def consumption_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably the weather poll worked for each postal code and day."""
-    return polls.daily_health(spread(read_table(spark, data_dir, "weather_polls")))
+    return polls.daily_health(read_poll_log(spark, data_dir))

@@ -20,7 +20,7 @@ class Limit:
         return value
 
 
-MAX_GROUP_ROWS = Limit("spark.weirhouse.maxGroupRows", 50_000)
+MAX_GROUP_ROWS = Limit("spark.weirhouse.maxGroupRows", 200_000)
 """The largest group whose values are gathered in one array to find its median."""
 
 CSV_PIECE_BYTES = Limit("spark.weirhouse.csvPieceBytes", 8 << 20)

@@ -1,5 +1,6 @@
 """Parquet tables in the Spark catalog, and the ways of loading them."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse import storage
 from weirhouse.functions.sql import aliased, ddl, identifier, literal
+from weirhouse.operators.execution import default_option
 from weirhouse.schemas import Columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -66,7 +68,8 @@ class Table:
         """Add ``rows`` by column name without touching stored files, and return how many there were."""
         self.create_if_absent(dict(rows.dtypes))
         written = Observation()
-        self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
+        with _compilable(rows):
+            self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
@@ -84,7 +87,8 @@ class Table:
         rows or the new ones at every moment. Otherwise the name is briefly absent between the two.
         """
         version, columns = self._new_version(), dict(rows.dtypes)
-        rows.write.parquet(version, partitionBy=partition_by)
+        with _compilable(rows):
+            rows.write.parquet(version, partitionBy=partition_by)
         if self.exists():
             if not partition_by and list(self.columns().items()) == rows.dtypes and not self._is_partitioned():
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(version)}")
@@ -98,7 +102,8 @@ class Table:
         """Replace the partitions that ``rows`` has values for, each in one catalog update, and keep all others."""
         self.create_if_absent(dict(rows.dtypes), partition_by)
         version = self._new_version()
-        self.aligned(rows).write.parquet(version, partitionBy=partition_by)
+        with _compilable(rows):
+            self.aligned(rows).write.parquet(version, partitionBy=partition_by)
         self._adopt_partitions(version)
 
     def partitions(self) -> list[str | None]:
@@ -144,6 +149,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
 
 
+def _compilable(rows: DataFrame) -> AbstractContextManager:
+    # The JVM never compiles a method above 8,000 bytes, and converting a wide row can generate one.
+    return default_option(rows.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def _partition(folder_name: str) -> tuple[str, str | None]:
     column, value = map(unquote, folder_name.split("=", 1))
     return column, None if value == _NULL_PARTITION else value

@@ -8,8 +8,7 @@ Commas divide fields and LF or CRLF ends a record, except inside double quotes,
 A leading byte-order mark and empty lines are not data. Spaces and backslashes are kept.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +54,29 @@ class CsvFiles:
     """
 
     chunks: DataFrame
-    listing: DataFrame
+    count: Callable[[], int]
+    """Counts the files."""
 
     @classmethod
-    def from_paths(cls, spark: SparkSession, paths: str | list[str], clean_names: bool = True) -> "CsvFiles":
-        """Read files of any size, or all files under a folder. ``file_name`` is the full path."""
+    def from_folder(
+        cls, spark: SparkSession, folder: str, clean_names: bool = True, only: Sequence[str] | None = None
+    ) -> "CsvFiles":
+        """Read all files under a folder, whatever their size, or ``only`` those with the given ``_metadata.file_path``.
+
+        ``file_name`` is the full path.
+        """
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        if only is not None:
+            files = files.where(f"_metadata.file_path IN ({literals(only)})")
         piece_bytes = settings.CSV_PIECE_BYTES.get(spark)
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in ([paths] if isinstance(paths, str) else paths)]
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_paths)
-        is_large = F.col("length") > piece_bytes
+        is_large = F.col("_metadata.file_size") > piece_bytes
 
         texts = files.where(~is_large).selectExpr("path", "0L AS records_before", "content")
         large = files.where(is_large).select("path", "length")
-        if large.count():
+        if not large.isEmpty():
             texts = texts.unionByName(read_in_pieces(large, piece_bytes))
         texts = texts.selectExpr("path AS file_name", "records_before", "validate_utf8(string(content)) AS content")
-        return cls(_with_lines(texts, clean_names), files.selectExpr("path AS file_name"))
+        return cls(_with_lines(texts, clean_names), lambda: len(only or files.inputFiles()))
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame, clean_names: bool = True) -> "CsvFiles":
@@ -85,13 +91,9 @@ class CsvFiles:
             _with_lines(uploads, clean_names)
             .selectExpr("* EXCEPT (lines)", f"inline({chunks}) AS (records_before, lines)")
             .repartition(tasks, "upload_id", "records_before"),
-            uploads.drop("content"),
+            uploads.count,
         )
 
-    def count(self) -> int:
-        """The number of files."""
-        return self.listing.count()
-
     def colliding(self) -> DataFrame:
         """The ``file_name`` of each file in which two columns have the same name."""
         return self.chunks.where(_COLLIDES).select("file_name").distinct()

@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse import storage
 from weirhouse.functions.keys import observation_key
 from weirhouse.functions.sql import aliased
+from weirhouse.operators.execution import spread
 from weirhouse.operators.joins import join_lookup
 from weirhouse.sources.json_records import json_string, with_document
+from weirhouse.sources.tables import read_table
 from weirhouse.sources.web import HttpService
 
 POLL_SECONDS = 300
@@ -102,6 +104,11 @@ def resolved_locations(postal_codes: DataFrame, service: WeatherService) -> Data
     return geocode(postal_codes.select("zip").distinct(), service).where("resolved").select("zip", "lat", "lon")
 
 
+def read_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the log of polls for a job that parses every body."""
+    return spread(read_table(spark, data_dir, "weather_polls"), "poll_id")
+
+
 def read_polls(polls: DataFrame, *fields: str) -> DataFrame:
     """Replace each poll's body by ``document``, with the town's ``id`` and the given fields, and add ``good``.
 

@@ -59,10 +59,10 @@ def start_upload_watch(
     )
 
     def load_batch(arrivals: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in arrivals.collect()]
+        paths = [row.file_path for row in arrivals.collect()]
         if not paths:
             return
-        records = CsvFiles.from_paths(raw.spark, paths).select(schemas.LAB_RESULTS, keep=["file_name"])
+        records = CsvFiles.from_folder(raw.spark, folder, only=paths).select(schemas.LAB_RESULTS, keep=["file_name"])
         raw.replace_partitions(records.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "batch_id")
 
         loaded = with_parsed(raw.read().where(F.col("batch_id") == batch_id), sample_time=wall_time("sample_date"))
@@ -78,4 +78,4 @@ def start_upload_watch(
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = raw.spark.readStream.format("binaryFile").schema(listing).options(**options).load(folder)
-    return schedule.writer(files.select("path")).foreachBatch(load_batch).start()
+    return schedule.writer(files.select("_metadata.file_path")).foreachBatch(load_batch).start()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from weirhouse.operators.execution import default_option
 from weirhouse.sinks.table import Table
 from weirhouse.sources.weather import read_polls
 from weirhouse.streaming.schedule import Schedule
@@ -39,7 +40,10 @@ def outages(polls: DataFrame, longest_silence_minutes: int = 15) -> DataFrame:
 
 def start_outage_log(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Append each of the ``outages`` to the target exactly once."""
-    return target.append_stream(schedule.writer(outages(polls)))
+    # The first start fixes the number of state stores for good, and each costs time in every batch.
+    spark = polls.sparkSession
+    with default_option(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        return target.append_stream(schedule.writer(outages(polls)))
 
 
 def _count_alike(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.operators.execution import spread
 from weirhouse.sinks.table import Table
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.uploads import read_uploads
@@ -22,7 +23,7 @@ def _replay_polls(
     def start(folder: str, schedule: Schedule) -> StreamingQuery:
         return job(weather.read_landed_polls(spark, folder), target, schedule)
 
-    replay.replay_rows(warehouse, polls, replay.by_time(polls, "run_at"), start)
+    replay.replay_rows(warehouse, spread(polls, "poll_id"), replay.by_time(polls, "run_at"), start)
     return target.read()
 
 
