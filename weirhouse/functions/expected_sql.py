@@ -50,8 +50,10 @@ def inferred_type(text: str) -> str:
 
 
 def shortest_text(value: str) -> str:
-    """A double as text, without a trailing ``.0``."""
-    return rf"regexp_replace({value}::VARCHAR, '\.0$', '')"
+    """A double as text, without a trailing ``.0``. DuckDB's own exponents start at 1e16 rather than 1e15."""
+    return rf"""(CASE WHEN abs({value}) >= 1e15 AND abs({value}) < 1e16
+        THEN regexp_replace(printf('%.15e', {value}), '\.?0*e', 'e')
+        ELSE regexp_replace({value}::VARCHAR, '\.0$', '') END)"""
 
 
 def non_detect(result: str) -> str:

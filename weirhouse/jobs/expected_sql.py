@@ -1,7 +1,7 @@
 """What the ingestion jobs must return, in DuckDB SQL."""
 
 from weirhouse import schemas
-from weirhouse.functions.expected_sql import inferred_type, integer, number
+from weirhouse.functions.expected_sql import inferred_type, integer, number, utc_time
 from weirhouse.sources.expected_sql import (
     CATALOG_CELLS,
     CATALOG_FIELDS,
@@ -107,6 +107,24 @@ SELECT zip, polls, lat IS NOT NULL AS resolved, name, lat, lon
 FROM (SELECT zip, count(*) AS polls FROM weather_polls GROUP BY zip) LEFT JOIN {LOCATIONS} USING (zip)
 """
 
+LIVE_WEATHER_FLATTENED_SQL = f"""
+WITH polled AS (
+    SELECT poll_id, zip, id AS town_id, {utc_time("dt")} AS observed_at,
+        {json_field("coord.lat", "DOUBLE")} AS lat, {json_field("coord.lon", "DOUBLE")} AS lon,
+        {json_field("main.temp", "DOUBLE")} AS temp_k, {json_field("main.humidity", "INT")} AS humidity,
+        {json_field("wind.speed", "DOUBLE")} AS wind_speed, {json_field("wind.gust", "DOUBLE")} AS wind_gust,
+        {json_field("rain.1h", "DOUBLE")} AS rain_1h, {json_field("clouds.all", "INT")} AS clouds_all
+    FROM {GOOD_POLLS}
+),
+conditions AS (
+    SELECT poll_id, generate_subscripts(entries, 1)::INT AS entry_no, unnest(entries) AS doc
+    FROM (SELECT poll_id, json_extract(doc, '$.weather[*]') AS entries FROM {GOOD_POLLS})
+)
+SELECT poll_id, coalesce(entry_no, 0) AS condition_no, polled.* EXCLUDE (poll_id),
+    {json_field("id", "INT")} AS condition_id, {json_field("main", "VARCHAR")} AS condition_main
+FROM polled LEFT JOIN conditions USING (poll_id)
+"""
+
 INGEST_LIVE_WEATHER_SQL = f"""
 SELECT poll_id, _pk, zip, lat, lon, id, {json_field("name", "VARCHAR")} AS name, dt, extracted_at
 FROM {past_the_mark(f"{GOOD_POLLS} JOIN {LOCATIONS} USING (zip)")}

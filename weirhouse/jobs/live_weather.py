@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse import storage
+from weirhouse import schemas, storage
 from weirhouse.operators.execution import cached, spread
 from weirhouse.operators.joins import join_lookup
 from weirhouse.operators.sequences import Timeline, with_earlier
@@ -14,6 +14,11 @@ from weirhouse.sources.weather import WeatherService, observations, resolved_loc
 _RUNS = Timeline(keys=(), time="run_at", block="CAST(run_at AS DATE)")
 
 
+def create_table(target: Table) -> None:
+    """Create the raw live weather table, stored by day of extraction, if it is absent."""
+    target.create_if_absent(schemas.WEATHER_5MIN, "extracted_on")
+
+
 def ingest(postal_codes: DataFrame, service: WeatherService, target: Table, landing_folder: str) -> Increment:
     """Resolve each ``zip``, poll its weather, land the answers under a new run id and load them."""
     polls = service.observe(resolved_locations(postal_codes, service))
@@ -40,8 +45,9 @@ def _ahead_of_earlier_runs(keyed: DataFrame) -> DataFrame:
 
 def backfill(polls: DataFrame, target: Table) -> DataFrame:
     """Insert the observations that the high-water mark dropped, one row per missing key, and return those rows."""
+    create_table(target)
+    target.recover_partitions()
     with cached(observations(polls)) as keyed:
-        target.create_if_absent(dict(keyed.dtypes), "extracted_on")
         missing = storage.materialize(missing_rows(keyed, target.read(), key="_pk", row_id="poll_id"))
     target.append(missing)
     return missing

@@ -151,6 +151,11 @@ def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.geocode(service.weather_polls.groupBy("zip").agg(F.count("*").alias("polls")), service)
 
 
+def live_weather_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested weather documents as flat typed columns, one row per reported sky condition."""
+    return weather.flattened(weather.read_poll_log(spark, data_dir))
+
+
 def ingest_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five-minute weather job over all recorded runs, and return the observations that it stored."""
     warehouse, service = Warehouse.scratch(spark), _recorded_weather(spark, data_dir)

@@ -29,6 +29,9 @@ class Check:
 DECLARED_CHECKS = (
     Check("stg_quality_stations", "station_id", "not_null"),
     Check("stg_quality_stations", "station_name", "not_null"),
+)
+
+EXAMPLE_CHECKS = (
     Check("example_literal_rows", "id", "not_null"),
     Check("example_literal_rows", "id", "unique"),
     Check("example_filtered_rows", "id", "not_null"),
@@ -87,8 +90,11 @@ def publish_example_models(warehouse: Warehouse) -> None:
     warehouse.publish_view("example_filtered_rows", f"SELECT id FROM {table.name} WHERE id = 1")
 
 
-def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Publish the models that ``DECLARED_CHECKS`` name and run those checks. A failure does not stop the others."""
-    staging.publish(warehouse, "stg_quality_stations")
+def check_warehouse(warehouse: Warehouse, with_examples: bool = True) -> DataFrame:
+    """Publish the models that the declared checks name and run those checks. A failure does not stop the others."""
+    for view in dict.fromkeys(check.model for check in DECLARED_CHECKS):
+        staging.publish(warehouse, view)
+    if not with_examples:
+        return run_checks(DECLARED_CHECKS, warehouse.staged)
     publish_example_models(warehouse)
-    return run_checks(DECLARED_CHECKS, warehouse.staged)
+    return run_checks(DECLARED_CHECKS + EXAMPLE_CHECKS, warehouse.staged)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.sources.weather import read_polls
+from weirhouse.sources.weather import parse_polls
 
 
 def daily_health(polls: DataFrame) -> DataFrame:
     """For each postal code and day: deliveries by outcome, late ones, and the distinct runs and observations."""
     return (
-        read_polls(polls, "dt bigint")
+        parse_polls(polls, "dt bigint")
         .groupBy("zip", F.col("run_at").cast("date").alias("run_date"))
         .agg(
             F.expr("count(*) AS deliveries"),

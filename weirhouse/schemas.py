@@ -89,6 +89,31 @@ WEATHER_POLLS: Columns = {
     "body": "string",
 }
 
+# Keyed observations from good polls. The six columns from coord to sys hold JSON text.
+WEATHER_5MIN: Columns = {
+    "poll_id": "bigint",
+    "_pk": "string",
+    "zip": "string",
+    "lat": "double",
+    "lon": "double",
+    "run_at": "timestamp_ntz",
+    "extracted_at": "timestamp_ntz",
+    "id": "bigint",
+    "dt": "bigint",
+    "name": "string",
+    "timezone": "bigint",
+    "base": "string",
+    "visibility": "double",
+    "cod": "int",
+    "coord": "string",
+    "weather": "string",
+    "main": "string",
+    "wind": "string",
+    "clouds": "string",
+    "sys": "string",
+    "extracted_on": "date",
+}
+
 POSTAL_LOOKUPS: Columns = {"zip": "string", "status": "int", "body": "string"}
 
 SECTOR_FEED_NAMED: Columns = {

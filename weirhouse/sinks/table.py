@@ -44,7 +44,8 @@ class Table:
 
     def create_if_absent(self, columns: Columns, partition_by: str | None = None) -> None:
         """Create the table empty. An existing table is left as it is."""
-        self._create(columns, self._new_version(), partition_by)
+        if not self.exists():
+            self._create(columns, storage.make_folder(self.spark, self._new_version()), partition_by)
 
     def attach(self, path: str) -> None:
         """Register existing Parquet data as this table, without copying it. An existing table is left as it is."""
@@ -110,6 +111,10 @@ class Table:
         """The values of the partition column, as text."""
         return [_partition(row[0])[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def recover_partitions(self) -> None:
+        """Tell the catalog of partitions that an append wrote but was stopped before it could register."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def get_property(self, key: str) -> str | None:
         """Read a note that a job keeps with the table in the catalog."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)

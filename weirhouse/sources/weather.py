@@ -3,14 +3,17 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from weirhouse import storage
 from weirhouse.functions.keys import observation_key
-from weirhouse.functions.sql import aliased
+from weirhouse.functions.sql import aliased, ddl
+from weirhouse.functions.times import utc_from_epoch
 from weirhouse.operators.execution import spread
 from weirhouse.operators.joins import join_lookup
+from weirhouse.schemas import WEATHER_POLLS
 from weirhouse.sources.json_records import json_string, with_document
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.web import HttpService
@@ -109,7 +112,13 @@ def read_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "weather_polls"), "poll_id")
 
 
-def read_polls(polls: DataFrame, *fields: str) -> DataFrame:
+def read_landed_polls(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Read the Parquet files of polls under a landing folder, with ``spark.read`` or ``spark.readStream``."""
+    schema = ddl({**WEATHER_POLLS, "lat": "double", "lon": "double"})
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def parse_polls(polls: DataFrame, *fields: str) -> DataFrame:
     """Replace each poll's body by ``document``, with the town's ``id`` and the given fields, and add ``good``.
 
     A good poll has status 200, an extraction time, and a body that is a complete JSON object with an integer id.
@@ -120,8 +129,42 @@ def read_polls(polls: DataFrame, *fields: str) -> DataFrame:
 
 
 def good_polls(polls: DataFrame, *fields: str) -> DataFrame:
-    """The good polls alone, with ``document`` as in ``read_polls``."""
-    return read_polls(polls.where("status = 200 AND extracted_at IS NOT NULL"), *fields).where("good").drop("good")
+    """The good polls alone, with ``document`` as in ``parse_polls``."""
+    return parse_polls(polls.where("status = 200 AND extracted_at IS NOT NULL"), *fields).where("good").drop("good")
+
+
+def flattened(polls: DataFrame) -> DataFrame:
+    """Good polls as flat typed columns, one row per reported sky condition, numbered from 1.
+
+    A poll that reports no condition still gives one row, numbered 0. No unit is converted.
+    """
+    good = good_polls(
+        polls,
+        "dt bigint",
+        "coord struct<lat double, lon double>",
+        "main struct<temp double, humidity int>",
+        "wind struct<speed double, gust double>",
+        "rain struct<`1h` double>",
+        "clouds struct<`all` int>",
+        "weather array<struct<id int, main variant>>",
+    )
+    return good.selectExpr("*", "posexplode_outer(document.weather) AS (index, condition)").selectExpr(
+        "poll_id",
+        "coalesce(index + 1, 0) AS condition_no",
+        "zip",
+        "document.id AS town_id",
+        f"{utc_from_epoch('document.dt')} AS observed_at",
+        "document.coord.lat",
+        "document.coord.lon",
+        "document.main.temp AS temp_k",
+        "document.main.humidity",
+        "document.wind.speed AS wind_speed",
+        "document.wind.gust AS wind_gust",
+        "document.rain.`1h` AS rain_1h",
+        "document.clouds.`all` AS clouds_all",
+        "condition.id AS condition_id",
+        f"{json_string('condition.main')} AS condition_main",
+    )
 
 
 def observations(polls: DataFrame) -> DataFrame:

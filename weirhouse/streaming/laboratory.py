@@ -64,18 +64,27 @@ def start_upload_watch(
             return
         records = CsvFiles.from_folder(raw.spark, folder, only=paths).select(schemas.LAB_RESULTS, keep=["file_name"])
         raw.replace_partitions(records.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "batch_id")
+        running.add(_parameter_totals(raw.read().where(F.col("batch_id") == batch_id)), batch_id)
 
-        loaded = with_parsed(raw.read().where(F.col("batch_id") == batch_id), sample_time=wall_time("sample_date"))
-        partials = loaded.groupBy("parameter").agg(
-            F.count("*").alias("records"),
-            F.count_distinct("file_name").alias("uploads"),
-            F.min("sample_time").alias("first_sample"),
-            F.max("sample_time").alias("last_sample"),
-        )
-        running.add(partials, batch_id)
+    if not totals.exists():
+        raw.create_if_absent({"file_name": "string", **schemas.LAB_RESULTS, "batch_id": "bigint"}, "batch_id")
+        running.create_if_absent(_parameter_totals(raw.read()))
 
     # By default Spark ignores a file whose time stamp is a week older than the newest one's, as a copied file's may be.
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = raw.spark.readStream.format("binaryFile").schema(listing).options(**options).load(folder)
     return schedule.writer(files.select("_metadata.file_path")).foreachBatch(load_batch).start()
+
+
+def _parameter_totals(records: DataFrame) -> DataFrame:
+    return (
+        with_parsed(records, sample_time=wall_time("sample_date"))
+        .groupBy("parameter")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("file_name").alias("uploads"),
+            F.min("sample_time").alias("first_sample"),
+            F.max("sample_time").alias("last_sample"),
+        )
+    )

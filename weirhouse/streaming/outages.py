@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from weirhouse.operators.execution import default_option
 from weirhouse.sinks.table import Table
-from weirhouse.sources.weather import read_polls
+from weirhouse.sources.weather import parse_polls
 from weirhouse.streaming.schedule import Schedule
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -24,7 +24,7 @@ def outages(polls: DataFrame, longest_silence_minutes: int = 15) -> DataFrame:
     The row appears when the outage ends, with ``last_up``, ``next_up`` and the ``failed_polls`` between them. Polls
     must arrive in the order of their runs, and a run must arrive whole. The state is two numbers per postal code.
     """
-    outcomes = read_polls(polls).selectExpr("zip", f"timestampdiff(MICROSECOND, {_EPOCH}, run_at) AS run", "good")
+    outcomes = parse_polls(polls).selectExpr("zip", f"(run_at - {_EPOCH}) DIV INTERVAL 1 MICROSECOND AS run", "good")
     # Counting within each task first keeps a postal code with a flood of deliveries from flooding one task.
     counted = outcomes.mapInPandas(_count_alike, "zip string, run bigint, good boolean, polls bigint")
     found = counted.groupBy("zip").applyInPandasWithState(

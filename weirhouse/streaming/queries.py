@@ -9,6 +9,7 @@ from weirhouse.operators.execution import spread
 from weirhouse.sinks.table import Table
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.uploads import read_uploads
+from weirhouse.sources.weather import read_landed_polls
 from weirhouse.streaming import laboratory, outages, replay, weather
 from weirhouse.streaming.schedule import Schedule
 from weirhouse.warehouse import Warehouse
@@ -21,7 +22,7 @@ def _replay_polls(
     target = warehouse.table(layer, table)
 
     def start(folder: str, schedule: Schedule) -> StreamingQuery:
-        return job(weather.read_landed_polls(spark, folder), target, schedule)
+        return job(read_landed_polls(spark.readStream, folder), target, schedule)
 
     replay.replay_rows(warehouse, spread(polls, "poll_id"), replay.by_time(polls, "run_at"), start)
     return target.read()

@@ -27,10 +27,13 @@ class RunningTotals:
     derived: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
 
+    def create_if_absent(self, partials: DataFrame) -> None:
+        """Create the empty table for aggregates shaped like ``partials``, which are not evaluated."""
+        self.target.create_if_absent(dict(self._finished(self._stamped(partials, 0)).dtypes), self.partition_by)
+
     def add(self, partials: DataFrame, batch_id: int) -> None:
         """Merge one batch's own aggregates, which have the keys and the combined columns, into the table."""
-        partials = partials.select(*self.keys, *self.combine, F.lit(batch_id).cast("bigint").alias("last_batch"))
-        self.target.create_if_absent(dict(self._finished(partials).dtypes), self.partition_by)
+        partials = self._stamped(partials, batch_id)
         if self.partition_by is None:
             self.target.replace(self._merged(self.target.read(), partials, batch_id))
             return
@@ -40,6 +43,9 @@ class RunningTotals:
                 stored = self.target.read().where(F.col(self.partition_by).isin(touched))
                 self.target.replace_partitions(self._merged(stored, partials, batch_id), self.partition_by)
 
+    def _stamped(self, partials: DataFrame, batch_id: int) -> DataFrame:
+        return partials.selectExpr(*self.keys, *self.combine, f"{batch_id}L AS last_batch")
+
     def _merged(self, stored: DataFrame, partials: DataFrame, batch_id: int) -> DataFrame:
         both = stored.select(*partials.columns, F.lit(True).alias("is_stored"))
         both = both.unionByName(partials.withColumn("is_stored", F.lit(False)))

@@ -4,14 +4,12 @@ Polls must arrive in the order of their runs, and a run must arrive whole. None
 would follow the workers' clocks, and one fast clock would make Spark drop everybody else's polls as late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse import schemas
-from weirhouse.functions.sql import ddl
 from weirhouse.functions.times import utc_from_epoch
-from weirhouse.jobs.live_weather import load_polls
+from weirhouse.jobs import live_weather
 from weirhouse.sinks.table import Table
 from weirhouse.sources.json_records import json_string
 from weirhouse.sources.weather import good_polls
@@ -20,41 +18,62 @@ from weirhouse.streaming.totals import RunningTotals
 
 ALLOWED_DELAY = "INTERVAL 2 HOURS"
 
-
-def read_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch a landing folder for Parquet files of polls."""
-    schema = ddl({**schemas.WEATHER_POLLS, "lat": "double", "lon": "double"})
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+_OBSERVATION = ["zip", "observed_at"]
 
 
 def start_live_load(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Key each good poll and append those past the high-water mark to the raw live weather table."""
-    return schedule.writer(polls).foreachBatch(lambda batch, _: load_polls(batch, target)).start()
+    live_weather.create_table(target)
+    return schedule.writer(polls).foreachBatch(lambda batch, _: live_weather.load_polls(batch, target)).start()
+
+
+def first_deliveries(polls: DataFrame) -> DataFrame:
+    """Each observation, a ``zip`` and ``observed_at``, from the first of the polls that delivers it in time."""
+    return (
+        _observed(polls, "main struct<temp double>")
+        .where(f"run_at <= observed_at + {ALLOWED_DELAY}")
+        .groupBy(*_OBSERVATION)
+        .agg(F.expr("min(struct(run_at, poll_id, document.main.temp AS temp_k)) AS first"))
+        .selectExpr(*_OBSERVATION, "first.poll_id", "first.run_at", "first.temp_k", "date(observed_at) AS observed_on")
+    )
 
 
 def start_new_observations(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
-    """Append each observation, a ``zip`` and ``observed_at``, once: from the first poll that delivers it in time."""
-    observation = ["zip", "observed_at"]
+    """Append each observation once, however many polls see it. The stored rows are the memory of what was seen."""
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        firsts = (
-            _observed(batch, "main struct<temp double>")
-            .where(f"run_at <= observed_at + {ALLOWED_DELAY}")
-            .groupBy(*observation)
-            .agg(F.min(F.struct("run_at", "poll_id", F.col("document.main.temp").alias("temp_k"))).alias("first"))
-            .selectExpr(*observation, "first.poll_id", "first.run_at", "first.temp_k", "date(observed_at) AS observed_on")
-        )
-        target.create_if_absent(dict(firsts.dtypes), "observed_on")
         # Older observations cannot be in this batch, so only the last day or two of the table is read.
         oldest_day = batch.selectExpr(f"date(min(run_at) - {ALLOWED_DELAY})").first()[0]
         recent = target.read().where(F.col("observed_on") >= F.lit(oldest_day))
-        target.append(firsts.join(recent, observation, "left_anti"))
+        target.append(first_deliveries(batch).join(recent, _OBSERVATION, "left_anti"))
 
+    if target.exists():
+        target.recover_partitions()
+    else:
+        target.create_if_absent(dict(first_deliveries(polls).dtypes), "observed_on")
     return schedule.writer(polls).foreachBatch(append_unseen).start()
 
 
+def hourly_totals(polls: DataFrame) -> DataFrame:
+    """Mergeable figures for each postal code and hour of extraction, over the good polls delivered in time."""
+    in_time = polls.where(f"run_at <= extracted_at + {ALLOWED_DELAY}")
+    hour_start = "CAST(date(extracted_at) AS TIMESTAMP_NTZ) + hour(extracted_at) * INTERVAL 1 HOUR"
+    return (
+        good_polls(in_time, "main struct<temp double>", "wind struct<speed double>")
+        .groupBy("zip", F.expr(f"{hour_start} AS hour_start"), F.expr("date(extracted_at) AS day"))
+        .agg(
+            F.expr("count(*) AS polls"),
+            F.expr("count(document.main.temp) AS temp_readings"),
+            F.expr("sum(document.main.temp) AS temp_total"),
+            F.expr("min(document.main.temp) AS min_temp_k"),
+            F.expr("max(document.main.temp) AS max_temp_k"),
+            F.expr("max(document.wind.speed) AS max_wind_speed"),
+        )
+    )
+
+
 def start_hourly_rollup(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep one row per postal code and hour of extraction, counting every good poll that is delivered in time."""
+    """Keep the ``hourly_totals`` and each hour's ``mean_temp_k`` up to date, rewriting only the days that change."""
     totals = RunningTotals(
         target,
         keys=("zip", "hour_start", "day"),
@@ -71,28 +90,17 @@ def start_hourly_rollup(polls: DataFrame, target: Table, schedule: Schedule) ->
     )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        in_time = batch.where(f"run_at <= extracted_at + {ALLOWED_DELAY}")
-        hour_start = "CAST(date(extracted_at) AS TIMESTAMP_NTZ) + hour(extracted_at) * INTERVAL 1 HOUR"
-        hours = good_polls(in_time, "main struct<temp double>", "wind struct<speed double>").groupBy(
-            "zip", F.expr(f"{hour_start} AS hour_start"), F.expr("date(extracted_at) AS day")
-        )
-        partials = hours.agg(
-            F.count("*").alias("polls"),
-            F.count("document.main.temp").alias("temp_readings"),
-            F.sum("document.main.temp").alias("temp_total"),
-            F.min("document.main.temp").alias("min_temp_k"),
-            F.max("document.main.temp").alias("max_temp_k"),
-            F.max("document.wind.speed").alias("max_wind_speed"),
-        )
-        totals.add(partials, batch_id)
+        totals.add(hourly_totals(batch), batch_id)
 
+    if not target.exists():
+        totals.create_if_absent(hourly_totals(polls))
     return schedule.writer(polls).foreachBatch(add_batch).start()
 
 
 def start_current_conditions(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Keep one row per postal code with its newest observation. An older one that comes late changes nothing."""
-    conditions = _observed(polls, "name variant", "main struct<temp double, humidity int>", "weather array<struct<main variant>>")
-    conditions = conditions.selectExpr(
+    fields = ("name variant", "main struct<temp double, humidity int>", "weather array<struct<main variant>>")
+    conditions = _observed(polls, *fields).selectExpr(
         "zip",
         "observed_at",
         "extracted_at",
@@ -104,10 +112,10 @@ def start_current_conditions(polls: DataFrame, target: Table, schedule: Schedule
     )
 
     def keep_newest(batch: DataFrame, _: int) -> None:
-        candidates = batch.unionByName(target.read()) if target.exists() else batch
-        newest = F.max(F.struct(*batch.drop("zip").columns)).alias("newest")
-        target.replace(candidates.groupBy("zip").agg(newest).select("zip", "newest.*"))
+        newest = F.max(F.struct(*batch.columns[1:])).alias("newest")
+        target.replace(batch.unionByName(target.read()).groupBy("zip").agg(newest).select("zip", "newest.*"))
 
+    target.create_if_absent(dict(conditions.dtypes))
     return schedule.writer(conditions).foreachBatch(keep_newest).start()
 
 
