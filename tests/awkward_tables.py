@@ -27,7 +27,8 @@ UNREADABLE_TIMES = ["2015", "2021-02-30", "13/1/2020", "2020-1-5", "2020-01-05 2
 
 # Two of the places are equally far from the first position. Others lie across the date line and at a pole.
 PLACES = [(37.0, -120.5), (37.0, -119.5), (40.25, -122.0), (-10.0, 179.5)]
-POSITIONS = [(37.0, -120.0), (0.0, 0.0), (37.5, 120.0), (-10.0, -179.9999), (-10.0, 179.9999), (90.0, 5.0), (95.0, 10.0)]
+POSITIONS = [(37.0, -120.0), (0.0, 0.0), (37.5, 120.0), (95.0, 10.0)]
+POSITIONS += [(-10.0, -179.9999), (-10.0, 179.9999), (90.0, 5.0)]
 
 # Shortly before the clocks go forward, and shortly before they go back, in California.
 CLOCK_CHANGES = [datetime(2024, 3, 8), datetime(2024, 11, 1)]
@@ -70,8 +71,8 @@ class _Maker(random.Random):
     def time_text(self, moment: datetime | None = None) -> str:
         moment = moment or self.choice(CLOCK_CHANGES) + timedelta(minutes=30 * self.randrange(200))
         month_first = f"{moment.month}/{moment.day}/{moment.year}"
-        forms = [f"{month_first} {moment.hour}:{moment:%M}", f"{moment:%m/%d/%Y %H:%M:%S}", f" {moment:%Y-%m-%d %H:%M} "]
-        forms += [month_first, f"{moment:%Y-%m-%dT%H:%M:%S}.000", f"{moment:%Y-%m-%d}"]
+        forms = [month_first, f"{month_first} {moment.hour}:{moment:%M}", f"{moment:%m/%d/%Y %H:%M:%S}"]
+        forms += [f"{moment:%Y-%m-%d}", f" {moment:%Y-%m-%d %H:%M} ", f"{moment:%Y-%m-%dT%H:%M:%S}.000"]
         return self.rarely(self.choice(forms), UNREADABLE_TIMES, self.unreadable_share)
 
     def any_month(self) -> datetime:
@@ -99,8 +100,12 @@ class _Maker(random.Random):
         }
 
     def register_row(self) -> dict:
-        tallies = {"sample_count": self.randrange(12), "sample_date_min": self.time_text(), "sample_date_max": self.time_text()}
-        return {**self.station(range(2, 40)), **tallies}
+        return {
+            **self.station(range(2, 40)),
+            "sample_count": self.randrange(12),
+            "sample_date_min": self.time_text(),
+            "sample_date_max": self.time_text(),
+        }
 
     def coverage_row(self) -> dict:
         return {**self.register_row(), "parameter": self.choice(list(PARAMETERS))}
@@ -188,7 +193,8 @@ class _Maker(random.Random):
         }
         document.pop(self.choice([*document, *"abcdefghij"]), None)
         body = json.dumps(document, indent=self.choice([None, 1]))
-        return self.rarely(body, [None, "", body[:-1], body + "}", body + body, f"[{body}]", body.replace("-120.25", "x")])
+        broken = [None, "", body[:-1], body + "}", body + body, f"[{body}]", body.replace("-120.25", "x")]
+        return self.rarely(body, broken)
 
     def polls(self) -> list[dict]:
         rows = []
@@ -229,10 +235,7 @@ class _Maker(random.Random):
         rows = []
         for dataset, make_row in makers.items():
             for page in range(4):
-                records = [
-                    {key: self.as_text(value, [None, *NULL_TOKENS]) for key, value in row.items() if self.random() < 0.9}
-                    for row in self.rows(make_row, 8 * page)
-                ]
+                records = list(map(self.as_record, self.rows(make_row, 8 * page)))
                 body = json.dumps(records, indent=self.choice([None, 1]))
                 failures = [(429, body), (None, None), (200, None), (200, body[:-1]), (200, body + "]"), (200, "{}")]
                 failures += [(200, '[{"a":"1"},2]'), (200, '[{"a":"1"},null]')]
@@ -241,6 +244,9 @@ class _Maker(random.Random):
         rows.append({"dataset": "retired_feed", "url": "gone", "status": 404})
         return [{**row, "response_id": number} for number, row in enumerate(rows)][::-1]
 
+    def as_record(self, row: dict) -> dict:
+        return {key: self.as_text(value, [None, *NULL_TOKENS]) for key, value in row.items() if self.random() < 0.9}
+
     def as_text(self, value, nulls: list) -> str | None:
         return self.choice(nulls) if value is None else str(value)
 
@@ -255,7 +261,7 @@ class _Maker(random.Random):
             fields = [self.as_text(row.get(column), list(NULL_TOKENS)) for column in columns]
             writer.writerow(self.rarely(fields, [fields[:1], fields[:3]]))
             text.write(self.rarely("", [ending]))
-        return self.choice(["", "﻿"]) + text.getvalue().removesuffix(self.choice(["", ending]))
+        return self.choice(["", "\ufeff"]) + text.getvalue().removesuffix(self.choice(["", ending]))
 
     def uploads(self) -> list[dict]:
         def faulty_field_row() -> dict:
@@ -278,7 +284,8 @@ class _Maker(random.Random):
             "weather_history": self.history_row,
             "Site visits [new]": visit_row,
         }
-        files = [("Site visits [new]", "a b,a-b,lost\n1,2,3\n"), ("Site visits [new]", "spare\n"), ("headers_only", "x,y")]
+        files = [("Site visits [new]", "a b,a-b,lost\n1,2,3\n"), ("Site visits [new]", "spare\n")]
+        files.append(("headers_only", "x,y"))
         for dataset, make_row in makers.items():
             columns = list(RAW_TABLES.get(dataset) or visit_row())
             for size in (0, 1, 12, 30):

@@ -27,7 +27,8 @@ def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """A raw table with the given rows; columns that a row leaves out are null."""
     rows = list(rows)
     assert all(row.keys() <= RAW_TABLES[name].keys() for row in rows)
-    return pa.Table.from_pylist(rows, pa.schema({column: ARROW_TYPES[kind] for column, kind in RAW_TABLES[name].items()}))
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in RAW_TABLES[name].items()})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:

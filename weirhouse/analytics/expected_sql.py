@@ -94,7 +94,8 @@ _SERIES_VALUES = f"""(
 )"""
 
 TOP_STATIONS_BY_COUNTY_SQL = f"""
-SELECT county_name, parameter, units, (row_number() OVER league)::INT AS station_rank, station_id, measured, median_value
+SELECT county_name, parameter, units, (row_number() OVER league)::INT AS station_rank,
+    station_id, measured, median_value
 FROM (
     SELECT county_name, parameter, units, station_id, count(*) AS measured, quantile_disc(amount, 0.5) AS median_value
     FROM {_SERIES_VALUES} WHERE county_name IS NOT NULL GROUP BY ALL
@@ -241,7 +242,8 @@ WITH readings AS (SELECT lat, lon, dt, temp_f FROM {WEATHER_HOURS} WHERE temp_f
 grid AS (SELECT lat, lon, unnest(generate_series(min(dt), max(dt), 3600)) AS dt FROM readings GROUP BY lat, lon)
 SELECT grid.*,
     CASE WHEN a.dt = b.dt THEN a.temp_f
-        WHEN b.dt - a.dt <= 21600 THEN a.temp_f + (b.temp_f - a.temp_f) * (grid.dt - a.dt) / (b.dt - a.dt) END AS temp_f,
+        WHEN b.dt - a.dt <= 21600 THEN a.temp_f + (b.temp_f - a.temp_f) * (grid.dt - a.dt) / (b.dt - a.dt)
+    END AS temp_f,
     CASE WHEN a.dt = b.dt THEN 'observed' WHEN b.dt - a.dt <= 21600 THEN 'interpolated' ELSE 'missing' END AS origin
 FROM grid
 ASOF JOIN readings a ON grid.lat = a.lat AND grid.lon = a.lon AND grid.dt >= a.dt
@@ -274,14 +276,16 @@ SELECT * FROM {_STATION_POSITIONS} JOIN {_nearest(_STATION_POSITIONS)} USING (la
 
 _FIELD_READINGS = f"""(
     SELECT *, {wall_time("sample_date")} AS sample_time FROM field_results
-    WHERE sample_time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude != 0 OR longitude != 0)
+    WHERE sample_time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+        AND (latitude != 0 OR longitude != 0)
 )"""
 
 SAMPLES_WITH_WEATHER_SQL = f"""
 WITH places AS {WEATHER_HOURS},
 visits AS (
     SELECT DISTINCT station_id, sample_time, latitude, longitude, lat, lon
-    FROM {_FIELD_READINGS} LEFT JOIN {_nearest(_FIELD_READINGS)} USING (latitude, longitude) WHERE station_id IS NOT NULL
+    FROM {_FIELD_READINGS} LEFT JOIN {_nearest(_FIELD_READINGS)} USING (latitude, longitude)
+    WHERE station_id IS NOT NULL
 )
 SELECT visits.*, dt, temp_f AS "temp", humidity, rain_1h
 FROM visits LEFT JOIN places ON visits.lat = places.lat AND visits.lon = places.lon

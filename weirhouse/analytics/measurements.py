@@ -10,6 +10,7 @@ from weirhouse.functions.keys import surrogate_key
 from weirhouse.functions.text import number
 from weirhouse.functions.times import wall_time
 from weirhouse.operators.execution import with_parsed
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 
 SAMPLE = ("station_id", "sample_code")
 MINERALS = ("Calcium", "Magnesium", "Sodium", "Potassium", "Chloride", "Sulfate", "Alkalinity")
@@ -109,8 +110,13 @@ def field_against_lab(lab_results: DataFrame, field_results: DataFrame) -> DataF
     The sides are stacked and grouped rather than joined, so reruns and repeated rows cannot multiply.
     """
     test = (*SAMPLE, "parameter", "units")
-    in_lab = numeric(lab_results).selectExpr(*test, "amount", "true AS from_lab")
-    on_site = field_results.selectExpr(*SAMPLE, "parameter", "uns_name AS units", "fdr_result AS amount", "false AS from_lab")
+    on_site = field_results.withColumnRenamed("uns_name", "units")
+    on_site = on_site.selectExpr(*test, "fdr_result AS amount", "false AS from_lab")
+
+    # Few parameters can be measured on site, so most laboratory results need be neither parsed nor shuffled.
+    measurable = broadcast_if_small(on_site.select("parameter", "units").distinct())
+    comparable = join_lookup(lab_results, measurable, measurable.columns, "left_semi")
+    in_lab = numeric(comparable).selectExpr(*test, "amount", "true AS from_lab")
     return (
         having(in_lab.unionByName(on_site), test)
         .where("amount > 0")

@@ -11,7 +11,9 @@ from weirhouse.warehouse import Warehouse
 def extract_parameter(spark: SparkSession, data_dir: str, parameter: str = "Nitrate") -> DataFrame:
     """All laboratory results of one parameter, with only the columns that an analyst needs."""
     results = measurements.of_parameter(read_table(spark, data_dir, "lab_results"), parameter)
-    return results.select("station_id", "county_name", "sample_code", "sample_date", "result", "reporting_limit", "units")
+    return results.select(
+        "station_id", "county_name", "sample_code", "sample_date", "result", "reporting_limit", "units"
+    )
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from weirhouse.analytics.weather import PLACE
 from weirhouse.functions.geo import distance_km, is_position
 from weirhouse.functions.times import local_date, local_from_epoch
 from weirhouse.operators.execution import with_parsed
+from weirhouse.operators.groups import by_group_size
 from weirhouse.operators.joins import join_lookup
-from weirhouse.operators.medians import MEAN_OF_MIDDLES, by_group_size
+from weirhouse.operators.medians import MEAN_OF_MIDDLES, group_middles
 from weirhouse.operators.nearest import with_nearest
 
 POSITION = ("latitude", "longitude")
@@ -72,9 +73,8 @@ def turbidity_by_prior_rain(field_results: DataFrame, history: DataFrame, days:
         joined.selectExpr("county_name", "prior_rain > 0 AS after_rain", "fdr_result", "prior_rain")
     )
     keys = ["county_name", "after_rain"]
-    summary = by_group_size(joined, keys).aggregate(
-        keys, "fdr_result", F.count("*").alias("readings"), F.avg("prior_rain").alias("mean_prior_rain_mm")
-    )
+    figures = F.count("*").alias("readings"), F.avg("prior_rain").alias("mean_prior_rain_mm")
+    summary = group_middles(by_group_size(joined, keys), keys, "fdr_result", *figures)
     return summary.selectExpr(
         "county_name", "after_rain", "readings", f"{MEAN_OF_MIDDLES} AS median_ntu", "mean_prior_rain_mm"
     )

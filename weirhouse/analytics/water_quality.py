@@ -8,8 +8,9 @@ from weirhouse.analytics.measurements import dated, having, numeric, of_paramete
 from weirhouse.functions.lab import is_non_detect
 from weirhouse.functions.text import number
 from weirhouse.operators.execution import with_parsed
+from weirhouse.operators.groups import by_group_size
 from weirhouse.operators.joins import join_lookup
-from weirhouse.operators.medians import MEAN_OF_MIDDLES, by_group_size, middle_of_sorted, middles_by_slices
+from weirhouse.operators.medians import MEAN_OF_MIDDLES, group_middles, middle_of_sorted, middles_by_slices
 from weirhouse.operators.sequences import Timeline, stretches
 from weirhouse.plans.calendar import FIRST_DAY
 
@@ -27,7 +28,8 @@ def county_years(results: DataFrame) -> DataFrame:
 
     keys = ["county_name", "parameter", "units"]
     groups = by_group_size(having(results, ["parameter"]), keys).map(read)
-    summary = groups.aggregate(
+    summary = group_middles(
+        groups,
         [*keys, "sample_year"],
         "amount",
         F.count("*").alias("results"),
@@ -48,7 +50,7 @@ def top_stations(results: DataFrame, how_many: int = 5) -> DataFrame:
     league = ["county_name", "parameter", "units"]
     keys = [*league, "station_id"]
     groups = by_group_size(having(results, keys), keys).map(numeric)
-    medians = groups.aggregate(keys, "amount", F.count("*").alias("measured"))
+    medians = group_middles(groups, keys, "amount", F.count("*").alias("measured"))
     rank = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("median_value"), "station_id"))
     return (
         medians.withColumn("median_value", F.col("middle.lower"))
@@ -62,17 +64,17 @@ def trends(results: DataFrame, least_years: int = 5) -> DataFrame:
 
     Both compare every two years of a series. The calendar bounds those, so they are worked out inside its one row.
     """
+    groups = by_group_size(having(results, SERIES), SERIES)
+    groups = groups.map(lambda rows: dated(numeric(rows)).withColumn("year", F.year("sample_time")))
     series = (
-        by_group_size(having(results, SERIES), SERIES)
-        .map(lambda rows: dated(numeric(rows)).withColumn("year", F.year("sample_time")))
-        .aggregate([*SERIES, "year"], "amount")
+        group_middles(groups, [*SERIES, "year"], "amount")
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("year", F.col("middle.lower").alias("value")))).alias("points"))
         .where(F.size("points") >= least_years)
     )
-    slopes = """sort_array(flatten(transform(points, (later, before) ->
-        transform(slice(points, 1, before), earlier -> (later.value - earlier.value) / (later.year - earlier.year)))))"""
-    return with_parsed(series, slopes=slopes).selectExpr(
+    slope = "(later.value - earlier.value) / (later.year - earlier.year)"
+    slopes = f"flatten(transform(points, (later, before) -> transform(slice(points, 1, before), earlier -> {slope})))"
+    return with_parsed(series, slopes=f"sort_array({slopes})").selectExpr(
         *SERIES,
         "size(points) AS years",
         "points[0].year AS first_year",
@@ -107,8 +109,8 @@ def _with_spread_by_slices(rows: DataFrame, least_rows: int) -> DataFrame:
     long_enough = rows.groupBy(*SERIES).count().where(F.col("count") >= least_rows)
     medians = middles_by_slices(rows, SERIES, "amount").join(long_enough, list(SERIES), "left_semi")
     medians = storage.materialize(medians.selectExpr(*SERIES, "middle.lower AS series_median"))
-    centred = join_lookup(rows, medians, SERIES)
-    deviations = middles_by_slices(centred.selectExpr("*", "abs(amount - series_median) AS distance"), SERIES, "distance")
+    centred = join_lookup(rows, medians, SERIES).selectExpr("*", "abs(amount - series_median) AS distance")
+    deviations = middles_by_slices(centred, SERIES, "distance")
     spreads = medians.join(deviations.selectExpr(*SERIES, "middle.lower AS series_mad"), list(SERIES))
     return join_lookup(rows, storage.materialize(spreads), SERIES)
 

@@ -47,7 +47,9 @@ def daily(history: DataFrame) -> DataFrame:
     )
     excess = f"((min_temp_f + max_temp_f) / 2 - {_DEGREE_DAY_BASE})"
     return days.selectExpr(
-        "*", f"IF({excess} >= 0, 0D, -{excess}) AS heating_degrees", f"IF({excess} <= 0, 0D, {excess}) AS cooling_degrees"
+        "*",
+        f"IF({excess} >= 0, 0D, -{excess}) AS heating_degrees",
+        f"IF({excess} <= 0, 0D, {excess}) AS cooling_degrees",
     )
 
 

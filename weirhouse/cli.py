@@ -18,6 +18,7 @@ from weirhouse.schemas import RAW_TABLES
 from weirhouse.session import get_session
 from weirhouse.sinks.csv_batches import BATCH_SIZE, write_batches
 from weirhouse.sinks.database import Database, DatabaseTable
+from weirhouse.sources.csv import reading_many_files
 from weirhouse.sources.weather import LiveWeather, read_landed_polls, resolved_locations
 from weirhouse.sources.web import HttpService
 from weirhouse.streaming import laboratory, outages, polling
@@ -55,7 +56,9 @@ def merge_stations(warehouse: Warehouse, options: Namespace) -> None:
 def watch_lab_uploads(warehouse: Warehouse, options: Namespace) -> None:
     """Load each laboratory file that appears in a folder once, and keep running totals by parameter."""
     tables = warehouse.raw("lab_uploads"), warehouse.mart("lab_upload_totals")
-    laboratory.start_upload_watch(options.source, *tables, _schedule(warehouse, "lab_uploads", options)).awaitTermination()
+    schedule = _schedule(warehouse, "lab_uploads", options)
+    with reading_many_files(warehouse.spark):
+        laboratory.start_upload_watch(options.source, *tables, schedule).awaitTermination()
 
 
 def refresh_catalog(warehouse: Warehouse, options: Namespace) -> None:

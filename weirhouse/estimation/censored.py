@@ -99,6 +99,7 @@ def fit_censored_normal(n: int, mean: float, sd: float, limits: np.ndarray, coun
 def _log_cdf(z: np.ndarray) -> np.ndarray:
     """The logarithm of the standard normal distribution function, by its asymptotic series far into the left tail."""
     tail = np.minimum(z, -30.0)
-    series = -(tail**2) / 2 - np.log(-tail * math.sqrt(2 * math.pi)) + np.log1p(-(tail**-2) + 3 * tail**-4 - 15 * tail**-6)
+    correction = np.log1p(-(tail**-2) + 3 * tail**-4 - 15 * tail**-6)
+    series = -(tail**2) / 2 - np.log(-tail * math.sqrt(2 * math.pi)) + correction
     direct = np.log([math.erfc(-value / math.sqrt(2)) / 2 for value in np.maximum(z, -30.0)])
     return np.where(z < -30, series, direct)

@@ -11,14 +11,17 @@ from weirhouse.operators.medians import MEAN_OF_MIDDLES, middle_of_sorted
 FIRST_MONTH = date(2024, 4, 1)
 
 
-def forecast_use(feed: DataFrame, first_month: date = FIRST_MONTH, months: int = 12, least_history: int = 24) -> DataFrame:
+def forecast_use(
+    feed: DataFrame, first_month: date = FIRST_MONTH, months: int = 12, least_history: int = 24
+) -> DataFrame:
     """For each sector with enough months before ``first_month``: ``forecast_mgd`` from then on, and ``actual_mgd``.
 
     On a logarithmic scale, use is a steady growth plus a level for each month of the year. Growth is measured
     between like months only, so gaps cannot bias it, and each level is a median, so one misreported month cannot.
     """
     age = f"12 * (year(month_date) - {first_month.year}) + month(month_date) - {first_month.month}"
-    use = monthly_use(dated_feed_values(feed.where("water_consumption_mgd > 0"))).selectExpr("sector", f"{age} AS t", "mgd")
+    positive = dated_feed_values(feed.where("water_consumption_mgd > 0"))
+    use = monthly_use(positive).selectExpr("sector", f"{age} AS t", "mgd")
 
     # A sector has twelve rows a year at most; partitioning by it once serves every step below.
     past = use.where("t < 0").selectExpr("sector", "t", "pmod(t, 12) AS season", "ln(mgd) AS log").repartition("sector")

@@ -23,8 +23,9 @@ def yearly_index(results: DataFrame, parameter: str = "Specific Conductance", un
     terms = stations.select("cells").mapInArrow(
         _equation_terms, "year int, other int, overlap double, excess double, stations bigint"
     )
-    totals = terms.groupBy("year", "other").agg(*(F.sum(name).alias(name) for name in ("overlap", "excess", "stations")))
-    return results.sparkSession.createDataFrame(_solve(totals.toArrow()), "sample_year int, stations bigint, index double")
+    sums = (F.sum(name).alias(name) for name in ("overlap", "excess", "stations"))
+    years = _solve(terms.groupBy("year", "other").agg(*sums).toArrow())
+    return results.sparkSession.createDataFrame(years, "sample_year int, stations bigint, index double")
 
 
 def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,4 +65,6 @@ def _solve(terms: pa.Table) -> pa.Table:
 
     free, effects = tied & ~latest, np.zeros(len(years))
     effects[free] = np.linalg.solve((np.diag(stations) - overlap)[np.ix_(free, free)], excess[free])
-    return pa.table({"sample_year": years[tied], "stations": stations[tied].astype(np.int64), "index": np.exp(effects[tied])})
+    return pa.table(
+        {"sample_year": years[tied], "stations": stations[tied].astype(np.int64), "index": np.exp(effects[tied])}
+    )

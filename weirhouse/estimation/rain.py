@@ -51,7 +51,8 @@ def predict_rain(history: DataFrame) -> DataFrame:
     weights = fit_logistic(inputs, counts["examples"].to_numpy(), counts["rainy"].to_numpy())
 
     log_odds = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(weights.tolist(), features))
-    return every.where("held_out").selectExpr(*PLACE, "dt", "rained", f"1 / (1 + exp(-({log_odds}))) AS rain_probability")
+    probability = f"1 / (1 + exp(-({log_odds})))"
+    return every.where("held_out").selectExpr(*PLACE, "dt", "rained", f"{probability} AS rain_probability")
 
 
 def _features() -> list[str]:

@@ -24,7 +24,11 @@ def sample_summaries(*measurements: DataFrame) -> DataFrame:
     return (
         dated(having(rows, ["county_name"]))
         .groupBy("county_name", F.year("sample_time").alias("sample_year"))
-        .agg(F.count("*").alias("measurements"), sketch("sample_code").alias("samples"), sketch("station_id").alias("stations"))
+        .agg(
+            F.count("*").alias("measurements"),
+            sketch("sample_code").alias("samples"),
+            sketch("station_id").alias("stations"),
+        )
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from weirhouse import storage
 from weirhouse.analytics.measurements import having, numeric
-from weirhouse.operators.medians import MEAN_OF_MIDDLES, by_group_size
+from weirhouse.operators.groups import by_group_size
+from weirhouse.operators.medians import MEAN_OF_MIDDLES, group_middles
 
 MINERALS = ("Calcium", "Magnesium", "Sodium", "Chloride", "Sulfate", "Alkalinity")
 SHARES = tuple(f"{mineral.lower()}_share" for mineral in MINERALS)
@@ -21,7 +22,7 @@ def mineral_shares(results: DataFrame) -> DataFrame:
     """For each station that has all six minerals, each one's median in mg/L as a share of the six medians' sum."""
     minerals = having(results, ["station_id"]).where(F.col("parameter").isin(*MINERALS) & (F.col("units") == "mg/L"))
     groups = by_group_size(minerals, ["station_id"]).map(lambda rows: numeric(rows).where("amount > 0"))
-    medians = groups.aggregate(["station_id", "parameter"], "amount")
+    medians = group_middles(groups, ["station_id", "parameter"], "amount")
     median = F.expr(MEAN_OF_MIDDLES)
     shares = [
         (F.sum(F.when(F.col("parameter") == mineral, median)) / F.sum(median)).alias(share)
@@ -57,9 +58,10 @@ def _group_means(shares: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarr
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = ", ".join(
-        " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre)) for centre in centres.tolist()
-    )
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre))
+
+    distances = ", ".join(map(squared_distance, centres.tolist()))
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
 
 
@@ -81,5 +83,6 @@ def _weighted_k_means(
         previous, labels = labels, squared_distances(centres).argmin(axis=1)
         if np.array_equal(previous, labels):
             break
-        centres = np.array([np.average(points, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)])
+        members = (weights * (labels == label) for label in np.unique(labels))
+        centres = np.array([np.average(points, axis=0, weights=member_weights) for member_weights in members])
     return weights @ squared_distances(centres).min(axis=1), centres

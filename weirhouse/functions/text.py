@@ -29,7 +29,6 @@ NULL_TOKENS = (
 _INTEGER = literal(r"^ *[+-]?\d+ *\z")
 _NUMBER = literal(r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z")
 _BOOLEAN = literal(r"^(?i:true|false)\z")
-_FRACTION_AND_ZEROS = literal(r"(?:(\.\d*[1-9])|\.)0*")
 _UNSAFE_IN_NAMES = literal(r"[^\p{L}\p{N}_]+")
 
 
@@ -61,13 +60,16 @@ def cleaned_name(name: str) -> str:
 
 def shortest_text(value: str) -> str:
     """The shortest text that reads back as the same double: ``10``, ``0.0001``, ``2.5e-05``, ``1e+15``."""
+    size = f"abs({value})"
+    # Spark's cast uses an exponent outside 0.001 to 1e7, where a decimal does not.
+    ordinary = f"{value} = 0 OR ({size} >= 1e-3 AND {size} < 1e7)"
+    plain = f"IF({ordinary}, string({value}), string(try_cast({value} AS DECIMAL(38, 22))))"
+    # Java may print a very large or small number with needless digits, so those get the fewest that read back.
     precise_enough = " ".join(
         f"WHEN double(format_string({form}, {value})) = {value} THEN {form}" for form in ("'%.14e'", "'%.15e'")
     )
-    form = f"CASE WHEN abs({value}) >= 1e-4 AND abs({value}) < 1e15 THEN '%.22f' {precise_enough} ELSE '%.16e' END"
-    # Spark's own cast is much faster, and uses no exponent for zero and for magnitudes from 0.001 up to 1e7.
+    scientific = f"format_string(CASE {precise_enough} ELSE '%.16e' END, {value})"
     return (
-        f"IF({value} != 0 AND (abs({value}) < 1e-3 OR abs({value}) >= 1e7), "
-        f"regexp_replace(format_string({form}, {value}), {_FRACTION_AND_ZEROS}, '$1'), "
-        f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string({value}))))"
+        f"IF({value} != 0 AND ({size} < 1e-4 OR {size} >= 1e15), regexp_replace({scientific}, '[.]?0*e', 'e'), "
+        f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {plain})))"
     )

@@ -23,20 +23,31 @@ MONTH_NAMES = (
     "December",
 )
 
+_ISO = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
 _MONTH_FIRST = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d(?::\d\d)?)?"
-_ISO = r"(?!0000)(\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
 _OFFSET_AND_ZONE = r"(?: *[+-]\d\d(?::?\d\d)?)? *..."
 
+# The usual spellings have each part at a fixed position, and cutting those out is much faster than substituting.
+_PADDED_MONTH_FIRST = r"\d\d/\d\d/(?!0000)\d{4}(?: \d\d:\d\d(?::\d\d)?)?"
+_SECONDS_OFFSET_AND_ZONE = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-]\d{4} ..."
 
-def wall_time(text: str, ending: str = " *") -> str:
+
+def _whole(pattern: str) -> str:
+    return literal(rf"(?s)^(?:{pattern})\z")
+
+
+def wall_time(text: str) -> str:
     """The time named by ISO (``2024-03-10T02:30``) or month-first (``3/10/2024 2:30``) text, else null.
 
-    A date alone means midnight. The regular expression ``ending`` matches whatever must follow the time.
+    A date alone means midnight. The shape is checked first, as Spark's cast would also accept ``2015`` or a zone.
     """
-    # One substitution checks the shape and puts month-first parts in ISO order. It leaves two stray dashes before
-    # ISO text, and nothing but those of any other text.
-    shapes = literal(rf"(?s)^(?: *(?:{_MONTH_FIRST}|{_ISO}){ending}\z|.*)")
-    return f"try_cast(trim(LEADING '-' FROM regexp_replace({text}, {shapes}, '$3-$1-$2$4$5')) AS TIMESTAMP_NTZ)"
+    month, day, year = f"substr({text}, 1, 2)", f"substr({text}, 4, 2)", f"substr({text}, 7, 4)"
+    reordered = f"concat({year}, '-', {month}, '-', {day}, substr({text}, 11))"
+    return (
+        f"try_cast(CASE WHEN {text} RLIKE {_whole(_PADDED_MONTH_FIRST)} THEN {reordered} "
+        f"WHEN {text} RLIKE {_whole(f' *{_ISO} *')} THEN {text} "
+        f"ELSE regexp_replace({text}, {_whole(f' *{_MONTH_FIRST} *|.+')}, '$3-$1-$2$4') END AS TIMESTAMP_NTZ)"
+    )
 
 
 def wall_date(text: str) -> str:
@@ -57,7 +68,12 @@ def named_month_start(month_name: str, day_in_year: str) -> str:
 
 def suffixed_wall_time(text: str) -> str:
     """The wall-clock part of text such as ``2024-03-10 09:00:00 -0800 PST``, else null. The offset is not applied."""
-    return wall_time(text, _OFFSET_AND_ZONE)
+    # The substitution puts month-first parts in ISO order. For any other text it leaves two stray dashes in front.
+    any_spelling = _whole(f" *(?:{_MONTH_FIRST}|({_ISO})){_OFFSET_AND_ZONE}|.+")
+    return (
+        f"try_cast(CASE WHEN {text} RLIKE {_whole(_SECONDS_OFFSET_AND_ZONE)} THEN left({text}, 19) "
+        f"ELSE trim(LEADING '-' FROM regexp_replace({text}, {any_spelling}, '$3-$1-$2$4$5')) END AS TIMESTAMP_NTZ)"
+    )
 
 
 def utc_from_epoch(seconds: str) -> str:

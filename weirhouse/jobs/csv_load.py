@@ -11,7 +11,7 @@ from weirhouse.operators.profiling import kinds_seen, narrowest_type
 from weirhouse.schemas import Columns
 from weirhouse.sinks.incremental import upsert
 from weirhouse.sinks.table import Table
-from weirhouse.sources.csv import CsvFiles
+from weirhouse.sources.csv import CsvFiles, reading_many_files
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,8 @@ def load_folder(folder: str, target: Table, columns: Columns, clean_names: bool
 
     All files are written in one job, so a bad file stores nothing. Loading the same folder again doubles its rows.
     """
-    return load_files(CsvFiles.from_folder(target.spark, folder, clean_names), target, columns)
+    with reading_many_files(target.spark):
+        return load_files(CsvFiles.from_folder(target.spark, folder, clean_names), target, columns)
 
 
 def load_files(files: CsvFiles, target: Table, columns: Columns, rejected: tuple[str, ...] = ()) -> LoadReport:
@@ -48,16 +49,17 @@ def load_any_folder(folder: str, target: Table, clean_names: bool = True) -> Loa
 
     A file whose column names collide is rejected whole and does not stop the others.
     """
-    files = CsvFiles.from_folder(target.spark, folder, clean_names)
-    rejected = tuple(sorted(row.file_name for row in files.colliding().collect()))
-    if rejected:
-        log.warning("Rejected for colliding column names: %s", ", ".join(rejected))
+    with reading_many_files(target.spark):
+        files = CsvFiles.from_folder(target.spark, folder, clean_names)
+        rejected = tuple(sorted(row.file_name for row in files.colliding().collect()))
+        for file_name in rejected:
+            log.warning("Rejected for colliding column names: %s", file_name)
 
-    accepted = files.without_colliding()
-    columns = target.columns() if target.exists() else infer_columns(accepted)
-    if not columns:
-        return LoadReport(target.name, 0, 0, rejected)
-    return load_files(accepted, target, columns, rejected)
+        accepted = files.without_colliding()
+        columns = target.columns() if target.exists() else infer_columns(accepted)
+        if not columns:
+            return LoadReport(target.name, 0, 0, rejected)
+        return load_files(accepted, target, columns, rejected)
 
 
 def infer_columns(files: CsvFiles) -> Columns:
@@ -73,7 +75,7 @@ def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> Non
     """
     records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
     # Caching whole records converts every value, so an unfit one fails the job even in a record that loses.
-    with cached(records):
+    with reading_many_files(target.spark), cached(records):
         upsert(_last_per_key(records, key), target, key)
 
 

@@ -62,7 +62,8 @@ LOAD_MANIFEST_SQL = f"""
 SELECT *, (sum(records) OVER same_dataset)::BIGINT AS dataset_records,
     (sum(batches) OVER same_dataset)::BIGINT AS dataset_batches
 FROM (
-    SELECT upload_id, dataset, file_name, coalesce(max(record_no), 0) AS records, ceil(records / 25000)::BIGINT AS batches
+    SELECT upload_id, dataset, file_name, coalesce(max(record_no), 0) AS records,
+        ceil(records / 25000)::BIGINT AS batches
     FROM csv_uploads LEFT JOIN {CSV_LINES} USING (upload_id, dataset, file_name)
     GROUP BY upload_id, dataset, file_name
 )
@@ -80,6 +81,10 @@ WHERE dataset IN ('sector_feed_named', 'sector_feed_dated', 'single_family', 'mu
 GROUP BY dataset, column_name
 """
 
+INFER_COLUMN_TYPES_SQL = f"""
+SELECT dataset, field_name, column_name, {inferred_type("value")} AS column_type FROM {CATALOG_CELLS} GROUP BY ALL
+"""
+
 REPLACE_LOAD_SQL = "SELECT * FROM " + catalogued(
     "utility_usage", {**schemas.UTILITY_USAGE, "_zone": "bigint", "billing_note": "string"}
 )

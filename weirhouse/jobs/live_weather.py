@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from weirhouse import schemas, storage
 from weirhouse.operators.execution import cached, spread
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.operators.sequences import Timeline, with_earlier
-from weirhouse.sinks.incremental import Increment, append_newer, missing_rows
+from weirhouse.sinks.incremental import Increment, append_newer
 from weirhouse.sinks.table import Table
-from weirhouse.sources.weather import WeatherService, observations, resolved_locations
+from weirhouse.sources.weather import WeatherService, observation_keys, observations, resolved_locations
 
 _RUNS = Timeline(keys=(), time="run_at", block="CAST(run_at AS DATE)")
 
@@ -39,15 +39,20 @@ def load_polls(polls: DataFrame, target: Table) -> Increment:
 def _ahead_of_earlier_runs(keyed: DataFrame) -> DataFrame:
     # Dropped rows never hold the maximum, so the mark before a run is the greatest time in all earlier runs.
     runs = keyed.groupBy("run_at").agg(F.max("extracted_at").alias("newest"))
-    marks = with_earlier(runs, _RUNS, "mark", F.max, F.col("newest")).drop("newest")
-    return join_lookup(keyed, marks, ["run_at"]).where("mark IS NULL OR extracted_at > mark").drop("mark")
+    marks = broadcast_if_small(with_earlier(runs, _RUNS, "mark", F.max, F.col("newest")).drop("newest"))
+    return join_lookup(keyed, marks, ["run_at"], "left").where("mark IS NULL OR extracted_at > mark").drop("mark")
 
 
 def backfill(polls: DataFrame, target: Table) -> DataFrame:
-    """Insert the observations that the high-water mark dropped, one row per missing key, and return those rows."""
+    """Insert the observations that the high-water mark dropped, and return those rows.
+
+    Each missing key is taken from its poll with the smallest id. Only keys are compared, and only the polls chosen
+    have their whole document read.
+    """
     create_table(target)
     target.recover_partitions()
-    with cached(observations(polls)) as keyed:
-        missing = storage.materialize(missing_rows(keyed, target.read(), key="_pk", row_id="poll_id"))
+    firsts = observation_keys(polls).groupBy("_pk").agg(F.min("poll_id").alias("poll_id"))
+    wanted = firsts.join(target.read().select("_pk").distinct(), "_pk", "left_anti").select("poll_id")
+    missing = storage.materialize(observations(polls.join(broadcast_if_small(wanted), "poll_id", "left_semi")))
     target.append(missing)
     return missing

@@ -105,6 +105,12 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_values(spark, stored).withColumnRenamed("table_name", "dataset")
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column name and type that each catalogue key would get, to review before a refresh replaces the tables."""
+    responses = spread(read_table(spark, data_dir, "catalog_responses"), "url")
+    return catalog.infer_fields(json_records.records(responses)).withColumnRenamed("key", "field_name")
+
+
 def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a stored copy of the utility bills by the catalogue's newer records, which have two more columns."""
     warehouse = Warehouse.scratch(spark)
@@ -122,7 +128,8 @@ def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each catalogue dataset as CSV, and read the header and fields of every record back."""
-    exports = catalog.export_csv(read_table(spark, data_dir, "catalog_responses"), storage.scratch_folder(spark, "export"))
+    responses = read_table(spark, data_dir, "catalog_responses")
+    exports = catalog.export_csv(responses, storage.scratch_folder(spark, "export"))
     parts = [
         export.read().selectExpr(
             f"{literal(dataset)} AS dataset",

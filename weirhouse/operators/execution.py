@@ -1,6 +1,8 @@
 """Small helpers that decide how work is run, never what it returns."""
 
-from collections.abc import Callable, Iterable, Iterator
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -16,6 +18,9 @@ _NOT_WORTH_SPREADING = 256 << 10
 _SMALL_SCAN = 32 << 20
 _CONCURRENT_JOBS = 8
 
+_options_lock = threading.Lock()
+_option_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def with_parsed(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that are costly to compute, and compute each only once per row.
@@ -31,12 +36,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     A scan large enough to occupy the cores by itself is returned unchanged, so at scale this shuffles nothing.
     """
-    spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if not 0 < 4 * len(files) <= cores:
-        return rows
-    size = sum(storage.file_size(spark, file) for file in files)
-    return rows.repartition(cores, *keys) if _NOT_WORTH_SPREADING < size < min(cores << 20, _SMALL_SCAN) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few_files = 4 * storage.input_file_count(rows) <= cores
+    if few_files and _NOT_WORTH_SPREADING < storage.input_bytes(rows) < min(cores << 20, _SMALL_SCAN):
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -55,16 +59,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a Spark option a value for the length of a block, unless the session has its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_options(spark: SparkSession, options: Mapping[str, int | str]) -> Iterator[None]:
+    """Give Spark options values for the length of a block, except those for which the session has its own.
+
+    Blocks may overlap in several threads; an option is withdrawn when the last of them ends.
+    """
+    with _options_lock:
+        ours = [key for key in options if _option_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, str(options[key]))
+            _option_users[spark, key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _options_lock:
+            for key in ours:
+                _option_users[spark, key] -= 1
+                if not _option_users[spark, key]:
+                    del _option_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def map_concurrently[Item, Result](

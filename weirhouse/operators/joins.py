@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse import settings, storage
+
+_MAX_BROADCAST_BYTES = 16 << 20
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``lookup`` with few rows per key. Null keys match.
@@ -12,7 +16,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     No broadcast is forced. Spark broadcasts the lookup if it is under its size threshold, and otherwise splits the
     partitions of hot keys over many tasks. It declines to split when the join shares a shuffle with an aggregation
     before or after it, which is the usual case for a lookup; joining on the keys packed into a struct prevents that.
+    Structs sort slowly, so their hash is compared first.
     """
     packed = F.struct(*keys)
     keyed = lookup.withColumn("_lookup_key", packed).drop(*keys)
-    return rows.join(keyed, packed == F.col("_lookup_key"), how).drop("_lookup_key")
+    same_key = (F.xxhash64(packed) == F.xxhash64("_lookup_key")) & (packed == F.col("_lookup_key"))
+    return rows.join(keyed, same_key, how).drop("_lookup_key")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Evaluate a lookup now. If it proves small it is broadcast; otherwise it is stored, and joined like any table.
+
+    Spark cannot foresee that an aggregate of a large table will be small, and would shuffle the other side meanwhile.
+    """
+    spark = lookup.sparkSession
+    limit = settings.MAX_BROADCAST_ROWS.get(spark)
+    listed = lookup.limit(limit + 1).toArrow()
+    if listed.num_rows > limit or listed.nbytes > _MAX_BROADCAST_BYTES:
+        return storage.materialize(lookup)
+    return F.broadcast(spark.createDataFrame(listed, lookup.schema))

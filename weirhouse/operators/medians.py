@@ -4,80 +4,44 @@ A small group is sorted as one array. A large group is never gathered: its disti
 the cluster, and only the slice that holds its middle is looked into.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse import settings, storage
-from weirhouse.operators.joins import join_lookup
+from weirhouse import storage
+from weirhouse.operators.groups import SizedGroups
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 
 MEAN_OF_MIDDLES = "middle.lower / 2 + middle.upper / 2"
 """The conventional median, as SQL over the ``middle`` column that these operators produce."""
 
-# A group of the limit's size is expected this often in the probe, and counts as large from half as many sightings.
-# The chance that it slips through is below 1e-14.
-_SIGHTINGS = 200
-_MAX_BROADCAST_KEYS = 50_000
 
+def group_middles(
+    groups: SizedGroups,
+    keys: Sequence[str],
+    value: str,
+    *aggregates: Column,
+    distinct_counts: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Group by ``keys``, which must include those that the rows were divided by, and find each group's middle.
 
-@dataclass(frozen=True)
-class SizedGroups:
-    """Rows divided by the size of their group. ``small`` is partitioned by group; ``large`` is None if it is empty."""
-
-    small: DataFrame
-    large: DataFrame | None
-
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> "SizedGroups":
-        """Apply a row-by-row step to both parts."""
-        return SizedGroups(step(self.small), None if self.large is None else step(self.large))
-
-    def aggregate(
-        self, keys: Sequence[str], value: str, *aggregates: Column, distinct_counts: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """Group by ``keys``, which must include those that the rows were divided by, and find each group's middle.
-
-        Besides the ``aggregates`` and a count for each of ``distinct_counts`` (result name to column), a group gets
-        ``middle``, the ``lower`` and ``upper`` middle of its non-null values. They are equal if the count is odd.
-        """
-        counted = (distinct_counts or {}).items()
-        small = self.small.groupBy(*keys).agg(
-            *aggregates,
-            *(F.size(F.collect_set(column)).cast("bigint").alias(name) for name, column in counted),
-            F.sort_array(F.collect_list(value)).alias("middle"),
-        )
-        small = small.withColumn("middle", F.expr(middle_of_sorted("middle")))
-        if self.large is None:
-            return small
-        large = self.large.groupBy(*keys).agg(
-            F.lit(True).alias("_present"), *aggregates, *(F.count_distinct(column).alias(name) for name, column in counted)
-        )
-        large = join_lookup(large.drop("_present"), middles_by_slices(self.large, keys, value), keys, "left")
-        return small.unionByName(large)
-
-
-def by_group_size(rows: DataFrame, keys: Sequence[str]) -> SizedGroups:
-    """Divide all ``rows`` into those of groups that fit in one array and those of larger groups.
-
-    Sizes are judged from a random probe of the key columns. It only picks the method, and both methods are exact.
-    Divide before costly parsing, which the probe then never pays for.
+    Besides the ``aggregates`` and a count for each of ``distinct_counts`` (result name to column), a group gets
+    ``middle``, the ``lower`` and ``upper`` middle of its non-null values. They are equal if the count is odd.
     """
-    spark = rows.sparkSession
-    limit = settings.MAX_GROUP_ROWS.get(spark)
-    fraction = min(1.0, _SIGHTINGS / limit)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large_keys = sightings.where(F.col("count") > limit * fraction / 2).drop("count")
+    counted = (distinct_counts or {}).items()
+    small = groups.small.groupBy(*keys).agg(
+        *aggregates,
+        *(F.size(F.collect_set(column)).cast("bigint").alias(name) for name, column in counted),
+        F.sort_array(F.collect_list(value)).alias("middle"),
+    )
+    small = small.withColumn("middle", F.expr(middle_of_sorted("middle")))
+    if groups.large is None:
+        return small
 
-    listed = large_keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-    if not listed.num_rows:
-        return SizedGroups(rows.repartition(*keys), None)
-    if listed.num_rows <= _MAX_BROADCAST_KEYS:
-        large_keys = F.broadcast(spark.createDataFrame(listed, large_keys.schema))
-    else:
-        large_keys = storage.materialize(large_keys)
-    small = join_lookup(rows, large_keys, keys, "left_anti").repartition(*keys)
-    return SizedGroups(small, join_lookup(rows, large_keys, keys, "left_semi"))
+    figures = [*aggregates, *(F.count_distinct(column).alias(name) for name, column in counted)]
+    large = groups.large.groupBy(*keys).agg(*figures) if figures else groups.large.select(*keys).distinct()
+    return small.unionByName(join_lookup(large, middles_by_slices(groups.large, keys, value), keys, "left"))
 
 
 def middle_of_sorted(values: str) -> str:
@@ -107,7 +71,7 @@ def middles_by_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_value")
     return (
-        join_lookup(counts, middle_slices, keys)
+        join_lookup(counts, broadcast_if_small(middle_slices), keys)
         .where("_value BETWEEN _least AND _greatest")
         .withColumn("_through", F.col("_before") + F.sum("_rows").over(in_slice))
         .groupBy(*keys)

@@ -14,6 +14,7 @@ from weirhouse.operators.execution import union_all
 from weirhouse.operators.joins import join_lookup
 
 _POSITION = ("latitude", "longitude")
+_BEST_PLACE = f"min(struct({distance_km(*_POSITION, 'lat', 'lon')} AS distance_km, lat, lon)) AS best"
 
 # Far above the rounding error of squared distances on the unit sphere, so that tied places are never ruled out.
 _SLACK = 1e-14
@@ -49,10 +50,6 @@ def _closest_of(places: np.ndarray) -> Callable[..., Column]:
     return closest
 
 
-def _ranking(lat: str, lon: str) -> str:
-    return f"struct({distance_km('latitude', 'longitude', lat, lon)} AS distance_km, {lat} AS lat, {lon} AS lon)"
-
-
 def _search_grid(positions: DataFrame, places: DataFrame, limit: int) -> DataFrame:
     """Descend from coarse cells to fine ones, each keeping the places that could be nearest to a position in it.
 
@@ -71,7 +68,7 @@ def _search_grid(positions: DataFrame, places: DataFrame, limit: int) -> DataFra
         located = storage.materialize(join_lookup(located.drop("parent"), states, ["cell"]))
 
         compared = join_lookup(located.where("settled"), candidates.select("cell", "lat", "lon"), ["cell"])
-        matches.append(compared.groupBy("latitude", "longitude").agg(F.min(F.expr(_ranking("lat", "lon"))).alias("best")))
+        matches.append(compared.groupBy(*_POSITION).agg(F.expr(_BEST_PLACE)))
 
         pending = located.where("NOT settled").drop("settled").withColumnRenamed("cell", "parent")
         if pending.isEmpty():

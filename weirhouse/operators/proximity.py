@@ -12,7 +12,9 @@ from weirhouse.operators.joins import join_lookup
 _LEAST_GAP = sum_over_axes(
     "pow(greatest(box_a.low.{axis} - box_b.high.{axis}, box_b.low.{axis} - box_a.high.{axis}, 0D), 2)"
 )
-_GREATEST_GAP = sum_over_axes("pow(greatest(box_a.high.{axis} - box_b.low.{axis}, box_b.high.{axis} - box_a.low.{axis}), 2)")
+_GREATEST_GAP = sum_over_axes(
+    "pow(greatest(box_a.high.{axis} - box_b.low.{axis}, box_b.high.{axis} - box_a.low.{axis}), 2)"
+)
 _GAP = sum_over_axes("pow(at_a.{axis} - at_b.{axis}, 2)")
 
 
@@ -27,14 +29,15 @@ def proximity_links(points: DataFrame, kilometres: float) -> DataFrame:
     side, close = reach / 2, f"{reach**2!r}D"
     located = with_vector(points, "latitude", "longitude", "at").select("id", "at")
     spots = located.groupBy("at").agg(F.min("id").alias("id"))
-    cells = storage.materialize(spots.groupBy(cell_of("at", side).alias("cell")).agg(F.min("id").alias("id"), *_extent()))
+    by_cell = spots.groupBy(cell_of("at", side).alias("cell"))
+    cells = storage.materialize(by_cell.agg(F.min("id").alias("id"), *_extent()))
 
     members = located.select(F.col("id").alias("a"), cell_of("at", side).alias("cell"))
     links = [join_lookup(members, cells.select("cell", F.col("id").alias("b")), ["cell"]).select("a", "b")]
 
+    verdict = f"CASE WHEN {_GREATEST_GAP} <= {close} THEN 'linked' WHEN spots_a <= {limit} / spots_b THEN 'sparse' END"
     pairs = _neighbours(cells, reach)
     while True:
-        verdict = f"CASE WHEN {_GREATEST_GAP} <= {close} THEN 'linked' WHEN spots_a <= {limit} / spots_b THEN 'sparse' END"
         pairs = storage.materialize(pairs.where(f"{_LEAST_GAP} <= {close}").withColumn("verdict", F.expr(verdict)))
 
         in_cells = spots.select(cell_of("at", side).alias("cell"), "at")

@@ -23,17 +23,21 @@ def register_sources(warehouse: Warehouse, data_dir: str, views: Iterable[str] =
     Most are used where they lie. Live weather is read out of the poll log, and the two residential datasets out of
     the catalogue's answers.
     """
-    spark = warehouse.spark
+    spark, sources = warehouse.spark, set(map(staging.source_of, views))
+    residential = sorted(sources & {"single_family", "multi_family"})
 
-    def register(source: str) -> None:
-        if source == "weather_5min":
-            warehouse.raw(source).replace(observations(read_poll_log(spark, data_dir)))
-        elif source in ("single_family", "multi_family"):
-            refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse, [source], schemas.RAW_TABLES)
-        else:
-            warehouse.raw(source).attach(table_path(data_dir, source))
+    def load_live_weather() -> None:
+        warehouse.raw("weather_5min").replace(observations(read_poll_log(spark, data_dir)))
 
-    map_concurrently(spark, register, dict.fromkeys(map(staging.source_of, views)))
+    def load_residential_use() -> None:
+        refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse, residential, schemas.RAW_TABLES)
+
+    steps = [load_live_weather] if "weather_5min" in sources else []
+    if residential:
+        steps.append(load_residential_use)
+    for source in sources - {"weather_5min", *residential}:
+        steps.append(partial(warehouse.raw(source).attach, table_path(data_dir, source)))
+    map_concurrently(spark, call, steps)
 
 
 def rebuild_calendar(warehouse: Warehouse, last_day: date | None = None) -> DataFrame:

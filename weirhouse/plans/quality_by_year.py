@@ -48,7 +48,8 @@ def refresh(raw: Table, mart: Table) -> DataFrame:
     if touched:
         in_touched_year = F.col("sample_year").isin(touched) | (F.col("sample_year").isNull() & F.lit(None in touched))
         earlier = mart.read().where(in_touched_year & ~is_new.eqNullSafe(True))
-        mart.replace_partitions(_by_year(earlier.unionByName(arrived)), "sample_year")
+        # The earlier rows already lie in files of their own year, so only the new ones are shuffled.
+        mart.replace_partitions(earlier.unionByName(_by_year(arrived)), "sample_year")
     mart.set_property(_LAST_LOAD, str(_last_load(raw)))
     return _summary(mart.read(), is_new)
 

@@ -97,7 +97,8 @@ def multi_family_consumption(raw: RawRelation) -> str:
 
 def municipal_utility_usage(raw: RawRelation) -> str:
     """Monthly utility bills, with every use and cost rounded to a whole number."""
-    return raw.select({"month_date": raw.convert("month", "date"), **raw.typed(**dict.fromkeys(UTILITY_MEASURES, "int"))})
+    measures = raw.typed(**dict.fromkeys(UTILITY_MEASURES, "int"))
+    return raw.select({"month_date": raw.convert("month", "date"), **measures})
 
 
 def quality_stations(raw: RawRelation) -> str:
@@ -182,13 +183,14 @@ def weather_hourly(raw: RawRelation, city: str = CITY, state: str = STATE) -> st
     counts. An hour's rows are not joined to each other: they are counted, and each is repeated that many times.
     """
     columns = aliased(_hourly_columns(raw, city, state, local_time_from="partner_iso"))
+    # Within a struct, null coordinates match each other. Structs sort slowly, so their hash is compared first.
+    place_hour = "xxhash64(dt, lat, lon) AS sort_key, struct(dt, lat, lon) AS place_hour"
     return f"""
-        WITH timed AS (SELECT *, struct(dt, lat, lon) AS place_hour FROM {raw.name} WHERE dt IS NOT NULL),
+        WITH timed AS (SELECT *, {place_hour} FROM {raw.name} WHERE dt IS NOT NULL),
         partners AS (
-            SELECT struct(dt, lat, lon) AS place_hour, dt_iso AS partner_iso, count(*) AS copies
-            FROM timed GROUP BY dt, lat, lon, dt_iso
+            SELECT {place_hour}, dt_iso AS partner_iso, count(*) AS copies FROM timed GROUP BY dt, lat, lon, dt_iso
         ),
-        counted AS (SELECT /*+ MERGE(partners) */ * FROM timed JOIN partners USING (place_hour)),
+        counted AS (SELECT /*+ MERGE(partners) */ * FROM timed JOIN partners USING (sort_key, place_hour)),
         balanced AS (
             SELECT * FROM counted WHERE copies <= {_CROWDED_HOUR}
             UNION ALL

@@ -1,7 +1,8 @@
 """What the quality checks must return, in DuckDB SQL."""
 
-from weirhouse.analytics.expected_sql import FEED_VALUES
-from weirhouse.functions.expected_sql import inferred_type, integer, number, wall_time
+from weirhouse.analytics.expected_sql import FEED_VALUES, SAMPLE_MINERAL_TABLE_SQL
+from weirhouse.functions.expected_sql import inferred_type, integer, named_month_start, number, utc_time, wall_time
+from weirhouse.functions.times import MONTH_NAMES
 from weirhouse.schemas import RAW_TABLES
 from weirhouse.sources.expected_sql import CSV_CELLS, CSV_HEADERS, GOOD_POLLS, LAB_VALUES, POLLS
 
@@ -62,24 +63,43 @@ ORPHAN_STATION_RESULTS_SQL = " UNION ALL ".join(
     for table in ("lab_results", "field_results", "period_of_record")
 )
 
-RECONCILE_PERIOD_OF_RECORD_SQL = f"""
-WITH found AS (
-    SELECT station_id, parameter, true AS is_found, count(DISTINCT sample_code) AS found_count,
-        min(sample_time) AS found_first, max(sample_time) AS found_last
-    FROM {LAB_VALUES} GROUP BY station_id, parameter
-),
-listed AS (
-    SELECT station_id, parameter, true AS is_listed, max(sample_count) AS listed_count,
-        min({wall_time("sample_date_min")}) AS listed_first, max({wall_time("sample_date_max")}) AS listed_last
-    FROM period_of_record GROUP BY station_id, parameter
+
+def _coverage_differences(results: str, published: str, *keys: str) -> str:
+    key_list = ", ".join(keys)
+    return f"""
+    WITH found AS (
+        SELECT {key_list}, true AS is_found, count(DISTINCT sample_code) AS found_count,
+            min({wall_time("sample_date")}) AS found_first, max({wall_time("sample_date")}) AS found_last
+        FROM {results} GROUP BY {key_list}
+    ),
+    listed AS (
+        SELECT {key_list}, true AS is_listed, max(sample_count) AS listed_count,
+            min({wall_time("sample_date_min")}) AS listed_first, max({wall_time("sample_date_max")}) AS listed_last
+        FROM {published} GROUP BY {key_list}
+    )
+    SELECT {key_list},
+        CASE WHEN is_listed IS NULL THEN 'not_listed' WHEN is_found IS NULL THEN 'no_results'
+            ELSE 'differs' END AS issue,
+        found_count, found_first, found_last, listed_count, listed_first, listed_last
+    FROM found FULL JOIN listed USING ({key_list})
+    WHERE {" AND ".join(f"{key} IS NOT NULL" for key in keys)}
+        AND (is_found, found_count, found_first, found_last)
+            IS DISTINCT FROM (is_listed, listed_count, listed_first, listed_last)
+    """
+
+
+RECONCILE_PERIOD_OF_RECORD_SQL = _coverage_differences("lab_results", "period_of_record", "station_id", "parameter")
+
+RECONCILE_STATION_REGISTER_SQL = _coverage_differences(
+    "(FROM lab_results UNION ALL BY NAME FROM field_results)", "stations", "station_id"
 )
-SELECT station_id, parameter,
-    CASE WHEN is_listed IS NULL THEN 'not_listed' WHEN is_found IS NULL THEN 'no_results' ELSE 'differs' END AS issue,
-    found_count, found_first, found_last, listed_count, listed_first, listed_last
-FROM found FULL JOIN listed USING (station_id, parameter)
-WHERE station_id IS NOT NULL AND parameter IS NOT NULL
-    AND (is_found, found_count, found_first, found_last)
-        IS DISTINCT FROM (is_listed, listed_count, listed_first, listed_last)
+
+SAMPLE_ION_BALANCE_SQL = f"""
+SELECT station_id, sample_code, sample_time,
+    calcium / 20.04 + magnesium / 12.15 + sodium / 22.99 + potassium / 39.10 AS cations,
+    chloride / 35.45 + sulfate / 48.03 + alkalinity / 50.04 AS anions,
+    100 * (cations - anions) / nullif(cations + anions, 0) AS error_percent, abs(error_percent) <= 5 AS balanced
+FROM ({SAMPLE_MINERAL_TABLE_SQL}) WHERE minerals = 7
 """
 
 CONFLICTING_LAB_RESULTS_SQL = """
@@ -97,6 +117,28 @@ SELECT sector, month_date, count(DISTINCT mgd) AS distinct_values,
 FROM {FEED_VALUES} GROUP BY sector, month_date HAVING distinct_values > 1
 """
 
+UNDATED_CONSUMPTION_SQL = f"""
+SELECT month, if(month IN {MONTH_NAMES}, 'year', 'month_name') AS reason, count(*) AS row_count,
+    count(DISTINCT sector) AS sectors
+FROM sector_feed_named WHERE {named_month_start("month", "year")} IS NULL GROUP BY ALL
+"""
+
+SOURCE_FRESHNESS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) FILTER ({column} IS NULL) AS undated_rows,
+        count(*) FILTER ({column} IS NOT NULL AND {read(column)} IS NULL) AS unreadable_rows,
+        min({read(column)}) AS earliest, max({read(column)}) AS latest FROM {table}"""
+    for table, column, read in (
+        ("lab_results", "sample_date", wall_time),
+        ("field_results", "sample_date", wall_time),
+        ("weather_history", "dt", utc_time),
+        ("weather_polls", "extracted_at", str),
+        ("sector_feed_named", "year", wall_time),
+        ("sector_feed_dated", "month_and_year_date", wall_time),
+        ("utility_usage", "month", wall_time),
+    )
+)
+
 POLL_HEALTH_DAILY_SQL = f"""
 SELECT zip, run_at::DATE AS run_date, count(*) AS deliveries, count(*) FILTER (is_good) AS good,
     count(*) FILTER (status = 200 AND NOT is_good) AS bad_answers, count(*) FILTER (status IS NULL) AS timeouts,

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse import schemas
-from weirhouse.functions.keys import observation_key
+from weirhouse.operators.execution import union_all
 from weirhouse.operators.profiling import describe_tables
-from weirhouse.quality import checks, polls, reconciliation, uploads
+from weirhouse.quality import checks, chemistry, freshness, polls, reconciliation, uploads
 from weirhouse.sources.csv import CsvFiles
 from weirhouse.sources.tables import read_table, read_tables, table_path
 from weirhouse.sources.uploads import read_uploads
-from weirhouse.sources.weather import good_polls, read_poll_log
+from weirhouse.sources.weather import observation_keys, read_poll_log
 from weirhouse.warehouse import Warehouse
 
 _STATION_DATA = ("lab_results", "field_results", "period_of_record")
@@ -32,14 +32,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated value among the keys of the station register and of the two weather tables."""
     stations, history = read_tables(spark, data_dir, "stations", "weather_history")
-    good = good_polls(read_poll_log(spark, data_dir))
-    live = good.selectExpr(f"{observation_key('document.id', 'extracted_at')} AS _pk")
     return checks.repeated_keys(
         {
             "station_id": (stations, "station_id"),
             "station_number": (stations, "station_number"),
             "hourly_pk": (history, "dt"),
-            "live_pk": (live, "_pk"),
+            "live_pk": (observation_keys(read_poll_log(spark, data_dir)), "_pk"),
         }
     )
 
@@ -71,7 +69,20 @@ def orphan_station_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_period_of_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the published coverage differs from the coverage recomputed from laboratory results."""
-    return reconciliation.coverage_differences(*read_tables(spark, data_dir, "lab_results", "period_of_record"))
+    results, published = read_tables(spark, data_dir, "lab_results", "period_of_record")
+    return reconciliation.coverage_differences(results, published, ["station_id", "parameter"])
+
+
+def reconcile_station_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose tallies in the register differ from their laboratory results and field readings together."""
+    register, *measurements = read_tables(spark, data_dir, "stations", "lab_results", "field_results")
+    visits = union_all(rows.select("station_id", "sample_code", "sample_date") for rows in measurements)
+    return reconciliation.coverage_differences(visits, register, ["station_id"])
+
+
+def sample_ion_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the charges of each fully analysed sample's minerals cancel out."""
+    return chemistry.charge_balances(read_table(spark, data_dir, "lab_results"))
 
 
 def conflicting_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +95,16 @@ def consumption_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.feed_conflicts(*read_tables(spark, data_dir, "sector_feed_named", "sector_feed_dated"))
 
 
+def undated_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month spellings that leave water use in the mart without a date."""
+    return reconciliation.undated_consumption(read_table(spark, data_dir, "sector_feed_named"))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time range of each raw table, and its rows whose time is missing or unreadable."""
+    return freshness.time_ranges({name: read_table(spark, data_dir, name) for name in freshness.TIME_COLUMNS})
+
+
 def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably the weather poll worked for each postal code and day."""
     return polls.daily_health(read_poll_log(spark, data_dir))

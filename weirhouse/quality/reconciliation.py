@@ -1,6 +1,6 @@
 """Places where the raw tables disagree with each other or with themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from weirhouse.analytics.consumption import dated_feed_values, named_feed_values
 from weirhouse.analytics.measurements import having
 from weirhouse.functions.sql import identifier
-from weirhouse.functions.times import wall_time
+from weirhouse.functions.times import MONTH_NAMES, named_month_start, wall_date, wall_time
 from weirhouse.operators.execution import union_all, with_parsed
+from weirhouse.operators.groups import without_singletons
 
 
 def orphans(register: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,12 +25,14 @@ def orphans(register: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return stations.join(register.select("station_id").distinct(), "station_id", "left_anti").select(*stations.columns)
 
 
-def coverage_differences(results: DataFrame, period_of_record: DataFrame) -> DataFrame:
-    """The stations and parameters whose published sample count or date range differs from what the results show."""
-    pair = ["station_id", "parameter"]
+def coverage_differences(results: DataFrame, published: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of ``keys`` whose ``published`` sample count or date range differs from what the results show.
+
+    The ``issue`` is ``not_listed`` or ``no_results`` if one side lacks them altogether, and otherwise ``differs``.
+    """
     found = (
-        with_parsed(having(results, pair), sample_time=wall_time("sample_date"))
-        .groupBy(*pair)
+        with_parsed(having(results, keys), sample_time=wall_time("sample_date"))
+        .groupBy(*keys)
         .agg(
             F.count_distinct("sample_code").alias("found_count"),
             F.min("sample_time").alias("found_first"),
@@ -37,8 +40,8 @@ def coverage_differences(results: DataFrame, period_of_record: DataFrame) -> Dat
         )
     )
     listed = (
-        having(period_of_record, pair)
-        .groupBy(*pair)
+        having(published, keys)
+        .groupBy(*keys)
         .agg(
             F.max("sample_count").alias("listed_count"),
             F.min(F.expr(wall_time("sample_date_min"))).alias("listed_first"),
@@ -46,15 +49,15 @@ def coverage_differences(results: DataFrame, period_of_record: DataFrame) -> Dat
             F.lit(True).alias("is_listed"),
         )
     )
-    agrees = " AND ".join(f"found_{figure} <=> listed_{figure}" for figure in ("count", "first", "last"))
+    figures = ("count", "first", "last")
+    agrees = " AND ".join(f"found_{figure} <=> listed_{figure}" for figure in figures)
     issue = (
         "CASE WHEN is_listed IS NULL THEN 'not_listed' WHEN found_count IS NULL THEN 'no_results' "
         f"WHEN NOT ({agrees}) THEN 'differs' END"
     )
-    compared = found.join(listed, pair, "full")
-    return compared.selectExpr(*pair, f"{issue} AS issue", "* EXCEPT (station_id, parameter, is_listed)").where(
-        "issue IS NOT NULL"
-    )
+    both_sides = (f"{side}_{figure}" for side in ("found", "listed") for figure in figures)
+    compared = found.join(listed, list(keys), "full").selectExpr(*keys, f"{issue} AS issue", *both_sides)
+    return compared.where("issue IS NOT NULL")
 
 
 def repeated_tests(results: DataFrame) -> DataFrame:
@@ -65,25 +68,22 @@ def repeated_tests(results: DataFrame) -> DataFrame:
     """
     test, outcome = ["station_id", "sample_code", "parameter"], ["result", "units"]
     details = _fingerprint([column for column in results.columns if column not in test + outcome])
-    versions = having(results, test).groupBy(*test, *outcome, *details).agg(F.count("*").alias("copies"))
+    repeated = without_singletons(having(results, test).select(*test, *outcome, *details), test)
+    versions = repeated.groupBy(*repeated.columns).agg(F.count("*").alias("copies"))
     outcomes = versions.groupBy(*test, *outcome).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     kind = "CASE WHEN distinct_rows = 1 THEN 'repeat' WHEN distinct_results > 1 THEN 'conflict' ELSE 'variant' END"
-    return (
-        outcomes.groupBy(*test)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum("versions").alias("distinct_rows"),
-            F.count("*").alias("distinct_results"),
-        )
-        .where("row_count > 1")
-        .withColumn("kind", F.expr(kind))
+    tests = outcomes.groupBy(*test).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum("versions").alias("distinct_rows"),
+        F.count("*").alias("distinct_results"),
     )
+    return tests.withColumn("kind", F.expr(kind))
 
 
 def _fingerprint(columns: list[str]) -> list[Column]:
     """128 bits that stand in for wide columns in a shuffle. Spark's hashes skip nulls, so those are marked."""
     values = ", ".join(f"{column} IS NULL, {column}" for column in map(identifier, columns))
-    return [F.expr(f"xxhash64({seed}, {values})") for seed in (1, 2)]
+    return [F.expr(f"xxhash64({seed}, {values}) AS fingerprint_{seed}") for seed in (1, 2)]
 
 
 def feed_conflicts(named_feed: DataFrame, dated_feed: DataFrame) -> DataFrame:
@@ -91,7 +91,24 @@ def feed_conflicts(named_feed: DataFrame, dated_feed: DataFrame) -> DataFrame:
     feeds = {"named": named_feed_values(named_feed), "dated": dated_feed_values(dated_feed)}
     values = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
     ranges = [
-        F.expr(f"{bound}(IF(feed = '{feed}', mgd, NULL)) AS {feed}_{bound}") for feed in feeds for bound in ("min", "max")
+        F.expr(f"{bound}(IF(feed = '{feed}', mgd, NULL)) AS {feed}_{bound}")
+        for feed in feeds
+        for bound in ("min", "max")
     ]
     months = values.groupBy("sector", "month_date").agg(F.count_distinct("mgd").alias("distinct_values"), *ranges)
     return months.where("distinct_values > 1")
+
+
+def undated_consumption(named_feed: DataFrame) -> DataFrame:
+    """The rows of the feed with month names that get no ``month_date``, counted by the ``month`` as written.
+
+    They reach the mart without a date, and so drop out of every report by month. The ``reason`` is ``month_name`` if
+    the name is not one of the twelve, and ``year`` if only the year is missing or unreadable.
+    """
+    reason = F.when(F.col("month").isin(*MONTH_NAMES), "year").otherwise("month_name")
+    return (
+        with_parsed(named_feed, month_date=named_month_start("month", wall_date("year")))
+        .where("month_date IS NULL")
+        .groupBy("month", reason.alias("reason"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("sector").alias("sectors"))
+    )

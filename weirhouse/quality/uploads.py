@@ -29,18 +29,19 @@ def load_or_quarantine(
     ``column_name``, ``bad_value`` and ``expected_type``. Both tables say where a record came from in ``origin``.
     """
     converted = {name: try_parse(identifier(name), kind) for name, kind in columns.items()}
-    tests = [
-        f"IF({identifier(name)} IS NOT NULL AND {converted[name]} IS NULL, "
-        f"struct({literal(name)} AS column_name, {identifier(name)} AS bad_value, {literal(kind)} AS expected_type), NULL)"
-        for name, kind in columns.items()
-        if kind != "string"
-    ]
+    tests = [_fault(name, kind) for name, kind in columns.items() if kind != "string"]
     written = files.select(dict.fromkeys(columns, "string"), keep=origin, ignore_unknown=True)
     with cached(with_parsed(written, faults=f"array_compact(array({', '.join(tests)}))")) as records:
         loaded = target.append(records.where("size(faults) = 0").selectExpr(*origin, *aliased(converted)))
         return loaded, quarantine.append(records.where("size(faults) > 0"))
 
 
+def _fault(column: str, kind: str) -> str:
+    value = identifier(column)
+    fault = f"struct({literal(column)} AS column_name, {value} AS bad_value, {literal(kind)} AS expected_type)"
+    return f"IF({value} IS NOT NULL AND {try_parse(value, kind)} IS NULL, {fault}, NULL)"
+
+
 def schema_drift(files: CsvFiles) -> DataFrame:
     """The columns whose type within one upload differs from their type over its dataset, or that it lacks.
 

@@ -21,7 +21,10 @@ class Limit:
 
 
 MAX_GROUP_ROWS = Limit("spark.weirhouse.maxGroupRows", 200_000)
-"""The largest group whose values are gathered in one array to find its median."""
+"""The largest group that is handled by a single task, for example to sort its values for their median."""
+
+MAX_BROADCAST_ROWS = Limit("spark.weirhouse.maxBroadcastRows", 50_000)
+"""The longest lookup that is broadcast after it has been counted; a longer one is stored and joined."""
 
 CSV_PIECE_BYTES = Limit("spark.weirhouse.csvPieceBytes", 8 << 20)
 """A CSV file above this size is read in pieces of about this size, each by its own task."""

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse import storage
 from weirhouse.functions.sql import aliased, ddl, identifier, literal
-from weirhouse.operators.execution import default_option
+from weirhouse.operators.execution import default_options
 from weirhouse.schemas import Columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONED = "# Partition Information"
 
 
 @dataclass(frozen=True)
@@ -91,9 +92,12 @@ class Table:
         with _compilable(rows):
             rows.write.parquet(version, partitionBy=partition_by)
         if self.exists():
-            if not partition_by and list(self.columns().items()) == rows.dtypes and not self._is_partitioned():
+            details = self._details()
+            if not partition_by and _PARTITIONED not in details and list(self.columns().items()) == rows.dtypes:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(version)}")
                 return
+            if details["Type"] != "EXTERNAL":
+                raise ValueError(f"{self.name} was not made by this library, and dropping it would delete its files")
             self.spark.sql(f"DROP TABLE {self.name}")
         self._create(columns, version, partition_by)
         if partition_by:
@@ -109,7 +113,20 @@ class Table:
 
     def partitions(self) -> list[str | None]:
         """The values of the partition column, as text."""
-        return [_partition(row[0])[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return [_partition(name)[1] for name in self._partition_names()]
+
+    def superseded_folders(self) -> list[str]:
+        """The subfolders of earlier loads, which may be deleted once the queries that were reading them have ended."""
+        details = self._details()
+        locations = [details["Location"]]
+        if _PARTITIONED in details:
+            locations += [self._details(_partition_clause(name))["Location"] for name in self._partition_names()]
+        if not any(unquote(location).startswith(f"{self.folder}/") for location in locations):
+            return []
+        versions = storage.subfolders(self.spark, self.folder)
+        in_use = [version for version in versions if any(version in location for location in locations)]
+        # A folder that is newer than all those in use may belong to a load that is still running.
+        return [f"{self.folder}/{version}" for version in versions if version not in in_use and version < in_use[-1]]
 
     def recover_partitions(self) -> None:
         """Tell the catalog of partitions that an append wrote but was stopped before it could register."""
@@ -129,9 +146,12 @@ class Table:
     def _new_version(self) -> str:
         return f"{self.folder}/v{storage.new_run_id()}"
 
-    def _is_partitioned(self) -> bool:
-        described = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
-        return any(row.col_name == "# Partition Information" for row in described)
+    def _details(self, partition: str = "") -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
+        return {row.col_name: row.data_type for row in described}
+
+    def _partition_names(self) -> list[str]:
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
     def _create(self, columns: Columns, location: str, partition_by: str | None) -> None:
         layout = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
@@ -143,10 +163,8 @@ class Table:
     def _adopt_partitions(self, version: str) -> None:
         known, additions = set(self.partitions()), []
         for subfolder in storage.subfolders(self.spark, version):
-            column, value = _partition(subfolder)
-            partition = f"PARTITION ({identifier(column)} = {'NULL' if value is None else literal(value)})"
-            location = f"LOCATION {literal(f'{version}/{subfolder}')}"
-            if value in known:
+            partition, location = _partition_clause(subfolder), f"LOCATION {literal(f'{version}/{subfolder}')}"
+            if _partition(subfolder)[1] in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
             else:
                 additions.append(f"{partition} {location}")
@@ -156,9 +174,14 @@ class Table:
 
 def _compilable(rows: DataFrame) -> AbstractContextManager:
     # The JVM never compiles a method above 8,000 bytes, and converting a wide row can generate one.
-    return default_option(rows.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000")
+    return default_options(rows.sparkSession, {"spark.sql.codegen.hugeMethodLimit": 8000})
 
 
 def _partition(folder_name: str) -> tuple[str, str | None]:
     column, value = map(unquote, folder_name.split("=", 1))
     return column, None if value == _NULL_PARTITION else value
+
+
+def _partition_clause(folder_name: str) -> str:
+    column, value = _partition(folder_name)
+    return f"PARTITION ({identifier(column)} = {'NULL' if value is None else literal(value)})"

@@ -9,15 +9,16 @@ A leading byte-order mark and empty lines are not data. Spaces and backslashes a
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse import settings
+from weirhouse import settings, storage
 from weirhouse.functions import casts, text
 from weirhouse.functions.sql import aliased, identifier, literal, literals
-from weirhouse.operators.execution import with_parsed
+from weirhouse.operators.execution import default_options, with_parsed
 from weirhouse.schemas import Columns
 from weirhouse.sources.csv_pieces import read_in_pieces
 
@@ -29,6 +30,21 @@ _FIELD = literal(r'((?:"[^"]*+")*+[^,]*+),')
 _BYTE_ORDER_MARK = literal("\ufeff")
 
 
+def reading_many_files(spark: SparkSession) -> AbstractContextManager:
+    """Spark options for jobs that parse a folder of many files, most of them small.
+
+    By default Spark counts 4 MB for opening a file, so it deals small files out by number rather than by size, and it
+    looks up each new file of a stream in a task of its own.
+    """
+    return default_options(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        },
+    )
+
+
 def split_records(content: str) -> str:
     """SQL for the records of a file's text as an array, header first."""
     return f"regexp_extract_all(trim(LEADING {_BYTE_ORDER_MARK} FROM {content}), {_RECORD}, 0)"
@@ -76,7 +92,7 @@ class CsvFiles:
         if not large.isEmpty():
             texts = texts.unionByName(read_in_pieces(large, piece_bytes))
         texts = texts.selectExpr("path AS file_name", "records_before", "validate_utf8(string(content)) AS content")
-        return cls(_with_lines(texts, clean_names), lambda: len(only or files.inputFiles()))
+        return cls(_with_lines(texts, clean_names), lambda: len(only) if only else storage.input_file_count(files))
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame, clean_names: bool = True) -> "CsvFiles":
@@ -86,7 +102,7 @@ class CsvFiles:
         """
         starts = f"sequence(0, greatest(size(lines) - 1, 0), {_CHUNK_RECORDS})"
         chunks = f"transform({starts}, n -> struct(bigint(n), slice(lines, n + 1, {_CHUNK_RECORDS})))"
-        tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, len(uploads.inputFiles()))
+        tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, storage.input_file_count(uploads))
         return cls(
             _with_lines(uploads, clean_names)
             .selectExpr("* EXCEPT (lines)", f"inline({chunks}) AS (records_before, lines)")

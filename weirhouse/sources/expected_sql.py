@@ -51,7 +51,9 @@ CATALOG_CELLS = f"""(
 
 
 def _typed_columns(columns: Columns) -> str:
-    return ", ".join(f"""(max(value) FILTER (column_name = '{name}'))::{kind} AS "{name}" """ for name, kind in columns.items())
+    return ", ".join(
+        f"""(max(value) FILTER (column_name = '{name}'))::{kind} AS "{name}" """ for name, kind in columns.items()
+    )
 
 
 def uploaded(dataset: str, columns: Columns) -> str:
@@ -65,7 +67,8 @@ def uploaded(dataset: str, columns: Columns) -> str:
 def catalogued(dataset: str, columns: Columns) -> str:
     """The typed records of a catalogue dataset."""
     return f"""(
-        SELECT {_typed_columns(columns)} FROM {CATALOG_CELLS} WHERE dataset = '{dataset}' GROUP BY response_id, record_no
+        SELECT {_typed_columns(columns)} FROM {CATALOG_CELLS}
+        WHERE dataset = '{dataset}' GROUP BY response_id, record_no
     )"""
 
 

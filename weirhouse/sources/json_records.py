@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.execution import with_parsed
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
@@ -53,6 +53,6 @@ def dataset_fields(dataset_records: DataFrame) -> DataFrame:
 def record_fields(responses: DataFrame) -> DataFrame:
     """One row per record and field of its dataset; ``field_value`` is null where the record lacks the key."""
     found = records(responses)
-    return join_lookup(found, dataset_fields(found), ["dataset"]).select(
-        "dataset", "response_id", "record_no", "field_name", F.try_element_at("record", "field_name").alias("field_value")
-    )
+    fields = join_lookup(found, broadcast_if_small(dataset_fields(found)), ["dataset"])
+    value = F.try_element_at("record", "field_name").alias("field_value")
+    return fields.select("dataset", "response_id", "record_no", "field_name", value)

@@ -25,6 +25,8 @@ KEY_VARIABLE = "WEIRHOUSE_WEATHER_KEY"
 # The parts of a document that are stored as JSON text, each with the character that it must open with.
 NESTED_PARTS = {"coord": "{", "weather": "[", "main": "{", "wind": "{", "clouds": "{", "sys": "{"}
 
+_OBSERVATION_KEY = f"{observation_key('document.id', 'extracted_at')} AS _pk"
+
 
 class WeatherService(Protocol):
     """A source of geocoder answers and of weather answers."""
@@ -71,8 +73,7 @@ class LiveWeather:
     def observe(self, locations: DataFrame) -> DataFrame:
         """Poll each location once. The run is the locations' ``run_at`` if they have one, else the present time."""
         if "run_at" not in locations.columns:
-            now = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds(current_timestamp()) * INTERVAL '1' SECOND"
-            locations = locations.withColumn("run_at", F.expr(now))
+            locations = locations.withColumn("run_at", F.expr(utc_from_epoch("unix_seconds(current_timestamp())")))
         degrees = {axis: F.col(axis).cast("decimal(9, 6)") for axis in ("lat", "lon")}
         requests = locations.withColumns(
             {"poll_id": F.xxhash64("zip", "run_at"), "url": _fill(self.weather_url, **degrees)}
@@ -167,6 +168,11 @@ def flattened(polls: DataFrame) -> DataFrame:
     )
 
 
+def observation_keys(polls: DataFrame) -> DataFrame:
+    """The ``poll_id`` and ``_pk`` of each good poll, for a fraction of what it costs to read its whole document."""
+    return good_polls(polls).selectExpr("poll_id", _OBSERVATION_KEY)
+
+
 def observations(polls: DataFrame) -> DataFrame:
     """Good polls as keyed rows of the raw live weather table: one column per known top-level key of the document."""
     scalars = ("dt bigint", "name variant", "timezone bigint", "base variant", "visibility double", "cod int")
@@ -178,7 +184,7 @@ def observations(polls: DataFrame) -> DataFrame:
     }
     return good.selectExpr(
         "poll_id",
-        f"{observation_key('document.id', 'extracted_at')} AS _pk",
+        _OBSERVATION_KEY,
         "zip",
         *aliased(position),
         "run_at",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def new_run_id() -> str:
     """Return a unique id that sorts by time and is safe in paths and table names."""
-    return f"{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,10 +72,15 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """Return the length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    filesystem, location = _hadoop(spark, unquote(uri))
-    return filesystem.getFileStatus(location).getLen()
+def input_file_count(rows: DataFrame) -> int:
+    """Count the files that ``rows`` are read from. ``DataFrame.inputFiles`` would fetch their names one at a time."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Add up the lengths of the files that ``rows`` are read from, which should be few."""
+    files = (_hadoop(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in files)
 
 
 def task_filesystem(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -6,7 +6,9 @@ from weirhouse.sources.expected_sql import GOOD_POLLS, LAB_VALUES, POLLS, json_f
 
 _TEMP_K = json_field("main.temp", "DOUBLE")
 
-STREAM_LIVE_WEATHER_LOAD_SQL = f"SELECT poll_id, _pk, zip, id, dt, extracted_at, run_at FROM {past_the_mark(GOOD_POLLS)}"
+STREAM_LIVE_WEATHER_LOAD_SQL = f"""
+SELECT poll_id, _pk, zip, id, dt, extracted_at, run_at FROM {past_the_mark(GOOD_POLLS)}
+"""
 
 STREAM_NEW_OBSERVATIONS_SQL = f"""
 SELECT zip, {utc_time("dt")} AS observed_at, poll_id, run_at, {_TEMP_K} AS temp_k
@@ -41,7 +43,8 @@ FROM ups WHERE next_up > last_up + INTERVAL 15 MINUTE
 
 STREAM_LAB_ALERTS_SQL = f"""
 SELECT station_id, sample_code, parameter,
-    CASE WHEN units IN ('mg/L', 'mg/l') THEN amount WHEN units IN ('ug/L', 'µg/L') THEN amount / 1000 END AS amount_mg_l,
+    CASE WHEN units IN ('mg/L', 'mg/l') THEN amount
+        WHEN units IN ('ug/L', 'µg/L') THEN amount / 1000 END AS amount_mg_l,
     bound::DOUBLE AS limit_mg_l, entries IS NOT NULL AS registered, register_county
 FROM {LAB_VALUES}
 JOIN (VALUES ('Nitrate', 10), ('Arsenic', 0.01), ('Lead', 0.015), ('Selenium', 0.05)) limits (parameter, bound)

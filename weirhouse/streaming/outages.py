@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weirhouse.operators.execution import default_option
+from weirhouse.operators.execution import default_options
 from weirhouse.sinks.table import Table
 from weirhouse.sources.weather import parse_polls
 from weirhouse.streaming.schedule import Schedule
@@ -42,7 +42,7 @@ def start_outage_log(polls: DataFrame, target: Table, schedule: Schedule) -> Str
     """Append each of the ``outages`` to the target exactly once."""
     # The first start fixes the number of state stores for good, and each costs time in every batch.
     spark = polls.sparkSession
-    with default_option(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+    with default_options(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         return target.append_stream(schedule.writer(outages(polls)))
 
 
@@ -51,7 +51,9 @@ def _count_alike(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.value_counts().reset_index(name="polls")
 
 
-def _follow(longest_silence: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow(
+    longest_silence: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     polls, up = Counter(), set()
     for frame in frames:
         for run, good, count in zip(frame["run"], frame["good"], frame["polls"]):

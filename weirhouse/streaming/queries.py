@@ -14,10 +14,10 @@ from weirhouse.streaming import laboratory, outages, replay, weather
 from weirhouse.streaming.schedule import Schedule
 from weirhouse.warehouse import Warehouse
 
+PollJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
 
-def _replay_polls(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Table, Schedule], StreamingQuery], layer: str, table: str
-) -> DataFrame:
+
+def _replay_polls(spark: SparkSession, data_dir: str, job: PollJob, layer: str, table: str) -> DataFrame:
     warehouse, polls = Warehouse.scratch(spark), read_table(spark, data_dir, "weather_polls")
     target = warehouse.table(layer, table)
 
@@ -60,7 +60,8 @@ def stream_poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lab_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each laboratory result above a drinking water limit."""
     warehouse, register = Warehouse.scratch(spark), read_table(spark, data_dir, "stations")
-    results = read_table(spark, data_dir, "lab_results").select("station_id", "sample_code", "parameter", "result", "units")
+    results = read_table(spark, data_dir, "lab_results")
+    results = results.select("station_id", "sample_code", "parameter", "result", "units")
     target = warehouse.mart("lab_alerts")
 
     def start(folder: str, schedule: Schedule) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse import storage
 from weirhouse.functions.sql import wall_time_literal
+from weirhouse.sources.csv import reading_many_files
 from weirhouse.sources.uploads import unpack_uploads
 from weirhouse.streaming.schedule import Schedule
 from weirhouse.warehouse import Warehouse
@@ -41,7 +42,8 @@ def replay_uploads(warehouse: Warehouse, uploads: DataFrame, start: StartStream)
     """Deliver all ``uploads`` to a stream job as CSV files, in the order in which they were uploaded."""
     waiting = warehouse.landing(f"waiting_{storage.new_run_id()}")
     unpack_uploads(uploads, waiting, by=by_time(uploads, "uploaded_at"))
-    _deliver(warehouse, waiting, start)
+    with reading_many_files(warehouse.spark):
+        _deliver(warehouse, waiting, start)
 
 
 def _deliver(warehouse: Warehouse, waiting: str, start: StartStream) -> None:

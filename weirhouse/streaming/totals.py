@@ -54,7 +54,8 @@ class RunningTotals:
             f"IF({counted_before}, {how}({name}) FILTER (WHERE is_stored), {how}({name})) AS {name}"
             for name, how in self.combine.items()
         ]
-        return self._finished(both.groupBy(*self.keys).agg(*map(F.expr, columns), F.max("last_batch").alias("last_batch")))
+        merged = both.groupBy(*self.keys).agg(*map(F.expr, columns), F.max("last_batch").alias("last_batch"))
+        return self._finished(merged)
 
     def _finished(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *aliased(self.derived))
