@@ -14,6 +14,7 @@ from weirhouse.schemas import RAW_TABLES, UTILITY_MEASURES
 
 PARAMETERS = {
     **dict.fromkeys(("Nitrate", "Calcium", "Magnesium", "Sodium", "Chloride", "Sulfate", "Alkalinity"), "mg/L"),
+    "Potassium": "mg/L",
     "Dissolved Solids": "mg/L",
     "Specific Conductance": "uS/cm",
     "Arsenic": "µg/L",

@@ -1,16 +1,25 @@
-"""Building small raw tables, and comparing results as bags of rows."""
+"""Building small tables, interrupting jobs, and comparing results as bags of rows."""
 
 import importlib
 import inspect
+import io
+import itertools
+import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from weirhouse.functions.sql import ddl
 from weirhouse.reports import REPORTS
 from weirhouse.schemas import RAW_TABLES
 
@@ -23,6 +32,40 @@ ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job's process being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped at the given call of a method, either before it acts or ``afterwards``."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if afterwards:
+            original(*arguments, **options)
+        raise Stopped("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, interrupted)
+        yield
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of literal rows that, unlike one made from a list, needs no Python workers to be read."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """A raw table with the given rows; columns that a row leaves out are null."""
     rows = list(rows)
@@ -31,6 +74,30 @@ def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
+def raw_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """``raw_table`` as a DataFrame."""
+    return spark.createDataFrame(raw_table(name, rows), StructType.fromDDL(ddl(RAW_TABLES[name])))
+
+
+def at_minute(minute: int) -> datetime:
+    """A wall-clock time, counted from the start of an hour that the test session's zone skips."""
+    return datetime(2025, 3, 9, 2) + timedelta(minutes=minute)
+
+
+def poll(poll_id: int, run: int, extracted: int | None = None, observed: int | None = None, **overrides) -> dict:
+    """A made-up good poll. Times are minutes for ``at_minute``, and are those of the run unless given."""
+    observed_at = at_minute(run if observed is None else observed).replace(tzinfo=UTC)
+    return {
+        "poll_id": poll_id,
+        "run_at": at_minute(run),
+        "zip": "01234",
+        "status": 200,
+        "extracted_at": at_minute(run if extracted is None else extracted),
+        "body": json.dumps({"id": 7, "dt": int(observed_at.timestamp())}),
+        **overrides,
+    }
+
+
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Write every raw table into a folder, empty unless rows are given for it."""
     folder.mkdir(parents=True, exist_ok=True)

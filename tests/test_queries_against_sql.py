@@ -2,11 +2,73 @@
 
 import pytest
 
-from tests.support import QUERIES_WITH_SQL, assert_matches_sql, expected_sql
+from tests.awkward_tables import write_awkward_tables
+from tests.support import QUERIES_WITH_SQL, assert_matches_sql, expected_sql, write_tables
+from weirhouse import settings
 from weirhouse.reports import REPORTS
 
+# The queries that change their method when a group, a lookup or an area is too large for the usual one.
+SIZE_DEPENDENT = (
+    "county_parameter_yearly",
+    "top_stations_by_county",
+    "station_trends",
+    "lab_result_outliers",
+    "conflicting_lab_results",
+    "field_lab_agreement",
+    "turbidity_after_rain",
+    "nearest_weather_place",
+    "station_site_groups",
+    "json_records_scan",
+    "backfill_late_polls",
+    "upsert_stations",
+    "ingest_any_csv",
+)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1, unreadable_times=True)
+
+
+@pytest.fixture(scope="module")
+def stageable_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("stageable"), seed=2, unreadable_times=False)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def compare(spark, name: str, data_dir: str) -> int:
+    return assert_matches_sql(REPORTS[name](spark, data_dir), expected_sql(REPORTS[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+def test_on_sample_tables(spark, small_dir, name):
+    compare(spark, name, small_dir)
+
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    query = REPORTS[name]
-    assert assert_matches_sql(query(spark, sample_dir), expected_sql(query), sample_dir) > 0
+def test_on_awkward_tables(spark, awkward_dir, stageable_dir, name):
+    builds_models = REPORTS[name].__module__ == "weirhouse.plans.queries"
+    assert compare(spark, name, stageable_dir if builds_models else awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_with_the_methods_for_large_data(spark, configure, awkward_dir, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.MAX_GROUP_ROWS, 24)
+    configure(settings.MAX_BROADCAST_ROWS, 2)
+    configure(settings.MAX_CANDIDATES, 2)
+    configure(settings.MAX_TASK_EDGES, 3)
+    configure(settings.CSV_PIECE_BYTES, 500)
+    assert compare(spark, name, awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in QUERIES_WITH_SQL:
+        compare(spark, name, empty_dir)
+    else:
+        assert REPORTS[name](spark, empty_dir).collect() == []

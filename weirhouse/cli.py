@@ -131,6 +131,11 @@ def export_csv(warehouse: Warehouse, options: Namespace) -> None:
     _print(write_batches(_named_rows(warehouse, options), options.destination, options.batch_size).manifest())
 
 
+def list_superseded(warehouse: Warehouse, options: Namespace) -> None:
+    """List a table's folders that earlier loads left behind. The jobs themselves delete nothing."""
+    _print({"superseded": warehouse.table(options.layer, options.table).superseded_folders()})
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run one of the named queries on a folder of Parquet tables, and show or store its result."""
     result = REPORTS[options.name](spark, options.data)
@@ -206,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     add("destination", help="folder to create the run folder in")
     add("--batch-size", type=int, default=BATCH_SIZE, help="most records per file")
 
+    any_table(command("list-superseded", list_superseded))
+
     add = command("report", report, in_warehouse=False)
     add("name", choices=REPORTS, metavar="NAME", help=f"one of {', '.join(sorted(REPORTS))}")
     add("--data", required=True, help="folder that holds the raw tables as NAME.parquet")

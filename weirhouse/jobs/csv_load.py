@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.operators.execution import cached
+from weirhouse import storage
 from weirhouse.operators.profiling import kinds_seen, narrowest_type
 from weirhouse.schemas import Columns
 from weirhouse.sinks.incremental import upsert
@@ -74,9 +74,10 @@ def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> Non
     Records without a key are skipped.
     """
     records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
-    # Caching whole records converts every value, so an unfit one fails the job even in a record that loses.
-    with reading_many_files(target.spark), cached(records):
-        upsert(_last_per_key(records, key), target, key)
+    # Storing whole records converts every value, so an unfit one fails the job even in a record that loses.
+    with reading_many_files(target.spark):
+        records = storage.materialize(records)
+    upsert(_last_per_key(records, key), target, key)
 
 
 def _last_per_key(records: DataFrame, key: str) -> DataFrame:

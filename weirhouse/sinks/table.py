@@ -2,6 +2,7 @@
 
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -147,8 +148,10 @@ class Table:
         return f"{self.folder}/v{storage.new_run_id()}"
 
     def _details(self, partition: str = "") -> dict[str, str]:
+        """The catalog's facts about the table or a partition, whose own facts are listed before the table's."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
-        return {row.col_name: row.data_type for row in described}
+        after_columns = dropwhile(lambda row: not row.col_name.startswith("#"), described)
+        return {row.col_name: row.data_type for row in reversed(list(after_columns))}
 
     def _partition_names(self) -> list[str]:
         return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]

@@ -24,9 +24,9 @@ from weirhouse.sources.csv_pieces import read_in_pieces
 
 _CHUNK_RECORDS = 2_000
 
-# A quote opens a quoted stretch only at the start of a field. Possessive repeats keep long fields off the stack.
+# A quote opens a quoted stretch only at the start of a field. Possessive groups keep long fields off the stack.
 _RECORD = literal(r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++')
-_FIELD = literal(r'((?:"[^"]*+")*+[^,]*+),')
+_FIELD = literal(r'((?:"[^"]*")*+[^,]*),')
 _BYTE_ORDER_MARK = literal("\ufeff")
 
 
@@ -143,13 +143,16 @@ class CsvFiles:
         """
         wanted = f"array({literals(columns)})"
         unknown = "array()" if ignore_unknown else f"array_except(names, {wanted})"
-        places = (
+        checked_lines = (
             f"CASE WHEN {_COLLIDES} THEN raise_error(concat('Column names collide in ', file_name)) "
             f"WHEN size({unknown}) > 0 "
-            f"THEN raise_error(concat('Unknown columns ', string({unknown}), ' in ', file_name)) "
-            f"ELSE transform({wanted}, name -> int(array_position(names, name)) - 1) END"
+            f"THEN raise_error(concat('Unknown columns ', string({unknown}), ' in ', file_name)) ELSE lines END"
         )
-        records = _explode_records(with_parsed(self.chunks, places=places, width="size(names)")).where(
+        places = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
+        chunks = self.chunks.withColumns(
+            {"lines": F.expr(checked_lines), "places": F.expr(places), "width": F.size("names")}
+        )
+        records = _explode_records(chunks).where(
             "assert_true(size(fields) <= width, concat('A record is longer than the header in ', file_name)) IS NULL"
         )
         kept = list(map(identifier, keep))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weirhouse import storage
 
-_RANGES_PER_TASK = 16
+_RANGES_PER_TASK = 32
 _QUOTE, _COMMA, _LF, _CR = b'",\n\r'
 
 _CASE = pa.struct({"first_end": pa.int64(), "last_end": pa.int64(), "lines": pa.int64(), "stray_quote": pa.bool_()})
