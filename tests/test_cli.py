@@ -6,9 +6,11 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import weirhouse
+from tests.support import raw_table, tuples, write_tables
 from weirhouse.cli import main
 from weirhouse.sinks.database import Database, DatabaseTable
 from weirhouse.sources.weather import KEY_VARIABLE
@@ -51,6 +53,35 @@ def test_stations_are_loaded_checked_corrected_and_exported(command, file, tmp_p
     assert command("load-csv", tmp_path / "export", "undeclared")[0]["rows"] == 3
 
 
+def test_unsound_records_are_set_aside_and_the_rest_can_be_built(command, file, warehouse):
+    results = file("results.csv", 'station_id,sample_date,latitude\n1,1/2/2020,37.5\n2,2/30/2020,"7,4"\n')
+    assert command("load-checked-csv", results, "lab_results") == [{"rows": 1, "quarantined": 1}]
+    assert command("build", "--mart", "water_quality_lab_results") == [{"water_quality_lab_results": 1}]
+    (record,) = warehouse.raw("lab_results_quarantine").read().collect()
+    assert (record.record_no, record.station_id) == (2, "2")
+    assert record.faults == [("latitude", "7,4", "double"), ("sample_date", "2/30/2020", "timestamp_ntz")]
+
+
+def test_uploads_are_loaded_once_and_the_yearly_mart_misses_no_row(command, file, tmp_path):
+    upload = {"upload_id": 1, "dataset": "lab_results", "file_name": "a.csv", "content": "sample_date\n1/2/2020\n"}
+    inbox = ["--data", write_tables(tmp_path / "inbox", csv_uploads=[upload])]
+    assert [command("load-inbox", "lab_results", *inbox) for _ in range(2)] == [[{"batches": 1}], [{"batches": 0}]]
+
+    assert command("refresh-quality-years", *inbox) == [{"rows": 1, "years": [2020]}]
+    assert command("refresh-quality-years", *inbox) == [{"rows": 0, "years": []}]
+    command("load-csv", file("by_hand.csv", "sample_date\n1/2/1999\n"), "lab_results")
+    assert command("refresh-quality-years", *inbox) == [{"rows": 0, "years": [1999, 2020]}]
+
+
+def test_an_alert_is_raised_once(command, file, warehouse, tmp_path):
+    command("load-csv", file("stations.csv", "station_id,county_name\n1,North\n"), "stations")
+    result = {"station_id": 1, "parameter": "Lead", "result": "16", "units": "ug/L"}
+    pq.write_to_dataset(raw_table("lab_results", [result, {**result, "result": "15"}]), tmp_path / "results")
+    for _ in range(2):
+        command("alert-on-results", tmp_path / "results", "--once")
+    assert tuples(warehouse.mart("lab_alerts").read()) == [(1, None, "Lead", 0.016, 0.015, True, "North")]
+
+
 def test_catalogue_pages_reach_the_database(spark, command, file, warehouse, monkeypatch):
     measures = ["electricity_use_kwh", "electricity_cost", "natural_gas_use_therms", "natural_gas_cost"]
     bill = dict.fromkeys([*measures, "water_use_ccf", "water_cost", "total_utility_cost"], "2.7")

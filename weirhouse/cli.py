@@ -1,230 +1,124 @@
 """The command line: one subcommand per job, for a scheduler or a person to run."""
 
-import argparse
-import json
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from weirhouse.jobs import catalog, csv_load, live_weather
-from weirhouse.plans import build, marts, staging
-from weirhouse.quality import checks
+from weirhouse import commands
+from weirhouse.plans.marts import MARTS
 from weirhouse.reports import REPORTS
 from weirhouse.schemas import RAW_TABLES
 from weirhouse.session import get_session
-from weirhouse.sinks.csv_batches import BATCH_SIZE, write_batches
-from weirhouse.sinks.database import Database, DatabaseTable
-from weirhouse.sources.csv import reading_many_files
-from weirhouse.sources.weather import LiveWeather, read_landed_polls, resolved_locations
+from weirhouse.sinks.csv_batches import BATCH_SIZE
 from weirhouse.sources.web import HttpService
-from weirhouse.streaming import laboratory, outages, polling
-from weirhouse.streaming import weather as weather_streams
-from weirhouse.streaming.schedule import Schedule
 from weirhouse.warehouse import Warehouse
 
-# Each table that follows the landed weather polls, with its layer and the stream job that maintains it.
-_POLL_FOLLOWERS = {
-    "weather_5min": ("raw", weather_streams.start_live_load),
-    "weather_observations": ("marts", weather_streams.start_new_observations),
-    "live_weather_hourly": ("marts", weather_streams.start_hourly_rollup),
-    "current_conditions": ("marts", weather_streams.start_current_conditions),
-    "poll_outages": ("marts", outages.start_outage_log),
-}
-
-
-def load_csv(warehouse: Warehouse, options: Namespace) -> None:
-    """Append CSV files to a raw table, in its declared types if it has any and otherwise in inferred ones."""
-    target, clean_names = warehouse.raw(options.table), not options.keep_names
-    if options.table in RAW_TABLES:
-        report = csv_load.load_folder(options.source, target, RAW_TABLES[options.table], clean_names)
-    else:
-        report = csv_load.load_any_folder(options.source, target, clean_names)
-    _print(asdict(report))
-
-
-def merge_stations(warehouse: Warehouse, options: Namespace) -> None:
-    """Merge station files into the register, where the latest record of each station wins."""
-    register = warehouse.raw("stations")
-    csv_load.upsert_folder(options.source, register, RAW_TABLES["stations"], key="station_id")
-    _print(dict(register.read().groupBy("outcome").count().collect()))
 
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("weirhouse").setLevel(logging.INFO)
+    spark = get_session()
+    subject = Warehouse(spark, options.warehouse, options.prefix) if "warehouse" in options else spark
+    return options.job(subject, options) or 0
 
-def watch_lab_uploads(warehouse: Warehouse, options: Namespace) -> None:
-    """Load each laboratory file that appears in a folder once, and keep running totals by parameter."""
-    tables = warehouse.raw("lab_uploads"), warehouse.mart("lab_upload_totals")
-    schedule = _schedule(warehouse, "lab_uploads", options)
-    with reading_many_files(warehouse.spark):
-        laboratory.start_upload_watch(options.source, *tables, schedule).awaitTermination()
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="weirhouse", description="A water and weather warehouse on Apache Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def refresh_catalog(warehouse: Warehouse, options: Namespace) -> None:
-    """Fetch the catalogue's pages and replace the raw table of each dataset."""
-    pages = warehouse.spark.read.csv(options.pages, header=True)
-    datasets = sorted(row.dataset for row in pages.select("dataset").distinct().collect())
-    answers = catalog.fetch_catalog(pages, HttpService(), warehouse)
-    _print({"replaced": catalog.refresh_catalog(answers, warehouse, datasets)})
+    def command(name: str, job: Callable, *shared_arguments: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
+        for add_arguments in shared_arguments:
+            add_arguments(subparser)
+        return subparser
 
+    load = command("load-csv", commands.load_csv, _warehouse, _csv_source)
+    load.add_argument("table", help="raw table to append to")
+    load.add_argument("--keep-names", action="store_true", help="use header names as written instead of cleaning them")
 
-def ingest_weather(warehouse: Warehouse, options: Namespace) -> None:
-    """Poll the current weather of each postal code once and append it to the raw live weather table."""
-    postal_codes = warehouse.spark.read.csv(options.postal_codes, header=True)
-    service = LiveWeather(options.geocoder_url, options.weather_url)
-    landing = warehouse.landing("weather_runs")
-    _print(asdict(live_weather.ingest(postal_codes, service, warehouse.raw("weather_5min"), landing)))
+    load_checked = command("load-checked-csv", commands.load_checked_csv, _warehouse, _csv_source)
+    load_checked.add_argument("table", choices=RAW_TABLES, metavar="table", help="raw table to append to")
 
+    load_inbox = command("load-inbox", commands.load_inbox, _warehouse, _data_folder)
+    load_inbox.add_argument("dataset", choices=RAW_TABLES, metavar="dataset", help="dataset whose uploads to load")
 
-def poll_weather(warehouse: Warehouse, options: Namespace) -> None:
-    """Poll the current weather of each postal code every five minutes, and land the answers."""
-    service = LiveWeather(options.geocoder_url, options.weather_url)
-    locations = resolved_locations(warehouse.spark.read.csv(options.postal_codes, header=True), service)
-    schedule = _schedule(warehouse, "polling", options)
-    polling.start_polling(locations, service, warehouse.landing("weather"), schedule).awaitTermination()
+    command("merge-stations", commands.merge_stations, _warehouse, _csv_source)
+    command("watch-lab-uploads", commands.watch_lab_uploads, _warehouse, _stream, _watched_folder)
+    command("alert-on-results", commands.alert_on_results, _warehouse, _stream, _watched_folder)
 
+    refresh = command("refresh-catalog", commands.refresh_catalog, _warehouse, _requests)
+    refresh.add_argument("pages", help="CSV file with the columns dataset and url")
 
-def follow_weather(warehouse: Warehouse, options: Namespace) -> None:
-    """Keep one table up to date from the answers that poll-weather lands."""
-    layer, start = _POLL_FOLLOWERS[options.table]
-    polls = read_landed_polls(warehouse.spark.readStream, warehouse.landing("weather"))
-    start(polls, warehouse.table(layer, options.table), _schedule(warehouse, options.table, options)).awaitTermination()
+    command("ingest-weather", commands.ingest_weather, _warehouse, _requests, _weather_service)
+    command("poll-weather", commands.poll_weather, _warehouse, _requests, _weather_service, _stream)
 
+    follow = command("follow-weather", commands.follow_weather, _warehouse, _stream)
+    follow.add_argument("table", choices=commands.POLL_FOLLOWERS)
 
-def backfill_weather(warehouse: Warehouse, options: Namespace) -> None:
-    """Insert the landed observations that came too late for the raw live weather table."""
-    polls = read_landed_polls(warehouse.spark.read, options.source or warehouse.landing("weather"))
-    _print({"rows": live_weather.backfill(polls, warehouse.raw("weather_5min")).count()})
+    backfill = command("backfill-weather", commands.backfill_weather, _warehouse)
+    backfill.add_argument("--source", help="folder of landed polls, if not poll-weather's")
 
+    build = command("build", commands.build_models, _warehouse)
+    build.add_argument("--mart", choices=MARTS, help="rebuild only this mart")
+    build.add_argument("--sources", help="folder of Parquet tables to register as the raw tables first")
+    build.add_argument("--last-day", type=date.fromisoformat, help="end of the calendar; today by default")
 
-def build_models(warehouse: Warehouse, options: Namespace) -> None:
-    """Publish the staging views and rebuild the marts: all of them, or one mart and the views that it reads."""
-    if options.sources:
-        views = marts.MARTS[options.mart].views if options.mart else staging.MODELS
-        build.register_sources(warehouse, options.sources, views)
-    if options.mart:
-        _print({options.mart: build.build_mart(warehouse, options.mart).count()})
-    else:
-        _print(dict(build.build_all(warehouse, options.last_day).drop("layer").collect()))
+    command("refresh-quality-years", commands.refresh_quality_years, _warehouse, _data_folder)
 
+    check = command("check", commands.check, _warehouse)
+    check.add_argument("--with-examples", action="store_true", help="add the example models, one of which fails")
 
-def check(warehouse: Warehouse, options: Namespace) -> int:
-    """Run the declared data tests. The exit status is 1 if any fails."""
-    outcomes = checks.check_warehouse(warehouse, with_examples=options.with_examples).collect()
-    for outcome in outcomes:
-        _print(outcome.asDict())
-    return int(not all(outcome.passed for outcome in outcomes))
+    publish = command("publish", commands.publish, _warehouse, _any_table)
+    publish.add_argument("--schema", help="database schema; the layer's name by default")
+    publish.add_argument("--append", action="store_true", help="add to the database table instead of replacing it")
 
+    export = command("export-csv", commands.export_csv, _warehouse, _any_table)
+    export.add_argument("destination", help="folder to create the run folder in")
+    export.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="most records per file")
 
-def publish(warehouse: Warehouse, options: Namespace) -> None:
-    """Copy a table to the database named by WEIRHOUSE_JDBC_URL, _USER and _PASSWORD."""
-    database = Database.from_environment()
-    if database is None:
-        raise SystemExit("Set WEIRHOUSE_JDBC_URL to the database to publish to.")
-    target = DatabaseTable(warehouse.spark, database, options.schema or options.layer, options.table)
-    (target.append if options.append else target.replace)(_named_rows(warehouse, options))
+    command("list-superseded", commands.list_superseded, _warehouse, _any_table)
 
+    report = command("report", commands.report, _data_folder)
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help=f"one of {', '.join(sorted(REPORTS))}")
+    report.add_argument("--output", help="new folder to write the result to as Parquet")
+    return parser
 
-def export_csv(warehouse: Warehouse, options: Namespace) -> None:
-    """Write a table as headered CSV batch files into a new run folder, and print the manifest."""
-    _print(write_batches(_named_rows(warehouse, options), options.destination, options.batch_size).manifest())
 
+def _warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="shared folder that holds the warehouse's files")
+    parser.add_argument("--prefix", default="", help="prefix of the schemas raw, staging and marts")
 
-def list_superseded(warehouse: Warehouse, options: Namespace) -> None:
-    """List a table's folders that earlier loads left behind. The jobs themselves delete nothing."""
-    _print({"superseded": warehouse.table(options.layer, options.table).superseded_folders()})
 
+def _data_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder that holds the input tables as NAME.parquet")
 
-def report(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the named queries on a folder of Parquet tables, and show or store its result."""
-    result = REPORTS[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
 
+def _csv_source(parser: ArgumentParser) -> None:
+    parser.add_argument("source", help="CSV file, or folder of them")
 
-def _named_rows(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return warehouse.table(options.layer, options.table).read()
 
+def _watched_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("source", help="folder to watch")
 
-def _schedule(warehouse: Warehouse, stream: str, options: Namespace) -> Schedule:
-    checkpoint = warehouse.checkpoint(stream)
-    return Schedule(checkpoint, seconds=None) if options.once else Schedule(checkpoint)
 
+def _stream(parser: ArgumentParser) -> None:
+    parser.add_argument("--once", action="store_true", help="process what is waiting, then stop")
 
-def _print(outcome: dict) -> None:
-    print(json.dumps(outcome, default=str))
 
+def _requests(parser: ArgumentParser) -> None:
+    parser.add_argument("--tasks", type=int, default=HttpService.tasks, help="number of tasks that make requests")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="weirhouse", description="A water and weather warehouse on Apache Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job: Callable, in_warehouse: bool = True, stream: bool = False) -> Callable:
-        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
-        if in_warehouse:
-            subparser.add_argument("--warehouse", required=True, help="shared folder that holds the warehouse's files")
-            subparser.add_argument("--prefix", default="", help="prefix of the schemas raw, staging and marts")
-        if stream:
-            subparser.add_argument("--once", action="store_true", help="process what is waiting, then stop")
-        return subparser.add_argument
-
-    def weather_service(add: Callable) -> None:
-        add("postal_codes", help="CSV file with a column zip")
-        add("--geocoder-url", required=True, help="URL with the placeholder {zip}")
-        add("--weather-url", required=True, help="URL with the placeholders {lat} and {lon}")
-
-    def any_table(add: Callable) -> Callable:
-        add("layer", choices=("raw", "staging", "marts"))
-        add("table")
-        return add
-
-    add = command("load-csv", load_csv)
-    add("source", help="CSV file, or folder of them")
-    add("table", help="raw table to append to")
-    add("--keep-names", action="store_true", help="use header names as written instead of cleaning them")
-
-    command("merge-stations", merge_stations)("source", help="CSV file, or folder of them")
-    command("watch-lab-uploads", watch_lab_uploads, stream=True)("source", help="folder to watch")
-    command("refresh-catalog", refresh_catalog)("pages", help="CSV file with the columns dataset and url")
-
-    weather_service(command("ingest-weather", ingest_weather))
-    weather_service(command("poll-weather", poll_weather, stream=True))
-    command("follow-weather", follow_weather, stream=True)("table", choices=_POLL_FOLLOWERS)
-    command("backfill-weather", backfill_weather)("--source", help="folder of landed polls, if not poll-weather's")
-
-    add = command("build", build_models)
-    add("--mart", choices=marts.MARTS, help="rebuild only this mart")
-    add("--sources", help="folder of Parquet tables to register as the raw tables first")
-    add("--last-day", type=date.fromisoformat, help="end of the calendar; today by default")
-
-    command("check", check)("--with-examples", action="store_true", help="add the example models, one of which fails")
-
-    add = any_table(command("publish", publish))
-    add("--schema", help="database schema; the layer's name by default")
-    add("--append", action="store_true", help="add to the database table instead of replacing it")
-
-    add = any_table(command("export-csv", export_csv))
-    add("destination", help="folder to create the run folder in")
-    add("--batch-size", type=int, default=BATCH_SIZE, help="most records per file")
-
-    any_table(command("list-superseded", list_superseded))
-
-    add = command("report", report, in_warehouse=False)
-    add("name", choices=REPORTS, metavar="NAME", help=f"one of {', '.join(sorted(REPORTS))}")
-    add("--data", required=True, help="folder that holds the raw tables as NAME.parquet")
-    add("--output", help="new folder to write the result to as Parquet")
-    return parser
+def _weather_service(parser: ArgumentParser) -> None:
+    parser.add_argument("postal_codes", help="CSV file with a column zip")
+    parser.add_argument("--geocoder-url", required=True, help="URL with the placeholder {zip}")
+    parser.add_argument("--weather-url", required=True, help="URL with the placeholders {lat} and {lon}")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return the exit status."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("weirhouse").setLevel(logging.INFO)
-    spark = get_session()
-    subject = Warehouse(spark, options.warehouse, options.prefix) if "warehouse" in options else spark
-    return options.job(subject, options) or 0
+def _any_table(parser: ArgumentParser) -> None:
+    parser.add_argument("layer", choices=("raw", "staging", "marts"))
+    parser.add_argument("table")

@@ -1,7 +1,7 @@
 """The water quality mart stored by sample year, so that new and late results rewrite only the years they touch.
 
 Raw rows carry the number of the load that brought them, and the mart remembers the last load that it includes. A
-refresh therefore reads the new raw rows and the touched years, and nothing else.
+refresh therefore converts only the new raw rows, and copies only the years that they fall in.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,18 +36,19 @@ def rebuild(raw: Table, mart: Table) -> None:
 def refresh(raw: Table, mart: Table) -> DataFrame:
     """Bring the mart up to date with the raw table, and summarise each stored year.
 
-    A refresh that was stopped between two years may simply be run again.
+    A refresh that was stopped between two years may simply be run again. If raw rows have come or gone other than
+    by ``append_uploads``, the whole mart is rebuilt.
     """
-    if not mart.exists() or mart.get_property(_LAST_LOAD) is None:
+    if not _holds_earlier_loads(raw, mart):
         rebuild(raw, mart)
         return _summary(mart.read(), is_new=F.lit(True))
 
-    is_new = F.col("load_no") > _last_load(mart)
+    is_new = _after_last_load(mart)
     arrived = _typed(raw).where(is_new)
     touched = [year for (year,) in arrived.select("sample_year").distinct().collect()]
     if touched:
         in_touched_year = F.col("sample_year").isin(touched) | (F.col("sample_year").isNull() & F.lit(None in touched))
-        earlier = mart.read().where(in_touched_year & ~is_new.eqNullSafe(True))
+        earlier = mart.read().where(in_touched_year & ~is_new)
         # The earlier rows already lie in files of their own year, so only the new ones are shuffled.
         mart.replace_partitions(earlier.unionByName(_by_year(arrived)), "sample_year")
     mart.set_property(_LAST_LOAD, str(_last_load(raw)))
@@ -64,6 +65,17 @@ def _last_load(table: Table) -> int:
     return int(table.get_property(_LAST_LOAD) or 0)
 
 
+def _after_last_load(mart: Table) -> Column:
+    return F.col("load_no").isNotNull() & (F.col("load_no") > _last_load(mart))
+
+
+def _holds_earlier_loads(raw: Table, mart: Table) -> bool:
+    if not mart.exists() or mart.get_property(_LAST_LOAD) is None or "load_no" not in raw.columns():
+        return False
+    earlier = ~_after_last_load(mart)
+    return raw.read().where(earlier).count() == mart.read().where(earlier).count()
+
+
 def _typed(raw: Table) -> DataFrame:
     columns = lab_result_columns(RawRelation(raw.name, raw.columns()))
     return raw.read().selectExpr(*aliased(columns), "load_no").withColumn("sample_year", F.year("sample_date"))

@@ -48,7 +48,7 @@ def validate_field_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = warehouse.raw("field_results_quarantine")
     uploads.load_or_quarantine(
         CsvFiles.from_uploads(read_uploads(spark, data_dir, "field_results")),
-        {**schemas.FIELD_RESULTS, "sample_date": "timestamp_ntz", "fdr_date_result": "timestamp_ntz"},
+        uploads.with_time_types(schemas.FIELD_RESULTS),
         warehouse.raw("field_results"),
         quarantine,
         origin=("upload_id", "record_no"),

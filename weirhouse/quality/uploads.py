@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
-from weirhouse.functions.casts import try_parse
+from weirhouse.functions.casts import parse, try_parse
 from weirhouse.functions.sql import aliased, identifier, literal
 from weirhouse.operators.execution import cached, with_parsed
 from weirhouse.operators.joins import join_lookup
@@ -15,6 +15,14 @@ from weirhouse.schemas import Columns
 from weirhouse.sinks.table import Table
 from weirhouse.sources.csv import CsvFiles
 
+# The raw columns that are stored as text, but that staging must be able to read as times.
+_TIME_TEXT = ("sample_date", "fdr_date_result", "sample_date_min", "sample_date_max", "month_and_year_date")
+
+
+def with_time_types(columns: Columns) -> Columns:
+    """A raw table's ``columns``, with those that hold time text declared as times."""
+    return {name: "timestamp_ntz" if name in _TIME_TEXT else kind for name, kind in columns.items()}
+
 
 def load_or_quarantine(
     files: CsvFiles,
@@ -23,16 +31,18 @@ def load_or_quarantine(
     quarantine: Table,
     origin: Sequence[str] = ("file_name", "record_no"),
 ) -> tuple[int, int]:
-    """Append each record either, typed, to ``target`` or, as written, to ``quarantine``. Returns the two counts.
+    """Append each record either to ``target``, in its types, or as written to ``quarantine``. Returns the two counts.
 
-    A record is quarantined if any of its values is unfit for its column's type; ``faults`` then lists each
-    ``column_name``, ``bad_value`` and ``expected_type``. Both tables say where a record came from in ``origin``.
+    A record is quarantined if any value is unfit for its type in ``columns``. It is then stored with its ``origin``
+    and with ``faults``, which lists each ``column_name``, ``bad_value`` and ``expected_type``.
     """
-    converted = {name: try_parse(identifier(name), kind) for name, kind in columns.items()}
+    target.create_if_absent(columns)
+    stored = target.columns()
+    converted = aliased({name: parse(name, stored[name]) for name in columns})
     tests = [_fault(name, kind) for name, kind in columns.items() if kind != "string"]
     written = files.select(dict.fromkeys(columns, "string"), keep=origin, ignore_unknown=True)
     with cached(with_parsed(written, faults=f"array_compact(array({', '.join(tests)}))")) as records:
-        loaded = target.append(records.where("size(faults) = 0").selectExpr(*origin, *aliased(converted)))
+        loaded = target.append(records.where("size(faults) = 0").selectExpr(*converted))
         return loaded, quarantine.append(records.where("size(faults) > 0"))
 
 
