@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 from weirhouse import settings
 from weirhouse.warehouse import Warehouse
 
+# Tests run thousands of tiny jobs, for which neither the optimising compiler nor a large young generation pays off.
+_JVM_FOR_TINY_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -Xmn400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone has daylight saving, so that any dependence on the zone shows."""
     folder = tmp_path_factory.mktemp("spark")
-    # Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-    java_options = f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.driver.memory", "2g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {_JVM_FOR_TINY_JOBS}")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the same columns, types and rows as that SQL does in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
@@ -31,28 +33,43 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def stageable_dir(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("stageable"), seed=2, unreadable_times=False)
+def outcomes(request, spark, sample_dir, awkward_dir, tmp_path_factory) -> dict[tuple[str, str], Future]:
+    """The comparisons of all selected tests. Each is a few tiny jobs, so they are made side by side."""
+    folders = {
+        "sample": sample_dir,
+        "awkward": awkward_dir,
+        "stageable": write_awkward_tables(tmp_path_factory.mktemp("stageable"), seed=2, unreadable_times=False),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
+            for case in selected
+        }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def compare(spark, name: str, data_dir: str) -> int:
+    """Run a query, compare it with its SQL if it has any, and return its number of rows."""
+    result, sql = REPORTS[name](spark, data_dir), expected_sql(REPORTS[name])
+    return assert_matches_sql(result, sql, data_dir) if sql else len(result.collect())
 
 
-def compare(spark, name: str, data_dir: str) -> int:
-    return assert_matches_sql(REPORTS[name](spark, data_dir), expected_sql(REPORTS[name]), data_dir)
+def awkward_tables_for(name: str) -> str:
+    """Views and marts refuse the unreadable times that all other queries must cope with."""
+    return "stageable" if REPORTS[name].__module__ == "weirhouse.plans.queries" else "awkward"
 
 
-@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    compare(spark, name, small_dir)
+@pytest.mark.parametrize(
+    ("name", "tables"), [(name, tables) for name in QUERIES_WITH_SQL for tables in ("sample", awkward_tables_for(name))]
+)
+def test_on_filled_tables(outcomes, name, tables):
+    assert outcomes[name, tables].result() > 0
 
 
-@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, stageable_dir, name):
-    builds_models = REPORTS[name].__module__ == "weirhouse.plans.queries"
-    assert compare(spark, name, stageable_dir if builds_models else awkward_dir) > 0
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in REPORTS])
+def test_on_empty_tables(outcomes, name, tables):
+    assert outcomes[name, tables].result() == 0 or name in QUERIES_WITH_SQL
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -64,11 +81,3 @@ def test_with_the_methods_for_large_data(spark, configure, awkward_dir, name):
     configure(settings.MAX_TASK_EDGES, 3)
     configure(settings.CSV_PIECE_BYTES, 500)
     assert compare(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in QUERIES_WITH_SQL:
-        compare(spark, name, empty_dir)
-    else:
-        assert REPORTS[name](spark, empty_dir).collect() == []

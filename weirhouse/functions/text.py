@@ -64,11 +64,10 @@ def shortest_text(value: str) -> str:
     # Spark's cast uses an exponent outside 0.001 to 1e7, where a decimal does not.
     ordinary = f"{value} = 0 OR ({size} >= 1e-3 AND {size} < 1e7)"
     plain = f"IF({ordinary}, string({value}), string(try_cast({value} AS DECIMAL(38, 22))))"
-    # Java may print a very large or small number with needless digits, so those get the fewest that read back.
-    precise_enough = " ".join(
-        f"WHEN double(format_string({form}, {value})) = {value} THEN {form}" for form in ("'%.14e'", "'%.15e'")
-    )
-    scientific = f"format_string(CASE {precise_enough} ELSE '%.16e' END, {value})"
+    # Java may print a very large or small number with needless digits, so those get the fewest that read back. The
+    # lambdas also make Spark generate a wide projection as many small methods; the JVM never compiles one huge one.
+    spellings = f"transform(array('%.14e', '%.15e', '%.16e'), form -> format_string(form, {value}))"
+    scientific = f"get(filter({spellings}, spelling -> double(spelling) = {value}), 0)"
     return (
         f"IF({value} != 0 AND ({size} < 1e-4 OR {size} >= 1e15), regexp_replace({scientific}, '[.]?0*e', 'e'), "
         f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {plain})))"

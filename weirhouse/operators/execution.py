@@ -51,7 +51,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Without this option, the small partitions of a shuffle are not merged before they are cached.
+    with default_options(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

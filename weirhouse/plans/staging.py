@@ -24,6 +24,8 @@ _CROWDED_TASKS = 200
 
 _STATION = {**STATION_COLUMNS, "station_id": "string"}
 _COVERAGE = {"sample_count": "int", "sample_date_min": "timestamp_ntz", "sample_date_max": "timestamp_ntz"}
+_UTC_TIME = casts.required("dt_iso", times.suffixed_wall_time("dt_iso"), "timestamp_ntz")
+_LOCAL_TIME = times.utc_to_local(_UTC_TIME)
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,7 @@ def weather_5min(raw: RawRelation, state: str = STATE) -> str:
 
 def weather_hourly_row_for_row(raw: RawRelation, city: str = CITY, state: str = STATE) -> str:
     """Hourly weather history with local time, one row per raw row."""
-    return raw.select(_hourly_columns(raw, city, state, local_time_from="dt_iso"))
+    return raw.select({**_hourly_columns(raw, city, state), "date_pst": _LOCAL_TIME})
 
 
 def weather_hourly(raw: RawRelation, city: str = CITY, state: str = STATE) -> str:
@@ -182,31 +184,32 @@ def weather_hourly(raw: RawRelation, city: str = CITY, state: str = STATE) -> st
     So n rows that share an hour become n squared, and rows without ``dt`` vanish; reports on the mart rely on those
     counts. An hour's rows are not joined to each other: they are counted, and each is repeated that many times.
     """
-    columns = aliased(_hourly_columns(raw, city, state, local_time_from="partner_iso"))
-    # Within a struct, null coordinates match each other. Structs sort slowly, so their hash is compared first.
-    place_hour = "xxhash64(dt, lat, lon) AS sort_key, struct(dt, lat, lon) AS place_hour"
+    columns = ", ".join(aliased(_hourly_columns(raw, city, state)))
+    # Sorting for the join is fastest when its first key tells most rows apart, hence the hash.
     return f"""
-        WITH timed AS (SELECT *, {place_hour} FROM {raw.name} WHERE dt IS NOT NULL),
+        WITH timed AS (SELECT *, xxhash64(dt, lat, lon) AS hash FROM {raw.name} WHERE dt IS NOT NULL),
         partners AS (
-            SELECT {place_hour}, dt_iso AS partner_iso, count(*) AS copies FROM timed GROUP BY dt, lat, lon, dt_iso
+            SELECT hash, dt, lat, lon, {_LOCAL_TIME} AS date_pst, count(*) AS copies
+            FROM timed GROUP BY hash, dt, lat, lon, dt_iso
+        ),
+        counted AS (
+            SELECT /*+ MERGE(p) */ t.*, date_pst, copies
+            FROM timed t JOIN partners p ON t.hash = p.hash AND t.dt = p.dt AND t.lat <=> p.lat AND t.lon <=> p.lon
         ),
-        counted AS (SELECT /*+ MERGE(partners) */ * FROM timed JOIN partners USING (sort_key, place_hour)),
         balanced AS (
             SELECT * FROM counted WHERE copies <= {_CROWDED_HOUR}
             UNION ALL
             SELECT /*+ REPARTITION({_CROWDED_TASKS}) */ * FROM counted WHERE copies > {_CROWDED_HOUR}
-        )
-        SELECT {", ".join(columns)} FROM balanced LATERAL VIEW explode(array_repeat(true, int(copies))) AS copy
+        ),
+        typed AS (SELECT {columns}, date_pst, copies FROM balanced)
+        SELECT * EXCEPT (copies, copy) FROM typed LATERAL VIEW explode(array_repeat(true, int(copies))) AS copy
     """
 
 
-def _hourly_columns(raw: RawRelation, city: str, state: str, local_time_from: str) -> dict[str, str]:
-    def utc(column: str) -> str:
-        return casts.required(column, times.suffixed_wall_time(column), "timestamp_ntz")
-
+def _hourly_columns(raw: RawRelation, city: str, state: str) -> dict[str, str]:
     return {
         "_pk": raw.convert("dt", "string"),
-        "date_utc": utc("dt_iso"),
+        "date_utc": _UTC_TIME,
         **raw.typed(timezone="string"),
         "city_name": literal(city),
         "state_name": literal(state),
@@ -221,7 +224,6 @@ def _hourly_columns(raw: RawRelation, city: str, state: str, local_time_from: st
         **raw.typed(wind_speed="float", wind_deg="int", wind_gust="float"),
         **raw.typed(rain_1h="float", rain_3h="float", snow_1h="float", snow_3h="float", clouds_all="bigint"),
         **raw.typed(weather_id="string", weather_main="string", weather_description="string", weather_icon="string"),
-        "date_pst": times.utc_to_local(utc(local_time_from)),
     }
 
 

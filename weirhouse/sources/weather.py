@@ -12,13 +12,12 @@ from weirhouse.functions.keys import observation_key
 from weirhouse.functions.sql import aliased, ddl
 from weirhouse.functions.times import utc_from_epoch
 from weirhouse.operators.execution import spread
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.schemas import WEATHER_POLLS
 from weirhouse.sources.json_records import json_string, with_document
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.web import HttpService
 
-POLL_SECONDS = 300
 TIMEOUT_SECONDS = 5
 KEY_VARIABLE = "WEIRHOUSE_WEATHER_KEY"
 
@@ -54,7 +53,7 @@ class RecordedWeather:
 
     def observe(self, locations: DataFrame) -> DataFrame:
         """Every recorded poll of the locations, over all runs."""
-        return join_lookup(self.weather_polls, locations, ["zip"])
+        return join_lookup(self.weather_polls, broadcast_if_small(locations), ["zip"])
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weirhouse.operators.execution import default_options
 from weirhouse.sinks.table import Table
 from weirhouse.sources.weather import parse_polls
-from weirhouse.streaming.schedule import Schedule
+from weirhouse.streaming.schedule import Schedule, one_state_store_per_core
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECONDS_PER_MINUTE = 60_000_000
@@ -40,9 +39,7 @@ def outages(polls: DataFrame, longest_silence_minutes: int = 15) -> DataFrame:
 
 def start_outage_log(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Append each of the ``outages`` to the target exactly once."""
-    # The first start fixes the number of state stores for good, and each costs time in every batch.
-    spark = polls.sparkSession
-    with default_options(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+    with one_state_store_per_core(polls.sparkSession):
         return target.append_stream(schedule.writer(outages(polls)))
 
 

@@ -1,69 +1,35 @@
 """Polling the weather service, as a streaming source."""
 
-import time
-from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from weirhouse.sources.weather import POLL_SECONDS, LiveWeather
-from weirhouse.streaming.schedule import Schedule
+from weirhouse.functions.times import utc_from_epoch
+from weirhouse.sources.weather import LiveWeather
+from weirhouse.streaming.schedule import POLL_SECONDS, Schedule, one_state_store_per_core
 
 # Locations are hashed into this many shards, and a tick has one row for each, so the two meet in an equi-join.
 _SHARDS = 1_024
 
 
-class TickReader(DataSourceStreamReader):
-    """Offsets are the start of the current interval. However many intervals a batch spans, it holds only the last."""
-
-    def __init__(self, seconds: int, clock: Callable[[], float]):
-        self.seconds, self.clock = seconds, clock
-
-    def initialOffset(self) -> dict:
-        return {"tick": 0}
-
-    def latestOffset(self) -> dict:
-        return {"tick": int(self.clock()) // self.seconds * self.seconds}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end["tick"] if end["tick"] > start["tick"] else None)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        if partition.value is not None:
-            run_at = datetime.fromtimestamp(partition.value, UTC).replace(tzinfo=None)
-            yield from ((run_at, shard) for shard in range(_SHARDS))
-
-
-class TickSource(DataSource):
-    """The source ``weirhouse_ticks``. Its options are the interval in ``seconds`` and, to pin the clock, ``now``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "weirhouse_ticks"
-
-    def schema(self) -> str:
-        return "run_at timestamp_ntz, shard int"
-
-    def streamReader(self, schema: StructType) -> TickReader:
-        pinned = self.options.get("now")
-        return TickReader(int(self.options["seconds"]), time.time if pinned is None else lambda: float(pinned))
-
-
 def read_ticks(spark: SparkSession, seconds: int = POLL_SECONDS, now: datetime | None = None) -> DataFrame:
-    """A stream with one ``run_at`` per interval in which it runs. ``now``, in UTC, replaces the real clock."""
-    spark.dataSource.register(TickSource)
-    pinned = {} if now is None else {"now": now.replace(tzinfo=UTC).timestamp()}
-    return spark.readStream.format(TickSource.name()).options(seconds=seconds, **pinned).load()
+    """A stream with one ``run_at`` for each interval in which it runs. ``now``, in UTC, replaces the real clock.
+
+    Every batch brings one row, however long ago the last batch was. The intervals seen are the stream's state, so a
+    restart within one of them gives no second tick.
+    """
+    clock = "unix_seconds(current_timestamp())" if now is None else int(now.replace(tzinfo=UTC).timestamp())
+    batches = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return batches.selectExpr(f"{utc_from_epoch(f'{clock} DIV {seconds} * {seconds}')} AS run_at").dropDuplicates()
 
 
 def poll_stream(ticks: DataFrame, locations: DataFrame, service: LiveWeather) -> DataFrame:
     """A stream with one poll per tick and location, failed ones included. The requests are made by executors."""
+    shards = ticks.selectExpr("run_at", f"explode(sequence(0, {_SHARDS - 1})) AS shard")
     sharded = locations.withColumn("shard", F.pmod(F.hash("zip"), F.lit(_SHARDS)))
-    return service.observe(ticks.join(sharded, "shard").drop("shard"))
+    return service.observe(shards.join(sharded, "shard").drop("shard"))
 
 
 def start_polling(
@@ -75,4 +41,5 @@ def start_polling(
     file sink reveals all files of a run at once, so streams that read the folder never see half a run.
     """
     ticks = read_ticks(locations.sparkSession, schedule.seconds or POLL_SECONDS, now)
-    return schedule.writer(poll_stream(ticks, locations, service)).start(landing_folder, format="parquet")
+    with one_state_store_per_core(locations.sparkSession):
+        return schedule.writer(poll_stream(ticks, locations, service)).start(landing_folder, format="parquet")

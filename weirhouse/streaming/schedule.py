@@ -1,11 +1,14 @@
 """When a stream runs, and where it saves its progress."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from weirhouse.sources.weather import POLL_SECONDS
+from weirhouse.operators.execution import default_options
+
+POLL_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -19,3 +22,8 @@ class Schedule:
         """A writer for ``stream`` that has this trigger and checkpoint."""
         trigger = {"availableNow": True} if self.seconds is None else {"processingTime": f"{self.seconds} seconds"}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+
+
+def one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
+    """The default for starting a stream with state. Its first start fixes the number of state stores for good."""
+    return default_options(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
