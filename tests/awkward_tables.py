@@ -176,6 +176,7 @@ class _Maker(random.Random):
             "year": month.year,
             use_key: self.choice(ODD_NUMBERS),
             "full_date": self.time_text(month),
+            "Year": "fiscal",
         }
 
     def weather_body(self, run_at: datetime) -> str | None:
@@ -232,6 +233,8 @@ class _Maker(random.Random):
             "single_family": lambda: self.residential_row("month_number", "quantity_avg_mm_gal_day"),
             "multi_family": lambda: self.residential_row("month number #", "avg_mm_gal_water_day"),
             "Extra / feed*": lambda: {'a "b", `c`.d ': self.choice(ODD_TEXTS)},
+            "007": lambda: dict.fromkeys(["", "Note", "note", "_metadata", "batch_file", "two\nlines"], "x"),
+            "": lambda: {"dataset": "unnamed"},
         }
         rows = []
         for dataset, make_row in makers.items():
@@ -286,7 +289,7 @@ class _Maker(random.Random):
             "Site visits [new]": visit_row,
         }
         files = [("Site visits [new]", "a b,a-b,lost\n1,2,3\n"), ("Site visits [new]", "spare\n")]
-        files.append(("headers_only", "x,y"))
+        files += [("headers_only", "x,y"), ("odd_names", ",Note,note,_metadata,fields\n0,a,1,b,c\n")]
         for dataset, make_row in makers.items():
             columns = list(RAW_TABLES.get(dataset) or visit_row())
             for size in (0, 1, 12, 30):

@@ -1,11 +1,12 @@
 """Every query that SQL can state returns the same columns, types and rows as that SQL does in DuckDB."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import QUERIES_WITH_SQL, assert_matches_sql, expected_sql, write_tables
+from tests.support import QUERIES_WITH_SQL, assert_matches_sql, expected_sql, poll, write_tables
 from weirhouse import settings
 from weirhouse.reports import REPORTS
 
@@ -26,6 +27,9 @@ SIZE_DEPENDENT = (
     "ingest_any_csv",
 )
 
+# The queries that make the whole session case-sensitive while they run.
+CASE_SENSITIVE = ("ingest_any_csv", "ingest_catalog")
+
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory) -> str:
@@ -42,11 +46,14 @@ def outcomes(request, spark, sample_dir, awkward_dir, tmp_path_factory) -> dict[
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
-            for case in selected
-        }
+    cases = [(case["name"], case["tables"]) for case in selected]
+
+    def run(threads: int, batch: list[tuple[str, str]]) -> dict[tuple[str, str], Future]:
+        with ThreadPoolExecutor(threads) as pool:
+            return {(name, tables): pool.submit(compare, spark, name, folders[tables]) for name, tables in batch}
+
+    alone = [case for case in cases if case[0] in CASE_SENSITIVE]
+    return run(6, [case for case in cases if case not in alone]) | run(1, alone)
 
 
 def compare(spark, name: str, data_dir: str) -> int:
@@ -81,3 +88,13 @@ def test_with_the_methods_for_large_data(spark, configure, awkward_dir, name):
     configure(settings.MAX_TASK_EDGES, 3)
     configure(settings.CSV_PIECE_BYTES, 500)
     assert compare(spark, name, awkward_dir) > 0
+
+
+def test_an_increment_without_a_mark_takes_every_row(spark, tmp_path):
+    polls = [poll(1, 0, extracted_at=None), poll(2, 10), poll(3, 10, extracted_at=None)]
+    assert compare(spark, "incremental_append", write_tables(tmp_path, weather_polls=polls)) == 3
+
+
+def test_the_data_folder_may_be_relative_and_oddly_named(spark, tmp_path):
+    folder = write_tables(tmp_path / "it's 100% odd", stations=[{"station_id": 1}])
+    assert compare(spark, "stg_quality_stations", os.path.relpath(folder)) == 1

@@ -48,8 +48,12 @@ def forecast_use(
         .where(F.col("history") >= least_history)
     )
 
+    # These weights keep the yearly and half-yearly waves of the twelve levels and drop the rest, which is mostly noise.
+    weight = "(1 + 2 * cos((t - season) * pi() / 6) + 2 * cos((t - season) * pi() / 3)) / 12"
+    own_level = "coalesce(try_element_at(level_by_season, season), usual_level)"
+    level = f"aggregate(sequence(0, 11), 0D, (total, season) -> total + {weight} * {own_level})"
+
     # However steep the growth, no forecast exceeds e times the sector's highest use so far.
-    level = "coalesce(try_element_at(level_by_season, t % 12), usual_level)"
     return (
         models.selectExpr("*", f"explode(sequence(0, {months - 1})) AS t")
         .join(use.where(f"t BETWEEN 0 AND {months - 1}"), ["sector", "t"], "left")

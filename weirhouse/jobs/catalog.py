@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirhouse import storage
@@ -39,7 +39,8 @@ def land_records(responses: DataFrame, landing_folder: str) -> DataFrame:
     folder = f"{landing_folder}/run_{storage.new_run_id()}"
     found = json_records.records(spread(responses, "url")).select("record", "dataset")
     found.write.partitionBy("dataset").json(folder)
-    return responses.sparkSession.read.schema(found.schema).json(folder)
+    # Spark reads an empty partition value back as null.
+    return responses.sparkSession.read.schema(found.schema).json(folder).fillna("", "dataset")
 
 
 def infer_fields(records: DataFrame) -> DataFrame:
@@ -64,25 +65,39 @@ def refresh_catalog(
     A table has the ``declared`` columns, present or not, and one of an inferred type for every other key. A dataset
     with neither declared columns nor records is skipped. Keys whose cleaned names collide fail the job.
     """
+    declared = declared or {}
     records = land_records(responses.where(F.col("dataset").isin(*datasets)), warehouse.landing("catalog"))
-
-    keys: dict[str, dict[str, str]] = defaultdict(dict)
-    columns = {dataset: dict((declared or {}).get(dataset, {})) for dataset in datasets}
-    for dataset, key, name, kind in sorted(infer_fields(records).collect()):
-        if keys[dataset].setdefault(name, key) != key:
-            raise ValueError(f"In {dataset}, the keys {keys[dataset][name]!r} and {key!r} both become {name}")
-        columns[dataset].setdefault(name, kind)
-
-    def replace_table(dataset: str) -> None:
-        found = {name: text.unless_null_token(_value_of(key)) for name, key in keys[dataset].items()}
-        as_text = {name: found.get(name, "string(NULL)") for name in columns[dataset]}
-        typed = {name: casts.parse(name, kind) for name, kind in columns[dataset].items()}
-        rows = records.where(F.col("dataset") == dataset).selectExpr(*aliased(as_text)).selectExpr(*aliased(typed))
-        warehouse.raw(dataset).replace(rows)
-
-    replaced = [dataset for dataset in datasets if columns[dataset]]
-    map_concurrently(warehouse.spark, replace_table, replaced)
-    return replaced
+    fields = defaultdict(list)
+    for field in infer_fields(records).collect():
+        fields[field.dataset].append(field)
+
+    tables = {
+        dataset: _typed_rows(records.where(F.col("dataset") == dataset), declared.get(dataset, {}), fields[dataset])
+        for dataset in datasets
+        if dataset in declared or fields[dataset]
+    }
+    map_concurrently(warehouse.spark, lambda dataset: warehouse.raw(dataset).replace(tables[dataset]), tables)
+    return list(tables)
+
+
+def _typed_rows(records: DataFrame, declared: Columns, fields: Sequence[Row]) -> DataFrame:
+    """One dataset's records with the ``declared`` columns first, and then those of its other ``infer_fields``."""
+    ignores_case = records.sparkSession.conf.get("spark.sql.caseSensitive") == "false"
+    columns, keys = dict(declared), {}
+    lower_case_first = sorted(fields, key=lambda field: (field.column_name.lower(), field.column_name.swapcase()))
+    for dataset, key, name, kind in lower_case_first:
+        if name in keys:
+            raise ValueError(f"In {dataset}, the keys {keys[name]!r} and {key!r} both become {name}")
+        # A session that ignores case could not tell "Year" from "year", so there the former is stored as "Year_".
+        while ignores_case and name not in declared and name.lower() in map(str.lower, columns):
+            name += "_"
+        keys[name] = key
+        columns.setdefault(name, kind)
+
+    found = {name: text.unless_null_token(_value_of(key)) for name, key in keys.items()}
+    as_text = {name: found.get(name, "string(NULL)") for name in columns}
+    typed = {name: casts.parse(name, kind) for name, kind in columns.items()}
+    return records.selectExpr(*aliased(as_text)).selectExpr(*aliased(typed))
 
 
 def export_csv(responses: DataFrame, folder: str) -> dict[str, CsvBatches]:

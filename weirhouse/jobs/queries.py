@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse import schemas, storage
-from weirhouse.functions.sql import identifier, literal, literals
+from weirhouse.functions.sql import wall_time_literal
 from weirhouse.jobs import catalog, csv_load, inbox, live_weather
 from weirhouse.jobs.fetch import fetch
-from weirhouse.operators.execution import map_concurrently, spread, union_all
+from weirhouse.jobs.resumable_load import ResumableLoad
+from weirhouse.operators.execution import default_options, map_concurrently, spread, union_all
 from weirhouse.operators.profiling import describe_tables, describe_values
 from weirhouse.sinks.csv_batches import BATCH_SIZE, write_batches
+from weirhouse.sinks.incremental import append_newer, newer_than
 from weirhouse.sources import json_records, weather
 from weirhouse.sources.csv import CsvFiles
 from weirhouse.sources.tables import read_table, read_tables
@@ -17,6 +19,9 @@ from weirhouse.sources.uploads import read_uploads, unpack_uploads
 from weirhouse.sources.web import RecordedService
 from weirhouse.warehouse import Warehouse, table_name
 
+# Columns that are named by the data may differ only in case. Their tables can be written and read only with this on.
+_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+
 
 def _drop_folder(warehouse: Warehouse, data_dir: str, dataset: str) -> str:
     folder = warehouse.landing("uploads")
@@ -51,10 +56,11 @@ def ingest_any_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     folders = unpack_uploads(read_table(spark, data_dir, "csv_uploads"), warehouse.landing("uploads"))
     targets = {dataset: warehouse.raw(table_name(dataset)) for dataset in folders}
-    map_concurrently(spark, lambda dataset: csv_load.load_any_folder(folders[dataset], targets[dataset]), folders)
-    stored = {dataset: target.read() for dataset, target in targets.items() if target.exists()}
-    described = describe_tables(spark, stored, ["row_count", "filled", "least_value", "greatest_value"])
-    return described.withColumnRenamed("table_name", "dataset")
+    with default_options(spark, _CASE_SENSITIVE):
+        map_concurrently(spark, lambda dataset: csv_load.load_any_folder(folders[dataset], targets[dataset]), folders)
+        stored = {dataset: target.read() for dataset, target in targets.items() if target.exists()}
+        described = describe_tables(spark, stored, ["row_count", "filled", "least_value", "greatest_value"])
+        return storage.materialize(described.withColumnRenamed("table_name", "dataset"))
 
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +81,19 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read()
 
 
+def resume_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded field readings in two sittings, the second going by the ledger, and count each file's rows."""
+    warehouse, uploads = Warehouse.scratch(spark), read_uploads(spark, data_dir, "field_results")
+    target, ledger = warehouse.raw("field_results"), warehouse.raw("field_results_ledger")
+    as_text = dict.fromkeys(schemas.FIELD_RESULTS, "string")
+
+    ResumableLoad(target, ledger, as_text, files_per_batch=uploads.count() // 2 + 1).run(uploads, max_batches=1)
+    ResumableLoad(target, ledger, as_text).run(uploads)
+
+    by_file = target.read().groupBy("upload_id", "file_name")
+    return by_file.agg(F.count("*").alias("stored_rows"), F.count_distinct("sample_code").alias("samples"))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every upload, as its list of fields."""
     files = CsvFiles.from_uploads(read_table(spark, data_dir, "csv_uploads"), clean_names=False)
@@ -100,9 +119,10 @@ def csv_rechunk(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the five catalogue tables from the recorded answers, and describe the stored columns."""
     warehouse = Warehouse.scratch(spark)
-    replaced = catalog.refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse)
-    stored = {dataset: warehouse.raw(dataset).read() for dataset in replaced}
-    return describe_values(spark, stored).withColumnRenamed("table_name", "dataset")
+    with default_options(spark, _CASE_SENSITIVE):
+        replaced = catalog.refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse)
+        stored = {dataset: warehouse.raw(dataset).read() for dataset in replaced}
+        return storage.materialize(describe_values(spark, stored).withColumnRenamed("table_name", "dataset"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,15 +150,9 @@ def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each catalogue dataset as CSV, and read the header and fields of every record back."""
     responses = read_table(spark, data_dir, "catalog_responses")
     exports = catalog.export_csv(responses, storage.scratch_folder(spark, "export"))
-    parts = [
-        export.read().selectExpr(
-            f"{literal(dataset)} AS dataset",
-            f"array({literals(export.columns)}) AS header",
-            f"array({', '.join(map(identifier, export.columns))}) AS fields",
-        )
-        for dataset, export in exports.items()
-    ]
-    return union_all(parts or [spark.createDataFrame([], "dataset string, header array<string>, fields array<string>")])
+    if not exports:
+        return spark.createDataFrame([], "dataset string, header array<string>, fields array<string>")
+    return union_all(export.fields().select(F.lit(name).alias("dataset"), "*") for name, export in exports.items())
 
 
 def rest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +177,23 @@ def live_weather_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.flattened(weather.read_poll_log(spark, data_dir))
 
 
+def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the poll log twice to a table that holds its earlier half, and return the rows that were new to it."""
+    polls = read_table(spark, data_dir, "weather_polls")
+    first, last, timed_polls = polls.agg(F.min("run_at"), F.max("run_at"), F.count("extracted_at")).first()
+    earlier = polls.where(f"run_at - {wall_time_literal(first)} < {wall_time_literal(last)} - run_at")
+    target = Warehouse.scratch(spark).raw("weather_polls")
+    target.replace(earlier)
+
+    mark = append_newer(polls, target, "extracted_at").mark
+    # A log without any extraction time never gives the target a mark, and would be appended again.
+    if timed_polls:
+        append_newer(polls, target, "extracted_at")
+
+    appended = target.read().exceptAll(earlier) if mark is None else newer_than(target.read(), "extracted_at", mark)
+    return appended.selectExpr("poll_id", "zip", "extracted_at", f"{wall_time_literal(mark)} AS high_water_mark")
+
+
 def ingest_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five-minute weather job over all recorded runs, and return the observations that it stored."""
     warehouse, service = Warehouse.scratch(spark), _recorded_weather(spark, data_dir)

@@ -64,12 +64,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def default_options(spark: SparkSession, options: Mapping[str, int | str]) -> Iterator[None]:
     """Give Spark options values for the length of a block, except those for which the session has its own.
 
-    Blocks may overlap in several threads; an option is withdrawn when the last of them ends.
+    Blocks may nest, or overlap in several threads: the first gives the value, and the last to end withdraws it.
     """
     with _options_lock:
         ours = [key for key in options if _option_users[spark, key] or spark.conf.get(key, None) is None]
         for key in ours:
-            spark.conf.set(key, str(options[key]))
+            if not _option_users[spark, key]:
+                spark.conf.set(key, str(options[key]))
             _option_users[spark, key] += 1
     try:
         yield

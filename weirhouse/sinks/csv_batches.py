@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse import storage
-from weirhouse.functions.sql import aliased, ddl, identifier, literal
+from weirhouse.functions.sql import aliased, ddl, literal, literals
 from weirhouse.functions.text import unless_null_token
 from weirhouse.schemas import Columns
 
@@ -33,11 +33,16 @@ class CsvBatches:
     def read(self) -> DataFrame:
         """The exported rows in their original types, each with its ``batch_file``. Null tokens come back null."""
         values = {
-            name: unless_null_token(identifier(name)) if kind == "string" else identifier(name)
-            for name, kind in self.columns.items()
+            name: unless_null_token(f"_c{position}") if kind == "string" else f"_c{position}"
+            for position, (name, kind) in enumerate(self.columns.items())
         }
         return self._scan().selectExpr(*aliased(values), "_metadata.file_name AS batch_file")
 
+    def fields(self) -> DataFrame:
+        """The exported records as text: the ``header`` and each record's ``fields``. Null tokens come back null."""
+        fields = ", ".join(unless_null_token(f"string(_c{position})") for position in range(len(self.columns)))
+        return self._scan().selectExpr(f"array({literals(self.columns)}) AS header", f"array({fields}) AS fields")
+
     def manifest(self) -> dict:
         """The run id, the batch files in order and their number."""
         files = sorted(self._scan().inputFiles())
@@ -49,7 +54,9 @@ class CsvBatches:
         return files.groupBy("run_id", "batch_file").count().withColumnRenamed("count", "records")
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.csv(self.folder, ddl(self.columns), multiLine=True, mode="FAILFAST", **_DIALECT)
+        # Columns go by position, as exported names may differ only in case or be reserved by Spark.
+        schema = ddl({f"_c{position}": kind for position, kind in enumerate(self.columns.values())})
+        return self.spark.read.csv(self.folder, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
 
 
 def write_batches(rows: DataFrame, parent_folder: str, batch_size: int = BATCH_SIZE) -> CsvBatches:

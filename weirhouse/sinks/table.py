@@ -17,6 +17,13 @@ from weirhouse.schemas import Columns
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED = "# Partition Information"
 
+_WRITE_OPTIONS = {
+    # The JVM never compiles a method above 8,000 bytes, and converting a wide row can generate one.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # This is also the least that a task reads. The default of 4 MB can hold a million well-compressed rows.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -51,7 +58,8 @@ class Table:
 
     def attach(self, path: str) -> None:
         """Register existing Parquet data as this table, without copying it. An existing table is left as it is."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION {literal(path)}")
+        location = literal(storage.qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION {location}")
 
     def add_column_if_absent(self, name: str, kind: str) -> None:
         """Extend the schema by a column that is null in the stored rows."""
@@ -71,7 +79,7 @@ class Table:
         """Add ``rows`` by column name without touching stored files, and return how many there were."""
         self.create_if_absent(dict(rows.dtypes))
         written = Observation()
-        with _compilable(rows):
+        with default_options(rows.sparkSession, _WRITE_OPTIONS):
             self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
@@ -90,7 +98,7 @@ class Table:
         rows or the new ones at every moment. Otherwise the name is briefly absent between the two.
         """
         version, columns = self._new_version(), dict(rows.dtypes)
-        with _compilable(rows):
+        with default_options(rows.sparkSession, _WRITE_OPTIONS):
             rows.write.parquet(version, partitionBy=partition_by)
         if self.exists():
             details = self._details()
@@ -108,7 +116,7 @@ class Table:
         """Replace the partitions that ``rows`` has values for, each in one catalog update, and keep all others."""
         self.create_if_absent(dict(rows.dtypes), partition_by)
         version = self._new_version()
-        with _compilable(rows):
+        with default_options(rows.sparkSession, _WRITE_OPTIONS):
             self.aligned(rows).write.parquet(version, partitionBy=partition_by)
         self._adopt_partitions(version)
 
@@ -175,11 +183,6 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
 
 
-def _compilable(rows: DataFrame) -> AbstractContextManager:
-    # The JVM never compiles a method above 8,000 bytes, and converting a wide row can generate one.
-    return default_options(rows.sparkSession, {"spark.sql.codegen.hugeMethodLimit": 8000})
-
-
 def _partition(folder_name: str) -> tuple[str, str | None]:
     column, value = map(unquote, folder_name.split("=", 1))
     return column, None if value == _NULL_PARTITION else value

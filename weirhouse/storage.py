@@ -56,8 +56,14 @@ def _hadoop(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path as an absolute one that names its file system."""
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent and return its fully qualified name."""
+    """Create a folder if it is absent and return its ``qualified`` name."""
     filesystem, location = _hadoop(spark, path)
     filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toString()
