@@ -48,6 +48,17 @@ def test_a_file_reads_the_same_however_it_is_cut(spark, configure, tmp_path, end
     assert tuples(records.select("names").distinct()) == [(["a", "b_too", "c"],)]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 23, 10**6])
+def test_quotes_inside_unquoted_fields_are_plain_text(spark, configure, tmp_path, piece_bytes):
+    configure(settings.CSV_PIECE_BYTES, piece_bytes)
+    draw = random.Random(6)
+    fields = ['12" well', 'x""', 'x"""y', '","', '"\n"', '"a,\n\n"', '"\n"",b"', '""""', '"\r\n,"""', "plain"]
+    contents = ["a,b\n" + "\n".join(",".join(draw.choices(fields, k=2)) for _ in range(25)) for _ in range(4)]
+    records = CsvFiles.from_folder(spark, folder_of(tmp_path, *contents)).records()
+    expected = [row for content in contents for row in enumerate(csv.reader(io.StringIO(content, newline="")))]
+    assert_same_rows(records.select("record_no", "fields"), [(number, row) for number, row in expected if number])
+
+
 def test_a_large_upload_is_shared_between_tasks(spark):
     content, rows = random_file(9_000, "\n")
     uploads = frame(spark, [(1, "large.csv", content)], "upload_id bigint, file_name string, content string")

@@ -1,5 +1,6 @@
 """Fetching many pages and landing the answers."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,15 @@ from weirhouse import storage
 from weirhouse.operators.execution import union_all
 from weirhouse.sources.web import Service
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FetchRun:
-    """A finished fetch. ``outcomes`` has each request with the ``attempts``, ``status``, ``ok`` and landed ``body``
-    of its last attempt."""
+    """A finished fetch.
+
+    ``outcomes`` has each request with the ``attempts``, ``status``, ``ok`` and landed ``body`` of its last attempt.
+    """
 
     run_id: str
     folder: str
@@ -49,4 +54,6 @@ def fetch(requests: DataFrame, service: Service, landing_folder: str, attempts:
         landed = storage.write_and_read(answers, f"{folder}/attempt_{attempt}")
         outcomes.append(landed if attempt == attempts else landed.where("ok"))
         pending = landed.where("NOT ok").select(*requests.columns)
+    if failed := pending.count():
+        log.warning("%d requests failed %d times; they are listed in %s", failed, attempts, folder)
     return FetchRun(run_id, folder, union_all(outcomes))

@@ -1,5 +1,6 @@
 """Exports as headered CSV files of a bounded number of records."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from weirhouse.functions.sql import aliased, ddl, literal, literals
 from weirhouse.functions.text import unless_null_token
 from weirhouse.schemas import Columns
 
+log = logging.getLogger(__name__)
+
 BATCH_SIZE = 25_000
 
 # Standard CSV. Spark's defaults would escape quotes with a backslash and strip outer spaces when writing.
@@ -48,6 +51,10 @@ class CsvBatches:
         files = sorted(self._scan().inputFiles())
         return {"run_id": self.run_id, "batch_files": files, "batch_count": len(files)}
 
+    def batch_count(self) -> int:
+        """The number of batch files."""
+        return storage.input_file_count(self._scan())
+
     def batch_sizes(self) -> DataFrame:
         """One row per batch file that has records: ``run_id``, ``batch_file`` and ``records``."""
         files = self._scan().selectExpr(f"{literal(self.run_id)} AS run_id", "_metadata.file_name AS batch_file")
@@ -68,4 +75,6 @@ def write_batches(rows: DataFrame, parent_folder: str, batch_size: int = BATCH_S
     # Unquoted, the null of a single-column table would be an empty line, which is no record.
     writer = rows.write.option("maxRecordsPerFile", batch_size)
     writer.csv(folder, quoteAll=len(rows.columns) == 1, **_DIALECT)
-    return CsvBatches(rows.sparkSession, run_id, folder, dict(rows.dtypes))
+    export = CsvBatches(rows.sparkSession, run_id, folder, dict(rows.dtypes))
+    log.info("Run %s wrote %d batch files to %s", run_id, export.batch_count(), folder)
+    return export

@@ -1,6 +1,6 @@
 """Parquet tables in the Spark catalog, and the ways of loading them."""
 
-from contextlib import AbstractContextManager
+import logging
 from dataclasses import dataclass
 from itertools import dropwhile
 from urllib.parse import unquote
@@ -14,6 +14,8 @@ from weirhouse.functions.sql import aliased, ddl, identifier, literal
 from weirhouse.operators.execution import default_options
 from weirhouse.schemas import Columns
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED = "# Partition Information"
 
@@ -82,7 +84,9 @@ class Table:
         with default_options(rows.sparkSession, _WRITE_OPTIONS):
             self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
-        return written.get["rows"]
+        added = written.get["rows"]
+        log.info("Appended %d rows to %s", added, self.name)
+        return added
 
     def append_stream(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start appending a stream through Spark's file sink, whose log shows each batch to readers exactly once.
@@ -98,6 +102,7 @@ class Table:
         rows or the new ones at every moment. Otherwise the name is briefly absent between the two.
         """
         version, columns = self._new_version(), dict(rows.dtypes)
+        log.info("Replacing %s by %s", self.name, version)
         with default_options(rows.sparkSession, _WRITE_OPTIONS):
             rows.write.parquet(version, partitionBy=partition_by)
         if self.exists():
@@ -116,6 +121,7 @@ class Table:
         """Replace the partitions that ``rows`` has values for, each in one catalog update, and keep all others."""
         self.create_if_absent(dict(rows.dtypes), partition_by)
         version = self._new_version()
+        log.info("Replacing partitions of %s by those in %s", self.name, version)
         with default_options(rows.sparkSession, _WRITE_OPTIONS):
             self.aligned(rows).write.parquet(version, partitionBy=partition_by)
         self._adopt_partitions(version)

@@ -1,11 +1,12 @@
 """Reading a large CSV file with many tasks.
 
-A line break ends a record only if an even number of quotes precedes it in the file. The first pass counts the
-quotes in each byte range and notes where records would end under either parity. A running sum over the ranges then
-tells which case holds, and the second pass reads whole records only. No file content is shuffled.
+A line break ends a record only outside quotes, which a task in the middle of a file cannot tell by itself. So the
+first pass outlines each byte range twice: as if it began outside quotes, and as if it began inside. Going through the
+outlines in order settles which case holds, and the second pass reads whole records only. No content is shuffled.
 """
 
 import codecs
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,89 +19,101 @@ from weirhouse import storage
 _RANGES_PER_TASK = 32
 _QUOTE, _COMMA, _LF, _CR = b'",\n\r'
 
-_CASE = pa.struct({"first_end": pa.int64(), "last_end": pa.int64(), "lines": pa.int64(), "stray_quote": pa.bool_()})
-_OUTLINE = pa.struct({"quotes": pa.int64(), "cases": pa.list_(_CASE)})
-_OUTLINE_DDL = (
-    "struct<quotes bigint, cases array<struct<first_end bigint, last_end bigint, lines bigint, stray_quote boolean>>>"
-)
+# For one case of a range: where its first and last record end, how many end in it, and whether it ends inside quotes.
+_OUTLINE = ("first_end", "last_end", "records", "ends_inside")
 
 
 def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """Cut files, given by ``path`` and ``length``, into small CSV files that each repeat the header.
 
-    Returns ``path``, ``records_before`` and the piece's bytes as ``content``. A quote inside an unquoted field would
-    make the record ends ambiguous, so it fails the query.
+    Returns ``path``, ``records_before`` and the piece's bytes as ``content``.
     """
     ranges = files.selectExpr("path", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, ranges.count() // _RANGES_PER_TASK)
 
     def outline_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both_cases = pa.list_(pa.struct(dict.fromkeys(_OUTLINE, pa.int64())))
         for batch in batches:
-            outlines = [_outline(row["path"], row["start"], piece_bytes) for row in batch.to_pylist()]
-            yield batch.append_column("outline", pa.array(outlines, _OUTLINE))
+            outlines = [_outline(*_lines_of(row["path"], row["start"], piece_bytes)) for row in batch.to_pylist()]
+            yield batch.append_column("cases", pa.array(outlines, both_cases))
 
+    case = ", ".join(f"{name} bigint" for name in _OUTLINE)
     outlined = ranges.repartition(tasks).mapInArrow(
-        outline_ranges, f"path string, length bigint, start bigint, outline {_OUTLINE_DDL}"
+        outline_ranges, f"path string, length bigint, start bigint, cases array<struct<{case}>>"
     )
+    pieces = _whole_records(outlined, piece_bytes).repartition(tasks)
+    return pieces.mapInArrow(_read_pieces, "path string, records_before bigint, content binary")
 
+
+def _whole_records(outlined: DataFrame, piece_bytes: int) -> DataFrame:
+    """Pick each range's actual case, and give the bytes from ``begin`` to ``end`` of the records that end in it."""
     in_file = Window.partitionBy("path")
     earlier = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    starts_in_quotes = F.coalesce(F.sum("outline.quotes").over(earlier), F.lit(0)) % 2
-    pieces = (
-        outlined.withColumn("actual", F.get("outline.cases", starts_in_quotes.cast("int")))
-        .where("assert_true(NOT actual.stray_quote, concat('A quote stands inside a field of ', path)) IS NULL")
+
+    # A range that ends alike in both cases settles the state, and each other range either keeps or flips it.
+    from_outside, from_inside = (F.col("cases")[case]["ends_inside"] for case in (0, 1))
+    flips_when_settled = F.zeroifnull(F.max(F.when(from_outside == from_inside, F.col("flips"))).over(earlier))
+    return (
+        outlined.withColumn("flips", F.zeroifnull(F.sum(from_outside).over(earlier)))
+        .withColumn("actual", F.get("cases", ((F.col("flips") - flips_when_settled) % 2).cast("int")))
         .select(
             "path",
             F.coalesce(F.min("actual.first_end").over(in_file), "length").alias("header_end"),
-            F.coalesce(F.max("actual.last_end").over(earlier), F.lit(0)).alias("begin"),
+            F.zeroifnull(F.max("actual.last_end").over(earlier)).alias("begin"),
             F.expr(f"IF(start + {piece_bytes} >= length, length, actual.last_end)").alias("end"),
-            F.greatest(F.sum("actual.lines").over(earlier) - 1, F.lit(0)).alias("records_before"),
+            F.greatest(F.sum("actual.records").over(earlier) - 1, F.lit(0)).alias("records_before"),
         )
         .where("end > begin")
     )
-    return pieces.repartition(tasks).mapInArrow(_read_pieces, "path string, records_before bigint, content binary")
 
 
-def _read(path: str, begin: int, end: int) -> bytes:
+def _open(path: str) -> pa.NativeFile:
     filesystem, inner = storage.task_filesystem(path)
-    with filesystem.open_input_file(inner) as file:
-        return file.read_at(end - begin, begin)
+    return filesystem.open_input_file(inner)
+
 
+def _lines_of(path: str, start: int, size: int) -> tuple[int, bytes]:
+    """The whole lines that begin within a byte range, and the position of the first."""
+    with io.BufferedReader(_open(path)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline(size + 1)
+        begin = file.tell()
+        return begin, file.read(start + size - begin - 1) + file.readline() if begin < start + size else b""
 
-def _outline(path: str, start: int, size: int) -> dict:
-    """Describe one byte range twice: as if it began outside quotes, and as if it began inside."""
-    look_back = min(start, 8)
-    raw = _read(path, start - look_back, start + size)
-    if look_back == start and raw.startswith(codecs.BOM_UTF8):
-        raw = raw.replace(codecs.BOM_UTF8, b"\n\n\n", 1)
-    data = np.frombuffer(b"\n\n" + raw, np.uint8)
-    first = look_back + 2
 
-    quotes = first + np.flatnonzero(data[first:] == _QUOTE)
-    breaks = first + np.flatnonzero(data[first:] == _LF)
+def _outline(begin: int, lines: bytes) -> list[dict]:
+    """The ``_OUTLINE`` of lines that begin outside quotes, and of the same lines if they begin inside."""
+    if not begin and lines.startswith(codecs.BOM_UTF8):
+        lines = lines.replace(codecs.BOM_UTF8, b"\n\n\n", 1)
+    data = np.frombuffer(b"\n\n" + lines + b" ", np.uint8)
+
+    breaks = 2 + np.flatnonzero(data[2:] == _LF)
     ends_empty_line = (data[breaks - 1] == _LF) | ((data[breaks - 1] == _CR) & (data[breaks - 2] == _LF))
     breaks = breaks[~ends_empty_line]
 
+    # An even run of quotes changes nothing. An odd run flips the state if it follows a comma or a line break. Any
+    # other either closes a quoted field or is plain text in an unquoted one, and so always leaves the state outside.
+    run_starts, run_ends = (1 + np.flatnonzero(np.diff(data == _QUOTE))).reshape(-1, 2).T
+    runs = run_starts[(run_ends - run_starts) % 2 == 1]
+    number = np.arange(len(runs) + 1)
+    last_settling = np.maximum.accumulate(number * np.append(0, ~np.isin(data[runs - 1], (_COMMA, _LF))))
+
     cases = []
-    for inside in (0, 1):
-        ends = start + 1 - first + breaks[np.searchsorted(quotes, breaks) % 2 == inside]
-        before_opening_quotes = data[quotes[inside::2] - 1]
-        cases.append(
-            {
-                "first_end": ends[0] if len(ends) else None,
-                "last_end": ends[-1] if len(ends) else None,
-                "lines": len(ends),
-                "stray_quote": not np.isin(before_opening_quotes, (_COMMA, _LF, _QUOTE)).all(),
-            }
-        )
-    return {"quotes": len(quotes), "cases": cases}
+    for begins_inside in (0, 1):
+        inside_after = (number - last_settling + begins_inside * (last_settling == 0)) % 2
+        ends = begin - 1 + breaks[inside_after[np.searchsorted(runs, breaks)] == 0]
+        first, last = (ends[0], ends[-1]) if len(ends) else (None, None)
+        cases.append(dict(zip(_OUTLINE, (first, last, len(ends), inside_after[-1]))))
+    return cases
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in batch.to_pylist():
-            header = _read(piece["path"], 0, piece["header_end"]) if piece["begin"] else b""
-            content = header + _read(piece["path"], piece["begin"], piece["end"])
+            with _open(piece["path"]) as file:
+                header = file.read_at(piece["header_end"], 0) if piece["begin"] else b""
+                content = header + file.read_at(piece["end"] - piece["begin"], piece["begin"])
             yield pa.RecordBatch.from_pylist(
                 [{"path": piece["path"], "records_before": piece["records_before"], "content": content}]
             )
