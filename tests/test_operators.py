@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, plan_of, tuples
 from weirhouse import settings
 from weirhouse.operators.components import connected_components
-from weirhouse.operators.execution import default_options
 from weirhouse.operators.groups import by_group_size, without_singletons
 from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.operators.medians import group_middles
 from weirhouse.operators.nearest import with_nearest
 from weirhouse.operators.proximity import proximity_links
 from weirhouse.operators.sequences import Timeline, stretches, with_earlier, with_next
+from weirhouse.tuning import default_options
 
 TIMELINE = Timeline(["key"], "time", block="floor(time / 10)")
 

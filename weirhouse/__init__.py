@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few helpers that run inside tasks travel with those tasks, so executors need no copy of this package.
+# They must refer to other helpers by name and not through a module, which would travel whole.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

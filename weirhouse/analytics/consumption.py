@@ -8,7 +8,7 @@ from weirhouse.analytics.measurements import having
 from weirhouse.functions import times
 from weirhouse.functions.text import number
 from weirhouse.operators.execution import with_parsed
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.sources import json_records
 
 # Each utility with the columns of its use and of its cost.
@@ -61,7 +61,7 @@ def temperature_response(dated_feed: DataFrame, history: DataFrame, least_months
     """Each sector's least-squares slope and correlation of monthly use on the region's mean temperature."""
     month = F.trunc(F.expr(times.local_date("dt")), "month").alias("month_date")
     temperatures = weather.temperatures(history).groupBy(month).agg(F.avg("temp").alias("temp"))
-    months = join_lookup(monthly_use(dated_feed_values(dated_feed)), temperatures, ["month_date"])
+    months = join_lookup(monthly_use(dated_feed_values(dated_feed)), broadcast_if_small(temperatures), ["month_date"])
 
     # Means of equal numbers can differ in their last bits, which must not pass for variation.
     temp_varies, use_varies = (f"max({name}) - min({name}) > 1e-11 * max(abs({name}))" for name in ("temp", "mgd"))

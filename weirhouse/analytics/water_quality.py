@@ -9,7 +9,7 @@ from weirhouse.functions.lab import is_non_detect
 from weirhouse.functions.text import number
 from weirhouse.operators.execution import with_parsed
 from weirhouse.operators.groups import by_group_size
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.operators.medians import MEAN_OF_MIDDLES, group_middles, middle_of_sorted, middles_by_slices
 from weirhouse.operators.sequences import Timeline, stretches
 from weirhouse.plans.calendar import FIRST_DAY
@@ -108,11 +108,11 @@ def _with_spread_in_arrays(rows: DataFrame, least_rows: int) -> DataFrame:
 def _with_spread_by_slices(rows: DataFrame, least_rows: int) -> DataFrame:
     long_enough = rows.groupBy(*SERIES).count().where(F.col("count") >= least_rows)
     medians = middles_by_slices(rows, SERIES, "amount").join(long_enough, list(SERIES), "left_semi")
-    medians = storage.materialize(medians.selectExpr(*SERIES, "middle.lower AS series_median"))
+    medians = broadcast_if_small(medians.selectExpr(*SERIES, "middle.lower AS series_median"))
     centred = join_lookup(rows, medians, SERIES).selectExpr("*", "abs(amount - series_median) AS distance")
     deviations = middles_by_slices(centred, SERIES, "distance")
     spreads = medians.join(deviations.selectExpr(*SERIES, "middle.lower AS series_mad"), list(SERIES))
-    return join_lookup(rows, storage.materialize(spreads), SERIES)
+    return join_lookup(rows, broadcast_if_small(spreads), SERIES)
 
 
 def exceedances(results: DataFrame, parameter: str = "Nitrate", units: str = "mg/L", limit: float = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse import tuning
 from weirhouse.functions.sql import ddl
 from weirhouse.jobs import catalog, csv_load, live_weather
 from weirhouse.jobs.resumable_load import ResumableLoad
@@ -15,7 +16,7 @@ from weirhouse.reports import REPORTS
 from weirhouse.schemas import RAW_TABLES
 from weirhouse.sinks.csv_batches import write_batches
 from weirhouse.sinks.database import Database, DatabaseTable
-from weirhouse.sources.csv import CsvFiles, reading_many_files
+from weirhouse.sources.csv import CsvFiles
 from weirhouse.sources.uploads import read_uploads
 from weirhouse.sources.weather import LiveWeather, read_landed_polls, resolved_locations
 from weirhouse.sources.web import HttpService
@@ -49,7 +50,7 @@ def load_checked_csv(warehouse: Warehouse, options: Namespace) -> None:
     columns, target = RAW_TABLES[options.table], warehouse.raw(options.table)
     target.create_if_absent(columns)
     quarantine = warehouse.raw(f"{options.table}_quarantine")
-    with reading_many_files(warehouse.spark):
+    with tuning.for_many_files(warehouse.spark):
         files = CsvFiles.from_folder(warehouse.spark, options.source)
         loaded, quarantined = uploads.load_or_quarantine(files, uploads.with_time_types(columns), target, quarantine)
     _print({"rows": loaded, "quarantined": quarantined})
@@ -73,7 +74,7 @@ def watch_lab_uploads(warehouse: Warehouse, options: Namespace) -> None:
     """Load each laboratory file that appears in a folder once, and keep running totals by parameter."""
     tables = warehouse.raw("lab_uploads"), warehouse.mart("lab_upload_totals")
     schedule = _schedule(warehouse, "lab_uploads", options)
-    with reading_many_files(warehouse.spark):
+    with tuning.for_many_files(warehouse.spark):
         laboratory.start_upload_watch(options.source, *tables, schedule).awaitTermination()
 
 

@@ -7,7 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.functions import casts, text
 from weirhouse.functions.sql import aliased, literal
 from weirhouse.jobs.fetch import fetch
@@ -38,7 +38,8 @@ def land_records(responses: DataFrame, landing_folder: str) -> DataFrame:
     """Write the answers' records as JSON lines into a new run folder, by dataset, and return a scan of them."""
     folder = f"{landing_folder}/run_{storage.new_run_id()}"
     found = json_records.records(spread(responses, "url")).select("record", "dataset")
-    found.write.partitionBy("dataset").json(folder)
+    with tuning.for_writing(responses.sparkSession):
+        found.write.partitionBy("dataset").json(folder)
     # Spark reads an empty partition value back as null.
     return responses.sparkSession.read.schema(found.schema).json(folder).fillna("", "dataset")
 

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.operators.profiling import kinds_seen, narrowest_type
 from weirhouse.schemas import Columns
 from weirhouse.sinks.incremental import upsert
 from weirhouse.sinks.table import Table
-from weirhouse.sources.csv import CsvFiles, reading_many_files
+from weirhouse.sources.csv import CsvFiles
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def load_folder(folder: str, target: Table, columns: Columns, clean_names: bool
 
     All files are written in one job, so a bad file stores nothing. Loading the same folder again doubles its rows.
     """
-    with reading_many_files(target.spark):
+    with tuning.for_many_files(target.spark):
         return load_files(CsvFiles.from_folder(target.spark, folder, clean_names), target, columns)
 
 
@@ -49,7 +49,7 @@ def load_any_folder(folder: str, target: Table, clean_names: bool = True) -> Loa
 
     A file whose column names collide is rejected whole and does not stop the others.
     """
-    with reading_many_files(target.spark):
+    with tuning.for_many_files(target.spark):
         files = CsvFiles.from_folder(target.spark, folder, clean_names)
         rejected = tuple(sorted(row.file_name for row in files.colliding().collect()))
         for file_name in rejected:
@@ -75,7 +75,7 @@ def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> Non
     """
     records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
     # Storing whole records converts every value, so an unfit one fails the job even in a record that loses.
-    with reading_many_files(target.spark):
+    with tuning.for_many_files(target.spark):
         records = storage.materialize(records)
     upsert(_last_per_key(records, key), target, key)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirhouse import storage
 from weirhouse.functions.text import cleaned_name
 from weirhouse.operators.execution import with_parsed
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.sinks.csv_batches import BATCH_SIZE
 from weirhouse.sources.csv import header_fields, split_records
 
@@ -21,7 +21,7 @@ def manifest(uploads: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     totals = files.groupBy("dataset").agg(
         F.sum("records").alias("dataset_records"), F.sum("batches").alias("dataset_batches")
     )
-    return join_lookup(files, totals, ["dataset"])
+    return join_lookup(files, broadcast_if_small(totals), ["dataset"])
 
 
 def header_names(uploads: DataFrame) -> DataFrame:

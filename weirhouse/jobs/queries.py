@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse import schemas, storage
+from weirhouse import schemas, storage, tuning
 from weirhouse.functions.sql import wall_time_literal
 from weirhouse.jobs import catalog, csv_load, inbox, live_weather
 from weirhouse.jobs.fetch import fetch
 from weirhouse.jobs.resumable_load import ResumableLoad
-from weirhouse.operators.execution import default_options, map_concurrently, spread, union_all
+from weirhouse.operators.execution import map_concurrently, spread, union_all
 from weirhouse.operators.profiling import describe_tables, describe_values
 from weirhouse.sinks.csv_batches import BATCH_SIZE, write_batches
 from weirhouse.sinks.incremental import append_newer, newer_than
@@ -19,11 +19,8 @@ from weirhouse.sources.uploads import read_uploads, unpack_uploads
 from weirhouse.sources.web import RecordedService
 from weirhouse.warehouse import Warehouse, table_name
 
-# Columns that are named by the data may differ only in case. Their tables can be written and read only with this on.
-_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
-
-def _drop_folder(warehouse: Warehouse, data_dir: str, dataset: str) -> str:
+def _unpacked_uploads(warehouse: Warehouse, data_dir: str, dataset: str) -> str:
     folder = warehouse.landing("uploads")
     unpack_uploads(read_uploads(warehouse.spark, data_dir, dataset), folder)
     return folder
@@ -32,7 +29,8 @@ def _drop_folder(warehouse: Warehouse, data_dir: str, dataset: str) -> str:
 def _ingest_csv(spark: SparkSession, data_dir: str, dataset: str, clean_names: bool = True) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     target = warehouse.raw(dataset)
-    csv_load.load_folder(_drop_folder(warehouse, data_dir, dataset), target, schemas.RAW_TABLES[dataset], clean_names)
+    folder = _unpacked_uploads(warehouse, data_dir, dataset)
+    csv_load.load_folder(folder, target, schemas.RAW_TABLES[dataset], clean_names)
     return target.read()
 
 
@@ -56,7 +54,7 @@ def ingest_any_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     folders = unpack_uploads(read_table(spark, data_dir, "csv_uploads"), warehouse.landing("uploads"))
     targets = {dataset: warehouse.raw(table_name(dataset)) for dataset in folders}
-    with default_options(spark, _CASE_SENSITIVE):
+    with tuning.for_names_from_data(spark):
         map_concurrently(spark, lambda dataset: csv_load.load_any_folder(folders[dataset], targets[dataset]), folders)
         stored = {dataset: target.read() for dataset, target in targets.items() if target.exists()}
         described = describe_tables(spark, stored, ["row_count", "filled", "least_value", "greatest_value"])
@@ -77,7 +75,8 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     register = warehouse.raw("stations")
     register.replace(read_table(spark, data_dir, "stations"))
-    csv_load.upsert_folder(_drop_folder(warehouse, data_dir, "stations"), register, schemas.STATIONS, key="station_id")
+    folder = _unpacked_uploads(warehouse, data_dir, "stations")
+    csv_load.upsert_folder(folder, register, schemas.STATIONS, key="station_id")
     return register.read()
 
 
@@ -119,7 +118,7 @@ def csv_rechunk(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the five catalogue tables from the recorded answers, and describe the stored columns."""
     warehouse = Warehouse.scratch(spark)
-    with default_options(spark, _CASE_SENSITIVE):
+    with tuning.for_names_from_data(spark):
         replaced = catalog.refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse)
         stored = {dataset: warehouse.raw(dataset).read() for dataset in replaced}
         return storage.materialize(describe_values(spark, stored).withColumnRenamed("table_name", "dataset"))

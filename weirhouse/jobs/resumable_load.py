@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
@@ -12,6 +12,10 @@ from weirhouse.sinks.table import Table
 from weirhouse.sources.csv import CsvFiles
 
 _LEDGER_COLUMNS = {"digest": "string", "upload_id": "bigint", "batch_no": "int"}
+_GREATEST_ID = 2**63 - 1
+
+# Batches run one after another, so a very long backlog gets larger batches rather than more of them.
+_MOST_BATCHES_PER_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -38,14 +42,23 @@ class ResumableLoad:
 
         originals = uploads.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("upload_id").alias("upload_id"))
         pending = storage.materialize(originals.join(self.ledger.read(), "digest", "left_anti"))
-        planned = math.ceil(pending.count() / self.files_per_batch)
-        batches = planned if max_batches is None else min(planned, max_batches)
+        batches = self._id_ranges(pending)[:max_batches]
 
-        for index in range(batches):
-            batch = pending.where(F.pmod(F.xxhash64("digest"), F.lit(planned)) == index)
-            files = CsvFiles.from_uploads(uploads.join(batch, "upload_id", "left_semi"))
+        for number, in_range in enumerate(batches, start=first_number):
+            batch = pending.where(in_range)
+            files = CsvFiles.from_uploads(uploads.where(in_range).join(batch, "upload_id", "left_semi"))
             rows = files.select(self.columns, keep=["upload_id", "file_name"])
-            number = F.lit(first_number + index)
-            self.target.replace_partitions(rows.withColumn("batch_no", number), "batch_no")
-            self.ledger.replace_partitions(batch.withColumn("batch_no", number), "batch_no")
-        return batches
+            self.target.replace_partitions(rows.withColumn("batch_no", F.lit(number)), "batch_no")
+            self.ledger.replace_partitions(batch.withColumn("batch_no", F.lit(number)), "batch_no")
+        return len(batches)
+
+    def _id_ranges(self, pending: DataFrame) -> list[Column]:
+        """Divide the files by ranges of ids, which let each batch's scan skip the other files' content."""
+        batches = min(math.ceil(pending.count() / self.files_per_batch), _MOST_BATCHES_PER_RUN)
+        if not batches:
+            return []
+        shares = [number / batches for number in range(1, batches)]
+        (cuts,) = pending.agg(F.percentile_approx("upload_id", shares)).first() if shares else ([],)
+        ends = sorted({*cuts, _GREATEST_ID})
+        starts = [-_GREATEST_ID - 1, *(end + 1 for end in ends)]
+        return [F.col("upload_id").between(start, end) for start, end in zip(starts, ends)]

@@ -1,8 +1,6 @@
 """Small helpers that decide how work is run, never what it returns."""
 
-import threading
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -10,7 +8,7 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.functions.sql import aliased
 
 # Spark gives each scan task at least 4 MB, so below 1 MB per core a scan leaves three quarters of the cores idle.
@@ -18,9 +16,6 @@ _NOT_WORTH_SPREADING = 256 << 10
 _SMALL_SCAN = 32 << 20
 _CONCURRENT_JOBS = 8
 
-_options_lock = threading.Lock()
-_option_users: Counter[tuple[SparkSession, str]] = Counter()
-
 
 def with_parsed(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that are costly to compute, and compute each only once per row.
@@ -51,8 +46,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them. Lost blocks are recomputed from lineage."""
-    # Without this option, the small partitions of a shuffle are not merged before they are cached.
-    with default_options(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with tuning.for_caching(rows.sparkSession):
         rows.persist()
     try:
         yield rows
@@ -60,29 +54,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def default_options(spark: SparkSession, options: Mapping[str, int | str]) -> Iterator[None]:
-    """Give Spark options values for the length of a block, except those for which the session has its own.
-
-    Blocks may nest, or overlap in several threads: the first gives the value, and the last to end withdraws it.
-    """
-    with _options_lock:
-        ours = [key for key in options if _option_users[spark, key] or spark.conf.get(key, None) is None]
-        for key in ours:
-            if not _option_users[spark, key]:
-                spark.conf.set(key, str(options[key]))
-            _option_users[spark, key] += 1
-    try:
-        yield
-    finally:
-        with _options_lock:
-            for key in ours:
-                _option_users[spark, key] -= 1
-                if not _option_users[spark, key]:
-                    del _option_users[spark, key]
-                    spark.conf.unset(key)
-
-
 def map_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

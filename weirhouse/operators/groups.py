@@ -29,8 +29,8 @@ class SizedGroups:
 def by_group_size(rows: DataFrame, keys: Sequence[str]) -> SizedGroups:
     """Divide all ``rows`` into those of groups that one task can hold and those of larger groups.
 
-    Sizes are judged from a random probe of the key columns. It only decides which part a group goes to: every row is
-    in exactly one of them. Divide before costly parsing, which the probe then never pays for.
+    Sizes are estimated from a random probe of the key columns. It only decides which part a group goes to: every row
+    is in exactly one of them. Divide before costly parsing, which the probe then never pays for.
     """
     limit = settings.MAX_GROUP_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / limit)

@@ -4,7 +4,7 @@ from weirhouse.analytics.expected_sql import FEED_VALUES, SAMPLE_MINERAL_TABLE_S
 from weirhouse.functions.expected_sql import inferred_type, integer, named_month_start, number, utc_time, wall_time
 from weirhouse.functions.times import MONTH_NAMES
 from weirhouse.schemas import RAW_TABLES
-from weirhouse.sources.expected_sql import CSV_CELLS, CSV_HEADERS, GOOD_POLLS, LAB_VALUES, POLLS
+from weirhouse.sources.expected_sql import CSV_CELLS, CSV_HEADERS, GOOD_POLLS, POLLS
 
 RUN_DATA_CHECKS_SQL = """
 SELECT *, failures = 0 AS passed

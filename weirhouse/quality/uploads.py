@@ -9,7 +9,7 @@ from weirhouse import storage
 from weirhouse.functions.casts import parse, try_parse
 from weirhouse.functions.sql import aliased, identifier, literal
 from weirhouse.operators.execution import cached, with_parsed
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.operators.profiling import kinds_seen, narrowest_type
 from weirhouse.schemas import Columns
 from weirhouse.sinks.table import Table
@@ -71,7 +71,7 @@ def schema_drift(files: CsvFiles) -> DataFrame:
     )
     file_type = f"coalesce({narrowest_type('try_element_at(file_kinds, column_name)')}, 'absent')"
     return (
-        join_lookup(per_file, per_dataset, ["dataset"])
+        join_lookup(per_file, broadcast_if_small(per_dataset), ["dataset"])
         .selectExpr("upload_id", "dataset", "column_name", f"{file_type} AS file_type", "dataset_type")
         .where("file_type != dataset_type")
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.functions.sql import aliased, ddl, literal, literals
 from weirhouse.functions.text import unless_null_token
 from weirhouse.schemas import Columns
@@ -72,9 +72,9 @@ def write_batches(rows: DataFrame, parent_folder: str, batch_size: int = BATCH_S
         raise ValueError("batch_size must be at least 1")
     run_id = storage.new_run_id()
     folder = f"{parent_folder}/run_{run_id}"
-    # Unquoted, the null of a single-column table would be an empty line, which is no record.
-    writer = rows.write.option("maxRecordsPerFile", batch_size)
-    writer.csv(folder, quoteAll=len(rows.columns) == 1, **_DIALECT)
+    with tuning.for_writing(rows.sparkSession):
+        # Unquoted, the null of a single-column table would be an empty line, which is no record.
+        rows.write.option("maxRecordsPerFile", batch_size).csv(folder, quoteAll=len(rows.columns) == 1, **_DIALECT)
     export = CsvBatches(rows.sparkSession, run_id, folder, dict(rows.dtypes))
     log.info("Run %s wrote %d batch files to %s", run_id, export.batch_count(), folder)
     return export

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.functions.sql import aliased, ddl, identifier, literal
-from weirhouse.operators.execution import default_options
 from weirhouse.schemas import Columns
 
 log = logging.getLogger(__name__)
@@ -19,13 +18,6 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED = "# Partition Information"
 
-_WRITE_OPTIONS = {
-    # The JVM never compiles a method above 8,000 bytes, and converting a wide row can generate one.
-    "spark.sql.codegen.hugeMethodLimit": 8000,
-    # This is also the least that a task reads. The default of 4 MB can hold a million well-compressed rows.
-    "spark.sql.files.openCostInBytes": "512k",
-}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -81,7 +73,7 @@ class Table:
         """Add ``rows`` by column name without touching stored files, and return how many there were."""
         self.create_if_absent(dict(rows.dtypes))
         written = Observation()
-        with default_options(rows.sparkSession, _WRITE_OPTIONS):
+        with tuning.for_writing(rows.sparkSession):
             self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         added = written.get["rows"]
@@ -103,7 +95,7 @@ class Table:
         """
         version, columns = self._new_version(), dict(rows.dtypes)
         log.info("Replacing %s by %s", self.name, version)
-        with default_options(rows.sparkSession, _WRITE_OPTIONS):
+        with tuning.for_writing(rows.sparkSession):
             rows.write.parquet(version, partitionBy=partition_by)
         if self.exists():
             details = self._details()
@@ -122,7 +114,7 @@ class Table:
         self.create_if_absent(dict(rows.dtypes), partition_by)
         version = self._new_version()
         log.info("Replacing partitions of %s by those in %s", self.name, version)
-        with default_options(rows.sparkSession, _WRITE_OPTIONS):
+        with tuning.for_writing(rows.sparkSession):
             self.aligned(rows).write.parquet(version, partitionBy=partition_by)
         self._adopt_partitions(version)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse import storage
+from weirhouse.sources.task_files import task_filesystem
 
 _RANGES_PER_TASK = 32
 _QUOTE, _COMMA, _LF, _CR = b'",\n\r'
@@ -68,7 +68,7 @@ def _whole_records(outlined: DataFrame, piece_bytes: int) -> DataFrame:
 
 
 def _open(path: str) -> pa.NativeFile:
-    filesystem, inner = storage.task_filesystem(path)
+    filesystem, inner = task_filesystem(path)
     return filesystem.open_input_file(inner)
 
 

@@ -1,0 +1,14 @@
+"""Reaching files from inside a Python task."""
+
+import re
+
+from pyarrow import fs as arrow_fs
+
+
+def task_filesystem(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Turn a fully qualified Spark path into an Arrow file system and a path on it."""
+    scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), inner
+    filesystem, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return filesystem, root.rstrip("/") + inner

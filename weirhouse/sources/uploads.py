@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.sources.tables import read_table
+from weirhouse.sources.task_files import task_filesystem
 
 
 def read_uploads(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -26,7 +27,7 @@ def unpack_uploads(uploads: DataFrame, folder: str, by: Column | str = "dataset"
     root = storage.make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, inner = storage.task_filesystem(root)
+        filesystem, inner = task_filesystem(root)
         for batch in batches:
             for group, upload_id, content in zip(*batch.columns):
                 subfolder = f"{inner}/group={quote(group.as_py(), safe='')}"
@@ -40,7 +41,8 @@ def unpack_uploads(uploads: DataFrame, folder: str, by: Column | str = "dataset"
 
     group = (F.col(by) if isinstance(by, str) else by).cast("string").alias("group")
     written = uploads.select(group, "upload_id", "content").mapInArrow(write_files, "upload_id bigint")
-    written.write.format("noop").mode("append").save()
+    with tuning.for_writing(spark):
+        written.write.format("noop").mode("append").save()
     return {unquote(name.removeprefix("group=")): f"{root}/{name}" for name in storage.subfolders(spark, root)}
 
 

@@ -43,6 +43,11 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+def utc_now() -> datetime:
+    """The present UTC wall time."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class HttpService:
     """A real service, asked by ``tasks`` tasks with ``connections`` requests in flight each.
@@ -58,6 +63,7 @@ class HttpService:
     tasks: int = 8
     connections: int = 4
     transport: Transport = http_get
+    clock: Callable[[], datetime] = utc_now
 
     def answer(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         """Request each row's ``url`` once; this also works on a stream of requests."""
@@ -82,7 +88,7 @@ class HttpService:
         status, body = self.transport(url, self.timeout)
         if key and body:
             body = body.replace(key, "[key]").replace(quote_plus(key), "[key]")
-        return status, body, datetime.now(UTC).replace(tzinfo=None) if status == 200 else None
+        return status, body, self.clock() if status == 200 else None
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,10 @@ import uuid
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse import tuning
+
 
 def new_run_id() -> str:
     """Return a unique id that sorts by time and is safe in paths and table names."""
@@ -42,7 +43,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet into a folder that must not exist yet, and return a scan of it."""
-    rows.write.parquet(folder)
+    with tuning.for_writing(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -92,12 +94,3 @@ def input_bytes(rows: DataFrame) -> int:
     """Add up the lengths of the files that ``rows`` are read from, which should be few."""
     files = (_hadoop(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
     return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in files)
-
-
-def task_filesystem(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Turn a fully qualified Spark path into an Arrow file system and a path on it, for use inside a task."""
-    scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), inner
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
-    return filesystem, root.rstrip("/") + inner

@@ -52,8 +52,8 @@ def start_upload_watch(
     """Load each laboratory CSV file that appears under ``folder`` exactly once, and keep totals by parameter.
 
     The stream itself carries only file names, so a file of any size is still read by many tasks. Each batch becomes
-    one partition of the raw table, which a batch that is delivered again replaces. Where most files are small, run the
-    stream within ``reading_many_files``.
+    one partition of the raw table, which a batch that is delivered again replaces. Where most files are small, run
+    the stream within ``tuning.for_many_files``.
     """
     combine = {"records": "sum", "uploads": "sum", "first_sample": "min", "last_sample": "max"}
     running = RunningTotals(totals, ["parameter"], combine)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from weirhouse import tuning
 from weirhouse.sinks.table import Table
 from weirhouse.sources.weather import parse_polls
-from weirhouse.streaming.schedule import Schedule, one_state_store_per_core
+from weirhouse.streaming.schedule import Schedule
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECONDS_PER_MINUTE = 60_000_000
@@ -39,7 +40,7 @@ def outages(polls: DataFrame, longest_silence_minutes: int = 15) -> DataFrame:
 
 def start_outage_log(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Append each of the ``outages`` to the target exactly once."""
-    with one_state_store_per_core(polls.sparkSession):
+    with tuning.for_stream_state(polls.sparkSession):
         return target.append_stream(schedule.writer(outages(polls)))
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse import tuning
 from weirhouse.functions.times import utc_from_epoch
 from weirhouse.sources.weather import LiveWeather
-from weirhouse.streaming.schedule import POLL_SECONDS, Schedule, one_state_store_per_core
+from weirhouse.streaming.schedule import POLL_SECONDS, Schedule
 
 # Locations are hashed into this many shards, and a tick has one row for each, so the two meet in an equi-join.
 _SHARDS = 1_024
@@ -41,5 +42,5 @@ def start_polling(
     file sink reveals all files of a run at once, so streams that read the folder never see half a run.
     """
     ticks = read_ticks(locations.sparkSession, schedule.seconds or POLL_SECONDS, now)
-    with one_state_store_per_core(locations.sparkSession):
+    with tuning.for_stream_state(locations.sparkSession):
         return schedule.writer(poll_stream(ticks, locations, service)).start(landing_folder, format="parquet")

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse import storage
+from weirhouse import storage, tuning
 from weirhouse.functions.sql import wall_time_literal
-from weirhouse.sources.csv import reading_many_files
 from weirhouse.sources.uploads import unpack_uploads
 from weirhouse.streaming.schedule import Schedule
 from weirhouse.warehouse import Warehouse
@@ -34,7 +33,8 @@ def by_hash(rows: DataFrame, deliveries: int = DELIVERIES) -> Column:
 def replay_rows(warehouse: Warehouse, rows: DataFrame, delivery: Column, start: StartStream) -> None:
     """Deliver all ``rows`` to a stream job as Parquet files."""
     waiting = warehouse.landing(f"waiting_{storage.new_run_id()}")
-    rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
+    with tuning.for_writing(warehouse.spark):
+        rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
     _deliver(warehouse, waiting, start)
 
 
@@ -42,7 +42,7 @@ def replay_uploads(warehouse: Warehouse, uploads: DataFrame, start: StartStream)
     """Deliver all ``uploads`` to a stream job as CSV files, in the order in which they were uploaded."""
     waiting = warehouse.landing(f"waiting_{storage.new_run_id()}")
     unpack_uploads(uploads, waiting, by=by_time(uploads, "uploaded_at"))
-    with reading_many_files(warehouse.spark):
+    with tuning.for_many_files(warehouse.spark):
         _deliver(warehouse, waiting, start)
 
 
