@@ -64,11 +64,12 @@ def test_middles_are_exact_for_groups_of_any_size(spark, configure, many_partiti
     found = group_middles(sized, ["key"], "value", distinct_counts={"kinds": "value"})
 
     expected = [
-        (key, len(set(values)), statistics.median_low(values), statistics.median_high(values))
+        (key, len(set(values)), statistics.median_low(values), statistics.median_high(values), len(values))
         for key, values in groups.items()
     ]
+    found = found.select("key", "kinds", "middle.lower", "middle.upper", F.zeroifnull("middle.count"))
     assert (sized.large is None) == (limit == 100_000)
-    assert_same_rows(found.select("key", "kinds", "middle.*"), [*expected, ("no values", 0, None, None)], tolerance=0)
+    assert_same_rows(found, [*expected, ("no values", 0, None, None, 0)], tolerance=0)
 
 
 def test_a_hot_group_is_kept_out_of_the_shuffle_by_group(spark, configure):

@@ -50,10 +50,10 @@ def top_stations(results: DataFrame, how_many: int = 5) -> DataFrame:
     league = ["county_name", "parameter", "units"]
     keys = [*league, "station_id"]
     groups = by_group_size(having(results, keys), keys).map(numeric)
-    medians = group_middles(groups, keys, "amount", F.count("*").alias("measured"))
+    medians = group_middles(groups, keys, "amount")
     rank = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("median_value"), "station_id"))
     return (
-        medians.withColumn("median_value", F.col("middle.lower"))
+        medians.selectExpr(*keys, "middle.count AS measured", "middle.lower AS median_value")
         .select(*league, rank.alias("station_rank"), "station_id", "measured", "median_value")
         .where(F.col("station_rank") <= how_many)
     )
@@ -106,8 +106,7 @@ def _with_spread_in_arrays(rows: DataFrame, least_rows: int) -> DataFrame:
 
 
 def _with_spread_by_slices(rows: DataFrame, least_rows: int) -> DataFrame:
-    long_enough = rows.groupBy(*SERIES).count().where(F.col("count") >= least_rows)
-    medians = middles_by_slices(rows, SERIES, "amount").join(long_enough, list(SERIES), "left_semi")
+    medians = middles_by_slices(rows, SERIES, "amount").where(F.col("middle.count") >= least_rows)
     medians = broadcast_if_small(medians.selectExpr(*SERIES, "middle.lower AS series_median"))
     centred = join_lookup(rows, medians, SERIES).selectExpr("*", "abs(amount - series_median) AS distance")
     deviations = middles_by_slices(centred, SERIES, "distance")

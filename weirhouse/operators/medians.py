@@ -26,10 +26,15 @@ def group_middles(
 ) -> DataFrame:
     """Group by ``keys``, which must include those that the rows were divided by, and find each group's middle.
 
-    Besides the ``aggregates`` and a count for each of ``distinct_counts`` (result name to column), a group gets
-    ``middle``, the ``lower`` and ``upper`` middle of its non-null values. They are equal if the count is odd.
+    ``middle`` holds the ``lower`` and ``upper`` middle of the group's non-null values, which are equal if their
+    ``count`` is odd. ``aggregates`` and ``distinct_counts`` (result name to column) add further figures, at the price
+    of reading large groups a second time. Only then are groups without any value included.
     """
     counted = (distinct_counts or {}).items()
+    figures = [*aggregates, *(F.count_distinct(column).alias(name) for name, column in counted)]
+    if not figures:
+        groups = groups.map(lambda rows: rows.where(F.col(value).isNotNull()))
+
     small = groups.small.groupBy(*keys).agg(
         *aggregates,
         *(F.size(F.collect_set(column)).cast("bigint").alias(name) for name, column in counted),
@@ -39,16 +44,17 @@ def group_middles(
     if groups.large is None:
         return small
 
-    figures = [*aggregates, *(F.count_distinct(column).alias(name) for name, column in counted)]
-    large = groups.large.groupBy(*keys).agg(*figures) if figures else groups.large.select(*keys).distinct()
-    return small.unionByName(join_lookup(large, middles_by_slices(groups.large, keys, value), keys, "left"))
+    large = middles_by_slices(groups.large, keys, value)
+    if figures:
+        large = join_lookup(groups.large.groupBy(*keys).agg(*figures), large, keys, "left")
+    return small.unionByName(large)
 
 
 def middle_of_sorted(values: str) -> str:
-    """SQL for the ``lower`` and ``upper`` middle element of a sorted array."""
+    """SQL for the ``lower`` and ``upper`` middle element of a sorted array, and the ``count`` of its elements."""
     return (
         f"struct(get({values}, int((size({values}) - 1) DIV 2)) AS lower, "
-        f"get({values}, int(size({values}) DIV 2)) AS upper)"
+        f"get({values}, int(size({values}) DIV 2)) AS upper, bigint(size({values})) AS count)"
     )
 
 
@@ -79,6 +85,7 @@ def middles_by_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
             F.struct(
                 F.expr("min(_value) FILTER (WHERE 2 * _through >= _total)").alias("lower"),
                 F.expr("min(_value) FILTER (WHERE 2 * _through > _total)").alias("upper"),
+                F.max("_total").alias("count"),
             ).alias("middle")
         )
     )
