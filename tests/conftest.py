@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from weirhouse import settings
+from weirhouse.session import SESSION_OPTIONS
 from weirhouse.warehouse import Warehouse
 
 # Tests run thousands of tiny jobs, for which neither the optimising compiler nor a large young generation pays off.
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {_JVM_FOR_TINY_JOBS}")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=SESSION_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

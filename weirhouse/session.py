@@ -2,10 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# These must be set before a session starts. Together they let jobs that run again and again, such as a stream's
+# batches, reuse their compiled code.
+SESSION_OPTIONS = {"spark.sql.codegen.cache.maxEntries": 2_000, "spark.sql.artifact.isolation.enabled": False}
+
 
 def get_session(name: str = "weirhouse") -> SparkSession:
     """The active session, or a new one whose catalog outlives it. Everything else comes from Spark's configuration.
 
     The catalog is the cluster's Hive metastore or, where none is configured, an embedded one in the working folder.
     """
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).enableHiveSupport().getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SESSION_OPTIONS).enableHiveSupport()
+    return SparkSession.getActiveSession() or builder.getOrCreate()
