@@ -1,4 +1,4 @@
-"""The general operators against brute force, under limits so low that their methods for large data are used."""
+"""The general operators against brute force, also under limits so low that their methods for large data are used."""
 
 import itertools
 import math

@@ -83,7 +83,7 @@ def refresh_catalog(
 
 def _typed_rows(records: DataFrame, declared: Columns, fields: Sequence[Row]) -> DataFrame:
     """One dataset's records with the ``declared`` columns first, and then those of its other ``infer_fields``."""
-    ignores_case = records.sparkSession.conf.get("spark.sql.caseSensitive") == "false"
+    ignores_case = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "false"
     columns, keys = dict(declared), {}
     lower_case_first = sorted(fields, key=lambda field: (field.column_name.lower(), field.column_name.swapcase()))
     for dataset, key, name, kind in lower_case_first:

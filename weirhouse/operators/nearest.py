@@ -19,9 +19,6 @@ _BEST_PLACE = f"min(struct({distance_km(*_POSITION, 'lat', 'lon')} AS distance_k
 # Far above the rounding error of squared distances on the unit sphere, so that tied places are never ruled out.
 _SLACK = 1e-14
 
-# On the grid every comparison is a joined row, so it pays to go on subdividing until only this many are left.
-_GRID_CANDIDATES = 24
-
 
 def with_nearest(rows: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``lat`` and ``lon`` of the closest place to rows with a non-null ``latitude`` and ``longitude``.
@@ -37,7 +34,7 @@ def with_nearest(rows: DataFrame, places: DataFrame, how: str = "left") -> DataF
     if len(listed) <= limit:
         matched = rows.withColumn("best", _closest_of(np.array(listed))(*_POSITION))
     else:
-        nearest = _search_grid(rows.select(*_POSITION).distinct(), places, min(limit, _GRID_CANDIDATES))
+        nearest = _search_grid(rows.select(*_POSITION).distinct(), places, limit)
         matched = join_lookup(rows, nearest, _POSITION, "left")
     return matched.select(*rows.columns, "best.lat", "best.lon")
 
