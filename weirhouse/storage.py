@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -41,6 +43,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/weirhouse/{purpose}_{new_run_id()}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared folder, and remove it with its contents when the block ends."""
+    folder = make_folder(spark, scratch_folder(spark, purpose))
+    try:
+        yield folder
+    finally:
+        filesystem, location = _hadoop(spark, folder)
+        filesystem.delete(location, True)
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet into a folder that must not exist yet, and return a scan of it."""
     with tuning.for_writing(rows.sparkSession):
