@@ -34,6 +34,11 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def training_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and, as ``label``, one column of the labelled documents that are not ``held_out``."""
+    return labels.where(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
 def whole_text() -> Column:
     """The ``text`` column as operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
