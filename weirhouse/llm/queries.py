@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm import near_duplicates, ppm, substring_dedup, top_k
-from weirhouse.llm.corpus import held_out, read_table
+from weirhouse.llm import mixing, near_duplicates, packing, ppm, quality_rules, substring_dedup, top_k
+from weirhouse.llm.corpus import doc_id, held_out, read_table, training_labels
+from weirhouse.llm.quality_classifier import QualityModel
 from weirhouse.llm.secret_scan import BASE_RULES, SecretLedger
+from weirhouse.llm.toxicity import ToxicityModel
+from weirhouse.llm.vocabularies import tokenizer_file
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +63,37 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of shingles, and the least id among the near duplicates that it is connected to."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and tokenizer fertility, and whether the quality rules keep it."""
+    vocabularies = [tokenizer_file(name) for name in FERTILITY_VOCABULARIES]
+    return quality_rules.apply_rules(read_table(spark, data_dir, "documents"), vocabularies)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return _classified(docs, QualityModel.fit(docs, training_labels(labels, "quality")).score(), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return _classified(docs, ToxicityModel.fit(docs, training_labels(labels, "toxic")).score(), TOXICITY_THRESHOLD)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weighted 5, 2, 1 share one and a half times the corpus."""
+    allocated = mixing.allocate(read_table(spark, data_dir, "documents"))
+    return allocated.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its tokens."""
+    return packing.layout(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
+
+
+def _classified(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select(doc_id(), held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -113,10 +113,16 @@ class SecretLedger:
         rows = versions.select(F.struct(*keys).alias("row"), content_address())
         return self._with_spans(rows).select("row.*", "spans")
 
-    def redact(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), marker: str = "[REDACTED]") -> DataFrame:
+    def redact(
+        self,
+        versions: DataFrame,
+        keys: Sequence[str] = ("doc_id",),
+        marker: str = "[REDACTED]",
+        length_column: str | None = None,
+    ) -> DataFrame:
         """Update the ledger, and return ``versions`` with ``marker`` in place of each run of overlapping spans.
 
-        All other columns, and texts without findings, stay as they are.
+        A ``length_column`` gets the new length of each changed text. Everything else stays as it is.
         """
         self.update(versions, keys)
 
@@ -127,8 +133,10 @@ class SecretLedger:
 
         rows = self._with_spans(versions.select(F.struct("*").alias("row"), content_address()))
         affected = F.when(F.size("spans") > 0, F.make_valid_utf8("row.text"))
-        text = F.coalesce(masked(affected, "spans"), "row.text")
-        return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+        if length_column:
+            row = row.withField(length_column, F.coalesce(F.length("masked"), F.col("row")[length_column]))
+        return rows.withColumn("masked", masked(affected, "spans")).select(row.alias("row")).select("row.*")
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules]).cast("array<string>")
