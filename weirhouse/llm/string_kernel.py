@@ -1,5 +1,6 @@
 """A gap-weighted subsequence kernel between words (Lodhi et al., 2002), evaluated against a set of landmarks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,7 +23,7 @@ class SubsequenceKernel:
 
     span: int = 5
     decay: float = 0.7
-    degree: int = 3
+    degree: int = 4
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word's number, the subsequence and its weight, for each word's distinct subsequences at unit length."""
@@ -66,10 +67,14 @@ class Landmarks:
             raised *= cosines
         return raised.reshape(shape)
 
+    def in_parts(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        """The ``similarities`` of any number of words, a slice of them at a time."""
+        for start, stop in slices(np.diff(utf8(words)[1]) + 2, _BYTES_AT_ONCE):
+            yield slice(start, stop), self.similarities(words[start:stop])
+
     def combined(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``similarities(words) @ coefficients`` for any number of words."""
-        parts = slices(np.diff(utf8(words)[1]) + 2, _BYTES_AT_ONCE)
-        return np.concatenate([np.empty(0), *(self.similarities(words[a:b]) @ coefficients for a, b in parts)])
+        """Each word's similarities, weighted by the landmarks' ``coefficients`` and added up."""
+        return np.concatenate([np.empty(0), *(part @ coefficients for _, part in self.in_parts(words))])
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: similarities times this matrix are features whose inner products approximate the kernel."""

@@ -7,6 +7,7 @@ words, so scoring measures each distinct word of a chunk once. A text is as toxi
 
 Labels may be of single sentences or of longer texts. All sentences of a clean text are labelled clean. Of a toxic
 text, the sentence that the current model finds worst is labelled toxic, and the fit is repeated (Andrews et al., 2002).
+Each toxic sentence is also shown with a stray character in its worst word, if that word has no harmless lookalike.
 """
 
 import re
@@ -23,7 +24,10 @@ from weirhouse.llm.training import SampleBound, Sigmoid, fit_hinge, labelled_sam
 
 _SENTENCE_WORDS = 24
 _CHUNK_BYTES = 4 << 20
-_ROUNDS = 3
+_ROUNDS = 2
+_FEWEST_LANDMARKS = 24
+_LOOKALIKE_COSINE = 0.6
+_SURE_MERIT = 0.25
 _SPACED_OUT_HINT = r"(^|\s)(\pL ){3}\pL"
 _SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_]\b")
 
@@ -77,6 +81,11 @@ class Sentences:
             rows.append(np.add.reduceat(by_word, offsets_of(sizes[start:stop])[:-1]).astype(np.float32))
         return np.vstack(rows)
 
+    def worst_words(self, chosen: np.ndarray, word_scores: np.ndarray) -> np.ndarray:
+        """The word with the highest score in each chosen sentence."""
+        spoken = (self.words[self.sentence_offsets[number] : self.sentence_offsets[number + 1]] for number in chosen)
+        return np.array([words[word_scores[words].argmax()] for words in spoken])
+
     def holders(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a word and the position in ``texts`` of a text that has it, ordered by word."""
         bounds = self.sentence_offsets[self.text_offsets]
@@ -88,10 +97,11 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmark words, the SVM's coefficient for each, and the map from a sentence's sum to a probability."""
+    """Landmark words, the SVM's coefficient for each and its bias, and the map from its margins to probabilities."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
+    bias: float
     sigmoid: Sigmoid
 
     @classmethod
@@ -101,31 +111,33 @@ class ToxicityModel:
         labels: DataFrame,
         bound: SampleBound = SampleBound(),
         kernel: SubsequenceKernel = SubsequenceKernel(),
-        landmarks: int = 128,
+        landmarks: int = 192,
         cost: float = 10.0,
     ) -> "ToxicityModel":
         """Fit on a sample, within ``bound``, of the documents whose ``doc_id`` has a ``label``.
 
-        Up to half of the ``landmarks`` are the words that best single out toxic texts, and the rest their closest
-        lookalikes in clean texts. ``cost`` is the SVM's penalty on errors. With labels of one class every text gets
-        the smoothed share of that class, and without any labels no text is found toxic.
+        Half of the ``landmarks`` are the words that best single out toxic texts, and the rest their closest lookalikes
+        in clean texts; few toxic texts get fewer. ``cost`` is the SVM's penalty on errors. With labels of one class
+        every text gets the smoothed share of that class, and without any labels no text is found toxic.
         """
         sample, toxic = labelled_sample(docs, labels, bound)
         if toxic.all() or not toxic.any():
             sigmoid = Sigmoid.fit(np.zeros(len(toxic)), toxic) if len(toxic) else Sigmoid(0.0, -1.0)
-            return cls(Landmarks(sample[:0], kernel), np.empty(0), sigmoid)
-        sentences = Sentences.joined([Sentences.of(part["text"]) for part in chunks([pa.record_batch({"text": sample})])])
-        chosen, word_scores = _choose_landmarks(sentences, toxic, kernel, landmarks)
-        whitening, clean = chosen.whitening(), np.empty(0, np.int64)
+            return cls(Landmarks(sample[:0], kernel), np.empty(0), 0.0, sigmoid)
+        parts = chunks([pa.record_batch({"text": sample})])
+        sentences = Sentences.joined([Sentences.of(part["text"]) for part in parts])
+        count = min(landmarks, max(toxic.sum(), _FEWEST_LANDMARKS))
+        chosen, word_scores, distinctive = _choose_landmarks(sentences, toxic, kernel, count)
+        clean = np.empty(0, np.int64)
         for _ in range(_ROUNDS):
             worst = sentences.worst(word_scores)[0]
-            clean = np.union1d(clean, worst[~toxic])
-            features = sentences.similarities(np.append(clean, worst[toxic]), chosen) @ whitening
-            examples = [(slice(None), row) for row in np.column_stack([features, np.ones(len(features))])]
-            weights = fit_hinge(examples, np.arange(len(examples)) >= len(clean), features.shape[1] + 1, cost)
-            coefficients = whitening @ weights[:-1]
+            clean, insults = np.union1d(clean, worst[~toxic]), sentences.worst_words(worst[toxic], word_scores)
+            insulting, known = sentences.similarities(worst[toxic], chosen), np.isin(insults, distinctive)
+            disguised = insulting[known] + _disguise(sentences.vocabulary.take(insults[known]), chosen)
+            harmless = sentences.similarities(clean, chosen)
+            coefficients, bias = _fit_svm(harmless, np.vstack([insulting, disguised]), chosen, cost)
             word_scores = chosen.combined(sentences.vocabulary, coefficients)
-        return cls(chosen, coefficients, Sigmoid.fit(sentences.worst(word_scores)[1], toxic))
+        return cls(chosen, coefficients, bias, Sigmoid.fit(np.tanh(sentences.worst(word_scores)[1] + bias), toxic))
 
     def score(self) -> Column:
         """The probability that each row's ``text`` is toxic, read whole at any length. A null text is empty.
@@ -137,7 +149,24 @@ class ToxicityModel:
     def probabilities(self, column: pa.Array) -> np.ndarray:
         """The probability that each text of one chunk is toxic."""
         sentences = Sentences.of(column)
-        return self.sigmoid(sentences.worst(self.landmarks.combined(sentences.vocabulary, self.coefficients))[1])
+        _, worst = sentences.worst(self.landmarks.combined(sentences.vocabulary, self.coefficients))
+        return self.sigmoid(np.tanh(worst + self.bias))
+
+
+def _fit_svm(clean: np.ndarray, toxic: np.ndarray, landmarks: Landmarks, cost: float) -> tuple[np.ndarray, float]:
+    """Separate two sets of sentences, given as similarities. Returns the landmarks' coefficients and the bias."""
+    whitening = landmarks.whitening()
+    features = np.vstack([clean, toxic]) @ whitening
+    examples = [(slice(None), row) for row in np.column_stack([features, np.ones(len(features))])]
+    weights = fit_hinge(examples, np.arange(len(examples)) >= len(clean), features.shape[1] + 1, cost)
+    return whitening @ weights[:-1], float(weights[-1])
+
+
+def _disguise(words: pa.Array, landmarks: Landmarks) -> np.ndarray:
+    """How each word's similarities change when a stray character is put somewhere inside it."""
+    place = np.random.default_rng(0).integers(1, np.maximum(pc.utf8_length(words).to_numpy(), 2))
+    changed = [f"{word[:at]}_{word[at:]}" for word, at in zip(words.to_pylist(), place)]
+    return landmarks.similarities(pa.array(changed, pa.string())) - landmarks.similarities(words)
 
 
 def _closed_up(column: pa.Array) -> pa.Array:
@@ -150,16 +179,20 @@ def _closed_up(column: pa.Array) -> pa.Array:
 
 def _choose_landmarks(
     sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKernel, count: int
-) -> tuple[Landmarks, np.ndarray]:
-    """Choose the landmarks, and give each word of the vocabulary a first score."""
+) -> tuple[Landmarks, np.ndarray, np.ndarray]:
+    """The landmarks, a first score for each word, and the sure insults that no harmless word resembles."""
     vocabulary, clean_texts = sentences.vocabulary, np.flatnonzero(~toxic)
     in_clean = np.zeros(len(vocabulary))
     for part in np.array_split(clean_texts, len(clean_texts) // 256 + 1):
         in_clean += np.bincount(sentences.holders(part)[0], minlength=len(vocabulary))
     suspects, merits = _suspect_words(*sentences.holders(np.flatnonzero(toxic)), in_clean, count // 2)
-    likeness = Landmarks(vocabulary.take(suspects), kernel).combined(vocabulary, merits)
+    likeness, closest_clean = np.zeros(len(vocabulary)), np.zeros(len(suspects))
+    for part, similarities in Landmarks(vocabulary.take(suspects), kernel).in_parts(vocabulary):
+        likeness[part] = similarities @ merits
+        closest_clean = np.maximum(closest_clean, similarities[in_clean[part] > 0].max(axis=0, initial=0))
     lookalikes = np.argsort(-likeness * np.log1p(in_clean), kind="stable")[: count - count // 2]
-    return Landmarks(vocabulary.take(np.union1d(suspects, lookalikes)), kernel), likeness
+    distinctive = suspects[(merits > _SURE_MERIT) & (closest_clean < _LOOKALIKE_COSINE**kernel.degree)]
+    return Landmarks(vocabulary.take(np.union1d(suspects, lookalikes)), kernel), likeness, distinctive
 
 
 def _suspect_words(word: np.ndarray, text: np.ndarray, in_clean: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
