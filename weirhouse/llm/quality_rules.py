@@ -2,7 +2,7 @@
 
 A tokenizer trained on ordinary text cuts noise, shouting and markup into many small tokens, spells unknown characters
 out in bytes, and needs few distinct tokens for repetitive text. What is usual differs by language and script, so each
-measure is judged against its median among all documents of the same kind.
+measure is judged against a band drawn from all documents of the same kind.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
@@ -47,16 +47,19 @@ _COUNTED_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class Rules:
-    """When a document is rejected. The bands are relative to the medians of its language and script.
+    """When a document is rejected.
 
-    A language with fewer than ``min_peers`` sound documents uses its script's medians; a script with fewer has no bands.
+    A band reaches ``fence`` interquartile ranges beyond the quartiles of the document's language and script, and at
+    least its measure's tolerance beyond the median. A language with fewer than ``min_peers`` sound documents uses its
+    script's bands; a script with fewer has none.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    chars_per_token_band: tuple[float, float] = (0.8, 1.4)
-    max_extra_fallback_share: float = 0.1
-    min_entropy_ratio: float = 0.65
+    fence: float = 3.0
+    chars_per_token_tolerance: float = 0.25
+    fallback_share_tolerance: float = 0.05
+    token_entropy_tolerance: float = 1.5
     min_peers: int = 10
 
 
@@ -69,10 +72,10 @@ def apply_rules(docs: DataFrame, vocabularies: Sequence[str | Path], rules: Rule
       and ``n_repeat_words`` (words within three that occur twice); ``base_failed`` if too short or too repetitive.
     - ``chars_per_token``, ``fallback_share`` and ``token_entropy`` (bits) of its words, averaged over the files in
       ``vocabularies``; null without words.
-    - ``kept``, or else the ``reason``: ``base`` or the first measure that is outside its band.
+    - ``kept``, or else the ``reason``: ``base`` or a measure that is outside its band.
 
     A null text is empty and fails as too short. A null language is one more language. Ids may be null or repeat, and
-    repeated rows each count towards the medians. Texts of any length are read whole. No rows give no rows.
+    repeated rows each count towards the bands. Texts of any length are read whole. No rows give no rows.
     """
     if not vocabularies:
         raise ValueError("At least one vocabulary is needed")
@@ -81,26 +84,34 @@ def apply_rules(docs: DataFrame, vocabularies: Sequence[str | Path], rules: Rule
     measure = partial(_measure, [Vocabulary.read(path) for path in vocabularies])
     measured = texts(docs, language).mapInArrow(measure, f"doc_id long, lang string, script string, {', '.join(fields)}")
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    least, most = rules.chars_per_token_band
-    reason = f"""CASE WHEN base_failed THEN 'base'
-        WHEN chars_per_token / usual.chars_per_token NOT BETWEEN {least} AND {most} THEN 'chars_per_token'
-        WHEN fallback_share > usual.fallback_share + {rules.max_extra_fallback_share} THEN 'fallback_share'
-        WHEN token_entropy < usual.token_entropy * {rules.min_entropy_ratio} THEN 'token_entropy' END"""
+    reason = """CASE WHEN base_failed THEN 'base'
+        WHEN fallback_share > bands.fallback_share.high THEN 'fallback_share'
+        WHEN token_entropy < bands.token_entropy.low THEN 'token_entropy'
+        WHEN chars_per_token NOT BETWEEN bands.chars_per_token.low AND bands.chars_per_token.high
+        THEN 'chars_per_token' END"""
     with workspace(docs.sparkSession) as store:
         measured = store(measured.withColumn("base_failed", F.expr(base_failed)))
         judged = measured
         for name, keys in (("of_language", ["lang", "script"]), ("of_script", ["script"])):
-            judged = join_lookup(judged, _medians(measured, keys, name, rules.min_peers), keys, "left")
-        judged = judged.withColumn("usual", F.coalesce("of_language", "of_script")).withColumn("reason", F.expr(reason))
+            judged = join_lookup(judged, _bands(measured, keys, name, rules), keys, "left")
+        judged = judged.withColumn("bands", F.coalesce("of_language", "of_script")).withColumn("reason", F.expr(reason))
         columns = ["doc_id", *_COUNTS, "base_failed", "reason IS NULL AS kept", "reason", "script", *_MEASURES]
         return storage.materialize(judged.selectExpr(*columns))
 
 
-def _medians(measured: DataFrame, keys: list[str], name: str, min_peers: int) -> DataFrame:
+def _bands(measured: DataFrame, keys: list[str], name: str, rules: Rules) -> DataFrame:
     """Rounding bounds the distinct values of a measure, so each task sends a small histogram per group."""
-    medians = F.struct(*(F.median(F.round(measure, 3)).alias(measure) for measure in _MEASURES))
-    groups = measured.where("NOT base_failed").groupBy(*keys).agg(medians.alias(name), F.count("*").alias("peers"))
-    return broadcast_if_small(groups.where(F.col("peers") >= min_peers).drop("peers"))
+
+    def band(measure: str) -> Column:
+        quartiles = F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75])
+        reach, tolerance = rules.fence * (quartiles[2] - quartiles[0]), getattr(rules, f"{measure}_tolerance")
+        low = F.least(quartiles[0] - reach, quartiles[1] - tolerance)
+        high = F.greatest(quartiles[2] + reach, quartiles[1] + tolerance)
+        return F.struct(low.alias("low"), high.alias("high")).alias(measure)
+
+    bands = F.struct(*map(band, _MEASURES)).alias(name)
+    groups = measured.where("NOT base_failed").groupBy(*keys).agg(bands, F.count("*").alias("peers"))
+    return broadcast_if_small(groups.where(F.col("peers") >= rules.min_peers).drop("peers"))
 
 
 def _measure(vocabularies: list[Vocabulary], batches: Batches) -> Batches:
