@@ -10,14 +10,16 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import frame
+
 # Names that the operators use for their own columns.
 CLASHING_NAMES = "address row key size count owner node spans score trained label piece length copies target".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def corpus(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
-    """The rows in three partitions, with extra columns whose names clash with the operators' own."""
-    return spark.createDataFrame(rows, schema).coalesce(3).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    """The rows in two partitions, with extra columns whose names clash with the operators' own."""
+    return frame(spark, rows, schema).coalesce(2).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
 
 
 def prose(seed: int, count: int) -> str:
