@@ -2,10 +2,10 @@
 
 1. Shingles are ordered rare first by a sketch of their frequencies over all documents. Any order gives the same
    links; this one keeps boilerplate out of the prefixes.
-2. Distinct texts are joined on the shingles of their prefixes. Most share none, and are done.
-3. The rest are dealt into bounded *blocks* of likely partners. A text visits the *tile* of its own and another block
-   if they share a prefix shingle that passes the length and positional filters. Each pair has one tile, where it is
-   filtered further and verified, so candidate pairs never become rows.
+2. Distinct texts are joined on the shingles of their prefixes. Most share none, or a few by chance.
+3. Likely partners are dealt into bounded *blocks*, and any other text is a block by itself. A text visits the *tile*
+   of its own and another block if they share a prefix shingle that passes the length and positional filters. Each
+   pair has one tile, where it is filtered further and verified, so the pairs within a group never become rows.
 4. Tiles with the leading block of a group run first and connect most of it. The other tiles follow, but only between
    texts that are still apart, so a huge group of near copies costs about its size and not its square.
 """
@@ -33,11 +33,13 @@ from weirhouse.llm.corpus import Store, content_address, doc_id, texts, workspac
 from weirhouse.llm.prefix_join import Threshold, Tile, shingle_sets
 from weirhouse.llm.repeats import KeyLists, repeated_keys
 from weirhouse.operators.components import connected_components
-from weirhouse.operators.joins import join_lookup
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 
 _SKETCH_SLICE = 1 << 12
 # A text with more shingles than this takes up several places in a block.
 _SHINGLES_PER_PLACE = 2048
+# More texts than this with one prefix shingle are dealt into blocks, however unlike they look.
+_CROWD = 16
 
 
 def near_duplicate_groups(
@@ -65,16 +67,20 @@ def near_duplicate_groups(
         nodes = store(by_text.agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")))
 
         prefixes = by_text.agg(F.min("row").alias("node"), F.first("prefix").alias("prefix")).select("node", "prefix")
-        shared = repeated_keys(prefixes, _prefix_lists).withColumnRenamed("owner", "node").join(nodes, "node")
-        # The largest partner that could still link if this is the first shingle that the two share.
-        reach = f"(size - position) * {100 + percent} DIV {percent} - size AS reach"
-        postings = store(shared.selectExpr("key", "node", "size", "position", reach))
-
-        blocks = store(_blocks(postings, block_texts))
-        involved = join_lookup(rows.drop("doc_id"), nodes.join(blocks, "node", "left_semi"), ["address"])
-        involved = store(involved.select("node", "size", "text").dropDuplicates(["node"]))
-        join_tiles = partial(_join_tiles, involved, partial(_link_tiles, words, rarity, threshold))
-        labels = _components(store(postings.join(blocks, "node")), blocks, join_tiles, store)
+        postings = store(_postings(repeated_keys(prefixes, _prefix_lists), nodes, percent))
+        blocks = store(_blocks(postings, block_texts, store))
+        visits = store(_first_visits(blocks))
+        visitors = nodes.join(visits.select("node").distinct(), "node").select("address", "node", "size")
+        involved = store(rows.join(visitors, "address").select("node", "size", "text").dropDuplicates(["node"]))
+
+        def links_from(visits: DataFrame) -> DataFrame:
+            tiles = visits.join(involved, "node").repartition("tile").sortWithinPartitions("tile", "size", "node")
+            return store(tiles.mapInArrow(partial(_link_tiles, words, rarity, threshold), "a long, b long"))
+
+        links = links_from(visits)
+        labels = connected_components(links)
+        if not (later_visits := store(_later_visits(blocks, labels))).isEmpty():
+            labels = connected_components(links.unionByName(links_from(later_visits)))
         return storage.materialize(_named_groups(members, nodes, labels))
 
 
@@ -95,14 +101,15 @@ def _rarity(rows: DataFrame, words: int, counters: int) -> np.ndarray:
         for chunk in chunks(batches):
             np.add.at(counts, shingle_sets(chunk["text"], words)[0] % len(counts), np.uint32(1))
         if counts.any():
-            parts = [part.tobytes() for part in counts.reshape(slices, -1)]
+            parts = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in counts.reshape(slices, -1)]
             yield pa.record_batch({"slice": np.arange(slices), "counts": parts})
 
     def classify(batches: Batches) -> Batches:
         totals = {}
         for batch in batches:
             for number, part in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-                totals[number] = totals.get(number, 0) + np.frombuffer(part, np.uint32).astype(np.int64)
+                counts = np.frombuffer(part, f"u{len(part) // _SKETCH_SLICE}")
+                totals[number] = totals.get(number, 0) + counts.astype(np.int64)
         for number, total in totals.items():
             classes = np.log2(1 + np.maximum(total - np.median(total), 0)).astype(np.uint8)
             yield pa.record_batch({"slice": [number], "classes": [classes.tobytes()]})
@@ -128,59 +135,84 @@ def _prefix_lists(batches: Batches) -> KeyLists:
         yield batch["node"].to_numpy(), *from_lists(batch["prefix"])
 
 
-def _blocks(postings: DataFrame, block_texts: int) -> DataFrame:
-    """Give each ``node`` a ``block``, and say whether that block is ``leading``.
+def _postings(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """For each shared prefix shingle of a text, the largest partner that could link if it is their first common one.
 
-    A shingle's hub is the text that has it earliest, and so has least of its own. A text follows the hub of its most
-    widely shared prefix shingle. A hub's followers are split into as many blocks as they need, of which the first leads.
+    ``reach`` counts the shingles before it as lost. Against a partner whose prefix ends no earlier, the prefix's later
+    unshared shingles are lost too, which gives ``tight``. So a link needs both reaches and one of the tight ones.
     """
-    hubs = postings.groupBy("key").agg(F.count("*").alias("texts"), F.expr("min(struct(position, node)).node AS hub"))
-    followers = join_lookup(postings, hubs, ["key"]).groupBy("node", "size")
-    followers = followers.agg(F.expr("max(struct(texts, key, hub)).hub AS hub"))
+
+    def largest_partner(overlap: str) -> str:
+        return f"({overlap}) * {100 + percent} DIV {percent} - size"
+
+    listed = F.sort_array(F.collect_set(F.struct("position", "key"))).alias("shared")
+    by_text = shared.groupBy(F.col("owner").alias("node")).agg(listed).join(nodes, "node")
+    each = by_text.selectExpr("node", "size", "size(shared) AS n_shared", "posexplode(shared) AS (earlier, shingle)")
+    reach = largest_partner("size - shingle.position")
+    tight = largest_partner(f"({percent} * size - 1) DIV 100 + n_shared - earlier")
+    return each.selectExpr("shingle.key", "node", "size", f"{reach} AS reach", f"{tight} AS tight")
+
+
+def _blocks(postings: DataFrame, block_texts: int, store: Store) -> DataFrame:
+    """Give each ``node`` its useful ``postings`` and a ``block``, and say whether that block is ``leading``.
+
+    Of shingles that the very same texts share, the earliest is enough. A shingle's hub is the text that has least of
+    its own. A text that could link to one of its own size follows the hub of its most widely shared shingle. A hub's
+    followers are split into as many blocks as they need, of which the first leads.
+    """
+    lists = postings.groupBy("key").agg(
+        F.count("*").alias("texts"),
+        F.expr("struct(min(node), bit_xor(xxhash64(node))) AS members"),
+        F.expr("max(struct(tight - size, node)).node AS hub"),
+        F.expr("bool_or(reach >= size) AS useful"),
+    )
+    earliest = lists.where("useful").groupBy("members", "texts").agg(F.expr("min(struct(key, hub)) AS first"))
+    followers = store(
+        postings.join(earliest.select("texts", "first.*"), "key")
+        .groupBy("node", "size")
+        .agg(
+            F.expr(f"max(if(tight >= size OR texts > {_CROWD}, struct(texts, key, hub), NULL)).hub AS followed"),
+            F.collect_list(F.struct("key", "reach", "tight")).alias("postings"),
+        )
+        .withColumn("hub", F.coalesce("followed", "node"))
+    )
     places = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1.0)))
-    splits = followers.groupBy("hub").agg(F.ceil(places / block_texts).alias("parts"))
-    part = F.expr("if(node = hub, 0, pmod(xxhash64(node), parts))")
-    dealt = join_lookup(followers, splits, ["hub"])
-    return dealt.select("node", F.xxhash64("hub", part).alias("block"), (part == 0).alias("leading"))
-
-
-def _components(postings: DataFrame, blocks: DataFrame, join_tiles: Store, store: Store) -> DataFrame:
-    """Run both rounds of tiles, and label each linked ``node`` with its ``component``."""
-    at_home = blocks.selectExpr("node", "node AS component", "block", "block AS host")
-    first_visits = _visits(postings.selectExpr("*", "node AS component", "leading AS active")).unionByName(at_home)
-    links = store(join_tiles(first_visits))
-    labels = connected_components(links)
-
-    trailing = postings.where("NOT leading").join(labels, "node", "left")
-    trailing = trailing.withColumn("component", F.coalesce("component", "node"))
-    shares = trailing.groupBy("key", "component").count().groupBy("key")
+    splits = followers.groupBy("hub").agg(F.ceil(places / block_texts).alias("parts")).where("parts > 1")
+    part = F.expr("if(node = hub OR parts IS NULL, 0, pmod(xxhash64(node), parts))")
+    dealt = followers.join(broadcast_if_small(splits), "hub", "left")
+    return dealt.withColumns({"block": F.xxhash64("hub", part), "leading": part == 0})
+
+
+def _first_visits(blocks: DataFrame) -> DataFrame:
+    """The visits to each block's own tile, and to those in which a block leads."""
+    apart = blocks.withColumn("component", F.col("node"))
+    at_home = apart.where("followed IS NOT NULL").selectExpr("node", "component", "block AS tile", "0 AS side")
+    return _visits(apart.selectExpr("*", "inline(postings)", "leading AS active")).unionByName(at_home)
+
+
+def _later_visits(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The visits between other blocks. A new link needs a text outside the main component of the shared shingle."""
+    trailing = blocks.where("NOT leading").join(labels, "node", "left")
+    postings = trailing.selectExpr("node", "size", "block", "nvl(component, node) AS component", "inline(postings)")
+    shares = postings.groupBy("key", "component").count().groupBy("key")
     main = shares.agg(F.expr("max(struct(count, component)).component AS main"), F.count("*").alias("components"))
-    contested = store(main.where("components > 1"))
-    if contested.isEmpty():
-        return labels
-    apart = store(trailing.join(contested, "key").withColumn("active", F.expr("component != main")))
-    more_links = store(join_tiles(_visits(apart).where("block != host")))
-    return labels if more_links.isEmpty() else connected_components(links.unionByName(more_links))
+    contested = join_lookup(postings, main.where("components > 1"), ["key"])
+    return _visits(contested.withColumn("active", F.expr("component != main")))
 
 
 def _visits(postings: DataFrame) -> DataFrame:
-    """The ``host`` blocks in which each text may have a partner, where at least one of the two is ``active``."""
+    """The ``tile`` and ``side`` for each other block in which a text may have a partner, one of the two ``active``."""
     hosts = postings.groupBy("key", F.col("block").alias("host"), F.col("active").alias("host_active")).agg(
         F.min("size").alias("host_size"),
         F.max("reach").alias("host_reach"),
+        F.max("tight").alias("host_tight"),
         F.expr("if(min(component) = max(component), min(component), NULL) AS host_component"),
     )
     guests = postings.withColumn("host_active", F.explode(F.expr("if(active, array(true, false), array(true))")))
-    met = join_lookup(guests, hosts, ["key", "host_active"])
-    possible = met.where("host_size <= reach AND size <= host_reach AND NOT component <=> host_component")
-    return possible.select("node", "component", "block", "host")
-
-
-def _join_tiles(involved: DataFrame, link_tiles: partial, visits: DataFrame) -> DataFrame:
+    met = guests.join(hosts, ["key", "host_active"]).where("block != host AND NOT component <=> host_component")
+    possible = met.where("host_size <= reach AND size <= host_reach AND (host_size <= tight OR size <= host_tight)")
     tile = "xxhash64(least(block, host), greatest(block, host)) AS tile"
-    side = "CASE WHEN block < host THEN 1 WHEN block > host THEN 2 ELSE 0 END AS side"
-    dealt = visits.selectExpr("node", "component", tile, side).distinct().join(involved, "node").repartition("tile")
-    return dealt.sortWithinPartitions("tile", "size", "node").mapInArrow(link_tiles, "a long, b long")
+    return possible.selectExpr("node", "component", tile, "if(block < host, 1, 2) AS side").distinct()
 
 
 def _link_tiles(words: int, rarity: np.ndarray, threshold: Threshold, batches: Batches) -> Batches:

@@ -40,8 +40,8 @@ def repeated_keys(rows: DataFrame, key_lists: Callable[[Batches], KeyLists]) ->
             yield pa.record_batch(columns, ["route", "known_key", "owner", "position"])
 
     places = rows.mapInArrow(routed, "route long, known_key long, owner long, position int")
-    place, meeting = F.xxhash64("owner", "position"), Window.partitionBy("route")
-    met = places.withColumn("met", F.min(place).over(meeting) != F.max(place).over(meeting))
+    meeting = Window.partitionBy("route")
+    met = places.withColumn("met", F.min("owner").over(meeting) != F.max("owner").over(meeting))
     found = met.where("met OR known_key IS NOT NULL")
     return found.select(F.coalesce("known_key", "route").alias("key"), "owner", "position")
 
