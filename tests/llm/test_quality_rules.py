@@ -1,6 +1,8 @@
 """Quality rules, against plain counts and against tokenizing word by word. The junk texts are made up for the tests."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -53,10 +55,11 @@ def test_fertility_is_that_of_the_words_tokenized_one_by_one(spark, vocabularies
 
 
 def test_each_language_and_script_has_its_own_bands(spark, vocabularies):
+    noise = "".join(random.Random(0).choices(string.ascii_letters + " " * 8, k=1500))
     greek = str.maketrans("abegiklnopuvwz", "αβεγικλνοπυφωζ")
     rows = [(None, prose(seed, 200), "xx") for seed in range(12)] + [(None, prose(12, 200), "rare")]
     rows += [(None, prose(seed, 200).translate(greek), None) for seed in range(12)]
-    rows += [(1, prose(20, 200).replace(" ", "#^~ "), "xx"), (2, prose(21, 200).replace(" ", " 𐍈 ", 22), "rare")]
+    rows += [(1, noise, "xx"), (2, prose(21, 200).replace(" ", " 𐍈 ", 22), "rare")]
     rows += [(3, "ba li " * 100, "xx")]
     rules = Rules(max_repeat_percent=100)
     judged = apply_rules(corpus(spark, rows, "doc_id long, text string, lang string"), vocabularies, rules)
