@@ -1,6 +1,7 @@
 """Reading, loading and exporting CSV files. All file contents are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -10,9 +11,9 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, frame, run_sql, tuples
-from weirhouse import settings
 from weirhouse.functions.expected_sql import unless_null_token
 from weirhouse.jobs import csv_load, queries
+from weirhouse.quality.uploads import load_or_quarantine
 from weirhouse.schemas import LAB_RESULTS
 from weirhouse.sinks.csv_batches import write_batches
 from weirhouse.sources.csv import CsvFiles
@@ -38,33 +39,76 @@ def random_file(records: int, ending: str) -> tuple[str, list[list[str]]]:
     return "\ufeff" + content.getvalue(), rows
 
 
+@pytest.fixture(params=["folder", "table"])
+def read(request, spark, tmp_path):
+    """Open CSV texts as files in a folder, or as uploads in a table."""
+    if request.param == "folder":
+        return lambda *contents: CsvFiles.from_folder(spark, folder_of(tmp_path, *contents))
+    columns = "file_name string, content string"
+    return lambda *contents: CsvFiles.from_uploads(frame(spark, [("a.csv", text) for text in contents], columns))
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("piece_bytes", [5, 257, 10**6])
-def test_a_file_reads_the_same_however_it_is_cut(spark, configure, tmp_path, ending, piece_bytes):
-    configure(settings.CSV_PIECE_BYTES, piece_bytes)
-    content, rows = random_file(80, ending)
-    records = CsvFiles.from_folder(spark, folder_of(tmp_path, content)).records()
+def test_a_file_reads_back_as_it_was_written(read, ending):
+    content, rows = random_file(300, ending)
+    records = read(content).records()
     assert_same_rows(records.select("record_no", "fields"), enumerate(rows, start=1))
     assert tuples(records.select("names").distinct()) == [(["a", "b_too", "c"],)]
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 23, 10**6])
-def test_quotes_inside_unquoted_fields_are_plain_text(spark, configure, tmp_path, piece_bytes):
-    configure(settings.CSV_PIECE_BYTES, piece_bytes)
+def test_quotes_inside_unquoted_fields_are_plain_text(read):
     draw = random.Random(6)
     fields = ['12" well', 'x""', 'x"""y', '","', '"\n"', '"a,\n\n"', '"\n"",b"', '""""', '"\r\n,"""', "plain"]
     contents = ["a,b\n" + "\n".join(",".join(draw.choices(fields, k=2)) for _ in range(25)) for _ in range(4)]
-    records = CsvFiles.from_folder(spark, folder_of(tmp_path, *contents)).records()
     expected = [row for content in contents for row in enumerate(csv.reader(io.StringIO(content, newline="")))]
-    assert_same_rows(records.select("record_no", "fields"), [(number, row) for number, row in expected if number])
+    records = read(*contents).records().select("record_no", "fields")
+    assert_same_rows(records, [(number, row) for number, row in expected if number])
 
 
-def test_a_large_upload_is_shared_between_tasks(spark):
-    content, rows = random_file(9_000, "\n")
-    uploads = frame(spark, [(1, "large.csv", content)], "upload_id bigint, file_name string, content string")
-    records = CsvFiles.from_uploads(uploads).records()
-    assert_same_rows(records.select("record_no", "fields"), enumerate(rows, start=1))
-    assert records.selectExpr("spark_partition_id()").distinct().count() > 1
+def test_text_after_a_closing_quote_stays_and_a_name_may_span_lines(read):
+    files = read('\ufeff\r\n"gauge\r\nid",note\r\n1,"Mill" Creek\n2,"a" "b"\r\n')
+    assert_same_rows(files.select(GAUGES), [(1, None, '"Mill" Creek'), (2, None, '"a" "b"')])
+
+
+@pytest.mark.parametrize("record", ["1,x,y", "1,x,,,y"])
+def test_a_long_record_is_never_cut(read, record):
+    files = read(f"a,b\n{record}\n")
+    for rows in (files.records, files.cells):
+        with pytest.raises(PySparkException, match="longer than the header"):
+            rows().collect()
+
+
+def test_every_value_ends_in_the_target_or_the_quarantine(read, warehouse):
+    files = read("gauge_id,Level\n1,7.4\n2,NA\n", "gauge_id,level,colour\n3,1,red\n", "gauge_id,level\n4,7,4,NA\n5,2\n")
+    target, quarantine = warehouse.raw("gauges"), warehouse.raw("quarantine")
+    assert load_or_quarantine(files, GAUGES, target, quarantine) == (2, 3)
+    assert_same_rows(target.read(), [(2, None, None), (5, 2.0, None)])
+    assert_same_rows(
+        quarantine.read().select("header", "fields", "faults.column_name"),
+        [
+            (["gauge_id", "Level"], ["1", "7.4"], ["Level"]),
+            (["gauge_id", "level", "colour"], ["3", "1", "red"], ["colour"]),
+            (["gauge_id", "level"], ["4", "7", "4", "NA"], [None, None]),
+        ],
+    )
+
+
+def test_a_single_line_file_is_shared_between_tasks_and_keeps_its_order(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    folder = folder_of(tmp_path, "gauge_id\r\n" + "".join(f"{number}\r\n" for number in range(1, 3001)))
+    files = CsvFiles.from_folder(spark, folder, multi_line=False)
+    assert files.select(GAUGES).selectExpr("spark_partition_id()").distinct().count() > 1
+    assert files.select(GAUGES, keep=["record_no"]).where("record_no = gauge_id").count() == 3000
+
+
+def test_large_and_compressed_files_load_from_any_file_system(warehouse, tmp_path):
+    warehouse.spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.uploads.link./in", tmp_path.as_uri())
+    folder_of(tmp_path, "gauge_id,note\n" + f"1,{'x' * 1000}\n" * 5000)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'note,gauge_id\n"two\nlines",2\n'))
+    (tmp_path / "_hidden.csv").write_text("gauge_id\n3\n")
+    report = csv_load.load_folder("viewfs://uploads/in", warehouse.raw("gauges"), GAUGES)
+    assert (report.files, report.rows, report.hidden_files) == (2, 5001, ("viewfs://uploads/in/_hidden.csv",))
+    assert tuples(warehouse.raw("gauges").read().where("gauge_id = 2")) == [(2, None, "two\nlines")]
 
 
 def test_a_field_may_be_very_long(spark, tmp_path):
@@ -109,8 +153,8 @@ def test_types_are_inferred_over_all_files(warehouse, tmp_path):
     target = warehouse.raw("visits")
     report = csv_load.load_any_folder(folder_of(tmp_path, first, second, "a b,a-b\n1,2\n"), target)
 
-    assert (report.files, report.rows) == (2, 2)
-    assert [Path(name).name for name in report.rejected_files] == ["file 2.csv"]
+    assert (report.files, report.rows, report.rejected_files) == (2, 2, 1)
+    assert [Path(name).name for (name,) in tuples(warehouse.raw("visits_rejected").read())] == ["file 2.csv"]
     types = {"code": "string", "count": "bigint", "level": "double", "open_": "boolean", "spare": "double"}
     assert target.columns() == types
     assert_same_rows(target.read().select(*types), [("5", 7, 1.0, True, None), ("1F", None, 2.5, False, None)])
@@ -135,9 +179,10 @@ def test_an_unfit_value_fails_a_merge_even_in_a_record_that_loses(warehouse, tmp
 def test_batches_are_bounded_and_listed(spark, tmp_path):
     export = write_batches(spark.range(60, numPartitions=1), str(tmp_path), batch_size=25)
     manifest = export.manifest()
-    assert (manifest["batch_count"], len(manifest["batch_files"])) == (3, 3)
-    assert all(manifest["run_id"] in file for file in manifest["batch_files"])
-    assert sorted(row.records for row in export.batch_sizes().collect()) == [10, 25, 25]
+    listed = spark.read.json(f"{manifest['batch_files']}/part-*").collect()
+    assert manifest["batch_count"] == 3 and {row.run_id for row in listed} == {manifest["run_id"]}
+    assert sorted(row.records for row in listed) == [10, 25, 25]
+    assert {row.batch_file for row in listed} == {file.name for file in Path(export.folder).glob("*.csv")}
 
 
 def test_exported_text_survives_in_both_readers(spark, tmp_path):

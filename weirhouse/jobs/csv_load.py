@@ -1,9 +1,9 @@
 """Appending CSV files to raw tables."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse import storage, tuning
@@ -18,54 +18,66 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load stored, and the files that it turned away."""
+    """What a load stored, how many files it turned away, and the data files that Spark hid for their names."""
 
     table: str
     files: int
     rows: int
-    rejected_files: tuple[str, ...] = ()
+    rejected_files: int = 0
+    hidden_files: tuple[str, ...] = ()
 
 
-def load_folder(folder: str, target: Table, columns: Columns, clean_names: bool = True) -> LoadReport:
+def load_folder(
+    folder: str, target: Table, columns: Columns, clean_names: bool = True, multi_line: bool = True
+) -> LoadReport:
     """Append every file under ``folder`` to the target, which is created with ``columns`` if it is absent.
 
     All files are written in one job, so a bad file stores nothing. Loading the same folder again doubles its rows.
     """
     with tuning.for_many_files(target.spark):
-        return load_files(CsvFiles.from_folder(target.spark, folder, clean_names), target, columns)
+        files = CsvFiles.from_folder(target.spark, folder, clean_names, multi_line=multi_line)
+        return replace(load_files(files, target, columns), hidden_files=hidden_files(target.spark, folder))
 
 
-def load_files(files: CsvFiles, target: Table, columns: Columns, rejected: tuple[str, ...] = ()) -> LoadReport:
+def load_files(files: CsvFiles, target: Table, columns: Columns, rejected: int = 0) -> LoadReport:
     """Append records by column name, in the target's own types. An unknown column or unfit value fails the load."""
     target.create_if_absent(columns)
     rows = target.append(files.select(target.columns()))
-    report = LoadReport(target.name, files.count() - len(rejected), rows, rejected)
+    report = LoadReport(target.name, files.count() - rejected, rows, rejected)
     log.info("Loaded %d rows from %d files into %s", report.rows, report.files, report.table)
     return report
 
 
-def load_any_folder(folder: str, target: Table, clean_names: bool = True) -> LoadReport:
+def load_any_folder(folder: str, target: Table, clean_names: bool = True, multi_line: bool = True) -> LoadReport:
     """Append files whose schema nobody has declared. A new table's types are inferred from all files together.
 
-    A file whose column names collide is rejected whole and does not stop the others.
+    A file whose column names collide does not stop the others: it is listed in the table ``<target>_rejected``.
     """
     with tuning.for_many_files(target.spark):
-        files = CsvFiles.from_folder(target.spark, folder, clean_names)
-        rejected = tuple(sorted(row.file_name for row in files.colliding().collect()))
-        for file_name in rejected:
-            log.warning("Rejected for colliding column names: %s", file_name)
+        files = CsvFiles.from_folder(target.spark, folder, clean_names, multi_line=multi_line)
+        rejected = 0 if files.colliding().isEmpty() else target.companion("rejected").append(files.colliding())
+        if rejected:
+            log.warning("Rejected %d files for colliding column names", rejected)
 
         accepted = files.without_colliding()
         columns = target.columns() if target.exists() else infer_columns(accepted)
-        if not columns:
-            return LoadReport(target.name, 0, 0, rejected)
-        return load_files(accepted, target, columns, rejected)
+        report = load_files(accepted, target, columns, rejected) if columns else LoadReport(target.name, 0, 0, rejected)
+    return replace(report, hidden_files=hidden_files(target.spark, folder))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """List, with a warning, the CSV files that Spark never reads because their names start with ``_`` or a dot."""
+    hidden = tuple(storage.find_files(spark, folder, "[_.]*.{csv,CSV,csv.gz,csv.bz2}"))
+    for path in hidden:
+        log.warning("Not loaded, because of the first character of its name: %s", path)
+    return hidden
 
 
 def infer_columns(files: CsvFiles) -> Columns:
     """The union of the files' columns, each with the narrowest type that holds all its values."""
-    types = files.cells().groupBy("column_name").agg(F.expr(narrowest_type(kinds_seen("value"))))
-    return dict(sorted(types.collect()))
+    named = files.files.selectExpr("explode(names) AS column_name", "string(NULL) AS value")
+    cells = files.cells().select(*named.columns).unionByName(named)
+    return dict(sorted(cells.groupBy("column_name").agg(F.expr(narrowest_type(kinds_seen("value")))).collect()))
 
 
 def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> None:
@@ -73,9 +85,9 @@ def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> Non
 
     Records without a key are skipped.
     """
-    records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
-    # Storing whole records converts every value, so an unfit one fails the job even in a record that loses.
     with tuning.for_many_files(target.spark):
+        records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
+        # Storing whole records converts every value, so an unfit one fails the job even in a record that loses.
         records = storage.materialize(records)
     upsert(_last_per_key(records, key), target, key)
 

@@ -1,26 +1,24 @@
 """A CSV load that can be stopped at any point and started again."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
+from weirhouse.operators.joins import broadcast_if_small
 from weirhouse.schemas import Columns
 from weirhouse.sinks.table import Table
 from weirhouse.sources.csv import CsvFiles
 
 _LEDGER_COLUMNS = {"digest": "string", "upload_id": "bigint", "batch_no": "int"}
-_GREATEST_ID = 2**63 - 1
-
-# Batches run one after another, so a very long backlog gets larger batches rather than more of them.
-_MOST_BATCHES_PER_RUN = 64
 
 
 @dataclass(frozen=True)
 class ResumableLoad:
-    """Loads uploads into ``target`` in numbered batches, and lists every loaded file in ``ledger``.
+    """Loads uploads into ``target`` in numbered batches, and lists every file that it saw in ``ledger``.
 
     A batch first becomes a partition of the target and is then entered in the ledger. If the load stops between the
     two, the next start takes the same batch number and so replaces that partition: no row is ever stored twice.
@@ -40,25 +38,34 @@ class ResumableLoad:
         self.ledger.create_if_absent(_LEDGER_COLUMNS, "batch_no")
         first_number = max(map(int, self.ledger.partitions()), default=0) + 1
 
-        originals = uploads.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("upload_id").alias("upload_id"))
-        pending = storage.materialize(originals.join(self.ledger.read(), "digest", "left_anti"))
-        batches = self._id_ranges(pending)[:max_batches]
+        pending, loaded = self._pending(uploads), self.ledger.read().select("digest").distinct()
+        originals = pending.groupBy("digest").agg(F.min("upload_id").alias("upload_id"))
+        originals = storage.materialize(originals.join(loaded, "digest", "anti"))
+
+        batches = 0
+        for batches, in_range in enumerate(islice(self._id_ranges(pending), max_batches), start=1):
+            number = F.lit(first_number + batches - 1)
+            chosen = uploads.where(in_range).join(broadcast_if_small(originals.where(in_range)), "upload_id", "semi")
+            rows = CsvFiles.from_uploads(chosen).select(self.columns, keep=["upload_id", "file_name"])
+            self.target.replace_partitions(rows.withColumn("batch_no", number), "batch_no")
+            self.ledger.replace_partitions(pending.where(in_range).withColumn("batch_no", number), "batch_no")
+        return batches
 
-        for number, in_range in enumerate(batches, start=first_number):
-            batch = pending.where(in_range)
-            files = CsvFiles.from_uploads(uploads.where(in_range).join(batch, "upload_id", "left_semi"))
-            rows = files.select(self.columns, keep=["upload_id", "file_name"])
-            self.target.replace_partitions(rows.withColumn("batch_no", F.lit(number)), "batch_no")
-            self.ledger.replace_partitions(batch.withColumn("batch_no", F.lit(number)), "batch_no")
-        return len(batches)
+    def _pending(self, uploads: DataFrame) -> DataFrame:
+        """The id and digest of each upload that the ledger lacks. No content below the least of their ids is read."""
+        known = self.ledger.read().select("upload_id")
+        (least,) = uploads.join(known, "upload_id", "anti").agg(F.min("upload_id")).first()
+        recent = uploads.where(F.col("upload_id") >= F.lit(least))
+        digests = recent.select(F.sha2("content", 256).alias("digest"), "upload_id")
+        return storage.materialize(storage.materialize(digests).join(known, "upload_id", "anti"))
 
-    def _id_ranges(self, pending: DataFrame) -> list[Column]:
+    def _id_ranges(self, pending: DataFrame) -> Iterator[Column]:
         """Divide the files by ranges of ids, which let each batch's scan skip the other files' content."""
-        batches = min(math.ceil(pending.count() / self.files_per_batch), _MOST_BATCHES_PER_RUN)
-        if not batches:
-            return []
-        shares = [number / batches for number in range(1, batches)]
-        (cuts,) = pending.agg(F.percentile_approx("upload_id", shares)).first() if shares else ([],)
-        ends = sorted({*cuts, _GREATEST_ID})
-        starts = [-_GREATEST_ID - 1, *(end + 1 for end in ends)]
-        return [F.col("upload_id").between(start, end) for start, end in zip(starts, ends)]
+        remaining = pending
+        while True:
+            batch = remaining.orderBy("upload_id").limit(self.files_per_batch)
+            first, last = batch.agg(F.min("upload_id"), F.max("upload_id")).first()
+            if first is None:
+                return
+            yield F.col("upload_id").between(first, last)
+            remaining = pending.where(F.col("upload_id") > last)

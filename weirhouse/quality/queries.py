@@ -53,7 +53,8 @@ def validate_field_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine,
         origin=("upload_id", "record_no"),
     )
-    return quarantine.read().selectExpr("upload_id", "record_no", "inline(faults)").drop("expected_type")
+    faults = quarantine.read().selectExpr("upload_id", "record_no", "inline(faults)")
+    return faults.where("expected_type IS NOT NULL").drop("expected_type")
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding the uploads and records that would fail a load or a build."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +32,28 @@ def load_or_quarantine(
     quarantine: Table,
     origin: Sequence[str] = ("file_name", "record_no"),
 ) -> tuple[int, int]:
-    """Append each record either to ``target``, in its types, or as written to ``quarantine``. Returns the two counts.
+    """Append each record either to ``target`` or to ``quarantine``, as ``screened``. Returns the two counts."""
+    target.create_if_absent(columns)
+    with screened(files, columns, target.columns(), origin) as (sound, faulty):
+        return target.append(sound.drop(*origin)), quarantine.append(faulty)
+
 
-    A record is quarantined if any value is unfit for its type in ``columns``. It is then stored with its ``origin``
-    and with ``faults``, which lists each ``column_name``, ``bad_value`` and ``expected_type``.
+@contextmanager
+def screened(
+    files: CsvFiles, columns: Columns, stored: Columns, origin: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Divide the records, each with its ``origin``, into sound ones in their ``stored`` types and faulty ones.
+
+    A record is faulty if a value is unfit for its type in ``columns`` or belongs to none of them, or if it is longer
+    than its header. It keeps its ``header`` and all ``fields`` as written, and ``faults`` lists each ``column_name``,
+    ``bad_value`` and ``expected_type``, which is null for a value that has no column.
     """
-    target.create_if_absent(columns)
-    stored = target.columns()
+    unfit = ", ".join(_fault(name, kind) for name, kind in columns.items() if kind != "string")
+    stray = "struct(get(header, at) AS column_name, get(fields, at) AS bad_value, string(NULL) AS expected_type)"
+    faults = f"concat(array_compact(array({unfit})), transform(strays, at -> {stray}))"
     converted = aliased({name: parse(name, stored[name]) for name in columns})
-    tests = [_fault(name, kind) for name, kind in columns.items() if kind != "string"]
-    written = files.select(dict.fromkeys(columns, "string"), keep=origin, ignore_unknown=True)
-    with cached(with_parsed(written, faults=f"array_compact(array({', '.join(tests)}))")) as records:
-        loaded = target.append(records.where("size(faults) = 0").selectExpr(*converted))
-        return loaded, quarantine.append(records.where("size(faults) > 0"))
+    with cached(with_parsed(files.as_text(list(columns), origin), faults=faults).drop("strays")) as records:
+        yield records.where("size(faults) = 0").selectExpr(*origin, *converted), records.where("size(faults) > 0")
 
 
 def _fault(column: str, kind: str) -> str:
@@ -57,7 +67,7 @@ def schema_drift(files: CsvFiles) -> DataFrame:
 
     Uploads without records or with colliding names are left out.
     """
-    cells = files.without_colliding().with_records().cells()
+    cells = files.without_colliding().cells()
     per_column = cells.groupBy("dataset", "upload_id", "column_name").agg(F.expr(kinds_seen("value")).alias("kinds"))
     per_file = storage.materialize(
         per_column.groupBy("dataset", "upload_id").agg(

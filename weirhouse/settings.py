@@ -26,9 +26,6 @@ MAX_GROUP_ROWS = Limit("spark.weirhouse.maxGroupRows", 200_000)
 MAX_BROADCAST_ROWS = Limit("spark.weirhouse.maxBroadcastRows", 50_000)
 """The longest lookup that is broadcast after it has been counted; a longer one is stored and joined."""
 
-CSV_PIECE_BYTES = Limit("spark.weirhouse.csvPieceBytes", 4 << 20)
-"""A CSV file above this size is read in pieces of about this size, each by its own task."""
-
 MAX_CANDIDATES = Limit("spark.weirhouse.maxCandidates", 256)
 """The most positions that one position is compared with directly; beyond it, the area is subdivided first."""
 

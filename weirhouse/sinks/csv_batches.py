@@ -47,9 +47,10 @@ class CsvBatches:
         return self._scan().selectExpr(f"array({literals(self.columns)}) AS header", f"array({fields}) AS fields")
 
     def manifest(self) -> dict:
-        """The run id, the batch files in order and their number."""
-        files = sorted(self._scan().inputFiles())
-        return {"run_id": self.run_id, "batch_files": files, "batch_count": len(files)}
+        """Store ``batch_sizes`` as JSON lines in the run folder. Returns the run id, that list and the batch count."""
+        listing = f"{self.folder}/_manifest"
+        self.batch_sizes().write.json(listing, mode="ignore")
+        return {"run_id": self.run_id, "batch_files": listing, "batch_count": self.batch_count()}
 
     def batch_count(self) -> int:
         """The number of batch files."""

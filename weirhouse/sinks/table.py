@@ -1,7 +1,7 @@
 """Parquet tables in the Spark catalog, and the ways of loading them."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import dropwhile
 from urllib.parse import unquote
 
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED = "# Partition Information"
+_ATTACHED = "weirhouse.attached"
 
 
 @dataclass(frozen=True)
@@ -24,13 +25,14 @@ class Table:
     """The catalog table ``name``, whose files live under ``folder``.
 
     A replacement is written to a new subfolder and only then named in the catalog. So a load that fails leaves the
-    old rows readable, a table may be replaced by a query over itself, and no file is ever deleted. Each table is
+    old rows readable, a table may be replaced by a query over itself, and no load deletes a file. Each table is
     meant to have one writer at a time.
     """
 
     spark: SparkSession
     name: str
     folder: str
+    _own_versions: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -50,10 +52,24 @@ class Table:
         if not self.exists():
             self._create(columns, storage.make_folder(self.spark, self._new_version()), partition_by)
 
+    def companion(self, suffix: str) -> "Table":
+        """The table ``<name>_<suffix>`` beside this one."""
+        name = f"{self.name[:-1]}_{suffix}`" if self.name.endswith("`") else f"{self.name}_{suffix}"
+        return Table(self.spark, name, f"{self.folder}_{suffix}")
+
     def attach(self, path: str) -> None:
-        """Register existing Parquet data as this table, without copying it. An existing table is left as it is."""
-        location = literal(storage.qualified(self.spark, path))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION {location}")
+        """Make existing Parquet data this table's rows, in place of any that it had, without copying the data.
+
+        Nothing is ever written there: the first append copies the rows into the table's own folder.
+        """
+        location = storage.qualified(self.spark, path)
+        columns = dict(self.spark.read.parquet(location).dtypes)
+        if self.exists():
+            self._drop(self._details())
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({ddl(columns)}) USING parquet LOCATION {literal(location)} "
+            f"TBLPROPERTIES ({literal(_ATTACHED)} = 'true')"
+        )
 
     def add_column_if_absent(self, name: str, kind: str) -> None:
         """Extend the schema by a column that is null in the stored rows."""
@@ -72,6 +88,8 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` by column name without touching stored files, and return how many there were."""
         self.create_if_absent(dict(rows.dtypes))
+        if self.get_property(_ATTACHED):
+            self.replace(self.read())
         written = Observation()
         with tuning.for_writing(rows.sparkSession):
             self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
@@ -101,21 +119,22 @@ class Table:
             details = self._details()
             if not partition_by and _PARTITIONED not in details and list(self.columns().items()) == rows.dtypes:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(version)}")
+                if _ATTACHED in details.get("Table Properties", ""):
+                    self.set_property(_ATTACHED, None)
                 return
-            if details["Type"] != "EXTERNAL":
-                raise ValueError(f"{self.name} was not made by this library, and dropping it would delete its files")
-            self.spark.sql(f"DROP TABLE {self.name}")
+            self._drop(details)
         self._create(columns, version, partition_by)
         if partition_by:
             self._adopt_partitions(version)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(self, rows: DataFrame, partition_by: str, rows_per_file: int = 0) -> None:
         """Replace the partitions that ``rows`` has values for, each in one catalog update, and keep all others."""
         self.create_if_absent(dict(rows.dtypes), partition_by)
         version = self._new_version()
         log.info("Replacing partitions of %s by those in %s", self.name, version)
         with tuning.for_writing(rows.sparkSession):
-            self.aligned(rows).write.parquet(version, partitionBy=partition_by)
+            writer = self.aligned(rows).write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(version, partitionBy=partition_by)
         self._adopt_partitions(version)
 
     def partitions(self) -> list[str | None]:
@@ -135,6 +154,16 @@ class Table:
         # A folder that is newer than all those in use may belong to a load that is still running.
         return [f"{self.folder}/{version}" for version in versions if version not in in_use and version < in_use[-1]]
 
+    def discard_own_superseded(self, spared: int = 12) -> None:
+        """Delete the superseded folders that this very object wrote, but for those of its latest ``spared`` loads.
+
+        It keeps a stream from leaving a copy behind with every batch. At five minutes a batch, readers get an hour.
+        """
+        old = self._own_versions[: max(len(self._own_versions) - spared, 0)]
+        for version in set(old).intersection(self.superseded_folders() if old else ()):
+            storage.remove_own_folder(self.spark, version)
+            self._own_versions.remove(version)
+
     def recover_partitions(self) -> None:
         """Tell the catalog of partitions that an append wrote but was stopped before it could register."""
         self.spark.catalog.recoverPartitions(self.name)
@@ -151,7 +180,13 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
 
     def _new_version(self) -> str:
-        return f"{self.folder}/v{storage.new_run_id()}"
+        self._own_versions.append(f"{self.folder}/v{storage.new_run_id()}")
+        return self._own_versions[-1]
+
+    def _drop(self, details: dict[str, str]) -> None:
+        if details["Type"] != "EXTERNAL":
+            raise ValueError(f"{self.name} was not made by this library, and dropping it would delete its files")
+        self.spark.sql(f"DROP TABLE {self.name}")
 
     def _details(self, partition: str = "") -> dict[str, str]:
         """The catalog's facts about the table or a partition, whose own facts are listed before the table's."""

@@ -1,33 +1,36 @@
 """Headered CSV files whose layouts differ from file to file.
 
-Spark's CSV source binds columns by position under a single header, and cannot split a file whose quoted fields may
-hold line breaks. Uploads need both: each file brings its own column order, and one file may dwarf the rest. So the
-text is cut into records and fields with Spark's string functions, in chunks that carry their file's header along.
+Files are read by Spark's CSV source in a single scan, by position, and each record is then given its own file's header,
+so columns match by name. CSV text that sits in a table column is split with Spark's string functions instead.
 
 Commas divide fields and LF or CRLF ends a record, except inside double quotes, where a doubled quote is one quote.
-A leading byte-order mark and empty lines are not data. Spaces and backslashes are kept.
+A leading byte-order mark and empty lines are not data. Spaces, backslashes and text after a closing quote are kept.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse import settings, storage
+from weirhouse import storage
 from weirhouse.functions import casts, text
-from weirhouse.functions.sql import aliased, identifier, literal, literals
+from weirhouse.functions.sql import aliased, ddl, identifier, literal, literals
 from weirhouse.operators.execution import with_parsed
+from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.schemas import Columns
-from weirhouse.sources.csv_pieces import read_in_pieces
-
-_CHUNK_RECORDS = 2_000
 
 # A quote opens a quoted stretch only at the start of a field. Possessive groups keep long fields off the stack.
 _RECORD = literal(r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++')
 _FIELD = literal(r'((?:"[^"]*")*+[^,]*),')
+# A record as Spark's reader gives it, without the empty lines that it skipped.
+_LINE = r"trim(LEADING '\n' FROM line)"
 _BYTE_ORDER_MARK = literal("\ufeff")
+_OPENS_WITH_CRLF = literal(r"\A\ufeff?\n?\r\n")
 _COLLIDES = "(size(array_distinct(names)) < size(names))"
+# Quoted names may hold line breaks, so a header is sought in this many lines. One that is still open then fails.
+_HEADER_LINES = 8
 
 
 def split_records(content: str) -> str:
@@ -37,125 +40,194 @@ def split_records(content: str) -> str:
 
 def header_fields(content: str) -> str:
     """SQL for the names in a file's header, without reading on; null for a file that has none."""
-    return _split_fields(f"regexp_substr(trim(LEADING {_BYTE_ORDER_MARK} FROM {content}), {_RECORD})")
+    return _split_fields(_header(content))
+
+
+def _header(content: str) -> str:
+    return f"regexp_substr(trim(LEADING {_BYTE_ORDER_MARK} FROM {content}), {_RECORD})"
+
+
+def _written_fields(record: str) -> str:
+    return f"regexp_extract_all(concat({record}, ','), {_FIELD}, 1)"
 
 
 def _split_fields(record: str) -> str:
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    with_quotes = f"transform(regexp_extract_all(concat({record}, ','), {_FIELD}, 1), f -> {unquoted})"
+    inside = "substr(f, 2, length(f) - 2)"
+    enclosed = f"""f LIKE '"%"' AND NOT contains(replace({inside}, '""'), '"')"""
+    with_quotes = f"""transform({_written_fields(record)}, f -> IF({enclosed}, replace({inside}, '""', '"'), f))"""
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files, held as one DataFrame row per chunk of records.
-
-    Besides ``file_name`` and whatever else identifies its file, a chunk has the file's column ``names``, its unparsed
-    ``lines``, and ``records_before``, the number of records in the file's earlier chunks.
-    """
+    """A set of CSV files."""
 
-    chunks: DataFrame
+    files: DataFrame
+    """One row per file: ``file_name``, whatever else identifies it, and its column ``names``."""
+    expand: Callable[[DataFrame, bool], DataFrame]
+    """Repeats such rows once per record, adding its ``fields`` as written and, if asked, its ``record_no`` from 1."""
     count: Callable[[], int]
     """Counts the files."""
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, clean_names: bool = True, only: Sequence[str] | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        clean_names: bool = True,
+        only: Sequence[str] | None = None,
+        multi_line: bool = True,
     ) -> "CsvFiles":
-        """Read all files under a folder, whatever their size, or ``only`` those with the given ``_metadata.file_path``.
+        """Read all files under a folder, plain or compressed, or ``only`` those with the given ``_metadata.file_path``.
 
-        ``file_name`` is the full path.
+        ``file_name`` is the full path. One task reads each file, unless ``multi_line`` is turned off to promise that
+        no field holds a line break. Text that is not UTF-8 fails.
         """
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        if only is not None:
-            files = files.where(f"_metadata.file_path IN ({literals(only)})")
-        piece_bytes = settings.CSV_PIECE_BYTES.get(spark)
-        is_large = F.col("_metadata.file_size") > piece_bytes
-
-        texts = files.where(~is_large).selectExpr("path", "0L AS records_before", "content")
-        large = files.where(is_large).select("path", "length")
-        if not large.isEmpty():
-            texts = texts.unionByName(read_in_pieces(large, piece_bytes))
-        texts = texts.selectExpr("path AS file_name", "records_before", "validate_utf8(string(content)) AS content")
-        return cls(_with_lines(texts, clean_names), lambda: len(only) if only else storage.input_file_count(files))
+
+        def scan(reader: DataFrameReader) -> DataFrame:
+            rows = reader.option("recursiveFileLookup", True).load(folder)
+            if only is not None:
+                rows = rows.where(f"_metadata.file_path IN ({literals(only)})")
+            return rows.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS block")
+
+        lines = scan(spark.read.format("text").option("lineSep", "\n"))
+        named = with_parsed(_first_lines(lines), names=_names("content", clean_names))
+        file_name = "url_decode(replace(file_path, '+', '%2B')) AS file_name"
+        # Spark takes an empty CRLF line before the header for the header, which then comes as a record.
+        late_header = f"IF(content RLIKE {_OPENS_WITH_CRLF}, {_header('content')}, NULL) AS late_header"
+        files = broadcast_if_small(named.selectExpr("file_path", file_name, "names", late_header))
+        width = (files.agg(F.max(F.size("names"))).first()[0] or 0) + 1
+        expand = partial(_join_records, scan(_record_reader(spark, width, multi_line)), width)
+        return cls(files, expand, lambda: len(only) if only else storage.input_file_count(lines))
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame, clean_names: bool = True) -> "CsvFiles":
-        """Read files kept in a table with ``upload_id``, ``file_name`` and ``content``. Other columns are kept.
-
-        The chunks are dealt out afresh, so a large upload is parsed by many tasks.
-        """
-        starts = f"sequence(0, greatest(size(lines) - 1, 0), {_CHUNK_RECORDS})"
-        chunks = f"transform({starts}, n -> struct(bigint(n), slice(lines, n + 1, {_CHUNK_RECORDS})))"
-        tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, storage.input_file_count(uploads))
-        return cls(
-            _with_lines(uploads, clean_names)
-            .selectExpr("* EXCEPT (lines)", f"inline({chunks}) AS (records_before, lines)")
-            .repartition(tasks, "upload_id", "records_before"),
-            uploads.count,
-        )
+        """Read files kept in a table with ``file_name`` and ``content``, without a shuffle. Other columns are kept."""
+        return cls(with_parsed(uploads, names=_names("content", clean_names)), _explode_records, uploads.count)
 
     def colliding(self) -> DataFrame:
         """The ``file_name`` of each file in which two columns have the same name."""
-        return self.chunks.where(_COLLIDES).select("file_name").distinct()
+        return self.files.where(_COLLIDES).select("file_name")
 
     def without_colliding(self) -> "CsvFiles":
-        """The same files, with no records for those that ``colliding`` lists."""
-        return replace(self, chunks=self.chunks.where(f"NOT {_COLLIDES}"))
-
-    def with_records(self) -> "CsvFiles":
-        """The same files, less the header of those that hold nothing else."""
-        return replace(self, chunks=self.chunks.where("size(lines) > 0"))
+        """The same files, less those that ``colliding`` lists."""
+        return replace(self, files=self.files.where(f"NOT {_COLLIDES}"))
 
     def records(self) -> DataFrame:
-        """One row per record, with ``record_no`` from 1 and ``fields``, one per name. Null tokens become null."""
-        fitted = "slice(concat(fields, array_repeat(string(NULL), size(names) - size(fields))), 1, size(names))"
-        return _explode_records(self.chunks).withColumn("fields", F.expr(fitted))
+        """One row per record, with ``record_no`` and ``fields``, one per name. Null tokens become null.
+
+        Here as in ``cells`` and ``select``, a record longer than its header fails the query.
+        """
+        fields = f"transform(names, (name, place) -> {text.unless_null_token('get(fields, place)')})"
+        return _within_header(self.expand(self.files, True)).withColumn("fields", F.expr(fields))
 
     def cells(self) -> DataFrame:
-        """One row per ``column_name`` and ``value`` of each record. A file without records gives a null per name."""
-        lines = F.expr("IF(size(lines) = 0, array(''), lines)")
-        return _explode_records(self.chunks.withColumn("lines", lines)).selectExpr(
-            "* EXCEPT (names, fields)",
-            "inline(arrays_zip(names, slice(fields, 1, size(names)))) AS (column_name, value)",
-        )
+        """One row per ``column_name`` and ``value`` of each record."""
+        pairs = "inline(arrays_zip(names, fields)) AS (column_name, value)"
+        cells = _within_header(self.expand(self.files, False)).selectExpr("* EXCEPT (names, fields)", pairs)
+        return cells.withColumn("value", F.expr(text.unless_null_token("value")))
 
-    def select(self, columns: Columns, keep: Sequence[str] = (), ignore_unknown: bool = False) -> DataFrame:
+    def select(self, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
         """One row per record with the given typed ``columns``, matched by name, after the ``keep`` columns.
 
-        A column that a file lacks is null. The query fails on colliding names, on a record longer than its header,
-        on a value unfit for its type and, unless ``ignore_unknown``, on a column that ``columns`` lacks.
+        A column that a file lacks is null. The query fails on colliding names, on a column that ``columns`` lacks and
+        on a value unfit for its type.
         """
-        wanted = f"array({literals(columns)})"
-        unknown = "array()" if ignore_unknown else f"array_except(names, {wanted})"
-        checked_lines = (
-            f"CASE WHEN {_COLLIDES} THEN raise_error(concat('Column names collide in ', file_name)) "
-            f"WHEN size({unknown}) > 0 "
-            f"THEN raise_error(concat('Unknown columns ', string({unknown}), ' in ', file_name)) ELSE lines END"
-        )
-        places = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
-        chunks = self.chunks.withColumns(
-            {"lines": F.expr(checked_lines), "places": F.expr(places), "width": F.size("names")}
-        )
-        records = _explode_records(chunks).where(
-            "assert_true(size(fields) <= width, concat('A record is longer than the header in ', file_name)) IS NULL"
+        unknown = f"array_except(names, array({literals(columns)}))"
+        complaint = f"concat('Unknown columns ', string({unknown}), ' in ', file_name)"
+        checked = self.files.where(
+            f"assert_true(NOT {_COLLIDES}, concat('Column names collide in ', file_name)) IS NULL AND "
+            f"assert_true(size({unknown}) = 0, {complaint}) IS NULL"
         )
-        kept = list(map(identifier, keep))
-        as_text = {name: f"get(fields, get(places, {index}))" for index, name in enumerate(columns)}
-        typed = {name: casts.parse(name, kind) for name, kind in columns.items()}
-        return records.selectExpr(*kept, *aliased(as_text)).selectExpr(*kept, *aliased(typed))
+        records = _within_header(self.expand(_with_places(checked, columns), "record_no" in keep))
+        kept, typed = list(map(identifier, keep)), {name: casts.parse(name, kind) for name, kind in columns.items()}
+        return records.selectExpr(*kept, *_matched(columns)).selectExpr(*kept, *aliased(typed))
+
+    def as_text(self, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+        """One row per record, however ill it fits: the ``keep`` columns, then ``columns`` as text, matched by name.
+
+        Nothing is lost: ``header`` and ``fields`` are the whole record as written, and ``strays`` lists the places in it
+        of fields beyond the header, and of values under an unknown or repeated name.
+        """
+        records = self.expand(_with_places(self.files, columns), "record_no" in keep)
+        filled = f"{text.unless_null_token('get(fields, at)')} IS NOT NULL"
+        strays = f"filter(array_except(sequence(0, size(fields) - 1), places), at -> at >= size(names) OR {filled})"
+        whole = "names AS header", "fields", f"{strays} AS strays"
+        return records.selectExpr(*map(identifier, keep), *_matched(columns), *whole)
 
 
-def _with_lines(texts: DataFrame, clean_names: bool) -> DataFrame:
-    header = f"coalesce({_split_fields('get(all_lines, 0)')}, array())"
-    names = f"transform({header}, name -> {text.cleaned_name('name')})" if clean_names else header
-    split = with_parsed(texts, all_lines=split_records("content")).drop("content")
-    return with_parsed(split, names=names, lines="slice(all_lines, 2, size(all_lines))").drop("all_lines")
+def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    wanted = f"array({literals(columns)})"
+    return with_parsed(files, places=f"transform({wanted}, name -> int(array_position(names, name)) - 1)")
 
 
-def _explode_records(chunks: DataFrame) -> DataFrame:
-    lines = chunks.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)")
-    fields = f"transform({_split_fields('line')}, value -> {text.unless_null_token('value')})"
-    return with_parsed(lines, fields=fields).selectExpr(
-        "* EXCEPT (records_before, position, line)", "records_before + position + 1 AS record_no"
+def _matched(columns: Sequence[str]) -> list[str]:
+    return aliased({name: text.unless_null_token(f"get(fields, get(places, {at}))") for at, name in enumerate(columns)})
+
+
+def _names(content: str, clean_names: bool) -> str:
+    header = f"coalesce({header_fields(content)}, array())"
+    return f"transform({header}, name -> {text.cleaned_name('name')})" if clean_names else header
+
+
+def _within_header(records: DataFrame) -> DataFrame:
+    return records.where(
+        "assert_true(size(fields) <= size(names), concat('A record is longer than the header in ', file_name)) IS NULL"
     )
+
+
+def _explode_records(uploads: DataFrame, numbered: bool) -> DataFrame:
+    lines = uploads.selectExpr("* EXCEPT (content)", f"posexplode({split_records('content')}) AS (record_no, line)")
+    records = with_parsed(lines.where("record_no > 0"), fields=_split_fields("line")).drop("line")
+    return records.withColumn("record_no", F.col("record_no").cast("bigint")) if numbered else records.drop("record_no")
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's opening lines as ``content``. Spark applies the rank filter before the shuffle too."""
+    filled = "octet_length(validate_utf8(value)) > 0"
+    ordered = with_parsed(lines, filled=filled).withColumn("id", F.monotonically_increasing_id())
+    rank = F.row_number().over(Window.partitionBy("file_path").orderBy("id"))
+    opening = ordered.where("filled AND block = 0").withColumn("rank", rank).where(f"rank <= {_HEADER_LINES}")
+    joined = "array_join(sort_array(collect_list(struct(rank, value))).value, '\\n') || '\\n' AS content"
+    closed = f"""NOT exists({_written_fields(_header("content"))}, f -> f RLIKE '^"[^"]*$')"""
+    check = f"assert_true({closed}, concat('A quote is left open in the header of ', file_path)) IS NULL"
+    return opening.groupBy("file_path").agg(F.expr(joined)).where(check)
+
+
+def _record_reader(spark: SparkSession, width: int, multi_line: bool) -> DataFrameReader:
+    """Reads ``width`` text fields. A record with any other number of them also comes whole, as ``line``."""
+    schema = ddl(dict.fromkeys([*(f"_c{place}" for place in range(width)), "line"], "string"))
+    options = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "line", "columnPruning": False}
+    reader = spark.read.format("csv").schema(schema).options(**options)
+    # Left to detect the line end itself, the reader would also rewrite those inside quotes.
+    return reader.options(multiLine=True, lineSep="\n") if multi_line else reader
+
+
+def _without_line_end(place: int) -> str:
+    """A field less the CR that the reader leaves on it if it is unquoted and ends a CRLF line."""
+    field, shorter = f"_c{place}", f"left(_c{place}, length(_c{place}) - 1)"
+    ends_line = f"_c{place + 1} IS NULL AND endswith(',' || {_LINE}, ',' || {shorter})"
+    return f"IF(endswith({field}, '\\r') AND {ends_line}, {shorter}, {field})"
+
+
+def _join_records(records: DataFrame, width: int, files: DataFrame, numbered: bool) -> DataFrame:
+    """Give records their header. Only one with more commas than that is split again, to see if it is too long."""
+    read = f"array({', '.join([*map(_without_line_end, range(width - 1)), f'_c{width - 1}'])})"
+    commas = "octet_length(line) - octet_length(replace(line, ','))"
+    fields = f"""CASE WHEN line IS NULL THEN read
+        WHEN {_LINE} IN ('', late_header) THEN NULL
+        WHEN {commas} >= size(names) AND size({_written_fields(_LINE)}) > size(names) THEN {_split_fields(_LINE)}
+        ELSE slice(read, 1, size(names)) END"""
+    joined = with_parsed(records, read=read).select("file_path", "block", "line", "read").join(files, "file_path")
+    parsed = with_parsed(joined, fields=fields).where("fields IS NOT NULL").drop("line", "read", "late_header")
+    return (_numbered(parsed) if numbered else parsed).drop("file_path", "block")
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``record_no`` without a shuffle of the records: within one block of a file, their ids are consecutive."""
+    stored = storage.materialize(records.withColumn("id", F.monotonically_increasing_id()))
+    keys = ["file_path", "block"]
+    blocks = stored.groupBy(*keys).agg(F.max("id").alias("last"), F.count("*").alias("records"))
+    shifts = blocks.selectExpr(*keys, "sum(records) OVER (PARTITION BY file_path ORDER BY block) - last AS shift")
+    shifted = join_lookup(stored, broadcast_if_small(shifts), keys)
+    return shifted.selectExpr("* EXCEPT (id, shift)", "id + shift AS record_no")

@@ -1,16 +1,18 @@
 """The upload inbox: a table with one row per CSV file that waits to be loaded."""
 
+import math
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse import storage, tuning
 from weirhouse.sources.tables import read_table
-from weirhouse.sources.task_files import task_filesystem
 
 
 def read_uploads(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -18,25 +20,29 @@ def read_uploads(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_uploads").where(F.col("dataset") == dataset)
 
 
-def unpack_uploads(uploads: DataFrame, folder: str, by: Column | str = "dataset") -> dict[str, str]:
+def unpack_uploads(
+    uploads: DataFrame, folder: str, by: Column | str = "dataset", compress_above: float = math.inf
+) -> dict[str, str]:
     """Write each upload as a file, into one subfolder per value of ``by``, and return the subfolders by that value.
 
-    The files are named by ``upload_id`` and sort in its order. A repeated task writes the same files again.
+    The files are named by ``upload_id`` and sort in its order. Those of more than ``compress_above`` bytes are
+    compressed with gzip. A repeated task writes the same files again.
     """
     spark = uploads.sparkSession
     root = storage.make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, inner = task_filesystem(root)
+        filesystem, inner = _task_filesystem(root)
         for batch in batches:
             for group, upload_id, content in zip(*batch.columns):
                 subfolder = f"{inner}/group={quote(group.as_py(), safe='')}"
                 filesystem.create_dir(subfolder)
                 # Spark's readers skip names that start with a dot, so nobody reads a half-written file.
                 unfinished = f"{subfolder}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(unfinished) as file:
+                codec, suffix = ("gzip", ".gz") if content.as_buffer().size > compress_above else (None, "")
+                with filesystem.open_output_stream(unfinished, compression=codec) as file:
                     file.write(content.as_buffer())
-                filesystem.move(unfinished, f"{subfolder}/{_file_name(upload_id.as_py())}")
+                filesystem.move(unfinished, f"{subfolder}/{_file_name(upload_id.as_py())}{suffix}")
             yield batch.select(["upload_id"])
 
     group = (F.col(by) if isinstance(by, str) else by).cast("string").alias("group")
@@ -49,3 +55,12 @@ def unpack_uploads(uploads: DataFrame, folder: str, by: Column | str = "dataset"
 def _file_name(upload_id: int) -> str:
     # Negative ids count up from the least 64-bit integer, and "-" sorts before the digits.
     return f"upload_{upload_id:019d}.csv" if upload_id >= 0 else f"upload_-{upload_id + 2**63:019d}.csv"
+
+
+def _task_filesystem(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Turn a fully qualified Spark path into an Arrow file system and a path on it."""
+    scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), inner
+    filesystem, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return filesystem, root.rstrip("/") + inner

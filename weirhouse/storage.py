@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,8 +49,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, location = _hadoop(spark, folder)
-        filesystem.delete(location, True)
+        remove_own_folder(spark, folder)
 
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -77,6 +75,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent and return its ``qualified`` name."""
     filesystem, location = _hadoop(spark, path)
@@ -90,6 +94,24 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory())
 
 
+def find_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths at any depth under ``folder`` whose names match a glob. Only the matches are fetched into Python."""
+
+    def matching(glob: str):
+        filesystem, location = _hadoop(spark, glob)
+        return filesystem.globStatus(location) or ()
+
+    while len(matching(f"{folder}/*")):
+        yield from (entry.getPath().toString() for entry in matching(f"{folder}/{pattern}"))
+        folder += "/*"
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with its contents. The caller must have made it, in this very run."""
+    filesystem, location = _hadoop(spark, folder)
+    filesystem.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new name, which must be free."""
     filesystem, location = _hadoop(spark, source)
@@ -101,9 +123,3 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 def input_file_count(rows: DataFrame) -> int:
     """Count the files that ``rows`` are read from. ``DataFrame.inputFiles`` would fetch their names one at a time."""
     return len(rows._jdf.inputFiles())
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """Add up the lengths of the files that ``rows`` are read from, which should be few."""
-    files = (_hadoop(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
-    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in files)
