@@ -13,10 +13,6 @@ from weirhouse.functions.lab import is_non_detect
 from weirhouse.functions.text import number
 from weirhouse.operators.execution import with_parsed
 
-# Reporting limits within about this relative distance of each other enter the fit at their mean logarithm. That
-# bounds the size of a group's summary, and alters the likelihood only by the square of this figure.
-_LIMIT_RESOLUTION = 1e-4
-
 _FIT = "parameter string, units string, detects bigint, non_detects bigint, geometric_mean double, log_sd double"
 _MAX_STEPS = 200
 
@@ -30,9 +26,7 @@ def lognormal_fits(results: DataFrame, least_distinct: int = 10) -> DataFrame:
     group = ["parameter", "units"]
     rows = with_parsed(having(results, [*group, "result"]), censored=is_non_detect("result"))
     rows = with_parsed(rows, value=f"IF(censored, reporting_limit, {number('result')})").where("value > 0")
-    levels = rows.groupBy(
-        *group, "censored", F.expr(f"IF(censored, rint(ln(value) / {_LIMIT_RESOLUTION}D), value)")
-    ).agg(F.count("*").alias("n"), F.avg(F.ln("value")).alias("log"))
+    levels = rows.groupBy(*group, "censored", "value").agg(F.count("*").alias("n")).withColumn("log", F.ln("value"))
 
     summaries = (
         levels.groupBy(*group)
@@ -92,8 +86,8 @@ def fit_censored_normal(n: int, mean: float, sd: float, limits: np.ndarray, coun
             step /= 2
         point += step
         if np.abs(step).max() < 1e-11 * np.abs(point).max():
-            break
-    return mean + scale * point[0] / point[1], scale / point[1]
+            return mean + scale * point[0] / point[1], scale / point[1]
+    raise ArithmeticError(f"The censored fit has not converged after {_MAX_STEPS} steps")
 
 
 def _log_cdf(z: np.ndarray) -> np.ndarray:

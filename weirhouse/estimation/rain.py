@@ -1,18 +1,21 @@
 """The chance of rain in the next hour, by logistic regression on the present hour's weather."""
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse import storage
 from weirhouse.analytics.measurements import having
 from weirhouse.analytics.weather import PLACE
 from weirhouse.functions.times import DAY, HOUR
 
-# Each input measure with its usual value, its greatest distance from that, and the step that it is rounded to.
-_MEASURES = {"pressure": (1013, 40, 2), "humidity": (50, 50, 5), "clouds_all": (50, 50, 10)}
+# Each input measure with its usual value and its usual distance from that.
+_MEASURES = {"pressure": (1013, 10), "humidity": (70, 20), "clouds_all": (50, 30)}
 
-_PENALTY = 0.1
-_MAX_STEPS = 100
+_PENALTY = 1.0
+_TOLERANCE = 1e-5
+_MAX_STEPS = 300
 
 
 def examples(history: DataFrame, hold_out_every: int = 4) -> DataFrame:
@@ -35,22 +38,10 @@ def examples(history: DataFrame, hold_out_every: int = 4) -> DataFrame:
 
 
 def predict_rain(history: DataFrame) -> DataFrame:
-    """Train on the examples that are not held out, and give the ``rain_probability`` of those that are.
-
-    The measures are rounded, so at most about 20,000 different inputs exist. Spark counts the examples and the
-    rainy ones for each in a single pass, and the regression is solved on those counts.
-    """
-    features, every = _features(), examples(history)
-    counts = (
-        every.where("NOT held_out")
-        .groupBy(F.expr(f"array({', '.join(features)})").alias("inputs"))
-        .agg(F.count("*").alias("examples"), F.count_if("rained").alias("rainy"))
-        .toArrow()
-    )
-    inputs = np.array(counts["inputs"].to_pylist()).reshape(-1, len(features))
-    weights = fit_logistic(inputs, counts["examples"].to_numpy(), counts["rainy"].to_numpy())
-
-    log_odds = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(weights.tolist(), features))
+    """Train on the examples that are not held out, and give the ``rain_probability`` of those that are."""
+    features, every = _features(), storage.materialize(examples(history))
+    weights = _fit(every.where("NOT held_out"), features)
+    log_odds = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(weights, features))
     probability = f"1 / (1 + exp(-({log_odds})))"
     return every.where("held_out").selectExpr(*PLACE, "dt", "rained", f"{probability} AS rain_probability")
 
@@ -58,27 +49,21 @@ def predict_rain(history: DataFrame) -> DataFrame:
 def _features() -> list[str]:
     """Rain starts and stops for different reasons, so wet and dry hours each get their own set of terms."""
     terms = ["1D"]
-    for measure, (usual, reach, step) in _MEASURES.items():
-        rounded = f"rint((coalesce({measure}, {usual}) - {usual}) / {step}) * {step}"
-        terms += [f"greatest(-1D, least(1D, {rounded} / {reach}))", f"double({measure} IS NULL)"]
+    for measure, (usual, distance) in _MEASURES.items():
+        terms += [f"(coalesce({measure}, {usual}) - {usual}D) / {distance}", f"double({measure} IS NULL)"]
     return [f"IF(rain_1h > 0, {term}, 0D)" for term in terms] + [f"IF(rain_1h > 0, 0D, {term})" for term in terms]
 
 
-def fit_logistic(inputs: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
-    """The weights of a lightly penalised logistic regression on counted outcomes, by Newton's method."""
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds = inputs @ weights
-        return trials @ np.logaddexp(0, log_odds) - successes @ log_odds + _PENALTY * weights @ weights / 2
-
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(_MAX_STEPS):
-        chance = np.exp(-np.logaddexp(0, -inputs @ weights))
-        curvature = (inputs.T * trials * chance * (1 - chance)) @ inputs + _PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curvature, inputs.T @ (successes - trials * chance) - _PENALTY * weights)
-        while loss(weights + step) > loss(weights):
-            step /= 2
-        weights += step
-        if np.abs(step).max() < 1e-7:
-            break
-    return weights
+def _fit(training: DataFrame, features: list[str]) -> list[float]:
+    """The weights of a lightly penalised logistic regression; all 0 without examples."""
+    count = training.count()
+    if not count:
+        return [0.0] * len(features)
+    inputs = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
+    regression = LogisticRegression(
+        regParam=_PENALTY / count, fitIntercept=False, standardization=False, maxIter=_MAX_STEPS, tol=_TOLERANCE
+    )
+    model = regression.fit(training.select(inputs, F.col("rained").cast("double").alias("label")))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise ArithmeticError(f"The rain model has not converged after {_MAX_STEPS} steps")
+    return model.coefficients.toArray().tolist()

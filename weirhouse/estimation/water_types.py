@@ -15,7 +15,7 @@ SHARES = tuple(f"{mineral.lower()}_share" for mineral in MINERALS)
 # Six shares that add up to one can fall into about 52,000 cells of a grid with this many steps, and no more.
 _GRID_STEPS = 15
 _RESTARTS = 10
-_MAX_PASSES = 50
+_MAX_PASSES = 500
 
 
 def mineral_shares(results: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def water_types(results: DataFrame, clusters: int = 4) -> DataFrame:
     for _ in range(_MAX_PASSES):
         previous, (centres, _) = centres, _group_means(shares, _nearest(centres))
         if previous.shape == centres.shape and np.allclose(previous, centres, rtol=0, atol=1e-7):
-            break
-    return shares.withColumn("water_type", _nearest(centres[np.argsort(centres[:, 0])]))
+            return shares.withColumn("water_type", _nearest(centres[np.argsort(centres[:, 0])]))
+    raise ArithmeticError(f"The water types have not converged after {_MAX_PASSES} passes")
 
 
 def _group_means(shares: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
