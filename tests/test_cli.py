@@ -55,7 +55,7 @@ def test_stations_are_loaded_checked_corrected_and_exported(command, file, tmp_p
 
 def test_unsound_records_are_set_aside_and_the_rest_can_be_built(command, file, warehouse):
     results = file("results.csv", 'station_id,sample_date,latitude\n1,1/2/2020,37.5\n2,2/30/2020,"7,4"\n')
-    assert command("load-checked-csv", results, "lab_results") == [{"rows": 1, "quarantined": 1}]
+    assert command("load-checked-csv", results, "lab_results") == [{"rows": 1, "quarantined": 1, "hidden_files": []}]
     assert command("build", "--mart", "water_quality_lab_results") == [{"water_quality_lab_results": 1}]
     (record,) = warehouse.raw("lab_results_quarantine").read().collect()
     assert (record.record_no, record.station_id) == (2, "2")
@@ -94,6 +94,8 @@ def test_catalogue_pages_reach_the_database(spark, command, file, warehouse, mon
     assert command("build", "--mart", mart) == [{mart: 1}]
     command("publish", "marts", mart, "--schema", warehouse.prefix)
     assert DatabaseTable(spark, Database.embedded(), warehouse.prefix, mart).read().first().water_cost == 3
+    again = command("publish", "marts", mart, "--schema", warehouse.prefix, "--newer", "month_date")
+    assert again == [{"mark": "2020-01-01", "rows": 0}]
 
 
 def test_polled_weather_is_landed_followed_and_repaired(spark, command, file, warehouse, tmp_path, monkeypatch):
@@ -107,10 +109,15 @@ def test_polled_weather_is_landed_followed_and_repaired(spark, command, file, wa
     command("follow-weather", "current_conditions", "--once")
     assert warehouse.mart("current_conditions").read().first().temp_k == 290.5
 
-    assert command("ingest-weather", *service) == [{"mark": None, "rows": 1}]
+    counts = {"postal_codes": 2, "unresolved": 1, "polls": 1, "failed": 0}
+    assert command("ingest-weather", *service) == [counts | {"mark": None, "rows": 1}]
     assert command("backfill-weather") == [{"rows": 1}]
 
 
+def test_the_calendar_can_be_rebuilt_alone(command):
+    assert command("build", "--mart", "calendar", "--last-day", "2010-01-31") == [{"calendar": 31}]
+
+
 def test_watched_uploads_are_totalled(command, file, warehouse):
     command("watch-lab-uploads", file("inbox/a.csv", "parameter\npH\npH\n").parent, "--once")
     assert warehouse.mart("lab_upload_totals").read().first().records == 2

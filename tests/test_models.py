@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, raw_frame, run_sql, stop_at, tuples
-from weirhouse.plans import build, quality_by_year, queries, staging
+from tests.support import assert_same_rows, poll, raw_frame, run_sql, stop_at, tuples, write_tables
+from weirhouse.plans import build, quality_by_year, queries, refresh, staging
 from weirhouse.plans.calendar import calendar
 from weirhouse.quality import checks
 from weirhouse.sinks.table import Table
@@ -84,6 +84,59 @@ def test_rows_multiply_within_their_place_and_hour(warehouse, load):
     assert staging.publish(warehouse, "stg_weather_hourly_row_for_row").count() == 126
 
 
+def test_an_unreadable_hour_fails_even_in_a_row_that_vanishes(warehouse, load):
+    load("weather_history", [{"dt": None, "dt_iso": "some time UTC"}])
+    with pytest.raises(PySparkException, match="unfit for timestamp_ntz: some time UTC"):
+        build.build_mart(warehouse, "weather_hourly")
+
+
+def test_text_in_place_of_a_part_is_null_and_the_last_repeated_key_wins(spark, tmp_path):
+    bodies = [
+        '{"id":1,"weather":"[unavailable]","main":"{}"}',
+        '{"id":2,"cod":"mistyped","main":{"temp":1,"temp":2},"weather":[{"id":1,"id":"2"}]}',
+        '{"id":3,"name":"[odd]","main":{"deep":{"a":1,"a":2}},"weather":[]}',
+    ]
+    folder = write_tables(tmp_path, weather_polls=[poll(n, 0, body=body) for n, body in enumerate(bodies)])
+    as_text = json.dumps('{"deep":{"a":1,"a":2}}')
+    expected = [("1", None, None), ("2", '{"temp":2}', '[{"id":"2"}]'), ("3", as_text, "[]")]
+    assert_same_rows(queries.stg_weather_5min(spark, folder).select("id", "main", "weather"), expected)
+
+
+def test_the_daily_run_rebuilds_only_what_changed(spark, tmp_path):
+    contents = {
+        "lab_results": "station id\n" + "1\n" * 5000,
+        "field_results": "station_id,fdr_result\n1,7.4\n2,4d\n",
+        "weather_history": "dt\n",
+        "site_visits": "anything\n1\n",
+    }
+    uploads = [
+        {"upload_id": number, "dataset": dataset, "uploaded_at": datetime(2010, 1, 3), "content": content}
+        for number, (dataset, content) in enumerate(contents.items())
+    ]
+    runs = queries.refresh_warehouse(spark, write_tables(tmp_path, csv_uploads=uploads, lab_results=[{}]))
+    assert_same_rows(
+        runs.where("rebuilt OR rows_added != 0"),
+        [
+            (1, "staging", "stg_quality_lab_results", 5001, 5000, False),
+            (1, "staging", "stg_quality_field_results", 1, 1, False),
+            (1, "marts", "water_quality_lab_results", 5001, 5000, True),
+            (1, "marts", "calendar", 3, 2, True),
+            (2, "marts", "calendar", 4, 1, True),
+        ],
+    )
+
+
+def test_a_daily_run_that_was_stopped_appends_nothing_twice(warehouse, tmp_path):
+    build.register_sources(warehouse, write_tables(tmp_path / "sources"))
+    build.build_all(warehouse, date(2010, 1, 1))
+    (tmp_path / "in" / "lab_results").mkdir(parents=True)
+    (tmp_path / "in" / "lab_results" / "new.csv").write_text("station_id\n1\n")
+    with stop_at(Table, "append", afterwards=True):
+        refresh.refresh(warehouse, str(tmp_path / "in"), date(2010, 1, 1))
+    rerun = refresh.refresh(warehouse, str(tmp_path / "in"), date(2010, 1, 1))
+    assert tuples(rerun.where("rebuilt")) == [("marts", "water_quality_lab_results", 1, 1, True)]
+
+
 def test_staged_observations_equal_their_documents(spark, warehouse, small_dir):
     nested = {"coordinates": "coord", **{name: name for name in ("weather", "main", "wind", "clouds", "sys")}}
     as_text = {"city_name": "name", **{name: name for name in ("id", "timezone", "base", "visibility", "dt")}}

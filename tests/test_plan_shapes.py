@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import frame, plan_of, poll, raw_frame
+from weirhouse import settings
 from weirhouse.plans import staging
 from weirhouse.reports import REPORTS
+from weirhouse.streaming import outages
 
 ANALYSES = [name for name, query in REPORTS.items() if query.__module__ == "weirhouse.analytics.queries"]
 
@@ -26,10 +28,36 @@ def test_staging_needs_neither_a_shuffle_nor_python(plan, view):
 @pytest.mark.parametrize("name", ANALYSES)
 def test_reports_never_pair_all_rows_or_sort_them_in_one_task(plan, name):
     text = plan(name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", text)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", text)
     assert not ("SinglePartition" in text and "Window" in text)
 
 
+def nodes(text: str, name: str) -> int:
+    return len(re.findall(rf"^\(\d+\) \w*{name}", text, re.MULTILINE))
+
+
+def test_the_hourly_view_has_two_scans_and_one_join(plan):
+    text = plan("stg_weather_hourly")
+    assert (nodes(text, "Scan"), nodes(text, "Join")) == (2, 1) and nodes(text, "Exchange") <= 4
+
+
+def test_uploads_are_parsed_in_the_tasks_of_their_scan(plan):
+    text = plan("csv_scan")
+    assert (nodes(text, "Scan"), nodes(text, "Exchange")) == (1, 0)
+
+
+def test_large_county_years_do_not_go_back_to_the_results(plan, configure):
+    configure(settings.MAX_GROUP_ROWS, 8)
+    text = plan("county_parameter_yearly")
+    assert "Union" in text and "lab_results" not in text
+
+
+def test_outages_take_two_shuffles_and_no_python(spark):
+    carried = frame(spark, [], "zip string, last_up timestamp_ntz, seen_through timestamp_ntz, failed_polls bigint")
+    text = plan_of(outages.stretches(raw_frame(spark, "weather_polls", [poll(1, 0)]), carried), "formatted")
+    assert nodes(text, "Exchange") == 2 and not re.search("Python|Pandas|Arrow", text)
+
+
 def test_a_parameter_is_picked_out_by_the_scan(plan):
     for name in ("extract_parameter", "exceedance_episodes"):
         text = plan(name)

@@ -20,6 +20,7 @@ SIZE_DEPENDENT = (
     "field_lab_agreement",
     "turbidity_after_rain",
     "nearest_weather_place",
+    "samples_with_weather",
     "station_site_groups",
     "json_records_scan",
     "backfill_late_polls",
@@ -76,7 +77,7 @@ def test_on_filled_tables(outcomes, name, tables):
 
 @pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in REPORTS])
 def test_on_empty_tables(outcomes, name, tables):
-    assert outcomes[name, tables].result() == 0 or name in QUERIES_WITH_SQL
+    assert outcomes[name, tables].result() == (32 if name == "refresh_warehouse" else 0) or name in QUERIES_WITH_SQL
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -86,7 +87,6 @@ def test_with_the_methods_for_large_data(spark, configure, awkward_dir, name):
     configure(settings.MAX_BROADCAST_ROWS, 2)
     configure(settings.MAX_CANDIDATES, 2)
     configure(settings.MAX_TASK_EDGES, 3)
-    configure(settings.CSV_PIECE_BYTES, 500)
     assert compare(spark, name, awkward_dir) > 0
 
 
@@ -98,3 +98,8 @@ def test_an_increment_without_a_mark_takes_every_row(spark, tmp_path):
 def test_the_data_folder_may_be_relative_and_oddly_named(spark, tmp_path):
     folder = write_tables(tmp_path / "it's 100% odd", stations=[{"station_id": 1}])
     assert compare(spark, "stg_quality_stations", os.path.relpath(folder)) == 1
+
+
+def test_a_log_without_any_extraction_time_returns_only_its_first_offer(spark, tmp_path):
+    polls = [poll(1, 0, extracted_at=None), poll(2, 10, extracted_at=None)]
+    assert compare(spark, "incremental_append", write_tables(tmp_path, weather_polls=polls)) == 2

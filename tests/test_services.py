@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import assert_same_rows, frame, plan_of, poll, raw_frame, tuples
 from weirhouse.jobs import catalog, live_weather
-from weirhouse.jobs.fetch import fetch
 from weirhouse.sources import weather
+from weirhouse.sources.fetch import fetch
 from weirhouse.sources.web import HttpService, http_get
 
 
@@ -100,7 +100,8 @@ def test_the_live_job_geocodes_polls_lands_and_loads(spark, warehouse):
     live = weather.LiveWeather("geocode?zip={zip}", "current?lat={lat}&lon={lon}", http)
     postal_codes, target = frame(spark, [("01234",), ("01234",), ("1234",)], "zip string"), warehouse.raw("live")
 
-    assert live_weather.ingest(postal_codes, live, target, warehouse.landing("weather")).rows == 1
+    run, increment = live_weather.ingest(postal_codes, live, target, warehouse.landing("weather"))
+    assert (run, increment.rows) == (live_weather.PollRun(postal_codes=2, unresolved=1, polls=1, failed=0), 1)
     (stored,) = target.read().collect()
     assert (stored.zip, stored.lat, stored.id, stored.wind) == ("01234", 37.5, 7, None)
     assert json.loads(stored.main) == {"temp": 290.5, "spare": None}
@@ -108,6 +109,20 @@ def test_the_live_job_geocodes_polls_lands_and_loads(spark, warehouse):
     assert landed.extracted_at == stored.extracted_at > datetime(2025, 1, 1)
 
 
+@pytest.mark.parametrize("refused", ["geocode", "current"])
+def test_the_live_job_fails_if_either_service_refuses_everything(spark, warehouse, refused):
+    http = HttpService(transport=lambda url, _: (401, None) if url == refused else (200, '{"lat":1,"lon":2}'), tasks=1)
+    service, postal_codes = weather.LiveWeather("geocode", "current", http), frame(spark, [("01234",)], "zip string")
+    with pytest.raises(ConnectionError, match="No location got its weather"):
+        live_weather.ingest(postal_codes, service, warehouse.raw("live"), warehouse.landing("weather"))
+
+
+def test_a_mistyped_entry_does_not_hide_the_other_conditions(spark):
+    polls = raw_frame(spark, "weather_polls", [poll(1, 0, body='{"id":1,"weather":[5,{"id":2,"main":"Fog"}]}')])
+    conditions = weather.flattened(polls).select("condition_no", "condition_id", "condition_main")
+    assert tuples(conditions) == [(1, None, None), (2, 2, "Fog")]
+
+
 def test_runs_load_the_same_together_as_one_by_one_and_can_be_repaired(spark, warehouse):
     extraction_minutes = {0: [0, 7], 5: [5, 5, 7, 8, 8], 10: [3], 15: [8, 15]}
     delivered = [(run, minute) for run, minutes in extraction_minutes.items() for minute in minutes]

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at_minute, frame, poll, raw_table, stop_at, tuples
+from tests.support import assert_same_rows, at_minute, frame, poll, raw_table, stop_at, tuples, write_tables
+from weirhouse import storage
 from weirhouse.sinks.table import Table
 from weirhouse.sources.weather import LiveWeather, read_landed_polls
 from weirhouse.sources.web import HttpService
-from weirhouse.streaming import laboratory, outages, polling, weather
+from weirhouse.streaming import laboratory, outages, polling, queries, weather
 from weirhouse.streaming.schedule import Schedule
 
 
@@ -67,6 +69,9 @@ def test_an_outage_is_reported_once_when_it_ends_however_many_restarts_it_spans(
     land(poll(6, 25, body="{"), poll(7, 25, body="{"))
     assert run(outages.start_outage_log).isEmpty()
     land(poll(8, 35), poll(9, 35, status=500), poll(10, 90, status=500))
+    for write in ("append", "replace"):
+        with stop_at(Table, write, afterwards=True):
+            run(outages.start_outage_log)
     for _ in range(2):
         assert tuples(run(outages.start_outage_log)) == [("01234", at_minute(15), at_minute(35), 3)]
 
@@ -91,20 +96,53 @@ def test_a_watched_file_is_loaded_and_totalled_once(warehouse, schedule, tmp_pat
     )
 
 
-def test_polling_asks_once_per_interval_and_never_makes_up_for_missed_ones(spark, warehouse, schedule):
-    # The service and its answers are made up for the test.
-    http = HttpService(transport=lambda url, _: (200, '{"id": 7}') if "lat=1." in url else (None, None), tasks=1)
-    service = LiveWeather("geocode?zip={zip}", "current?lat={lat}&lon={lon}", http)
-    locations = frame(spark, [("up", 1.0, 2.0), ("down", 3.0, 4.0)], "zip string, lat double, lon double")
-    landing = warehouse.landing("weather")
+@pytest.fixture
+def poll_at(spark, warehouse, schedule, tmp_path):
+    """Run the poller at a minute. Its service is made up for the tests, and knows "late" once a file says so."""
+
+    def transport(url: str, timeout: float) -> tuple[int | None, str | None]:
+        answers = {"geocode?up": '{"lat":1,"lon":2}', "geocode?down": '{"lat":3,"lon":4}', "1.000000": '{"id": 7}'}
+        url = "geocode?up" if url == "geocode?late" and (tmp_path / "recovered").exists() else url
+        return (200, answers[url]) if url in answers else (None, None)
+
+    def run(minute: int, *codes: str):
+        service = LiveWeather("geocode?{zip}", "{lat}", HttpService(transport=transport, tasks=1))
+        postal_codes, landing = frame(spark, [(code,) for code in codes], "zip string"), warehouse.landing("weather")
+        polling.start_polling(postal_codes, service, landing, schedule, lambda: at_minute(minute)).awaitTermination()
+        return read_landed_polls(spark.read, landing).select("run_at", "zip", "status")
+
+    return run
 
-    for minute in (1, 4, 22):
-        polling.start_polling(locations, service, landing, schedule, now=at_minute(minute)).awaitTermination()
 
-    landed = read_landed_polls(spark.read, landing).selectExpr("run_at", "zip", "status", "extracted_at IS NOT NULL")
-    outcomes = [("up", 200, True), ("down", None, False)]
-    assert_same_rows(landed, [(at_minute(minute), *outcome) for minute in (0, 20) for outcome in outcomes])
+def test_polling_asks_once_per_interval_and_resolves_codes_again(spark, warehouse, poll_at, tmp_path):
+    for minute in (1, 4):
+        poll_at(minute, "up", "down", "late")
+    (tmp_path / "recovered").touch()
+    expected = [(at_minute(minute), *outcome) for minute in (0, 20) for outcome in (("up", 200), ("down", None))]
+    assert_same_rows(poll_at(22, "up", "down", "late"), [*expected, (at_minute(20), "late", 200)])
 
     target, following = warehouse.raw("weather_5min"), Schedule(warehouse.checkpoint("load"), seconds=None)
-    weather.start_live_load(read_landed_polls(spark.readStream, landing), target, following).awaitTermination()
-    assert tuples(target.read().groupBy("zip", "lat", "id").count()) == [("up", 1.0, 7, 2)]
+    landed = read_landed_polls(spark.readStream, warehouse.landing("weather"))
+    weather.start_live_load(landed, target, following).awaitTermination()
+    assert_same_rows(target.read().groupBy("zip", "lat", "id").count(), [("up", 1.0, 7, 2), ("late", 1.0, 7, 1)])
+
+
+def test_a_crashed_tick_is_not_fetched_late_and_a_silent_one_fails(poll_at):
+    with stop_at(storage, "move"):
+        poll_at(1, "up")
+    assert tuples(poll_at(22, "up")) == [(at_minute(20), "up", 200)]
+    with pytest.raises(StreamingQueryException, match="No location got its weather"):
+        poll_at(25, "down")
+
+
+def test_recorded_responses_are_replayed_with_one_retry(spark, tmp_path):
+    statuses = {0: [500, 200, 200], 5: [None, 503, 200], 10: [200, 200]}
+    requests = [(minute, status) for minute, answers in statuses.items() for status in answers]
+    responses = [
+        {"response_id": n, "tick_at": at_minute(minute), "lat": 1.0, "lon": 2.0, "status": status, "body": str(n)}
+        for n, (minute, status) in enumerate(requests)
+    ]
+    lookups = [{"zip": "a", "status": 200, "body": '{"lat": 1, "lon": 2}'}, {"zip": "b", "status": 404}]
+    folder = write_tables(tmp_path, weather_responses=responses, postal_lookups=lookups)
+    landed = queries.poll_weather_service(spark, folder).selectExpr("zip", "minute(run_at)", "status", "body")
+    assert_same_rows(landed, [("a", 0, 200, "1"), ("a", 5, 503, "4"), ("a", 10, 200, "6")])

@@ -1,12 +1,15 @@
 """The load modes, and what each leaves behind when it is stopped halfway."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import Stopped, assert_same_rows, at_minute, frame, stop_at, tuples
+from tests.support import Stopped, assert_same_rows, at_minute, frame, poll, stop_at, tuples, write_tables
+from weirhouse.jobs import queries
 from weirhouse.jobs.resumable_load import ResumableLoad
+from weirhouse.sinks.compaction import compact
 from weirhouse.sinks.incremental import append_newer, high_water_mark
 from weirhouse.sinks.table import Table
 
@@ -74,6 +77,28 @@ def test_replace_never_deletes_files_that_others_wrote(spark, warehouse, tmp_pat
     assert managed.read().count() == 2
 
 
+def test_attaching_again_reads_the_new_source_and_no_load_writes_there(spark, table, tmp_path):
+    for rows in (2, 5):
+        spark.range(rows).write.parquet(str(tmp_path / f"source_{rows}"))
+        table.attach(str(tmp_path / f"source_{rows}"))
+        assert table.read().count() == rows
+    files = sorted(tmp_path.rglob("*"))
+    table.append(spark.range(1))
+    copied = set(table.read().inputFiles())
+    table.append(spark.range(1))
+    assert table.read().count() == 7 and sorted(tmp_path.rglob("*")) == files
+    assert copied < set(table.read().inputFiles())
+
+
+def test_a_table_discards_only_old_folders_that_it_wrote_itself(spark, warehouse, table):
+    warehouse.raw("readings").replace(spark.range(1))
+    for rows in (2, 3, 4):
+        table.replace(spark.range(rows))
+    theirs, _, spared = table.superseded_folders()
+    table.discard_own_superseded(spared=2)
+    assert table.superseded_folders() == [theirs, spared] and table.read().count() == 4
+
+
 def test_replacing_partitions_keeps_the_others(spark, table):
     table.replace(spark.sql("VALUES (1, 'a/b'), (2, 'c'), (3, NULL) AS rows (value, part)"), partition_by="part")
     table.replace_partitions(spark.sql("VALUES (4, 'a/b'), (5, NULL), (6, 'd') AS rows (value, part)"), "part")
@@ -135,3 +160,32 @@ def test_a_resumed_load_stores_every_file_once(spark, warehouse, failing_write):
     assert load.run(uploads) == 0
     stored = tuples(load.target.read().select("upload_id", "code"))
     assert sorted(stored) == [(0, "a"), (0, "a"), (1, "b"), (2, "c"), (5, "d")]
+
+
+def test_a_long_backlog_does_not_enlarge_the_batches(spark, warehouse):
+    uploads = spark.range(1000).selectExpr("id AS upload_id", "'a.csv' AS file_name", "'code\\n' || id AS content")
+    load = ResumableLoad(warehouse.raw("codes"), warehouse.raw("ledger"), {"code": "string"}, files_per_batch=3)
+    assert load.run(uploads, max_batches=2) == 2
+    assert_same_rows(load.target.read().groupBy("batch_no").max("upload_id"), [(1, 2), (2, 5)])
+
+
+def test_compaction_rewrites_only_finished_days_that_need_it_even_if_it_is_stopped(spark, table):
+    def rows(day: int, count: int, files: int):
+        return spark.range(count, numPartitions=files).selectExpr("0 AS value", f"DATE '2025-03-0{day}' AS day")
+
+    table.replace(rows(1, 6, 6).union(rows(2, 2, 1)).union(rows(3, 30, 1)).union(rows(4, 3, 3)), "day")
+    stored, files = tuples(table.read()), set(table.read().inputFiles())
+    with stop_at(Table, "_adopt_partitions"):
+        compact(table, "day", date(2025, 3, 4), rows_per_file=20)
+    report = sorted(tuples(compact(table, "day", date(2025, 3, 4), rows_per_file=20)))
+    assert [row[1:] for row in report] == [(6, 6, 1, True), (2, 1, 1, False), (30, 1, 2, True), (3, 3, 3, False)]
+    assert_same_rows(table.read(), stored)
+    assert len(files & set(table.read().inputFiles())) == 4
+    assert compact(table, "day", date(2025, 3, 4), rows_per_file=20).where("rewritten").isEmpty()
+
+
+def test_the_latest_day_of_polls_keeps_its_hourly_files(spark, tmp_path):
+    polls = [poll(number, minute) for number, minute in enumerate([0, 60, 120, 1440, 1445, 1500])]
+    stored = queries.compact_landed_polls(spark, write_tables(tmp_path, weather_polls=polls))
+    files = stored.groupBy("compacted", "data_file").count()
+    assert_same_rows(files.drop("data_file"), [(True, 3), (False, 2), (False, 1)])

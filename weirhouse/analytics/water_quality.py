@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weirhouse import storage
 from weirhouse.analytics.measurements import dated, having, numeric, of_parameter
 from weirhouse.functions.lab import is_non_detect
+from weirhouse.functions.sql import aliased
 from weirhouse.functions.text import number
 from weirhouse.operators.execution import with_parsed
 from weirhouse.operators.groups import by_group_size
@@ -21,28 +22,34 @@ _NORMAL_MAD = 0.6745
 
 
 def county_years(results: DataFrame) -> DataFrame:
-    """Counts and the least, mean, median and greatest value by county, parameter, units and year."""
-
-    def read(rows: DataFrame) -> DataFrame:
-        return with_parsed(dated(rows), sample_year="year(sample_time)", amount=number("result"))
-
-    keys = ["county_name", "parameter", "units"]
-    groups = by_group_size(having(results, ["parameter"]), keys).map(read)
-    summary = group_middles(
-        groups,
-        [*keys, "sample_year"],
-        "amount",
-        F.count("*").alias("results"),
-        F.count_if(F.expr(is_non_detect("result"))).alias("non_detects"),
-        F.count("amount").alias("measured"),
-        F.min("amount").alias("min_value"),
-        F.avg("amount").alias("mean_value"),
-        F.max("amount").alias("max_value"),
-        distinct_counts={"stations": "station_id"},
-    )
-    counts = ("results", "stations", "non_detects", "measured")
-    values = ("min_value", "mean_value", f"{MEAN_OF_MIDDLES} AS median_value", "max_value")
-    return summary.selectExpr(*keys, "sample_year", *counts, *values)
+    """Counts and the least, mean, median and greatest value by county, parameter, units and year.
+
+    The results are read once, into a tally of each group's result texts and stations that gives every figure.
+    """
+    keys = ["county_name", "parameter", "units", "sample_year"]
+    rows = dated(having(results, ["parameter"])).withColumn("sample_year", F.year("sample_time"))
+    tallies = rows.groupingSets([[*keys, "result"], [*keys, "station_id"]], *keys, "result", "station_id")
+    tallies = tallies.agg(F.expr("IF(grouping(result) = 0, count(*), 0) AS times"))
+    read = f"{number('result')} AS amount", f"{is_non_detect('result')} AS non_detect"
+    groups = by_group_size(storage.materialize(tallies.selectExpr(*keys, "station_id", "times", *read)), keys)
+
+    measured = "sum(IF(amount IS NULL, 0, times))"
+    figures = {
+        "results": "sum(times)",
+        "stations": "count(station_id)",
+        "non_detects": "sum(IF(non_detect, times, 0))",
+        "measured": measured,
+        "min_value": "min(amount)",
+        "mean_value": f"try_divide(sum(amount * times), {measured})",
+        "median_value": "percentile(amount, 0.5, times)",
+        "max_value": "max(amount)",
+    }
+    summary = groups.small.groupBy(*keys).agg(*map(F.expr, aliased(figures)))
+    if groups.large is None:
+        return summary
+    others = groups.large.groupBy(*keys).agg(*map(F.expr, aliased(figures))).drop("median_value")
+    large = join_lookup(others, middles_by_slices(groups.large, keys, "amount", weight="times"), keys, "left")
+    return summary.unionByName(large.selectExpr("* EXCEPT (middle)", f"{MEAN_OF_MIDDLES} AS median_value"))
 
 
 def top_stations(results: DataFrame, how_many: int = 5) -> DataFrame:

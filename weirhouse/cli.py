@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from weirhouse import commands
-from weirhouse.plans.marts import MARTS
+from weirhouse.plans.build import MART_NAMES
 from weirhouse.reports import REPORTS
 from weirhouse.schemas import RAW_TABLES
 from weirhouse.session import get_session
+from weirhouse.sinks.compaction import ROWS_PER_FILE
 from weirhouse.sinks.csv_batches import BATCH_SIZE
 from weirhouse.sources.web import HttpService
 from weirhouse.warehouse import Warehouse
@@ -39,6 +40,7 @@ def _parser() -> ArgumentParser:
     load = command("load-csv", commands.load_csv, _warehouse, _csv_source)
     load.add_argument("table", help="raw table to append to")
     load.add_argument("--keep-names", action="store_true", help="use header names as written instead of cleaning them")
+    load.add_argument("--single-line", action="store_true", help="no field holds a line break, so split large files")
 
     load_checked = command("load-checked-csv", commands.load_checked_csv, _warehouse, _csv_source)
     load_checked.add_argument("table", choices=RAW_TABLES, metavar="table", help="raw table to append to")
@@ -63,10 +65,17 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--source", help="folder of landed polls, if not poll-weather's")
 
     build = command("build", commands.build_models, _warehouse)
-    build.add_argument("--mart", choices=MARTS, help="rebuild only this mart")
+    build.add_argument("--mart", choices=MART_NAMES, help="rebuild only this mart")
     build.add_argument("--sources", help="folder of Parquet tables to register as the raw tables first")
     build.add_argument("--last-day", type=date.fromisoformat, help="end of the calendar; today by default")
 
+    daily = command("refresh", commands.refresh_warehouse, _warehouse, _day)
+    daily.add_argument("source", help="folder with one subfolder of CSV files per dataset")
+
+    compact = command("compact", commands.compact_table, _warehouse, _any_table, _day)
+    compact.add_argument("day_column", help="the date column that the table is partitioned by")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="most rows per file")
+
     command("refresh-quality-years", commands.refresh_quality_years, _warehouse, _data_folder)
 
     check = command("check", commands.check, _warehouse)
@@ -75,6 +84,7 @@ def _parser() -> ArgumentParser:
     publish = command("publish", commands.publish, _warehouse, _any_table)
     publish.add_argument("--schema", help="database schema; the layer's name by default")
     publish.add_argument("--append", action="store_true", help="add to the database table instead of replacing it")
+    publish.add_argument("--newer", metavar="COLUMN", help="add only the rows whose COLUMN is after all that are there")
 
     export = command("export-csv", commands.export_csv, _warehouse, _any_table)
     export.add_argument("destination", help="folder to create the run folder in")
@@ -93,6 +103,10 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--prefix", default="", help="prefix of the schemas raw, staging and marts")
 
 
+def _day(parser: ArgumentParser) -> None:
+    parser.add_argument("--day", type=date.fromisoformat, default=date.today(), help="day of the run; today by default")
+
+
 def _data_folder(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder that holds the input tables as NAME.parquet")
 

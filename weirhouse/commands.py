@@ -10,15 +10,17 @@ from weirhouse import tuning
 from weirhouse.functions.sql import ddl
 from weirhouse.jobs import catalog, csv_load, live_weather
 from weirhouse.jobs.resumable_load import ResumableLoad
-from weirhouse.plans import build, marts, quality_by_year, staging
+from weirhouse.plans import build, marts, quality_by_year, refresh, staging
 from weirhouse.quality import checks, uploads
 from weirhouse.reports import REPORTS
 from weirhouse.schemas import RAW_TABLES
+from weirhouse.sinks.compaction import compact
 from weirhouse.sinks.csv_batches import write_batches
 from weirhouse.sinks.database import Database, DatabaseTable
+from weirhouse.sinks.incremental import append_newer
 from weirhouse.sources.csv import CsvFiles
 from weirhouse.sources.uploads import read_uploads
-from weirhouse.sources.weather import LiveWeather, read_landed_polls, resolved_locations
+from weirhouse.sources.weather import LiveWeather, read_landed_polls
 from weirhouse.sources.web import HttpService
 from weirhouse.streaming import laboratory, outages, polling
 from weirhouse.streaming import weather as weather_streams
@@ -37,11 +39,12 @@ POLL_FOLLOWERS = {
 
 def load_csv(warehouse: Warehouse, options: Namespace) -> None:
     """Append CSV files to a raw table, in its declared types if it has any and otherwise in inferred ones."""
-    target, clean_names = warehouse.raw(options.table), not options.keep_names
+    target = warehouse.raw(options.table)
+    dialect = {"clean_names": not options.keep_names, "multi_line": not options.single_line}
     if options.table in RAW_TABLES:
-        report = csv_load.load_folder(options.source, target, RAW_TABLES[options.table], clean_names)
+        report = csv_load.load_folder(options.source, target, RAW_TABLES[options.table], **dialect)
     else:
-        report = csv_load.load_any_folder(options.source, target, clean_names)
+        report = csv_load.load_any_folder(options.source, target, **dialect)
     _print(asdict(report))
 
 
@@ -53,7 +56,8 @@ def load_checked_csv(warehouse: Warehouse, options: Namespace) -> None:
     with tuning.for_many_files(warehouse.spark):
         files = CsvFiles.from_folder(warehouse.spark, options.source)
         loaded, quarantined = uploads.load_or_quarantine(files, uploads.with_time_types(columns), target, quarantine)
-    _print({"rows": loaded, "quarantined": quarantined})
+    hidden = csv_load.hidden_files(warehouse.spark, options.source)
+    _print({"rows": loaded, "quarantined": quarantined, "hidden_files": hidden})
 
 
 def load_inbox(warehouse: Warehouse, options: Namespace) -> None:
@@ -99,15 +103,15 @@ def ingest_weather(warehouse: Warehouse, options: Namespace) -> None:
     postal_codes = warehouse.spark.read.csv(options.postal_codes, header=True)
     service = _weather_service(options)
     landing = warehouse.landing("weather_runs")
-    _print(asdict(live_weather.ingest(postal_codes, service, warehouse.raw("weather_5min"), landing)))
+    run, increment = live_weather.ingest(postal_codes, service, warehouse.raw("weather_5min"), landing)
+    _print(asdict(run) | asdict(increment))
 
 
 def poll_weather(warehouse: Warehouse, options: Namespace) -> None:
     """Poll the current weather of each postal code every five minutes, and land the answers."""
-    service = _weather_service(options)
-    locations = resolved_locations(warehouse.spark.read.csv(options.postal_codes, header=True), service)
+    postal_codes, service = warehouse.spark.read.csv(options.postal_codes, header=True), _weather_service(options)
     schedule = _schedule(warehouse, "polling", options)
-    polling.start_polling(locations, service, warehouse.landing("weather"), schedule).awaitTermination()
+    polling.start_polling(postal_codes, service, warehouse.landing("weather"), schedule).awaitTermination()
 
 
 def follow_weather(warehouse: Warehouse, options: Namespace) -> None:
@@ -125,15 +129,28 @@ def backfill_weather(warehouse: Warehouse, options: Namespace) -> None:
 
 def build_models(warehouse: Warehouse, options: Namespace) -> None:
     """Publish the staging views and rebuild the marts: all of them, or one mart and the views that it reads."""
-    if options.sources:
+    if options.sources and options.mart != build.CALENDAR:
         views = marts.MARTS[options.mart].views if options.mart else staging.MODELS
         build.register_sources(warehouse, options.sources, views)
     if options.mart:
-        _print({options.mart: build.build_mart(warehouse, options.mart).count()})
+        _print({options.mart: build.build_mart(warehouse, options.mart, options.last_day).count()})
     else:
         _print(dict(build.build_all(warehouse, options.last_day).drop("layer").collect()))
 
 
+def refresh_warehouse(warehouse: Warehouse, options: Namespace) -> None:
+    """Append newly delivered CSV files, rebuild the marts that they affect and bring the calendar up to date."""
+    for relation in refresh.refresh(warehouse, options.source, options.day).collect():
+        _print(relation.asDict())
+
+
+def compact_table(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small files of each finished day of a table that is stored by day."""
+    table = warehouse.table(options.layer, options.table)
+    for day in compact(table, options.day_column, options.day, options.rows_per_file).where("rewritten").collect():
+        _print(day.asDict())
+
+
 def refresh_quality_years(warehouse: Warehouse, options: Namespace) -> None:
     """Append new laboratory uploads to the raw results, and rewrite just their years in water_quality_by_year."""
     raw, mart = warehouse.raw("lab_results"), warehouse.mart("water_quality_by_year")
@@ -156,7 +173,10 @@ def publish(warehouse: Warehouse, options: Namespace) -> None:
     if database is None:
         raise SystemExit("Set WEIRHOUSE_JDBC_URL to the database to publish to.")
     target = DatabaseTable(warehouse.spark, database, options.schema or options.layer, options.table)
-    (target.append if options.append else target.replace)(_named_rows(warehouse, options))
+    if options.newer:
+        _print(asdict(append_newer(_named_rows(warehouse, options), target, options.newer)))
+    else:
+        (target.append if options.append else target.replace)(_named_rows(warehouse, options))
 
 
 def export_csv(warehouse: Warehouse, options: Namespace) -> None:
@@ -165,7 +185,7 @@ def export_csv(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def list_superseded(warehouse: Warehouse, options: Namespace) -> None:
-    """List a table's folders that earlier loads left behind. The jobs themselves delete nothing."""
+    """List a table's folders that earlier loads left behind. Batch jobs delete none of them."""
     _print({"superseded": warehouse.table(options.layer, options.table).superseded_folders()})
 
 

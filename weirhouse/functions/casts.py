@@ -27,10 +27,26 @@ def try_parse(value: str, target: str) -> str:
     if target == "boolean":
         return text.boolean(value)
     if target == "variant":
-        return f"try_parse_json({value})"
+        return _parsed_json(value)
     raise ValueError(f"Text cannot be read as {target}")
 
 
+def _parsed_json(value: str) -> str:
+    """Spark refuses JSON that repeats a key. The last one wins in an object or a list of objects; deeper down, the
+    whole text is kept as a JSON string."""
+
+    def last_wins(entries: str) -> str:
+        later = "slice(listed.key, at + 2, size(listed))"
+        lasts = f"map_from_entries(filter(listed, (entry, at) -> NOT array_contains({later}, entry.key)))"
+        return f"transform(array(map_entries({entries})), listed -> {lasts})[0]"
+
+    as_object = last_wins(f"from_json({value}, 'map<string, variant>')")
+    as_list = f"transform(from_json({value}, 'array<map<string, variant>>'), item -> {last_wins('item')})"
+    rewritten = f"IF(startswith({value}, '['), to_json({as_list}), to_json({as_object}))"
+    repaired = f"coalesce(try_parse_json({rewritten}), CAST({value} AS VARIANT))"
+    return f"coalesce(try_parse_json({value}), IF({text.is_json(value)}, {repaired}, NULL))"
+
+
 def parse(column: str, target: str) -> str:
     """Read a text column as ``target``, as the loaders do."""
     value = identifier(column)

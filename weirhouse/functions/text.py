@@ -31,6 +31,11 @@ _NUMBER = literal(r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z")
 _BOOLEAN = literal(r"^(?i:true|false)\z")
 _UNSAFE_IN_NAMES = literal(r"[^\p{L}\p{N}_]+")
 
+STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+)
+"""Options for ``from_json`` that accept only standard JSON, and put text that did not fit into the field ``misfit``."""
+
 
 def unless_null_token(text: str) -> str:
     """The text itself, or null if it is one of ``NULL_TOKENS``."""
@@ -53,6 +58,13 @@ def boolean(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {_BOOLEAN} THEN try_cast({text} AS BOOLEAN) END"
 
 
+def is_json(text: str) -> str:
+    """Whether the text is exactly one JSON value, which may repeat keys."""
+    envelope = f"""concat('{{"items":[', {text}, ',null]}}')"""
+    listed = f"from_json({envelope}, 'items array<string>, misfit string', {STRICT_JSON})"
+    return f"exists(array({listed}), read -> read.misfit IS NULL AND size(read.items) = 2)"
+
+
 def cleaned_name(name: str) -> str:
     """A safe column name: each run of characters other than letters, digits and ``_`` becomes one ``_``."""
     return f"regexp_replace({name}, {_UNSAFE_IN_NAMES}, '_')"

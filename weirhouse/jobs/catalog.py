@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from weirhouse import storage, tuning
 from weirhouse.functions import casts, text
 from weirhouse.functions.sql import aliased, literal
-from weirhouse.jobs.fetch import fetch
-from weirhouse.operators.execution import map_concurrently, spread
+from weirhouse.operators.execution import map_concurrently
 from weirhouse.operators.profiling import kinds_seen, narrowest_type
 from weirhouse.schemas import Columns
 from weirhouse.sinks.csv_batches import CsvBatches, write_batches
 from weirhouse.sources import json_records
+from weirhouse.sources.fetch import fetch
 from weirhouse.sources.web import Service
 from weirhouse.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def fetch_catalog(pages: DataFrame, service: Service, warehouse: Warehouse) -> D
 def land_records(responses: DataFrame, landing_folder: str) -> DataFrame:
     """Write the answers' records as JSON lines into a new run folder, by dataset, and return a scan of them."""
     folder = f"{landing_folder}/run_{storage.new_run_id()}"
-    found = json_records.records(spread(responses, "url")).select("record", "dataset")
+    found = json_records.records(responses).select("record", "dataset")
     with tuning.for_writing(responses.sparkSession):
         found.write.partitionBy("dataset").json(folder)
     # Spark reads an empty partition value back as null.

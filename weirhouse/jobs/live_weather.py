@@ -1,39 +1,98 @@
 """The five-minute weather load, and its repair."""
 
-from pyspark.sql import DataFrame
+import logging
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirhouse import schemas, storage
-from weirhouse.operators.execution import cached, spread
+from weirhouse.functions.sql import wall_time_literal
+from weirhouse.operators.execution import cached
 from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.operators.sequences import Timeline, with_earlier
+from weirhouse.sinks.database import DatabaseTable
 from weirhouse.sinks.incremental import Increment, append_newer
 from weirhouse.sinks.table import Table
-from weirhouse.sources.weather import WeatherService, observation_keys, observations, resolved_locations
+from weirhouse.sources.weather import WeatherService, geocode, observation_keys, observations, read_landed_polls
+
+log = logging.getLogger(__name__)
 
 _RUNS = Timeline(keys=(), time="run_at", block="CAST(run_at AS DATE)")
 
 
+@dataclass(frozen=True)
+class PollRun:
+    """How many distinct postal codes a run had and could not resolve, and how many polls it made and saw fail."""
+
+    postal_codes: int
+    unresolved: int
+    polls: int
+    failed: int
+
+    @property
+    def is_silent(self) -> bool:
+        """Whether the geocoder or the weather service was asked and gave no answer at all."""
+        return 0 < self.postal_codes == self.unresolved or 0 < self.polls == self.failed
+
+    def require_answers(self) -> None:
+        """Fail a silent run, so that whatever schedules it tries again or raises an alarm."""
+        if self.is_silent:
+            raise ConnectionError(f"No location got its weather: {self}")
+
+
 def create_table(target: Table) -> None:
     """Create the raw live weather table, stored by day of extraction, if it is absent."""
     target.create_if_absent(schemas.WEATHER_5MIN, "extracted_on")
 
 
-def ingest(postal_codes: DataFrame, service: WeatherService, target: Table, landing_folder: str) -> Increment:
-    """Resolve each ``zip``, poll its weather, land the answers under a new run id and load them."""
-    polls = service.observe(resolved_locations(postal_codes, service))
-    landed = storage.write_and_read(polls, f"{landing_folder}/run_{storage.new_run_id()}")
-    return load_polls(spread(landed, "poll_id"), target)
+def land_polls(
+    postal_codes: DataFrame, service: WeatherService, folder: str, run_at: datetime | None = None
+) -> PollRun:
+    """Resolve each ``zip`` afresh, poll its weather, and write all polls, failed ones included, into a new folder."""
+    resolving, polling = Observation(), Observation()
+    codes = geocode(postal_codes.select("zip").distinct(), service)
+    codes = codes.observe(resolving, F.expr("count(*) AS postal_codes"), F.expr("count_if(NOT resolved) AS unresolved"))
+    locations = storage.materialize(codes).where("resolved").select("zip", "lat", "lon")
+    polls = service.observe(locations.withColumn("run_at", F.expr(wall_time_literal(run_at))) if run_at else locations)
+    counts = F.expr("count(*) AS polls"), F.expr("count_if(NOT status <=> 200) AS failed")
+    storage.write_and_read(polls.observe(polling, *counts), folder)
+    run = PollRun(**resolving.get, **polling.get)
+    if run.unresolved or run.failed:
+        log.warning("Some locations got no weather: %s", run)
+    return run
+
+
+def ingest(
+    postal_codes: DataFrame, service: WeatherService, target: Table, landing_folder: str
+) -> tuple[PollRun, Increment]:
+    """Land the polls of one run under a new run id and load them. Fails if no location got its weather."""
+    folder = f"{landing_folder}/run_{storage.new_run_id()}"
+    run = land_polls(postal_codes, service, folder)
+    run.require_answers()
+    return run, load_polls(read_landed_polls(target.spark.read, folder), target)
 
 
 def load_polls(polls: DataFrame, target: Table) -> Increment:
     """Append the good polls of any number of runs, with the same outcome as loading them run by run.
 
     A run adds only observations extracted after all that are stored by then, whatever their postal code. So late and
-    tied ones are dropped, and offering a run again adds nothing.
+    tied ones are dropped, and offering a run again adds nothing. Polls behind the mark are not even parsed.
     """
-    with cached(observations(polls)) as keyed:
-        return append_newer(keyed, target, "extracted_at", day_partition="extracted_on", screen=_ahead_of_earlier_runs)
+    create_table(target)
+    with ExitStack() as caches:
+
+        def parse(fresh: DataFrame) -> DataFrame:
+            return _ahead_of_earlier_runs(caches.enter_context(cached(observations(fresh))))
+
+        return append_newer(polls, target, "extracted_at", day_partition="extracted_on", prepare=parse)
+
+
+def load_into_database(polls: DataFrame, target: DatabaseTable) -> Increment:
+    """Append, as one load, the good polls that were extracted after everything in a database's table."""
+    return append_newer(observations(polls), target, "extracted_at")
 
 
 def _ahead_of_earlier_runs(keyed: DataFrame) -> DataFrame:

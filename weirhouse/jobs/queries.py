@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from weirhouse import schemas, storage, tuning
 from weirhouse.functions.sql import wall_time_literal
 from weirhouse.jobs import catalog, csv_load, inbox, live_weather
-from weirhouse.jobs.fetch import fetch
 from weirhouse.jobs.resumable_load import ResumableLoad
-from weirhouse.operators.execution import map_concurrently, spread, union_all
+from weirhouse.operators.execution import map_concurrently, union_all
 from weirhouse.operators.profiling import describe_tables, describe_values
+from weirhouse.sinks.compaction import compact
 from weirhouse.sinks.csv_batches import BATCH_SIZE, write_batches
 from weirhouse.sinks.incremental import append_newer, newer_than
 from weirhouse.sources import json_records, weather
 from weirhouse.sources.csv import CsvFiles
+from weirhouse.sources.fetch import fetch
 from weirhouse.sources.tables import read_table, read_tables
 from weirhouse.sources.uploads import read_uploads, unpack_uploads
 from weirhouse.sources.web import RecordedService
@@ -111,7 +112,7 @@ def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rechunk(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Export all laboratory results as CSV batch files and read them back."""
-    results = spread(read_table(spark, data_dir, "lab_results"), "sample_code")
+    results = read_table(spark, data_dir, "lab_results")
     return write_batches(results, storage.scratch_folder(spark, "export"), batch_size).read()
 
 
@@ -126,7 +127,7 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name and type that each catalogue key would get, to review before a refresh replaces the tables."""
-    responses = spread(read_table(spark, data_dir, "catalog_responses"), "url")
+    responses = read_table(spark, data_dir, "catalog_responses")
     return catalog.infer_fields(json_records.records(responses)).withColumnRenamed("key", "field_name")
 
 
@@ -142,7 +143,7 @@ def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue record, with one row for each field that its dataset has."""
-    return json_records.record_fields(spread(read_table(spark, data_dir, "catalog_responses"), "url"))
+    return json_records.record_fields(read_table(spark, data_dir, "catalog_responses"))
 
 
 def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,20 +178,18 @@ def live_weather_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the poll log twice to a table that holds its earlier half, and return the rows that were new to it."""
+    """Offer the poll log twice to a table that holds its earlier half, and return what the first offer added."""
     polls = read_table(spark, data_dir, "weather_polls")
-    first, last, timed_polls = polls.agg(F.min("run_at"), F.max("run_at"), F.count("extracted_at")).first()
+    first, last = polls.agg(F.min("run_at"), F.max("run_at")).first()
     earlier = polls.where(f"run_at - {wall_time_literal(first)} < {wall_time_literal(last)} - run_at")
     target = Warehouse.scratch(spark).raw("weather_polls")
     target.replace(earlier)
 
     mark = append_newer(polls, target, "extracted_at").mark
-    # A log without any extraction time never gives the target a mark, and would be appended again.
-    if timed_polls:
-        append_newer(polls, target, "extracted_at")
-
     appended = target.read().exceptAll(earlier) if mark is None else newer_than(target.read(), "extracted_at", mark)
-    return appended.selectExpr("poll_id", "zip", "extracted_at", f"{wall_time_literal(mark)} AS high_water_mark")
+    appended = storage.materialize(appended.select("poll_id", "zip", "extracted_at"))
+    append_newer(polls, target, "extracted_at")
+    return appended.selectExpr("*", f"{wall_time_literal(mark)} AS high_water_mark")
 
 
 def ingest_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +206,17 @@ def backfill_late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = weather.read_poll_log(spark, data_dir)
     live_weather.load_polls(polls, target)
     return live_weather.backfill(polls, target).select("_pk", "poll_id", "zip", "extracted_at", "run_at")
+
+
+def compact_landed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the poll log by day in a file per hour, compact all days but the latest, and say where each row lies."""
+    polls = weather.read_poll_log(spark, data_dir)
+    target, tasks = Warehouse.scratch(spark).raw("weather_polls"), max(spark.sparkContext.defaultParallelism, 24)
+    dated = polls.withColumn("run_on", F.expr("date(run_at)"))
+    target.replace(dated.repartitionById(tasks, F.expr("24 * unix_date(run_on) + hour(run_at)")), "run_on")
+
+    current_day = dated.agg(F.max("run_on")).first()[0]
+    if current_day:
+        compact(target, "run_on", current_day)
+    compacted = (F.col("run_on") < F.lit(current_day)).eqNullSafe(True).alias("compacted")
+    return target.read().select(*polls.columns, compacted, F.col("_metadata.file_path").alias("data_file"))

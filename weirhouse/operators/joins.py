@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import settings, storage
+from weirhouse.operators.execution import cached
 
 _MAX_BROADCAST_BYTES = 16 << 20
 
@@ -25,13 +26,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Evaluate a lookup now. If it proves small it is broadcast; otherwise it is stored, and joined like any table.
+    """Evaluate a lookup once. If it proves small it is broadcast; otherwise it is stored and joined like any table.
 
     Spark cannot foresee that an aggregate of a large table will be small, and would shuffle the other side meanwhile.
     """
     spark = lookup.sparkSession
     limit = settings.MAX_BROADCAST_ROWS.get(spark)
-    listed = lookup.limit(limit + 1).toArrow()
-    if listed.num_rows > limit or listed.nbytes > _MAX_BROADCAST_BYTES:
-        return storage.materialize(lookup)
+    with cached(lookup):
+        listed = lookup.limit(limit + 1).toArrow()
+        if listed.num_rows > limit or listed.nbytes > _MAX_BROADCAST_BYTES:
+            return storage.materialize(lookup)
     return F.broadcast(spark.createDataFrame(listed, lookup.schema))

@@ -58,10 +58,13 @@ def middle_of_sorted(values: str) -> str:
     )
 
 
-def middles_by_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group that has a value: its keys and ``middle``. Every group is spread over the whole cluster."""
+def middles_by_slices(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
+    """One row per group that has a value: its keys and ``middle``. Every group is spread over the whole cluster.
+
+    ``weight`` is SQL for how many times a row counts.
+    """
     values = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value"))
-    counts = storage.materialize(values.agg(F.count("*").alias("_rows")))
+    counts = storage.materialize(values.agg(F.expr(f"sum({weight}) AS _rows")))
 
     group = Window.partitionBy(*keys)
     total, through = F.sum("_rows").over(group), F.sum("_rows").over(group.orderBy("_least"))

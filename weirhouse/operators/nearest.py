@@ -1,10 +1,6 @@
 """Exact nearest-place search, however far away the place is."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirhouse import settings, storage
@@ -32,23 +28,17 @@ def with_nearest(rows: DataFrame, places: DataFrame, how: str = "left") -> DataF
     if not listed:
         return rows.selectExpr("*", "double(NULL) AS lat", "double(NULL) AS lon").where(F.lit(how != "inner"))
     if len(listed) <= limit:
-        matched = rows.withColumn("best", _closest_of(np.array(listed))(*_POSITION))
+        matched = rows.withColumn("best", F.explode(F.array(_closest_of(listed))))
     else:
         nearest = _search_grid(rows.select(*_POSITION).distinct(), places, limit)
         matched = join_lookup(rows, nearest, _POSITION, "left")
     return matched.select(*rows.columns, "best.lat", "best.lon")
 
 
-def _closest_of(places: np.ndarray) -> Callable[..., Column]:
-    @F.pandas_udf("lat double, lon double")
-    def closest(latitude: pd.Series, longitude: pd.Series) -> pd.DataFrame:
-        position, distinct = pd.factorize(latitude.to_numpy() + 1j * longitude.to_numpy())
-        lat, lon = distinct.real[:, None], distinct.imag[:, None]
-        across = np.cos(np.radians(lat)) * np.cos(np.radians(places[:, 0]))
-        north, east = np.sin(np.radians(places[:, 0] - lat) / 2), np.sin(np.radians(places[:, 1] - lon) / 2)
-        return pd.DataFrame(places[(north**2 + across * east**2).argmin(axis=1)[position]], columns=["lat", "lon"])
-
-    return closest
+def _closest_of(places: list[Row]) -> Column:
+    listed = ", ".join(f"struct({lat!r}D AS lat, {lon!r}D AS lon)" for lat, lon in places)
+    measured = f"struct({distance_km(*_POSITION, 'place.lat', 'place.lon')} AS distance_km, place.lat, place.lon)"
+    return F.expr(f"array_min(transform(array({listed}), place -> {measured}))")
 
 
 def _search_grid(positions: DataFrame, places: DataFrame, limit: int) -> DataFrame:

@@ -16,12 +16,15 @@ from weirhouse.sources.tables import read_table, table_path
 from weirhouse.sources.weather import observations, read_poll_log
 from weirhouse.warehouse import Warehouse
 
+CALENDAR = "calendar"
+MART_NAMES = (CALENDAR, *marts.MARTS)
+
 
 def register_sources(warehouse: Warehouse, data_dir: str, views: Iterable[str] = staging.MODELS) -> None:
     """Provide the raw tables behind ``views`` from a folder of Parquet tables.
 
-    Most are used where they lie. Live weather is read out of the poll log, and the two residential datasets out of
-    the catalogue's answers.
+    They take the place of whatever those tables held. Most are used where they lie. Live weather is read out of the
+    poll log, and the two residential datasets out of the catalogue's answers.
     """
     spark, sources = warehouse.spark, set(map(staging.source_of, views))
     residential = sorted(sources & {"single_family", "multi_family"})
@@ -42,13 +45,15 @@ def register_sources(warehouse: Warehouse, data_dir: str, views: Iterable[str] =
 
 def rebuild_calendar(warehouse: Warehouse, last_day: date | None = None) -> DataFrame:
     """Replace the mart ``calendar``, through ``last_day`` or else today, and return the stored rows."""
-    table = warehouse.mart("calendar")
+    table = warehouse.mart(CALENDAR)
     table.replace(calendar(warehouse.spark, last_day))
     return table.read()
 
 
-def build_mart(warehouse: Warehouse, name: str, **labels: str) -> DataFrame:
-    """Publish the views that one mart reads, rebuild it and return the stored rows."""
+def build_mart(warehouse: Warehouse, name: str, last_day: date | None = None, **labels: str) -> DataFrame:
+    """Publish the views that one mart reads, rebuild it and return the stored rows. ``last_day`` ends the calendar."""
+    if name == CALENDAR:
+        return rebuild_calendar(warehouse, last_day)
     for view in marts.MARTS[name].views:
         staging.publish(warehouse, view, **labels)
     return marts.rebuild(warehouse, name)
@@ -70,7 +75,7 @@ def build_all(warehouse: Warehouse, last_day: date | None = None) -> DataFrame:
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """One row per published relation: ``layer``, ``relation_name`` and ``row_count``."""
-    published = {"staging": staging.MODELS, "marts": ("calendar", *marts.MARTS)}
+    published = {"staging": staging.MODELS, "marts": MART_NAMES}
     counts = (
         f"SELECT '{layer}' AS layer, '{name}' AS relation_name, count(*) AS row_count "
         f"FROM {warehouse.schema(layer)}.{name}"

@@ -1,20 +1,24 @@
 """The warehouse's models, each built from a folder of raw tables into a scratch warehouse of its own."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse import storage
-from weirhouse.operators.execution import spread
-from weirhouse.plans import build, marts, quality_by_year, staging
+from weirhouse.jobs import live_weather
+from weirhouse.operators.execution import union_all
+from weirhouse.plans import build, marts, quality_by_year, refresh, staging
 from weirhouse.plans.calendar import FIRST_DAY
 from weirhouse.sinks.database import Database, DatabaseTable
+from weirhouse.sources.json_records import json_number, json_string
 from weirhouse.sources.tables import read_table
-from weirhouse.sources.uploads import read_uploads
+from weirhouse.sources.uploads import read_uploads, unpack_uploads
 from weirhouse.warehouse import Warehouse
 
+_COMPRESSED_ABOVE_BYTES = 8 << 10
+
 
 def _warehouse_for(spark: SparkSession, data_dir: str, views: Iterable[str]) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
@@ -40,6 +44,17 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_all(_warehouse_for(spark, data_dir, staging.MODELS), _last_polled_day(spark, data_dir))
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then make the daily run twice: with the waiting uploads, and a day later without any."""
+    warehouse, polled = _warehouse_for(spark, data_dir, staging.MODELS), _last_polled_day(spark, data_dir)
+    build.build_all(warehouse, polled)
+    uploads, folder = read_table(spark, data_dir, "csv_uploads"), warehouse.landing("deliveries")
+    unpack_uploads(uploads.where(F.col("dataset").isin(*refresh.DATASETS)), folder, "dataset", _COMPRESSED_ABOVE_BYTES)
+    day = max(polled, uploads.selectExpr("date(max(uploaded_at))").first()[0] or polled)
+    runs = [refresh.refresh(warehouse, folder, day + timedelta(days=later)) for later in (0, 1)]
+    return union_all(run.select(F.lit(number).alias("refresh_no"), "*") for number, run in enumerate(runs, start=1))
+
+
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar mart, through the day of the latest weather poll."""
     return build.rebuild_calendar(Warehouse.scratch(spark), _last_polled_day(spark, data_dir))
@@ -76,7 +91,7 @@ def refresh_quality_mart_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the water quality mart by year, load the waiting laboratory files and rewrite the years they touch."""
     warehouse = Warehouse.scratch(spark)
     raw, mart = warehouse.raw("lab_results"), warehouse.mart("water_quality_lab_results")
-    raw.replace(spread(read_table(spark, data_dir, "lab_results"), "sample_code"))
+    raw.replace(read_table(spark, data_dir, "lab_results"))
     quality_by_year.rebuild(raw, mart)
     quality_by_year.append_uploads(read_uploads(spark, data_dir, "lab_results"), raw)
     return quality_by_year.refresh(raw, mart)
@@ -102,6 +117,32 @@ def publish_mart_to_database(
     return published.read(split_by="month_date")
 
 
+def live_weather_in_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    schema: str | None = None,
+    table: str = "weather_5min",
+) -> DataFrame:
+    """Load the poll log into a database day by day, offer the last day again, and stage the table from there.
+
+    The defaults are those of ``publish_mart_to_database``.
+    """
+    database, prefix = database or Database.from_environment() or Database.embedded(), f"run_{storage.new_run_id()}_"
+    raw = DatabaseTable(spark, database, schema or f"{prefix}raw", table)
+    polls = read_table(spark, data_dir, "weather_polls")
+    days = sorted(day for (day,) in polls.selectExpr("date(run_at)").dropna().distinct().collect()) or [FIRST_DAY]
+    for day in [*days, days[-1]]:
+        of_day = f"run_at >= TIMESTAMP_NTZ '{day}' AND run_at < TIMESTAMP_NTZ '{day + timedelta(days=1)}'"
+        live_weather.load_into_database(polls.where(of_day), raw)
+
+    staged = staging.publish_from_database(raw, "stg_weather_5min", prefix, split_by="extracted_on")
+    temp_k, condition = json_number("variant_get(main, '$.temp')"), json_string("variant_get(weather, '$[0].main')")
+    return staged.selectExpr(
+        "_pk", "extracted_at_local", "id", "city_name", "dt", f"{temp_k} AS temp_k", f"{condition} AS condition_main"
+    )
+
+
 def stg_weather_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of live observations, with its parsed JSON columns rendered as text."""
     staged = _staged(spark, data_dir, "stg_weather_5min")

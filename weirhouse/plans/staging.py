@@ -10,17 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from weirhouse.functions import casts, times
-from weirhouse.functions.sql import aliased, literal
+from weirhouse.functions.sql import aliased, identifier, literal
 from weirhouse.schemas import STATION_COLUMNS, UTILITY_MEASURES, Columns
+from weirhouse.sinks.database import DatabaseTable
 from weirhouse.warehouse import Warehouse
 
 # The place that weather rows are labelled with unless the caller names another.
 CITY = "Richmond"
 STATE = "Ca"
 
-# An hour with more copies than this is multiplied out by many tasks instead of one.
-_CROWDED_HOUR = 100
-_CROWDED_TASKS = 200
+# The rows of one hour meet their partners in up to this many tasks: one for each bit of a 64-bit mask.
+_LANES = 64
 
 _STATION = {**STATION_COLUMNS, "station_id": "string"}
 _COVERAGE = {"sample_count": "int", "sample_date_min": "timestamp_ntz", "sample_date_max": "timestamp_ntz"}
@@ -34,6 +34,8 @@ class RawRelation:
 
     name: str
     columns: Columns
+    row_number: str = "_metadata.row_index"
+    """SQL for a number that tells rows apart and is the same in every scan."""
 
     def convert(self, column: str, target: str) -> str:
         """SQL for one raw column as the ``target`` type."""
@@ -181,27 +183,34 @@ def weather_hourly_row_for_row(raw: RawRelation, city: str = CITY, state: str =
 def weather_hourly(raw: RawRelation, city: str = CITY, state: str = STATE) -> str:
     """Hourly weather history in which each row appears once with the local time of every row of its place and hour.
 
-    So n rows that share an hour become n squared, and rows without ``dt`` vanish; reports on the mart rely on those
-    counts. An hour's rows are not joined to each other: they are counted, and each is repeated that many times.
+    So n rows that share an hour become n squared, and rows without ``dt`` vanish, though their time must still be
+    readable; reports on the mart rely on those counts. An hour's rows are not joined to each other: the few hours with
+    several rows are counted from narrow columns, and each of their rows is repeated that many times.
     """
     columns = ", ".join(aliased(_hourly_columns(raw, city, state)))
-    # Sorting for the join is fastest when its first key tells most rows apart, hence the hash.
     return f"""
-        WITH timed AS (SELECT *, xxhash64(dt, lat, lon) AS hash FROM {raw.name} WHERE dt IS NOT NULL),
-        partners AS (
-            SELECT hash, dt, lat, lon, {_LOCAL_TIME} AS date_pst, count(*) AS copies
-            FROM timed GROUP BY hash, dt, lat, lon, dt_iso
+        WITH timed AS (SELECT *, int(pmod({raw.row_number}, {_LANES})) AS lane FROM {raw.name}),
+        stamps AS (
+            SELECT dt, lat, lon, dt_iso, count(*) AS copies, bit_or(shiftleft(1L, lane)) AS lanes
+            FROM timed WHERE dt IS NOT NULL GROUP BY dt, lat, lon, dt_iso
+        ),
+        hours AS (
+            SELECT *, sum(copies) OVER same_hour AS hour_rows, bit_or(lanes) OVER same_hour AS hour_lanes
+            FROM stamps WINDOW same_hour AS (PARTITION BY dt, lat, lon)
         ),
-        counted AS (
-            SELECT /*+ MERGE(p) */ t.*, date_pst, copies
-            FROM timed t JOIN partners p ON t.hash = p.hash AND t.dt = p.dt AND t.lat <=> p.lat AND t.lon <=> p.lon
+        partners AS (
+            SELECT dt, lat, lon, {_LOCAL_TIME} AS partner_time, copies,
+                explode(filter(sequence(0, {_LANES - 1}), bit -> bit_get(hour_lanes, bit) = 1)) AS lane
+            FROM hours WHERE hour_rows > 1
         ),
-        balanced AS (
-            SELECT * FROM counted WHERE copies <= {_CROWDED_HOUR}
-            UNION ALL
-            SELECT /*+ REPARTITION({_CROWDED_TASKS}) */ * FROM counted WHERE copies > {_CROWDED_HOUR}
+        paired AS (
+            SELECT t.*, partner_time, copies FROM timed t
+            LEFT JOIN partners p ON t.dt = p.dt AND t.lane = p.lane AND t.lat <=> p.lat AND t.lon <=> p.lon
         ),
-        typed AS (SELECT {columns}, date_pst, copies FROM balanced)
+        typed AS (
+            SELECT {columns}, IF(copies IS NULL, {_LOCAL_TIME}, partner_time) AS date_pst, nvl(copies, 1) AS copies
+            FROM paired WHERE dt IS NOT NULL OR (dt_iso IS NOT NULL AND {_UTC_TIME} IS NULL)
+        )
         SELECT * EXCEPT (copies, copy) FROM typed LATERAL VIEW explode(array_repeat(true, int(copies))) AS copy
     """
 
@@ -257,3 +266,17 @@ def publish(warehouse: Warehouse, view: str, **labels: str) -> DataFrame:
     table = warehouse.raw(source)
     warehouse.publish_view(view, model(RawRelation(table.name, table.columns()), **labels))
     return warehouse.staged(view)
+
+
+def publish_from_database(
+    source: DatabaseTable, view: str, prefix: str = "", split_by: str | None = None, **labels: str
+) -> DataFrame:
+    """Publish a staging view, named ``prefix + view``, over a raw table that lies in a database, and return its rows.
+
+    The view lasts for the session. Storing it would put the database's credentials into the catalog.
+    """
+    rows, raw, staged = source.read(split_by), identifier(f"{prefix}{view}_source"), identifier(prefix + view)
+    rows.createOrReplaceTempView(raw)
+    query = ALL_MODELS[view][1](RawRelation(raw, dict(rows.dtypes), row_number="xxhash64(*)"), **labels)
+    source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staged} AS {query}")
+    return source.spark.table(staged)

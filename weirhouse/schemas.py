@@ -114,6 +114,16 @@ WEATHER_5MIN: Columns = {
     "extracted_on": "date",
 }
 
+WEATHER_RESPONSES: Columns = {
+    "response_id": "bigint",
+    "tick_at": "timestamp_ntz",
+    "lat": "double",
+    "lon": "double",
+    "status": "int",
+    "received_at": "timestamp_ntz",
+    "body": "string",
+}
+
 POSTAL_LOOKUPS: Columns = {"zip": "string", "status": "int", "body": "string"}
 
 SECTOR_FEED_NAMED: Columns = {
@@ -183,6 +193,7 @@ RAW_TABLES: dict[str, Columns] = {
     "field_results": FIELD_RESULTS,
     "weather_history": WEATHER_HISTORY,
     "weather_polls": WEATHER_POLLS,
+    "weather_responses": WEATHER_RESPONSES,
     "postal_lookups": POSTAL_LOOKUPS,
     "sector_feed_named": SECTOR_FEED_NAMED,
     "sector_feed_dated": SECTOR_FEED_DATED,

@@ -30,7 +30,7 @@ class FetchRun:
 
     def failures(self) -> DataFrame:
         """The requests that failed on every attempt."""
-        return self.outcomes.where("NOT ok").drop("body")
+        return self.outcomes.where("NOT ok").drop("body", "extracted_at")
 
 
 def fetch(requests: DataFrame, service: Service, landing_folder: str, attempts: int = 2) -> FetchRun:
@@ -44,13 +44,8 @@ def fetch(requests: DataFrame, service: Service, landing_folder: str, attempts:
     pending, outcomes = requests.distinct(), []
     for attempt in range(1, attempts + 1):
         ok = F.col("status").eqNullSafe(200)
-        answers = service.answer(pending, attempt).select(
-            *requests.columns,
-            F.lit(attempt).alias("attempts"),
-            "status",
-            ok.alias("ok"),
-            F.when(ok, F.col("body")).alias("body"),
-        )
+        answers = service.answer(pending.withColumn("attempts", F.lit(attempt)), attempt)
+        answers = answers.withColumns({"ok": ok, "body": F.when(ok, F.col("body"))})
         landed = storage.write_and_read(answers, f"{folder}/attempt_{attempt}")
         outcomes.append(landed if attempt == attempts else landed.where("ok"))
         pending = landed.where("NOT ok").select(*requests.columns)

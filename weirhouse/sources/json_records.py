@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.text import STRICT_JSON, is_json
 from weirhouse.operators.execution import with_parsed
 from weirhouse.operators.joins import broadcast_if_small, join_lookup
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
-
 
 def with_document(answers: DataFrame, shape: str, wanted: str = "status = 200") -> DataFrame:
     """Add ``document``: the ``body`` read as the Spark type ``shape``, for the rows that are ``wanted``.
@@ -18,8 +17,8 @@ def with_document(answers: DataFrame, shape: str, wanted: str = "status = 200")
     # Spark stops reading after the first value and tries to carry on after errors. The envelope exposes trailing
     # text, and the rare body that did not fit is parsed again to tell a mistyped field from broken syntax.
     envelope = """concat('{"items":[', body, ',null]}')"""
-    parsed = f"from_json(IF({wanted}, {envelope}, NULL), 'items array<{shape}>, misfit string', {_STRICT})"
-    complete = "size(parsed.items) = 2 AND (parsed.misfit IS NULL OR try_parse_json(parsed.misfit) IS NOT NULL)"
+    parsed = f"from_json(IF({wanted}, {envelope}, NULL), 'items array<{shape}>, misfit string', {STRICT_JSON})"
+    complete = f"size(parsed.items) = 2 AND (parsed.misfit IS NULL OR {is_json('body')})"
     return with_parsed(answers, parsed=parsed).selectExpr(
         "* EXCEPT (parsed)", f"IF({complete}, get(parsed.items, 0), NULL) AS document"
     )
@@ -30,6 +29,11 @@ def json_string(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
+def json_number(variant: str) -> str:
+    """SQL for the value of a field declared as ``variant``; null unless the field is a JSON number."""
+    return f"IF(schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({variant} AS DOUBLE), NULL)"
+
+
 def records(responses: DataFrame) -> DataFrame:
     """One row per object in each status-200 ``body`` that is a JSON array of objects.
 

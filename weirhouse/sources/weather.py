@@ -3,27 +3,33 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from weirhouse import storage
 from weirhouse.functions.keys import observation_key
-from weirhouse.functions.sql import aliased, ddl
+from weirhouse.functions.sql import aliased, ddl, literal, wall_time_literal
 from weirhouse.functions.times import utc_from_epoch
-from weirhouse.operators.execution import spread
+from weirhouse.operators.execution import with_parsed
 from weirhouse.operators.joins import broadcast_if_small, join_lookup
 from weirhouse.schemas import WEATHER_POLLS
+from weirhouse.sources.fetch import fetch
 from weirhouse.sources.json_records import json_string, with_document
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.web import HttpService
 
 TIMEOUT_SECONDS = 5
+ATTEMPTS = 2
 KEY_VARIABLE = "WEIRHOUSE_WEATHER_KEY"
 
 # The parts of a document that are stored as JSON text, each with the character that it must open with.
 NESTED_PARTS = {"coord": "{", "weather": "[", "main": "{", "wind": "{", "clouds": "{", "sys": "{"}
 
+# A JSON string that opens with a bracket, whose text could be mistaken for such a part.
+_BRACKET_IN_STRING = literal(r'"(?:[\[{]|\\u00[57][bB])')
+
+_POLL_ID = "xxhash64(zip, run_at)"
 _OBSERVATION_KEY = f"{observation_key('document.id', 'extracted_at')} AS _pk"
 
 
@@ -56,6 +62,30 @@ class RecordedWeather:
         return join_lookup(self.weather_polls, broadcast_if_small(locations), ["zip"])
 
 
+@dataclass(frozen=True)
+class RecordedResponses:
+    """Replays the geocoder's answers, and the weather service's responses by position and tick."""
+
+    postal_lookups: DataFrame
+    responses: DataFrame
+
+    def geocode(self, postal_codes: DataFrame) -> DataFrame:
+        """Look each code up; one that was never recorded gets no answer."""
+        return postal_codes.join(self.postal_lookups, "zip", "left")
+
+    def observe(self, locations: DataFrame) -> DataFrame:
+        """Answer each location at its ``run_at``, retrying as the live client does. What was not recorded times out."""
+        request = ["run_at", "lat", "lon"]
+        recorded = self.responses.withColumnsRenamed({"tick_at": "run_at", "received_at": "extracted_at"})
+        in_order = Window.partitionBy(*request).orderBy("response_id")
+        made = recorded.withColumn("attempt", F.row_number().over(in_order)).where(f"attempt <= {ATTEMPTS}")
+        first_success = F.expr("IF(status = 200, attempt, NULL)").asc_nulls_last()
+        preferred = Window.partitionBy(*request).orderBy(first_success, F.desc("attempt"))
+        final = made.withColumn("choice", F.row_number().over(preferred)).where("choice = 1")
+        answered = locations.join(final.select(*request, "status", "extracted_at", "body"), request, "left")
+        return answered.withColumn("poll_id", F.expr(_POLL_ID))
+
+
 @dataclass(frozen=True)
 class LiveWeather:
     """Asks a real service. ``geocoder_url`` holds ``{zip}``, and ``weather_url`` holds ``{lat}`` and ``{lon}``."""
@@ -65,19 +95,22 @@ class LiveWeather:
     http: HttpService = HttpService(timeout=TIMEOUT_SECONDS, key_variable=KEY_VARIABLE)
 
     def geocode(self, postal_codes: DataFrame) -> DataFrame:
-        """Ask once per code. The answers are written out, so reading them again asks nothing."""
+        """Ask for each code."""
         requests = postal_codes.withColumn("url", _fill(self.geocoder_url, zip=F.col("zip")))
-        return storage.materialize(self.http.answer(requests).drop("url", "extracted_at"))
+        return self._ask(requests).drop("extracted_at")
 
     def observe(self, locations: DataFrame) -> DataFrame:
-        """Poll each location once. The run is the locations' ``run_at`` if they have one, else the present time."""
+        """Poll each location. The run is the locations' ``run_at`` if they have one, else the present time."""
         if "run_at" not in locations.columns:
-            locations = locations.withColumn("run_at", F.expr(utc_from_epoch("unix_seconds(current_timestamp())")))
+            locations = locations.withColumn("run_at", F.expr(wall_time_literal(self.http.clock())))
         degrees = {axis: F.col(axis).cast("decimal(9, 6)") for axis in ("lat", "lon")}
-        requests = locations.withColumns(
-            {"poll_id": F.xxhash64("zip", "run_at"), "url": _fill(self.weather_url, **degrees)}
-        )
-        return self.http.answer(requests).drop("url")
+        requests = locations.withColumn("url", _fill(self.weather_url, **degrees))
+        return self._ask(requests).withColumn("poll_id", F.expr(_POLL_ID))
+
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        """Retry the requests that fail. The answers are written out, so reading them again asks nothing."""
+        folder = storage.scratch_folder(requests.sparkSession, "answers")
+        return fetch(requests, self.http, folder, ATTEMPTS).outcomes.drop("url", "attempts", "ok")
 
 
 def _fill(template: str, **values: Column) -> Column:
@@ -102,14 +135,9 @@ def geocode(postal_codes: DataFrame, service: WeatherService) -> DataFrame:
     )
 
 
-def resolved_locations(postal_codes: DataFrame, service: WeatherService) -> DataFrame:
-    """The ``zip``, ``lat`` and ``lon`` of each distinct code that the geocoder resolves."""
-    return geocode(postal_codes.select("zip").distinct(), service).where("resolved").select("zip", "lat", "lon")
-
-
 def read_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the log of polls for a job that parses every body."""
-    return spread(read_table(spark, data_dir, "weather_polls"), "poll_id")
+    """Scan the log of polls."""
+    return read_table(spark, data_dir, "weather_polls")
 
 
 def read_landed_polls(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -133,6 +161,11 @@ def good_polls(polls: DataFrame, *fields: str) -> DataFrame:
     return parse_polls(polls.where("status = 200 AND extracted_at IS NOT NULL"), *fields).where("good").drop("good")
 
 
+def sky_condition(entry: str) -> str:
+    """SQL for the ``id`` and ``main`` of one entry of a ``weather array<string>``, whatever the others are."""
+    return f"from_json({entry}, 'id int, main variant')"
+
+
 def flattened(polls: DataFrame) -> DataFrame:
     """Good polls as flat typed columns, one row per reported sky condition, numbered from 1.
 
@@ -146,9 +179,10 @@ def flattened(polls: DataFrame) -> DataFrame:
         "wind struct<speed double, gust double>",
         "rain struct<`1h` double>",
         "clouds struct<`all` int>",
-        "weather array<struct<id int, main variant>>",
+        "weather array<string>",
     )
-    return good.selectExpr("*", "posexplode_outer(document.weather) AS (index, condition)").selectExpr(
+    entries = good.selectExpr("*", "posexplode_outer(document.weather) AS (index, entry)")
+    return with_parsed(entries, condition=sky_condition("entry")).selectExpr(
         "poll_id",
         "coalesce(index + 1, 0) AS condition_no",
         "zip",
@@ -175,10 +209,13 @@ def observation_keys(polls: DataFrame) -> DataFrame:
 def observations(polls: DataFrame) -> DataFrame:
     """Good polls as keyed rows of the raw live weather table: one column per known top-level key of the document."""
     scalars = ("dt bigint", "name variant", "timezone bigint", "base variant", "visibility double", "cod int")
+    types = ddl({part: "array<string>" if first == "[" else "struct<_: int>" for part, first in NESTED_PARTS.items()})
+    polls = with_parsed(polls, typed=f"IF(body RLIKE {_BRACKET_IN_STRING}, from_json(body, {literal(types)}), NULL)")
     good = good_polls(polls, *scalars, *(f"{part} string" for part in NESTED_PARTS))
     position = {axis: axis if axis in polls.columns else "double(NULL)" for axis in ("lat", "lon")}
     nested = {
-        part: f"IF(startswith(document.{part}, '{opening}'), document.{part}, NULL)"
+        part: f"IF(document.{part} LIKE '{opening}%' AND (typed IS NULL OR typed.{part} IS NOT NULL), "
+        f"document.{part}, NULL)"
         for part, opening in NESTED_PARTS.items()
     }
     return good.selectExpr(

@@ -1,75 +1,62 @@
 """Detecting the stretches in which a postal code delivered no usable weather."""
 
-from collections import Counter
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weirhouse import tuning
+from weirhouse.functions.sql import wall_time_literal
+from weirhouse.operators.execution import cached
 from weirhouse.sinks.table import Table
 from weirhouse.sources.weather import parse_polls
 from weirhouse.streaming.schedule import Schedule
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECONDS_PER_MINUTE = 60_000_000
+_OUTAGE = {"zip": "string", "last_up": "timestamp_ntz", "next_up": "timestamp_ntz", "failed_polls": "bigint"}
+_OPEN = {"zip": "string", "last_up": "timestamp_ntz", "seen_through": "timestamp_ntz", "failed_polls": "bigint"}
 
 
-def outages(polls: DataFrame, longest_silence_minutes: int = 15) -> DataFrame:
-    """A stream with a row for every two consecutive good runs of a ``zip`` that lie too far apart.
+def stretches(polls: DataFrame, open_before: DataFrame) -> DataFrame:
+    """One row from each good run of a ``zip`` (``last_up``) to its ``next_up``, with the ``failed_polls`` between.
 
-    The row appears when the outage ends, with ``last_up``, ``next_up`` and the ``failed_polls`` between them. Polls
-    must arrive in the order of their runs, and a run must arrive whole. The state is two numbers per postal code.
+    A code's last stretch is open: it has no ``next_up``, and is known up to the run ``seen_through``. ``open_before``
+    are those of earlier polls. They are continued, and runs that they cover already are ignored.
     """
-    outcomes = parse_polls(polls).selectExpr("zip", f"(run_at - {_EPOCH}) DIV INTERVAL 1 MICROSECOND AS run", "good")
-    # Counting within each task first keeps a postal code with a flood of deliveries from flooding one task.
-    counted = outcomes.mapInPandas(_count_alike, "zip string, run bigint, good boolean, polls bigint")
-    found = counted.groupBy("zip").applyInPandasWithState(
-        partial(_follow, longest_silence_minutes * _MICROSECONDS_PER_MINUTE),
-        outputStructType="zip string, last_up bigint, next_up bigint, failed_polls bigint",
-        stateStructType="last_up bigint, failed_since bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    runs = (
+        parse_polls(polls.where("zip IS NOT NULL AND run_at IS NOT NULL"))
+        .groupBy("zip", F.col("run_at").alias("seen_through"))
+        .agg(F.expr("max(IF(good, run_at, NULL)) AS last_up"), F.expr("IF(bool_or(good), 0, count(*)) AS failed_polls"))
+    )
+    carried = open_before.withColumn("covered", F.col("seen_through"))
+    code = Window.partitionBy("zip")
+    return (
+        carried.unionByName(runs, allowMissingColumns=True)
+        .withColumn("horizon", F.max("covered").over(code))
+        .where("covered IS NOT NULL OR horizon IS NULL OR seen_through > horizon")
+        .withColumn("last_up", F.max("last_up").over(code.orderBy("seen_through")))
+        .where("last_up IS NOT NULL")
+        .groupBy("zip", "last_up")
+        .agg(F.max("seen_through").alias("seen_through"), F.sum("failed_polls").alias("failed_polls"))
+        .withColumn("next_up", F.lead("last_up").over(code.orderBy("last_up")))
     )
-    times = (f"timestampadd(MICROSECOND, {name}, {_EPOCH}) AS {name}" for name in ("last_up", "next_up"))
-    return found.selectExpr("zip", *times, "failed_polls")
-
-
-def start_outage_log(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
-    """Append each of the ``outages`` to the target exactly once."""
-    with tuning.for_stream_state(polls.sparkSession):
-        return target.append_stream(schedule.writer(outages(polls)))
-
-
-def _count_alike(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield frame.value_counts().reset_index(name="polls")
-
 
-def _follow(
-    longest_silence: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    polls, up = Counter(), set()
-    for frame in frames:
-        for run, good, count in zip(frame["run"], frame["good"], frame["polls"]):
-            polls[run] += count
-            if good:
-                up.add(run)
 
-    last_up, failed = state.getOption or (None, 0)
-    ended = []
-    for run in sorted(polls):
-        if run not in up:
-            failed += polls[run]
-            continue
-        if last_up is not None and run - last_up > longest_silence:
-            ended.append((*key, last_up, run, failed))
-        last_up, failed = run, 0
+def start_outage_log(
+    polls: DataFrame, target: Table, schedule: Schedule, longest_silence_minutes: int = 15
+) -> StreamingQuery:
+    """Append each stretch that is longer than ``longest_silence_minutes`` to the target once, when it ends.
 
-    if last_up is not None:
-        state.update((last_up, failed))
-    if ended:
-        yield pd.DataFrame(ended, columns=["zip", "last_up", "next_up", "failed_polls"])
+    Polls must arrive in the order of their runs, and a run must arrive whole. The open stretches, one per postal code,
+    are kept in the table ``<target>_open``. It is replaced last, so a batch that comes again finds what it left out.
+    """
+    still_open, is_outage = target.companion("open"), f"next_up - last_up > INTERVAL {longest_silence_minutes} MINUTES"
+
+    def follow(batch: DataFrame, _: int) -> None:
+        with cached(stretches(batch, still_open.read()).where(f"next_up IS NULL OR {is_outage}")) as found:
+            if earliest := found.agg(F.min("next_up")).first()[0]:
+                logged = target.read().where(f"next_up >= {wall_time_literal(earliest)}")
+                target.append(found.where(is_outage).select(*_OUTAGE).join(logged, ["zip", "last_up"], "left_anti"))
+            still_open.replace(found.where("next_up IS NULL").select(*_OPEN))
+        still_open.discard_own_superseded()
+
+    target.create_if_absent(_OUTAGE)
+    still_open.create_if_absent(_OPEN)
+    return schedule.writer(polls).foreachBatch(follow).start()

@@ -1,46 +1,51 @@
-"""Polling the weather service, as a streaming source."""
+"""Polling the weather service on a stream of ticks."""
 
-from datetime import UTC, datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse import tuning
-from weirhouse.functions.times import utc_from_epoch
-from weirhouse.sources.weather import LiveWeather
+from weirhouse import storage
+from weirhouse.jobs.live_weather import land_polls
+from weirhouse.sources.weather import WeatherService
+from weirhouse.sources.web import utc_now
 from weirhouse.streaming.schedule import POLL_SECONDS, Schedule
 
-# Locations are hashed into this many shards, and a tick has one row for each, so the two meet in an equi-join.
-_SHARDS = 1_024
 
-
-def read_ticks(spark: SparkSession, seconds: int = POLL_SECONDS, now: datetime | None = None) -> DataFrame:
-    """A stream with one ``run_at`` for each interval in which it runs. ``now``, in UTC, replaces the real clock.
-
-    Every batch brings one row, however long ago the last batch was. The intervals seen are the stream's state, so a
-    restart within one of them gives no second tick.
-    """
-    clock = "unix_seconds(current_timestamp())" if now is None else int(now.replace(tzinfo=UTC).timestamp())
-    batches = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return batches.selectExpr(f"{utc_from_epoch(f'{clock} DIV {seconds} * {seconds}')} AS run_at").dropDuplicates()
-
-
-def poll_stream(ticks: DataFrame, locations: DataFrame, service: LiveWeather) -> DataFrame:
-    """A stream with one poll per tick and location, failed ones included. The requests are made by executors."""
-    shards = ticks.selectExpr("run_at", f"explode(sequence(0, {_SHARDS - 1})) AS shard")
-    sharded = locations.withColumn("shard", F.pmod(F.hash("zip"), F.lit(_SHARDS)))
-    return service.observe(shards.join(sharded, "shard").drop("shard"))
+def interval_start(moment: datetime, seconds: int = POLL_SECONDS) -> datetime:
+    """The start of the polling interval that a moment lies in."""
+    return moment - (moment - datetime(1970, 1, 1)) % timedelta(seconds=seconds)
 
 
 def start_polling(
-    locations: DataFrame, service: LiveWeather, landing_folder: str, schedule: Schedule, now: datetime | None = None
+    postal_codes: DataFrame,
+    service: WeatherService,
+    landing_folder: str,
+    schedule: Schedule,
+    clock: Callable[[], datetime] = utc_now,
+    require_answers: bool = True,
 ) -> StreamingQuery:
-    """Poll every location once per interval and land the answers, each with its extraction time.
+    """Once per interval, resolve every ``zip``, poll its weather, and land the answers with their extraction times.
 
-    The service knows only the present weather, so intervals missed while the job was down are never made up for. The
-    file sink reveals all files of a run at once, so streams that read the folder never see half a run.
+    The service knows only the present weather. So a tick reads the ``clock`` when it is carried out, and neither the
+    intervals missed while the job was down nor one that it crashed in are made up for. A run is written under a hidden
+    name and then renamed, so readers never see half of it, and an interval that has its folder is not polled again.
+    With ``require_answers``, a run in which no location got its weather is landed and then fails the stream.
     """
-    ticks = read_ticks(locations.sparkSession, schedule.seconds or POLL_SECONDS, now)
-    with tuning.for_stream_state(locations.sparkSession):
-        return schedule.writer(poll_stream(ticks, locations, service)).start(landing_folder, format="parquet")
+    spark = postal_codes.sparkSession
+    landing_folder = storage.make_folder(spark, landing_folder)
+
+    def poll(tick: DataFrame, batch_id: int) -> None:
+        run_at = interval_start(clock(), schedule.seconds or POLL_SECONDS)
+        landed = f"{landing_folder}/run_{run_at:%Y%m%d%H%M%S}"
+        if tick.isEmpty() or storage.exists(spark, landed):
+            return
+        unfinished = f"{landing_folder}/_unfinished_{storage.new_run_id()}"
+        run = land_polls(postal_codes, service, unfinished, run_at)
+        storage.move(spark, unfinished, landed)
+        if require_answers:
+            run.require_answers()
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return schedule.writer(ticks).foreachBatch(poll).start()

@@ -1,16 +1,18 @@
 """The stream jobs, each replayed over a folder of raw tables in several batches, with a restart between them."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.operators.execution import spread
+from weirhouse import storage
+from weirhouse.functions.sql import wall_time_literal
 from weirhouse.sinks.table import Table
-from weirhouse.sources.tables import read_table
+from weirhouse.sources.tables import read_table, read_tables
 from weirhouse.sources.uploads import read_uploads
-from weirhouse.sources.weather import read_landed_polls
-from weirhouse.streaming import laboratory, outages, replay, weather
+from weirhouse.sources.weather import RecordedResponses, read_landed_polls
+from weirhouse.streaming import laboratory, outages, polling, replay, weather
 from weirhouse.streaming.schedule import Schedule
 from weirhouse.warehouse import Warehouse
 
@@ -24,10 +26,26 @@ def _replay_polls(spark: SparkSession, data_dir: str, job: PollJob, layer: str,
     def start(folder: str, schedule: Schedule) -> StreamingQuery:
         return job(read_landed_polls(spark.readStream, folder), target, schedule)
 
-    replay.replay_rows(warehouse, spread(polls, "poll_id"), replay.by_time(polls, "run_at"), start)
+    replay.replay_rows(warehouse, polls, replay.by_time(polls, "run_at"), start)
     return target.read()
 
 
+def poll_weather_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll every resolved postal code at each tick of the service's recording, and return the landed answers."""
+    warehouse = Warehouse.scratch(spark)
+    lookups, responses = read_tables(spark, data_dir, "postal_lookups", "weather_responses")
+    landing = storage.make_folder(spark, warehouse.landing("weather"))
+    schedule = Schedule(warehouse.checkpoint("polling"), seconds=None)
+
+    def poll_at(tick: datetime) -> StreamingQuery:
+        service = RecordedResponses(lookups, responses.where(f"tick_at = {wall_time_literal(tick)}"))
+        return polling.start_polling(lookups, service, landing, schedule, lambda: tick, require_answers=False)
+
+    for (tick,) in sorted(responses.select("tick_at").dropna().distinct().collect()):
+        poll_at(tick).awaitTermination()
+    return read_landed_polls(spark.read, landing)
+
+
 def stream_live_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that the five-minute load stores when it runs as a stream."""
     stored = _replay_polls(spark, data_dir, weather.start_live_load, "raw", "weather_5min")

@@ -34,6 +34,7 @@ class RunningTotals:
     def add(self, partials: DataFrame, batch_id: int) -> None:
         """Merge one batch's own aggregates, which have the keys and the combined columns, into the table."""
         partials = self._stamped(partials, batch_id)
+        self.target.discard_own_superseded()
         if self.partition_by is None:
             self.target.replace(self._merged(self.target.read(), partials, batch_id))
             return

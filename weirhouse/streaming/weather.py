@@ -12,7 +12,7 @@ from weirhouse.functions.times import utc_from_epoch
 from weirhouse.jobs import live_weather
 from weirhouse.sinks.table import Table
 from weirhouse.sources.json_records import json_string
-from weirhouse.sources.weather import good_polls
+from weirhouse.sources.weather import good_polls, sky_condition
 from weirhouse.streaming.schedule import Schedule
 from weirhouse.streaming.totals import RunningTotals
 
@@ -99,7 +99,8 @@ def start_hourly_rollup(polls: DataFrame, target: Table, schedule: Schedule) ->
 
 def start_current_conditions(polls: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
     """Keep one row per postal code with its newest observation. An older one that comes late changes nothing."""
-    fields = ("name variant", "main struct<temp double, humidity int>", "weather array<struct<main variant>>")
+    fields = ("name variant", "main struct<temp double, humidity int>", "weather array<string>")
+    first_condition = f"{sky_condition('get(document.weather, 0)')}.main"
     conditions = _observed(polls, *fields).selectExpr(
         "zip",
         "observed_at",
@@ -108,12 +109,13 @@ def start_current_conditions(polls: DataFrame, target: Table, schedule: Schedule
         f"{json_string('document.name')} AS city_name",
         "document.main.temp AS temp_k",
         "document.main.humidity",
-        f"{json_string('get(document.weather, 0).main')} AS condition_main",
+        f"{json_string(first_condition)} AS condition_main",
     )
 
     def keep_newest(batch: DataFrame, _: int) -> None:
         newest = F.max(F.struct(*batch.columns[1:])).alias("newest")
         target.replace(batch.unionByName(target.read()).groupBy("zip").agg(newest).select("zip", "newest.*"))
+        target.discard_own_superseded()
 
     target.create_if_absent(dict(conditions.dtypes))
     return schedule.writer(conditions).foreachBatch(keep_newest).start()

@@ -63,11 +63,6 @@ def for_caching(spark: SparkSession) -> AbstractContextManager:
     return default_options(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"})
 
 
-def for_stream_state(spark: SparkSession) -> AbstractContextManager:
-    """For starting a stream with state. Its first start fixes the number of state stores for good: one per core."""
-    return default_options(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
-
-
 def for_names_from_data(spark: SparkSession) -> AbstractContextManager:
     """For writing and reading tables whose columns are named by the data, and so may differ only in case."""
     return default_options(spark, {"spark.sql.caseSensitive": "true"})
