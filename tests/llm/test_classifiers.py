@@ -76,14 +76,17 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     examples = [(f"{prose(seed, 4)} {insults[seed % 3]} {prose(-seed, 3)}.", 1) for seed in range(1, 121)]
     examples += [(f"{prose(seed, 8)}.", 0) for seed in range(200, 500)]
     model = ToxicityModel.fit(*labelled(spark, examples))
-    toxic = ["DIMWIT!", "ba d.i.m.w.i.t ko", "ba n i t w i t ko", "ba dimxwit", "blocckhead", f"{prose(1, 20_000)} nitwit"]
-    clean = ["", "ba block ko", "a dim light", prose(1, 20_000)]
+    toxic = ["DIMWIT!", "ba d.i.m.w.i.t ko", "ba n i t w i t ko", "ba dimxwit", "blocckhead"]
+    toxic.append(f"{prose(1, 20_000)} nitwit")
+    clean = ["", "ba block ko", "a dim light", "ko" * 500_000, prose(1, 20_000)]
     scores = corpus(spark, list(enumerate(toxic + clean))).select("text", model.score()).collect()
     assert {text for text, score in scores if score >= 0.5} == set(toxic)
 
 
 @pytest.mark.parametrize("model", [QualityModel, ToxicityModel])
-@pytest.mark.parametrize("examples", [[], [("a", 0), ("b", 0)], [(None, 1), ("", 0), ("x", None)], [("a b", 1), ("c", 0)]])
+@pytest.mark.parametrize(
+    "examples", [[], [("a", 0), ("b", 0)], [(None, 1), ("", 0), ("x", None)], [("a b", 1), ("c", 0)]]
+)
 def test_every_odd_row_gets_a_score_from_any_labels(spark, model, examples):
     score = model.fit(*labelled(spark, examples)).score()
     scores = [value for (value,) in corpus(spark, odd_rows()).select(score).collect()]

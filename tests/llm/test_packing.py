@@ -19,6 +19,8 @@ from weirhouse.llm.genetic import Island
 from weirhouse.llm.packing import Evolution, cut_pieces, pack, sequences
 from weirhouse.llm.vocabularies import text_encoder, tokenizer_file
 
+DELICATE = [" ", "\n", "'s", "ing", "<|endoftext|>", "\xa0", "\x85", "\x1c"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_path():
@@ -56,7 +58,7 @@ def filled_lengths(packed, capacity: int = 2048) -> list[int]:
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from([" ", "\n", "'s", "ing", "<|endoftext|>", "\xa0", "\x85", "\x1c"]) | st.characters(max_codepoint=0x600)))
+@given(st.lists(st.sampled_from(DELICATE) | st.characters(max_codepoint=0x600)))
 def test_both_tokenizer_libraries_give_the_same_ids(encode, encode_quickly, parts):
     assert encode_quickly(pa.array(["".join(parts)]))[0].tolist() == encode("".join(parts))
 

@@ -43,3 +43,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, docs, tmp_path, monkeyp
     assert changed.text == f"{prose(62, 40)} [REDACTED]" and changed.n_chars == len(changed.text)
     assert set(inputs["packing"]) <= set(inputs["mixing"]) and max(ids["packing"].values()) == 2
     assert bag(packed.where("piece = 0").select("doc_id")) == bag((row.doc_id,) for row in inputs["packing"])
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_passes_an_empty_table_on(spark, docs, tmp_path, name, stage):
+    result = stage(spark, docs.limit(0), str(tmp_path))
+    assert result.isEmpty() and (result.dtypes == docs.dtypes or name == "packing")

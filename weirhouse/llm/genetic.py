@@ -42,7 +42,7 @@ class Island:
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject the donor's fullest bins among those that hold items which the receiver packs loosely.
 
-        The receiver's bins that now hold a duplicate are removed, as is its emptiest, and their other items best-fitted.
+        The receiver's emptiest bin and those that now hold a duplicate are removed, and their other items best-fitted.
         """
         loads, donor_loads = self._loads(receiver), self._loads(donor)
         looseness = (self.capacity - loads) * self.random.random(len(loads))

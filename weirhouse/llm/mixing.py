@@ -49,9 +49,9 @@ class Mixture:
 def allocate(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Decide how many copies the mix takes of each document, given its ``source``.
 
-    Returns, for each input row, ``doc_id``, ``source``, its ``size`` in words, ``source_size``, the source's ``target``,
-    the ``probability`` of one more than the certain copies, and ``copies``. Sized in words, a source misses its
-    target by at most half a document. Draws depend on the id, text and seed alone, so reruns agree.
+    Returns, for each input row, ``doc_id``, ``source``, its ``size`` in words, ``source_size``, the source's
+    ``target``, the ``probability`` of one more than the certain copies, and ``copies``. Sized in words, a source misses
+    its target by at most half a document. Draws depend on the id, text and seed alone, so reruns agree.
 
     A null text is empty, and a text without words gets only the certain copies. A null source is one more source. Ids
     may be null or repeat. Rows equal in id, text and source tie, and are taken or left like one larger document.
@@ -150,7 +150,8 @@ def _cutoffs(ranked: DataFrame, mixture: Mixture) -> DataFrame:
     """
     cost = F.col("rows") * (1 if mixture.count_documents else F.col("size"))
     quantile = "1 - (source_size - rest) / (source_size - rest + rank * rest)"
-    binned = ranked.where("rank IS NOT NULL").withColumns({"cost": cost, "bin": F.expr(f"floor(({quantile}) * sqrt(units))")})
+    rank_bin = F.floor(F.expr(quantile) * F.sqrt("units"))
+    binned = ranked.where("rank IS NOT NULL").withColumns({"cost": cost, "bin": rank_bin})
     expected = (F.col("cost") * F.col("probability")).cast("decimal(28, 9)")
     bins = binned.groupBy("source", "bin").agg(F.sum("cost").alias("total"), F.sum(expected).alias("expected"))
     source = Window.partitionBy("source")

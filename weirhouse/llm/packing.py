@@ -79,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, evolution: Evolution = Evoluti
             evolved = store(dealt.mapInArrow(breed, "region long, island int, population array<array<int>>"))
             peopled = islands.join(_after_migration(evolved, evolution.islands), ["region", "island"])
 
-        best = evolved.groupBy("region").agg(F.expr("min_by(population[0], (array_max(population[0]), island)) AS best"))
+        fewest_bins = F.expr("min_by(population[0], struct(array_max(population[0]), island))")
+        best = evolved.groupBy("region").agg(fewest_bins.alias("best"))
         places = regions.join(best, "region").mapInArrow(_places, "item long, sequence_id long, offset long")
         placed = items.join(storage.materialize(places), "item", "left")
     # A full piece is in no region, and has a sequence to itself.

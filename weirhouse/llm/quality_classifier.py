@@ -111,7 +111,7 @@ def _indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kinds += [ngrams(shapes, words.offsets, width) for width in (1, 2, 3)]
     kinds += [(scrambled(~np.frexp(np.diff(words.offsets))[1]), each), (np.full(len(column), _BIAS), each)]
     key_type = np.uint32 if len(column) < 1 << (32 - _FEATURE_BITS) else np.uint64
-    keys = [(owners(at) << _FEATURE_BITS).astype(key_type) | (grams % _FEATURES).astype(key_type) for grams, at in kinds]
+    keys = [owners(at).astype(key_type) << _FEATURE_BITS | (grams % _FEATURES).astype(key_type) for grams, at in kinds]
     keys = np.sort(np.concatenate(keys))
     keys = keys[run_offsets(keys)[:-1]]
     return (keys % _FEATURES).astype(np.int32), np.searchsorted(keys, (each << _FEATURE_BITS).astype(key_type))

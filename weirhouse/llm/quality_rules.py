@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
+from weirhouse.functions.sql import ddl
 from weirhouse.llm.arrays import (
     Batches,
     chunks,
@@ -80,9 +81,9 @@ def apply_rules(docs: DataFrame, vocabularies: Sequence[str | Path], rules: Rule
     if not vocabularies:
         raise ValueError("At least one vocabulary is needed")
     language = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-    fields = [f"{name} long" for name in _COUNTS] + [f"{name} double" for name in _MEASURES]
+    fields = ddl(dict.fromkeys(_COUNTS, "long") | dict.fromkeys(_MEASURES, "double"))
     measure = partial(_measure, [Vocabulary.read(path) for path in vocabularies])
-    measured = texts(docs, language).mapInArrow(measure, f"doc_id long, lang string, script string, {', '.join(fields)}")
+    measured = texts(docs, language).mapInArrow(measure, f"doc_id long, lang string, script string, {fields}")
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     reason = """CASE WHEN base_failed THEN 'base'
         WHEN fallback_share > bands.fallback_share.high THEN 'fallback_share'
@@ -148,8 +149,8 @@ def _scripts(words: pa.Array) -> np.ndarray:
 
 
 def _duplicate_lines(column: pa.Array) -> np.ndarray:
-    texts_lines = ([line for line in text.split(b"\n") if line.strip()] for text in column.cast(pa.binary()).to_pylist())
-    return np.array([len(lines) - len(set(lines)) for lines in texts_lines], np.int64)
+    filled = ([line for line in text.split(b"\n") if line.strip()] for text in column.cast(pa.binary()).to_pylist())
+    return np.array([len(lines) - len(set(lines)) for lines in filled], np.int64)
 
 
 def _repeated_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:

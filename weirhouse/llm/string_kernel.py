@@ -33,7 +33,8 @@ class SubsequenceKernel:
         keys = []
         for second, third in combinations(range(1, self.span), 2):
             at = np.flatnonzero(word[:-third] == word[third:])
-            keys.append(word[at] << 32 | edged[at] << 24 | edged[at + second] << 16 | edged[at + third] << 8 | third - 2)
+            subsequence, skipped = edged[at] << 16 | edged[at + second] << 8 | edged[at + third], third - 2
+            keys.append(word[at] << 32 | subsequence << 8 | skipped)
         keys = np.sort(np.concatenate(keys))
         first = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
         word, weights = keys[first] >> 32, np.add.reduceat((self.decay ** np.arange(self.span))[keys & 0xFF], first)

@@ -23,6 +23,7 @@ from weirhouse.llm.string_kernel import Landmarks, SubsequenceKernel
 from weirhouse.llm.training import SampleBound, Sigmoid, fit_hinge, labelled_sample, score_column
 
 _SENTENCE_WORDS = 24
+_LONGEST_WORD = 128
 _CHUNK_BYTES = 4 << 20
 _ROUNDS = 2
 _FEWEST_LANDMARKS = 24
@@ -43,9 +44,12 @@ class Sentences:
 
     @classmethod
     def of(cls, column: pa.Array) -> "Sentences":
-        """Split at line ends, after words that end in ``.``, ``!`` or ``?``, and within overlong sentences."""
+        """A sentence ends with its line, or at a word that ends in ``.``, ``!`` or ``?``. Overlong ones are split."""
         closed = pc.binary_join_element_wise(pc.replace_substring(_closed_up(column), "\n", " . "), ".", " ")
         written, words, offsets = distinct_words(closed)
+        if pc.max(pc.utf8_length(written)).as_py() > _LONGEST_WORD:
+            unbroken = rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}"
+            written, words, offsets = distinct_words(pc.replace_substring_regex(closed, unbroken, r"\0 "))
         is_last = np.any([pc.ends_with(written, mark).to_numpy(zero_copy_only=False) for mark in ".!?"], axis=0)
         bare = pc.utf8_lower(pc.ascii_trim(written, ".,!?"))
         mixed = pc.invert(pc.utf8_is_alnum(bare))
@@ -195,11 +199,13 @@ def _choose_landmarks(
     return Landmarks(vocabulary.take(np.union1d(suspects, lookalikes)), kernel), likeness, distinctive
 
 
-def _suspect_words(word: np.ndarray, text: np.ndarray, in_clean: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_words(
+    word: np.ndarray, text: np.ndarray, in_clean: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Greedily pick words that many toxic texts and few clean ones have, and return them with their merits.
 
-    A text counts half as much for each picked word in it, so that copies of one toxic text can't supply all picks. Words
-    of a single text are a last resort.
+    A text counts half as much for each picked word in it, so that copies of one toxic text can't supply all picks.
+    Words of a single text are a last resort.
     """
     lists = run_offsets(word)
     candidates, in_toxic = word[lists[:-1]], np.diff(lists)
