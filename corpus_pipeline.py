@@ -8,7 +8,6 @@ repeated rows and empty tables as their operators in ``weirhouse.llm`` describe.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirhouse import storage
 from weirhouse.llm import mixing, near_duplicates, packing
