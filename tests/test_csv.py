@@ -67,7 +67,7 @@ def test_quotes_inside_unquoted_fields_are_plain_text(read):
 
 def test_text_after_a_closing_quote_stays_and_a_name_may_span_lines(read):
     files = read('\ufeff\r\n"gauge\r\nid",note\r\n1,"Mill" Creek\n2,"a" "b"\r\n')
-    assert_same_rows(files.select(GAUGES), [(1, None, '"Mill" Creek'), (2, None, '"a" "b"')])
+    assert_same_rows(files.select(GAUGES, ["record_no"]), [(1, 1, None, '"Mill" Creek'), (2, 2, None, '"a" "b"')])
 
 
 @pytest.mark.parametrize("record", ["1,x,y", "1,x,,,y"])

@@ -163,14 +163,19 @@ case(
 case(
     "fill_temperature_gaps",
     "temp_f origin",
-    [(float(temp), "interpolated" if 0 < temp < 6 else "observed") for temp in (*range(7), 13)] + [(None, "missing")] * 6,
+    [(float(temp), "interpolated" if 0 < temp < 6 else "observed") for temp in (*range(7), 13)]
+    + [(None, "missing")] * 6,
     weather_history=[hour(n * HOUR, temp=n) for n in (0, 6, 13)],
 )
 case(
     "temperature_anomalies",
     "local_date normal_f anomaly_f",
     [(date(2023, 1, 31), 50.0, -5.0), (date(2024, 1, 1), 50.0, 5.0)],
-    weather_history=[hour(utc(2023, 2, 1, 6), temp=40), hour(utc(2023, 2, 1, 7), temp=50), hour(utc(2024, 1, 2), temp=55)],
+    weather_history=[
+        hour(utc(2023, 2, 1, 6), temp=40),
+        hour(utc(2023, 2, 1, 7), temp=50),
+        hour(utc(2024, 1, 2), temp=55),
+    ],
 )
 case(
     "nearest_weather_place",
@@ -288,7 +293,7 @@ case(
     [(5, 2, 1, 1, 1, 1, 2, 1)],
     weather_polls=[poll(1, 0), poll(2, 5, 0, 0), poll(3, 5, body="{"), poll(4, 5, status=None), poll(5, 5, status=500)],
 )
-UPLOAD = {"upload_id": 1, "dataset": "visits", "content": '﻿a b,"a,b",año (ft)\r\n\r\n"two\nlines"\r\nlast'}
+UPLOAD = {"upload_id": 1, "dataset": "visits", "content": '\ufeffa b,"a,b",año (ft)\r\n\r\n"two\nlines"\r\nlast'}
 case(
     "sanitize_columns",
     "position raw_name clean_name collides",
@@ -299,7 +304,11 @@ case(
     "load_manifest",
     "records batches dataset_records dataset_batches",
     [(2, 1, 25_003, 3), (25_001, 2, 25_003, 3), (0, 0, 25_003, 3)],
-    csv_uploads=[UPLOAD, UPLOAD | {"upload_id": 2, "content": "a\n" * 25_002}, UPLOAD | {"upload_id": 3, "content": "a"}],
+    csv_uploads=[
+        UPLOAD,
+        UPLOAD | {"upload_id": 2, "content": "a\n" * 25_002},
+        UPLOAD | {"upload_id": 3, "content": "a"},
+    ],
 )
 
 

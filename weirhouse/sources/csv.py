@@ -146,7 +146,7 @@ class CsvFiles:
     def as_text(self, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """One row per record, however ill it fits: the ``keep`` columns, then ``columns`` as text, matched by name.
 
-        Nothing is lost: ``header`` and ``fields`` are the whole record as written, and ``strays`` lists the places in it
+        Nothing is lost: ``header`` and ``fields`` are the whole record as written, and ``strays`` lists the places
         of fields beyond the header, and of values under an unknown or repeated name.
         """
         records = self.expand(_with_places(self.files, columns), "record_no" in keep)
@@ -215,12 +215,15 @@ def _join_records(records: DataFrame, width: int, files: DataFrame, numbered: bo
     read = f"array({', '.join([*map(_without_line_end, range(width - 1)), f'_c{width - 1}'])})"
     commas = "octet_length(line) - octet_length(replace(line, ','))"
     fields = f"""CASE WHEN line IS NULL THEN read
-        WHEN {_LINE} IN ('', late_header) THEN NULL
+        WHEN {_LINE} = late_header THEN NULL
         WHEN {commas} >= size(names) AND size({_written_fields(_LINE)}) > size(names) THEN {_split_fields(_LINE)}
         ELSE slice(read, 1, size(names)) END"""
-    joined = with_parsed(records, read=read).select("file_path", "block", "line", "read").join(files, "file_path")
-    parsed = with_parsed(joined, fields=fields).where("fields IS NOT NULL").drop("line", "read", "late_header")
-    return (_numbered(parsed) if numbered else parsed).drop("file_path", "block")
+    filled = with_parsed(records.where(f"NOT {_LINE} <=> ''"), read=read).select("file_path", "block", "line", "read")
+    joined = (_numbered(filled) if numbered else filled).join(files, "file_path")
+    if numbered:
+        joined = joined.withColumn("record_no", F.expr("record_no - int(late_header IS NOT NULL)"))
+    parsed = with_parsed(joined, fields=fields).where("fields IS NOT NULL")
+    return parsed.drop("file_path", "block", "line", "read", "late_header")
 
 
 def _numbered(records: DataFrame) -> DataFrame:
