@@ -60,9 +60,9 @@ def boolean(text: str) -> str:
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value, which may repeat keys."""
-    envelope = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    listed = f"from_json({envelope}, 'items array<string>, misfit string', {STRICT_JSON})"
-    return f"exists(array({listed}), read -> read.misfit IS NULL AND size(read.items) = 2)"
+    listed = f"concat('[', {text}, ',null]')"
+    skimmed = f"""from_json(concat('{{"items":', {listed}, '}}'), 'absent int, misfit string', {STRICT_JSON})"""
+    return f"({skimmed}.misfit IS NULL AND json_array_length({listed}) = 2)"
 
 
 def cleaned_name(name: str) -> str:

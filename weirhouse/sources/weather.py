@@ -26,8 +26,8 @@ KEY_VARIABLE = "WEIRHOUSE_WEATHER_KEY"
 # The parts of a document that are stored as JSON text, each with the character that it must open with.
 NESTED_PARTS = {"coord": "{", "weather": "[", "main": "{", "wind": "{", "clouds": "{", "sys": "{"}
 
-# A JSON string that opens with a bracket, whose text could be mistaken for such a part.
-_BRACKET_IN_STRING = literal(r'"(?:[\[{]|\\u00[57][bB])')
+# How a JSON string may open whose text could be mistaken for such a part.
+_BRACKET_IN_STRING = " OR ".join(f"contains(body, {literal(start)})" for start in ('"[', '"{', '"\\u005', '"\\u007'))
 
 _POLL_ID = "xxhash64(zip, run_at)"
 _OBSERVATION_KEY = f"{observation_key('document.id', 'extracted_at')} AS _pk"
@@ -210,7 +210,7 @@ def observations(polls: DataFrame) -> DataFrame:
     """Good polls as keyed rows of the raw live weather table: one column per known top-level key of the document."""
     scalars = ("dt bigint", "name variant", "timezone bigint", "base variant", "visibility double", "cod int")
     types = ddl({part: "array<string>" if first == "[" else "struct<_: int>" for part, first in NESTED_PARTS.items()})
-    polls = with_parsed(polls, typed=f"IF(body RLIKE {_BRACKET_IN_STRING}, from_json(body, {literal(types)}), NULL)")
+    polls = with_parsed(polls, typed=f"IF({_BRACKET_IN_STRING}, from_json(body, {literal(types)}), NULL)")
     good = good_polls(polls, *scalars, *(f"{part} string" for part in NESTED_PARTS))
     position = {axis: axis if axis in polls.columns else "double(NULL)" for axis in ("lat", "lon")}
     nested = {
