@@ -4,6 +4,7 @@ import pytest
 
 
 @pytest.fixture(autouse=True)
-def few_partitions(configure):
-    """The operators run many steps on a handful of rows here, so each step is kept to two tasks."""
+def few_tasks_of_many_batches(configure):
+    """Keep each of the many steps to two tasks, but let a task see several batches, as it does on a large corpus."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     configure("spark.sql.shuffle.partitions", 2)

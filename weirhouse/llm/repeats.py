@@ -20,8 +20,8 @@ def repeated_keys(rows: DataFrame, key_lists: Callable[[Batches], KeyLists]) ->
     ``key_lists`` turns a task's rows into 64-bit owners, their lists of 64-bit keys, and the lists' offsets. An owner
     that comes again must bring the same list. Its places count once, though they may be returned more than once.
 
-    Places meet by key. A task that sees a key several times knows the answer for those places already, so it sends
-    one of them as a witness and scatters the others. A frequent key thus gathers about one row per task.
+    Places meet by key. A task that sees a key twice in one batch knows the answer already. It sends one place as a
+    witness, and scatters all others that it finds. A frequent key thus gathers about one row per task.
     """
 
     def routed(batches: Batches) -> Batches:
@@ -34,7 +34,7 @@ def repeated_keys(rows: DataFrame, key_lists: Callable[[Batches], KeyLists]) ->
             known = scattered.copy()
             known[twice] = True
             scattered[np.delete(twice, np.unique(keys[twice], return_index=True)[1])] = True
-            witnessed[slot] = keys
+            witnessed[slot[twice]] = keys[twice]
             route = np.where(scattered, scrambled(scrambled(owner).view(np.int64) + position).view(np.int64), keys)
             columns = [route, pa.array(keys, mask=~known), owner, position.astype(np.int32)]
             yield pa.record_batch(columns, ["route", "known_key", "owner", "position"])
