@@ -169,9 +169,19 @@ def _tokenized(words: pa.Array, encoder: WordEncoder) -> tuple[np.ndarray, np.nd
     if parts_per_word.sum() > len(spelled):
         spelled = [word[at : at + step] for word in spelled for at in range(0, len(word), step)]
         lengths = np.fromiter(map(len, spelled), np.int64)
-    lines = (" ".join(spelled[start:stop]) for start, stop in slices(lengths, step))
-    tokens = np.concatenate([np.empty(0, np.int32), *map(encoder.encode, lines)], dtype=np.int32, casting="unsafe")
-    return tokens, np.append(np.flatnonzero(encoder.starts_word[tokens]), len(tokens))[offsets_of(parts_per_word)]
+    encoded = [_encode_each(spelled[start:stop], encoder) for start, stop in slices(lengths, step)]
+    tokens, counts = map(np.concatenate, zip((np.empty(0, np.int32),) * 2, *encoded))
+    return tokens, offsets_of(counts)[offsets_of(parts_per_word)]
+
+
+def _encode_each(words: list[str], encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """The words' tokens and how many each has: from one call, unless unusual white space blurs the words' edges."""
+    tokens = encoder.encode(" ".join(words)).astype(np.int32)
+    starts = np.flatnonzero(encoder.starts_word[tokens])
+    if len(starts) == len(words):
+        return tokens, np.diff(starts, append=len(tokens))
+    each = [encoder.encode(word).astype(np.int32) for word in words]
+    return np.concatenate(each), np.array(list(map(len, each)))
 
 
 def _fertility(
