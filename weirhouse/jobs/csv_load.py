@@ -85,6 +85,7 @@ def upsert_folder(folder: str, target: Table, columns: Columns, key: str) -> Non
 
     Records without a key are skipped.
     """
+    hidden_files(target.spark, folder)
     with tuning.for_many_files(target.spark):
         records = CsvFiles.from_folder(target.spark, folder).select(columns, keep=["file_name", "record_no"])
         # Storing whole records converts every value, so an unfit one fails the job even in a record that loses.

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.analytics.consumption import dated_feed_values, named_feed_values
 from weirhouse.analytics.measurements import having
-from weirhouse.functions.sql import identifier
 from weirhouse.functions.times import MONTH_NAMES, named_month_start, wall_date, wall_time
 from weirhouse.operators.execution import union_all, with_parsed
 from weirhouse.operators.groups import without_singletons
@@ -67,8 +66,7 @@ def repeated_tests(results: DataFrame) -> DataFrame:
     ``variant`` differs only elsewhere.
     """
     test, outcome = ["station_id", "sample_code", "parameter"], ["result", "units"]
-    details = _fingerprint([column for column in results.columns if column not in test + outcome])
-    repeated = without_singletons(having(results, test).select(*test, *outcome, *details), test)
+    repeated = without_singletons(having(results, test), test)
     versions = repeated.groupBy(*repeated.columns).agg(F.count("*").alias("copies"))
     outcomes = versions.groupBy(*test, *outcome).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     kind = "CASE WHEN distinct_rows = 1 THEN 'repeat' WHEN distinct_results > 1 THEN 'conflict' ELSE 'variant' END"
@@ -80,12 +78,6 @@ def repeated_tests(results: DataFrame) -> DataFrame:
     return tests.withColumn("kind", F.expr(kind))
 
 
-def _fingerprint(columns: list[str]) -> list[Column]:
-    """128 bits that stand in for wide columns in a shuffle. Spark's hashes skip nulls, so those are marked."""
-    values = ", ".join(f"{column} IS NULL, {column}" for column in map(identifier, columns))
-    return [F.expr(f"xxhash64({seed}, {values}) AS fingerprint_{seed}") for seed in (1, 2)]
-
-
 def feed_conflicts(named_feed: DataFrame, dated_feed: DataFrame) -> DataFrame:
     """The sector months that have more than one value over both consumption feeds, with each feed's range."""
     feeds = {"named": named_feed_values(named_feed), "dated": dated_feed_values(dated_feed)}
