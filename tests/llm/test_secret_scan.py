@@ -70,11 +70,11 @@ def test_an_empty_table_gives_no_rows(spark, ledger):
     assert ledger.scan(corpus(spark, [])).isEmpty()
 
 
-def test_the_query_digests_every_document(spark, small_dir):
+def test_the_query_digests_every_document(spark, sample_dir):
     expected = []
-    for doc_id, text in read_table(spark, small_dir, "documents").select("doc_id", "text").collect():
+    for doc_id, text in read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text))
         counts = (listed.count(rule.kind) for rule in BASE_RULES)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
-    assert bag(queries.secret_findings(spark, small_dir)) == bag(expected)
+    assert bag(queries.secret_findings(spark, sample_dir)) == bag(expected)
