@@ -34,7 +34,7 @@ def plain_counts(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_counts_of_odd_rows(spark, vocabularies):
-    rows = [*odd_rows(), (1, "a b c x a b c\n \n \n<a>\n<a>\n<a> "), (2, "a b c"), (3, "x" * 50_000 + " ▁a▁b   \x1c")]
+    rows = [*odd_rows(), (1, "a b c x a b c\n \n \n<a>\n<a>\n<a> "), (2, "a b c"), (3, "x" * 50_000 + " ▁a▁b \u2003 \x1c")]
     assert plain_counts(*rows[-3]) == (1, 10, 16, 6, 1, 6, True)
     rows.append((4, "\xa0 \xa0\xa0 \xa0\xa0\xa0"))
     judged = apply_rules(corpus(spark, rows), [*vocabularies, tokenizer_file("byte_bpe_50k.tiktoken")])
