@@ -49,7 +49,8 @@ def read(request, spark, tmp_path):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_a_file_reads_back_as_it_was_written(read, ending):
+def test_a_file_reads_back_as_it_was_written(read, configure, ending):
+    configure("spark.sql.csv.parser.inputBufferSize", 128)
     content, rows = random_file(300, ending)
     records = read(content).records()
     assert_same_rows(records.select("record_no", "fields"), enumerate(rows, start=1))

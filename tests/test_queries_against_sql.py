@@ -6,9 +6,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import QUERIES_WITH_SQL, assert_matches_sql, expected_sql, poll, write_tables
+from tests.support import QUERIES_WITH_SQL, assert_matches_sql, expected_sql, poll, run_sql, tuples, write_tables
 from weirhouse import settings
 from weirhouse.reports import REPORTS
+from weirhouse.sources.expected_sql import GOOD_POLLS, LOCATIONS
 
 # The queries that change their method when a group, a lookup or an area is too large for the usual one.
 SIZE_DEPENDENT = (
@@ -103,3 +104,17 @@ def test_the_data_folder_may_be_relative_and_oddly_named(spark, tmp_path):
 def test_a_log_without_any_extraction_time_returns_only_its_first_offer(spark, tmp_path):
     polls = [poll(1, 0, extracted_at=None), poll(2, 10, extracted_at=None)]
     assert compare(spark, "incremental_append", write_tables(tmp_path, weather_polls=polls)) == 2
+
+
+def test_the_jobs_without_sql_account_for_every_sample_row(spark, sample_dir):
+    marked = f"""SELECT extracted_at, max(extracted_at) OVER (ORDER BY run_at::DATE
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark FROM {GOOD_POLLS}"""
+    counts = {
+        "compact_landed_polls": "SELECT count(*) FROM weather_polls",
+        "live_weather_in_database": f"SELECT count(*) FROM ({marked}) WHERE mark IS NULL OR extracted_at > mark",
+        "poll_weather_service": f"SELECT 12 * count(*) FROM {LOCATIONS}",
+        "refresh_warehouse": "SELECT 2 * 16",
+    }
+    with ThreadPoolExecutor(len(counts)) as pool:
+        found = pool.map(lambda name: compare(spark, name, sample_dir), counts)
+    assert list(found) == [tuples(run_sql(sql, sample_dir))[0][0] for sql in counts.values()]
