@@ -130,6 +130,7 @@ class ToxicityModel:
             return cls(Landmarks(sample[:0], kernel), np.empty(0), 0.0, sigmoid)
         parts = chunks([pa.record_batch({"text": sample})])
         sentences = Sentences.joined([Sentences.of(part["text"]) for part in parts])
+        pa.default_memory_pool().release_unused()
         count = min(landmarks, max(toxic.sum(), _FEWEST_LANDMARKS))
         chosen, word_scores, distinctive = _choose_landmarks(sentences, toxic, kernel, count)
         clean = np.empty(0, np.int64)

@@ -39,7 +39,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
             chosen[draw], room = label, room - size
     draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(list(chosen), pa.int64())}))
     sample = rows.join(F.broadcast(draws), "draw").select("draw", "text").distinct().toArrow().sort_by("draw")
-    return sample["text"].combine_chunks(), np.array([chosen[draw] for draw in sample["draw"].to_pylist()], bool)
+    positive = np.array([chosen[draw] for draw in sample["draw"].to_pylist()], bool)
+    sample = sample["text"].combine_chunks()
+    # Arrow would hold on to the sample's earlier copies, and NumPy cannot reuse that memory.
+    pa.default_memory_pool().release_unused()
+    return sample, positive
 
 
 def fit_hinge(
