@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirhouse.llm.arrays import eight_bytes, from_lists, offsets_of, scrambled, utf8
+from weirhouse.llm.arrays import eight_bytes, from_lists, offsets_of, owners, scrambled, utf8
 
 _HASHED_BYTES = 8
 
@@ -94,13 +94,15 @@ class Parser:
 
     def _parse_suffix_array(self, contexts: pa.RecordBatch) -> np.ndarray:
         """Order contexts by the dictionary ranks of the phrases from their trigger on. The last may be cut short."""
-        phrases = []
-        for after, ends in zip(contexts["after"].to_pylist(), contexts["phrase_ends"].to_pylist()):
-            starts = [0, *(end - self.width for end in ends)]
-            phrases += [after[start:end] for start, end in zip(starts, [*ends, None])]
-        offsets = from_lists(contexts["phrase_ends"])[1] + np.arange(contexts.num_rows + 1)
-        ranks = pc.rank(pa.array(phrases, pa.large_binary()), tiebreaker="dense").to_numpy().astype(">u4")
-        buffers = [None, pa.py_buffer(ranks.itemsize * offsets), pa.py_buffer(ranks.tobytes())]
+        (data, bounds), (ends, offsets) = utf8(contexts["after"]), from_lists(contexts["phrase_ends"])
+        ends = ends + bounds[owners(offsets)]
+        starts, ends = np.insert(ends - self.width, offsets[:-1], bounds[:-1]), np.insert(ends, offsets[1:], bounds[1:])
+        text, dictionary = data.tobytes(), {}
+        phrases = (text[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+        parse = np.fromiter((dictionary.setdefault(phrase, len(dictionary)) for phrase in phrases), np.int64)
+        ranks = np.argsort([dictionary[phrase] for phrase in sorted(dictionary)]).astype(">u4")[parse]
+        offsets = ranks.itemsize * (offsets + np.arange(len(offsets)))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ranks.tobytes())]
         parses = pa.Array.from_buffers(pa.large_binary(), contexts.num_rows, buffers)
         return pc.sort_indices(parses).to_numpy().astype(np.int64)
 
