@@ -74,12 +74,14 @@ def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def shingles_of(text: str | None, width: int = 5) -> set[int]:
+    found = words(lowered(text))
+    return {hash(tuple(found[at : at + width])) for at in range(max(len(found) - width + 1, bool(found)))}
+
+
 def jaccard_components(rows: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
     """Id, set size and least connected id, from a comparison of all pairs."""
-    sets = []
-    for _, text in rows:
-        found = words(lowered(text))
-        sets.append({hash(tuple(found[at : at + width])) for at in range(max(len(found) - width + 1, bool(found)))})
+    sets = [shingles_of(text, width) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])

@@ -1,16 +1,17 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import bag, corpus, jaccard_components, odd_rows, prose
+from tests.llm.support import bag, corpus, jaccard_components, odd_rows, prose, shingles_of
 from weirhouse.llm import queries
 from weirhouse.llm.corpus import read_table
-from weirhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from weirhouse.llm.near_duplicates import drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from weirhouse.llm.prefix_join import Threshold, Tile
 
 
@@ -18,6 +19,20 @@ def grouped(spark, rows, **options):
     return bag(near_duplicate_groups(corpus(spark, rows), **options).select("doc_id", "n_shingles", "component_id"))
 
 
+def borderline_copies(seed):
+    choose, rows = random.Random(seed), []
+    for number in range(240):
+        copy = prose(number % 2, 80).split()
+        for place in choose.sample(range(4, 76, 3), 2):
+            copy[place] = f"edit{choose.randrange(12)}"
+        rows.append((number, " ".join(copy[: choose.choice([80, 70, 60, 50])])))
+    return rows
+
+
+def are_similar(a, b):
+    return bool(a) and 100 * len(a & b) >= 75 * (len(a) + len(b) - len(a & b))
+
+
 def test_the_threshold_short_texts_chains_and_odd_rows(spark):
     def numbers(start, stop):
         return " ".join(f"w{number}" for number in range(start, stop))
@@ -32,17 +47,36 @@ def test_the_threshold_short_texts_chains_and_odd_rows(spark):
 
 @pytest.mark.parametrize(("width", "percent", "block_texts"), [(5, 75, 3), (2, 88, 8)])
 def test_borderline_copies_split_over_many_blocks_lose_no_link(spark, width, percent, block_texts):
-    choose, rows = random.Random(width), []
-    for number in range(240):
-        copy = prose(number % 2, 80).split()
-        for place in choose.sample(range(4, 76, 3), 2):
-            copy[place] = f"edit{choose.randrange(12)}"
-        rows.append((number, " ".join(copy[: choose.choice([80, 70, 60, 50])])))
+    rows = borderline_copies(seed=width)
     expected = jaccard_components(rows, width, percent)
     assert 2 < len({row[2] for row in expected}) < 200
     assert grouped(spark, rows, words=width, percent=percent, block_texts=block_texts, counters=1) == bag(expected)
 
 
+def test_every_pair_of_similar_texts_is_listed_once(spark):
+    rows = borderline_copies(seed=1)
+    least_ids = {text: doc_id for doc_id, text in reversed(rows)}
+    sets = sorted((doc_id, shingles_of(text)) for text, doc_id in least_ids.items())
+    expected = [
+        (left, right, len(a & b), len(a & b) / len(a | b))
+        for (left, a), (right, b) in combinations(sets, 2)
+        if are_similar(a, b)
+    ]
+    links, membership = similar_pairs(corpus(spark, rows + odd_rows()), block_texts=16)
+    assert len(sets) < len(rows) and len(expected) > 100
+    assert bag(links.select("left_id", "right_id", "common", "jaccard")) == bag(expected)
+    assert bag(membership.select("doc_id")) == bag((doc_id,) for doc_id, _ in rows + odd_rows())
+    assert links.selectExpr("left_id", "left_address").subtract(membership).isEmpty()
+
+
+def test_links_to_copies_and_near_copies_are_counted_for_each_row(spark):
+    rows = borderline_copies(seed=2) + odd_rows()
+    sets = [shingles_of(text) for _, text in rows]
+    counts = [sum(are_similar(a, b) for b in sets if b is not a) for a in sets]
+    expected = [(doc_id, count) for (doc_id, _), count in zip(rows, counts)]
+    assert bag(link_counts(corpus(spark, rows), block_texts=16)) == bag(expected)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=2, max_size=2), st.integers(1, 100))
 def test_no_filter_rejects_a_similar_pair(sets, percent):
@@ -63,6 +97,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not grouped(spark, [])
+    assert all(rows.isEmpty() for rows in (link_counts(corpus(spark, [])), *similar_pairs(corpus(spark, []))))
 
 
 def test_the_query_groups_every_document(spark, small_dir):

@@ -1,4 +1,4 @@
-"""Groups of near duplicates by an exact n-gram Jaccard join.
+"""Near duplicates, as groups, pairs or counts of links, by an exact n-gram Jaccard join.
 
 1. Shingles are ordered rare first by a sketch of their frequencies over all documents. Any order gives the same
    links; this one keeps boilerplate out of the prefixes.
@@ -6,16 +6,18 @@
 3. Likely partners are dealt into bounded *blocks*, and any other text is a block by itself. A text visits the *tile*
    of its own and another block if they share a prefix shingle that passes the length and positional filters. Each
    pair has one tile, where it is filtered further and verified, so the pairs within a group never become rows.
-4. Tiles with the leading block of a group run first and connect most of it. The other tiles follow, but only between
-   texts that are still apart, so a huge group of near copies costs about its size and not its square.
+4. For groups, tiles with a leading block run first and connect most of each. The other tiles follow, but only between
+   texts that are still apart, so a huge group of near copies costs about its size and not its square. For pairs and
+   counts of links, all tiles run at once.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse import storage
@@ -35,7 +37,10 @@ from weirhouse.llm.repeats import KeyLists, repeated_keys
 from weirhouse.operators.components import connected_components
 from weirhouse.operators.joins import broadcast_if_small, join_lookup
 
+type _Comparison = Callable[[Tile, pa.RecordBatch], pa.RecordBatch]
+
 _SKETCH_SLICE = 1 << 12
+_OUTPUT_ROWS = 1 << 16
 # A text with more shingles than this takes up several places in a block.
 _SHINGLES_PER_PLACE = 2048
 # More texts than this with one prefix shingle are dealt into blocks, however unlike they look.
@@ -56,32 +61,61 @@ def near_duplicate_groups(
     results. Null ids link like others but come last, so ``component_id`` is null only if the group has no id at all.
     Texts of any length are read whole. No rows give no rows.
     """
-    threshold, rows = Threshold(percent), texts(docs, content_address())
     with workspace(docs.sparkSession) as store:
-        rarity = _rarity(rows.select("text"), words, counters)
-        described = rows.mapInArrow(
-            partial(_prefixes, words, rarity, threshold), "doc_id long, address binary, size long, prefix array<long>"
-        )
-        members = store(described.withColumn("row", F.monotonically_increasing_id()))
-        by_text = members.where("size > 0").groupBy("address", "size")
-        nodes = store(by_text.agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")))
-
-        prefixes = by_text.agg(F.min("row").alias("node"), F.first("prefix").alias("prefix")).select("node", "prefix")
-        postings = store(_postings(repeated_keys(prefixes, _prefix_lists), nodes, percent))
-        blocks = store(_blocks(postings, block_texts, store))
-        visits = store(_first_visits(blocks))
-        visitors = nodes.join(visits.select("node").distinct(), "node").select("address", "node", "size")
-        involved = store(rows.join(visitors, "address").select("node", "size", "text").dropDuplicates(["node"]))
-
-        def links_from(visits: DataFrame) -> DataFrame:
-            tiles = visits.join(involved, "node").repartition("tile").sortWithinPartitions("tile", "size", "node")
-            return store(tiles.mapInArrow(partial(_link_tiles, words, rarity, threshold), "a long, b long"))
-
-        links = links_from(visits)
+        join = _Join(docs, words, percent, block_texts, counters, store)
+        visits = store(_opening_visits(join.blocks, active=F.col("leading")))
+        involved = store(join.texts_of(visits))
+        links = store(join.in_tiles(visits, involved, _link_tile, "a long, b long"))
         labels = connected_components(links)
-        if not (later_visits := store(_later_visits(blocks, labels))).isEmpty():
-            labels = connected_components(links.unionByName(links_from(later_visits)))
-        return storage.materialize(_named_groups(members, nodes, labels))
+        if not (later_visits := store(_later_visits(join.blocks, labels))).isEmpty():
+            later_links = store(join.in_tiles(later_visits, involved, _link_tile, "a long, b long"))
+            labels = connected_components(links.unionByName(later_links))
+        return storage.materialize(_named_groups(join.members, join.nodes, labels))
+
+
+def similar_pairs(
+    docs: DataFrame, words: int = 5, percent: int = 75, block_texts: int = 256, counters: int = 1 << 22
+) -> tuple[DataFrame, DataFrame]:
+    """Return every link between two different texts, and the membership of the documents in those texts.
+
+    A text is named by its ``address`` and represented by its least ``doc_id``; exact copies are never expanded into
+    pairs. Each link comes once, as ``left_id``, ``right_id``, ``left_address``, ``right_address``, the number of
+    ``common`` shingles and their ``jaccard`` similarity, with the smaller id on the left. Membership has ``doc_id``
+    and ``address`` for each input row. A group of n near copies has up to n(n-1)/2 links, so prefer ``link_counts`` or
+    ``near_duplicate_groups`` where groups are large. Parameters and odd rows are as for the latter.
+    """
+    with workspace(docs.sparkSession) as store:
+        join = _Join(docs, words, percent, block_texts, counters, store)
+        pairs = join.in_all_tiles(_pair_tile, "a long, b long, common long")
+        for end in "ab":
+            named = F.struct(F.isnull("doc_id"), "doc_id", "address", "size").alias(f"text_{end}")
+            pairs = join_lookup(pairs, join.nodes.select(F.col("node").alias(end), named), [end])
+        ordered = pairs.selectExpr("least(text_a, text_b) AS a", "greatest(text_a, text_b) AS b", "common")
+        links = ordered.selectExpr(
+            "a.doc_id AS left_id",
+            "b.doc_id AS right_id",
+            "a.address AS left_address",
+            "b.address AS right_address",
+            "common",
+            "common / (a.size + b.size - common) AS jaccard",
+        )
+        return storage.materialize(links), storage.materialize(join.members.select("doc_id", "address"))
+
+
+def link_counts(
+    docs: DataFrame, words: int = 5, percent: int = 75, block_texts: int = 256, counters: int = 1 << 22
+) -> DataFrame:
+    """Return, for each input row, ``doc_id`` and ``n_links``: how many other rows are similar to it, copies included.
+
+    Links are added up inside the tiles, so no pair becomes a row. A text without shingles has no links. Parameters
+    and odd rows are as for ``near_duplicate_groups``.
+    """
+    with workspace(docs.sparkSession) as store:
+        join = _Join(docs, words, percent, block_texts, counters, store)
+        near = join.in_all_tiles(_count_tile, "node long, near long").groupBy("node").agg(F.sum("near").alias("near"))
+        counted = join.nodes.join(near, "node", "left").selectExpr("address", "copies - 1 + nvl(near, 0) AS n_links")
+        rows = join.members.join(counted, "address", "left")
+        return storage.materialize(rows.selectExpr("doc_id", "nvl(n_links, 0) AS n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -92,6 +126,38 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     return rows.dropDuplicates(["key"]).join(keepers.select(key).distinct(), "key").select("row.*")
 
 
+class _Join:
+    """A corpus ready for joining: its rows as ``members``, its distinct texts as ``nodes``, and their ``blocks``."""
+
+    def __init__(self, docs: DataFrame, words: int, percent: int, block_texts: int, counters: int, store: Store):
+        self.rows, self.store = texts(docs, content_address()), store
+        self.shingling = words, _rarity(self.rows.select("text"), words, counters), Threshold(percent)
+        described = self.rows.mapInArrow(
+            partial(_prefixes, *self.shingling), "doc_id long, address binary, size long, prefix array<long>"
+        )
+        self.members = store(described.withColumn("row", F.monotonically_increasing_id()))
+        by_text, node = self.members.where("size > 0").groupBy("address", "size"), F.min("row").alias("node")
+        self.nodes = store(by_text.agg(node, F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        prefixes = by_text.agg(node, F.first("prefix").alias("prefix")).select("node", "prefix")
+        postings = store(_postings(repeated_keys(prefixes, _prefix_lists), self.nodes, percent))
+        self.blocks = store(_blocks(postings, block_texts, store))
+
+    def texts_of(self, visits: DataFrame) -> DataFrame:
+        """The text of each node that makes a visit."""
+        visitors = self.nodes.join(visits.select("node").distinct(), "node").drop("doc_id")
+        return self.rows.join(visitors, "address").select("node", "size", "copies", "text").dropDuplicates(["node"])
+
+    def in_tiles(self, visits: DataFrame, involved: DataFrame, compare: _Comparison, schema: str) -> DataFrame:
+        """Bring the visitors of each tile together, and return the rows that ``compare`` makes of them."""
+        tiles = visits.join(involved, "node").repartition("tile").sortWithinPartitions("tile", "size", "node")
+        return tiles.mapInArrow(partial(_compare_tiles, *self.shingling, compare), schema)
+
+    def in_all_tiles(self, compare: _Comparison, schema: str) -> DataFrame:
+        """The same for every tile in which a link is possible."""
+        visits = self.store(_opening_visits(self.blocks, active=F.lit(True)))
+        return self.in_tiles(visits, self.texts_of(visits), compare, schema)
+
+
 def _rarity(rows: DataFrame, words: int, counters: int) -> np.ndarray:
     """A frequency class per counter: the binary logarithm of how far its document count is above the usual one."""
     slices = -(-counters // _SKETCH_SLICE)
@@ -183,11 +249,11 @@ def _blocks(postings: DataFrame, block_texts: int, store: Store) -> DataFrame:
     return dealt.withColumns({"block": F.xxhash64("hub", part), "leading": part == 0})
 
 
-def _first_visits(blocks: DataFrame) -> DataFrame:
-    """The visits to each block's own tile, and to those in which a block leads."""
+def _opening_visits(blocks: DataFrame, active: Column) -> DataFrame:
+    """The visits to each block's own tile, and to those in which a block is ``active``."""
     apart = blocks.withColumn("component", F.col("node"))
     at_home = apart.where("followed IS NOT NULL").selectExpr("node", "component", "block AS tile", "0 AS side")
-    return _visits(apart.selectExpr("*", "inline(postings)", "leading AS active")).unionByName(at_home)
+    return _visits(apart.select("*", F.inline("postings"), active.alias("active"))).unionByName(at_home)
 
 
 def _later_visits(blocks: DataFrame, labels: DataFrame) -> DataFrame:
@@ -215,15 +281,38 @@ def _visits(postings: DataFrame) -> DataFrame:
     return possible.selectExpr("node", "component", tile, "if(block < host, 1, 2) AS side").distinct()
 
 
-def _link_tiles(words: int, rarity: np.ndarray, threshold: Threshold, batches: Batches) -> Batches:
+def _compare_tiles(
+    words: int, rarity: np.ndarray, threshold: Threshold, compare: _Comparison, batches: Batches
+) -> Batches:
+    found, rows = [], 0
     for tiles in whole_groups(batches, "tile"):
-        nodes, sides, components = (tiles[name].to_numpy() for name in ("node", "side", "component"))
-        links = []
         for start, stop in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
             if stop - start > 1:
-                tile = Tile(*shingle_sets(tiles["text"][start:stop], words, rarity), threshold)
-                links += [(start + a, start + b) for a, b in tile.links(sides[start:stop], components[start:stop])]
-        yield pa.record_batch(list(nodes[np.array(links, np.int64).reshape(-1, 2).T]), ["a", "b"])
+                visitors = tiles[start:stop]
+                found.append(compare(Tile(*shingle_sets(visitors["text"], words, rarity), threshold), visitors))
+                rows += found[-1].num_rows
+            if rows > _OUTPUT_ROWS or (found and stop == tiles.num_rows):
+                yield pa.concat_batches(found)
+                found, rows = [], 0
+
+
+def _link_tile(tile: Tile, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    links = np.array(list(tile.links(visitors["side"].to_numpy(), visitors["component"].to_numpy())), np.int64)
+    return pa.record_batch(list(visitors["node"].to_numpy()[links.reshape(-1, 2).T]), ["a", "b"])
+
+
+def _pair_tile(tile: Tile, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    probes, others, common = zip(*tile.pairs(visitors["side"].to_numpy()))
+    ends = np.repeat(probes, [len(partners) for partners in others]), np.concatenate(others)
+    return pa.record_batch([*map(visitors["node"].take, ends), np.concatenate(common)], ["a", "b", "common"])
+
+
+def _count_tile(tile: Tile, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    copies, near = visitors["copies"].to_numpy(), np.zeros(visitors.num_rows, np.int64)
+    for probe, others, _ in tile.pairs(visitors["side"].to_numpy()):
+        near[probe] += copies[others].sum()
+        near[others] += copies[probe]
+    return pa.record_batch({"node": visitors["node"], "near": near}).filter(near > 0)
 
 
 def _named_groups(members: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:

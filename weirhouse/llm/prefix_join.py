@@ -79,19 +79,32 @@ class Tile:
         """
         components = components.copy()
         for probe in range(1, len(self.sizes)):
-            eligible = (components != components[probe]) & ((sides != sides[probe]) | (sides == 0))
-            eligible &= 100 * self.sizes >= self.threshold.percent * self.sizes[probe]
-            eligible[probe:] = False
+            eligible = self._eligible(probe, sides) & (components != components[probe])
             if not eligible.any():
                 continue
             candidates = self._candidates(probe, eligible)
             one_per_component = np.unique(components[candidates], return_index=True)[1]
             for batch in (candidates[one_per_component], np.delete(candidates, one_per_component)):
-                for other in self._verified(probe, batch[components[batch] != components[probe]]):
+                for other in self._verified(probe, batch[components[batch] != components[probe]])[0]:
                     if components[other] != components[probe]:
                         components[components == components[other]] = components[probe]
                         yield probe, other
 
+    def pairs(self, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set with all earlier ones that are similar to it, and the number of shingles that each shares with it.
+
+        The ``sides`` are as for ``links``.
+        """
+        for probe in range(1, len(self.sizes)):
+            yield probe, *self._verified(probe, self._candidates(probe, self._eligible(probe, sides)))
+
+    def _eligible(self, probe: int, sides: np.ndarray) -> np.ndarray:
+        """Whether each set comes before the probe, may be compared with it here, and passes the length filter."""
+        eligible = (sides != sides[probe]) | (sides == 0)
+        eligible &= 100 * self.sizes >= self.threshold.percent * self.sizes[probe]
+        eligible[probe:] = False
+        return eligible
+
     def _shingles(self, row: int) -> np.ndarray:
         return self.ranks[self.offsets[row] : self.offsets[row + 1]]
 
@@ -124,11 +137,13 @@ class Tile:
         own_parts = np.diff(np.maximum(pivots, own_rest[:, None]))
         return np.minimum(own_parts, np.diff(np.maximum(other_cuts, other_rest[:, None]))).sum(axis=1)
 
-    def _verified(self, probe: int, others: np.ndarray) -> np.ndarray:
+    def _verified(self, probe: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ``others`` that are similar to the probe, and their numbers of common shingles."""
         if not len(others):
-            return others
+            return others, others
         sizes = self.sizes[others]
         self.marks[self._shingles(probe)] = True
         common = list_sums(self.marks[self.ranks[ranges(self.offsets[others], sizes)]], offsets_of(sizes))
         self.marks[self._shingles(probe)] = False
-        return others[common >= self.threshold.overlap(self.sizes[probe], sizes)]
+        similar = common >= self.threshold.overlap(self.sizes[probe], sizes)
+        return others[similar], common[similar]
