@@ -15,7 +15,7 @@ from weirhouse.llm import queries
 from weirhouse.llm.corpus import read_table, training_labels
 from weirhouse.llm.quality_classifier import QualityModel, log_count_ratios
 from weirhouse.llm.string_kernel import Landmarks, SubsequenceKernel
-from weirhouse.llm.toxicity import ToxicityModel
+from weirhouse.llm.toxicity import Sentences, ToxicityModel
 from weirhouse.llm.training import SampleBound, fit_hinge, labelled_sample
 
 
@@ -71,6 +71,13 @@ def test_the_kernel_equals_a_listing_of_all_subsequences():
     assert features @ features.T == pytest.approx(landmarks.similarities(landmarks.words))
 
 
+def test_doubtful_sentences_add_up_but_repeats_and_length_do_not():
+    texts = ["hm", "hm hm HM", "hm. ok. hm", "hm. hm. hm", "hm. " * 500, "ok. " * 500, ""]
+    sentences = Sentences.of(pa.array(texts))
+    word_scores = np.array([word == "hm" for word in sentences.vocabulary.to_pylist()], float)
+    assert sentences.evidence(word_scores, bias=-1.5) == pytest.approx(np.tanh([-0.5, -0.5, 0, 0.5, 0.5, -1.5, -1.5]))
+
+
 def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     insults = ["dimwit", "nitwit", "blockhead"]
     examples = [(f"{prose(seed, 4)} {insults[seed % 3]} {prose(-seed, 3)}.", 1) for seed in range(1, 121)]

@@ -1,9 +1,10 @@
 """A toxicity classifier: a support vector machine over sentences, with a subsequence string kernel.
 
-The kernel between two sentences is the sum of the kernels between their words, so an insult still counts when letters
-are inserted into it. Punctuation inside a word is dropped and spaced-out letters are joined beforehand. Landmark words
-turn the kernel into a short feature vector (Nyström), on which a linear SVM is fitted. The fitted model is a sum over
-words, so scoring measures each distinct word of a chunk once. A text is as toxic as its worst sentence.
+The kernel between two sentences is the sum of the kernels between their distinct words, so an insult still counts when
+letters are inserted into it. Punctuation inside a word is dropped and spaced-out letters are joined beforehand.
+Landmark words turn the kernel into a short feature vector (Nyström), on which a linear SVM is fitted. The fitted model
+is a sum over words, so scoring measures each distinct word of a chunk once. A text is at least as toxic as its worst
+sentence, and the next two add to that as far as they are doubtful themselves.
 
 Labels may be of single sentences or of longer texts. All sentences of a clean text are labelled clean. Of a toxic
 text, the sentence that the current model finds worst is labelled toxic, and the fit is repeated (Andrews et al., 2002).
@@ -26,6 +27,7 @@ _SENTENCE_WORDS = 24
 _LONGEST_WORD = 128
 _CHUNK_BYTES = 4 << 20
 _ROUNDS = 2
+_POOLED_SENTENCES = 3
 _FEWEST_LANDMARKS = 24
 _LOOKALIKE_COSINE = 0.6
 _SURE_MERIT = 0.25
@@ -35,7 +37,7 @@ _SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_]\b")
 
 @dataclass(frozen=True)
 class Sentences:
-    """Texts as lists of sentences, and those as lists of numbers into ``vocabulary``. Each text has at least one."""
+    """Texts as lists of sentences, and those as sets of numbers into ``vocabulary``. Each text has at least one."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -57,7 +59,8 @@ class Sentences:
         coded, stops = bare.dictionary_encode(), np.append(0, np.flatnonzero(is_last[words]) + 1)
         parts = -(-np.diff(stops) // _SENTENCE_WORDS)
         starts = np.append(np.repeat(stops[:-1], parts) + _SENTENCE_WORDS * ranges(0, parts), len(words))
-        return cls(coded.dictionary, coded.indices.to_numpy()[words], starts, np.searchsorted(starts, offsets))
+        sentence, word = _distinct_pairs(owners(starts), coded.indices.to_numpy()[words])
+        return cls(coded.dictionary, word.astype(np.int32), run_offsets(sentence), np.searchsorted(starts, offsets))
 
     @classmethod
     def joined(cls, parts: list["Sentences"]) -> "Sentences":
@@ -69,12 +72,29 @@ class Sentences:
         text_offsets = offsets_of(np.concatenate([np.diff(part.text_offsets) for part in parts]))
         return cls(coded.dictionary, words, sentence_offsets, text_offsets)
 
-    def worst(self, word_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the sentence whose words' scores have the highest sum, and that sum."""
-        sums = list_sums(word_scores[self.words], self.sentence_offsets, np.float64)
-        highest = np.maximum.reduceat(sums, self.text_offsets[:-1])
-        reaching = np.flatnonzero(sums == np.repeat(highest, np.diff(self.text_offsets)))
-        return reaching[np.searchsorted(reaching, self.text_offsets[:-1])], highest
+    def scores(self, word_scores: np.ndarray) -> np.ndarray:
+        """The sum of each sentence's word scores."""
+        return list_sums(word_scores[self.words], self.sentence_offsets, np.float64)
+
+    def worst(self, scores: np.ndarray) -> np.ndarray:
+        """For each text, its first sentence with the highest score."""
+        highest = np.maximum.reduceat(scores, self.text_offsets[:-1])
+        reaching = np.flatnonzero(scores == np.repeat(highest, np.diff(self.text_offsets)))
+        return reaching[np.searchsorted(reaching, self.text_offsets[:-1])]
+
+    def evidence(self, word_scores: np.ndarray, bias: float) -> np.ndarray:
+        """For each text, from -1 to 1: its worst sentence's margin, plus the hinge loss of calling the next ones clean.
+
+        Only a few sentences are pooled, so that length alone never makes a text toxic.
+        """
+        margins = self.scores(word_scores) + bias
+        worst = self.worst(margins)
+        pooled = margins[worst]
+        for _ in range(_POOLED_SENTENCES - 1):
+            margins[worst] = -np.inf
+            worst = self.worst(margins)
+            pooled += np.maximum(margins[worst] + 1, 0)
+        return np.tanh(pooled)
 
     def similarities(self, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
         """The kernel between each chosen sentence and each landmark."""
@@ -94,9 +114,7 @@ class Sentences:
         """The distinct pairs of a word and the position in ``texts`` of a text that has it, ordered by word."""
         bounds = self.sentence_offsets[self.text_offsets]
         sizes = np.diff(bounds)[texts]
-        pairs = np.sort(self.words[ranges(bounds[texts], sizes)].astype(np.int64) << 32 | owners(offsets_of(sizes)))
-        pairs = pairs[run_offsets(pairs)[:-1]]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        return _distinct_pairs(self.words[ranges(bounds[texts], sizes)], owners(offsets_of(sizes)))
 
 
 @dataclass(frozen=True)
@@ -135,14 +153,14 @@ class ToxicityModel:
         chosen, word_scores, distinctive = _choose_landmarks(sentences, toxic, kernel, count)
         clean = np.empty(0, np.int64)
         for _ in range(_ROUNDS):
-            worst = sentences.worst(word_scores)[0]
+            worst = sentences.worst(sentences.scores(word_scores))
             clean, insults = np.union1d(clean, worst[~toxic]), sentences.worst_words(worst[toxic], word_scores)
             insulting, known = sentences.similarities(worst[toxic], chosen), np.isin(insults, distinctive)
             disguised = insulting[known] + _disguise(sentences.vocabulary.take(insults[known]), chosen)
             harmless = sentences.similarities(clean, chosen)
             coefficients, bias = _fit_svm(harmless, np.vstack([insulting, disguised]), chosen, cost)
             word_scores = chosen.combined(sentences.vocabulary, coefficients)
-        return cls(chosen, coefficients, bias, Sigmoid.fit(np.tanh(sentences.worst(word_scores)[1] + bias), toxic))
+        return cls(chosen, coefficients, bias, Sigmoid.fit(sentences.evidence(word_scores, bias), toxic))
 
     def score(self) -> Column:
         """The probability that each row's ``text`` is toxic, read whole at any length. A null text is empty.
@@ -154,8 +172,14 @@ class ToxicityModel:
     def probabilities(self, column: pa.Array) -> np.ndarray:
         """The probability that each text of one chunk is toxic."""
         sentences = Sentences.of(column)
-        _, worst = sentences.worst(self.landmarks.combined(sentences.vocabulary, self.coefficients))
-        return self.sigmoid(np.tanh(worst + self.bias))
+        word_scores = self.landmarks.combined(sentences.vocabulary, self.coefficients)
+        return self.sigmoid(sentences.evidence(word_scores, self.bias))
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _fit_svm(clean: np.ndarray, toxic: np.ndarray, landmarks: Landmarks, cost: float) -> tuple[np.ndarray, float]:
