@@ -97,8 +97,7 @@ def test_text_in_place_of_a_part_is_null_and_the_last_repeated_key_wins(spark, t
         '{"id":3,"name":"[odd]","main":{"deep":{"a":1,"a":2}},"weather":[]}',
     ]
     folder = write_tables(tmp_path, weather_polls=[poll(n, 0, body=body) for n, body in enumerate(bodies)])
-    as_text = json.dumps('{"deep":{"a":1,"a":2}}')
-    expected = [("1", None, None), ("2", '{"temp":2}', '[{"id":"2"}]'), ("3", as_text, "[]")]
+    expected = [("1", None, None), ("2", '{"temp":2}', '[{"id":"2"}]'), ("3", '{"deep":{"a":2}}', "[]")]
     assert_same_rows(queries.stg_weather_5min(spark, folder).select("id", "main", "weather"), expected)
 
 

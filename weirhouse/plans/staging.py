@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from weirhouse import tuning
 from weirhouse.functions import casts, times
 from weirhouse.functions.sql import aliased, identifier, literal
 from weirhouse.schemas import STATION_COLUMNS, UTILITY_MEASURES, Columns
@@ -159,7 +160,7 @@ def lab_result_columns(raw: RawRelation) -> dict[str, str]:
 
 
 def weather_5min(raw: RawRelation, state: str = STATE) -> str:
-    """Live observations, with the six nested parts of each document as parsed JSON."""
+    """Live observations, with the six nested parts of each document as parsed JSON. The last repeated key wins."""
     return raw.select(
         {
             **raw.typed(_pk="string"),
@@ -264,7 +265,8 @@ def publish(warehouse: Warehouse, view: str, **labels: str) -> DataFrame:
     """Create or replace a staging view and return its rows. Weather views take ``city`` and ``state`` labels."""
     source, model = ALL_MODELS[view]
     table = warehouse.raw(source)
-    warehouse.publish_view(view, model(RawRelation(table.name, table.columns()), **labels))
+    with tuning.for_views(warehouse.spark):
+        warehouse.publish_view(view, model(RawRelation(table.name, table.columns()), **labels))
     return warehouse.staged(view)
 
 
@@ -278,5 +280,6 @@ def publish_from_database(
     rows, raw, staged = source.read(split_by), identifier(f"{prefix}{view}_source"), identifier(prefix + view)
     rows.createOrReplaceTempView(raw)
     query = ALL_MODELS[view][1](RawRelation(raw, dict(rows.dtypes), row_number="xxhash64(*)"), **labels)
-    source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staged} AS {query}")
+    with tuning.for_views(source.spark):
+        source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staged} AS {query}")
     return source.spark.table(staged)

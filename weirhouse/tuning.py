@@ -63,6 +63,11 @@ def for_caching(spark: SparkSession) -> AbstractContextManager:
     return default_options(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"})
 
 
+def for_views(spark: SparkSession) -> AbstractContextManager:
+    """For creating a view, which keeps these options for all its readers: of a repeated JSON key, the last wins."""
+    return default_options(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def for_names_from_data(spark: SparkSession) -> AbstractContextManager:
     """For writing and reading tables whose columns are named by the data, and so may differ only in case."""
     return default_options(spark, {"spark.sql.caseSensitive": "true"})
