@@ -70,16 +70,20 @@ def build_all(warehouse: Warehouse, last_day: date | None = None) -> DataFrame:
     map_concurrently(warehouse.spark, lambda view: staging.publish(warehouse, view), staging.MODELS)
     rebuilds = [partial(marts.rebuild, warehouse, name) for name in marts.MARTS]
     map_concurrently(warehouse.spark, call, [*rebuilds, partial(rebuild_calendar, warehouse, last_day)])
-    return row_counts(warehouse)
+    return row_counts(warehouse, just_built=True)
 
 
-def row_counts(warehouse: Warehouse) -> DataFrame:
-    """One row per published relation: ``layer``, ``relation_name`` and ``row_count``."""
+def row_counts(warehouse: Warehouse, just_built: bool = False) -> DataFrame:
+    """One row per published relation: ``layer``, ``relation_name`` and ``row_count``.
+
+    If all marts were ``just_built``, a view that one of them stores is counted there instead of being evaluated again.
+    """
     published = {"staging": staging.MODELS, "marts": MART_NAMES}
+    sources = {(layer, name): f"{warehouse.schema(layer)}.{name}" for layer in published for name in published[layer]}
+    if just_built:
+        sources |= {("staging", view): sources["marts", mart] for view, mart in marts.stored_views().items()}
     counts = (
-        f"SELECT '{layer}' AS layer, '{name}' AS relation_name, count(*) AS row_count "
-        f"FROM {warehouse.schema(layer)}.{name}"
-        for layer, names in published.items()
-        for name in names
+        f"SELECT '{layer}' AS layer, '{name}' AS relation_name, count(*) AS row_count FROM {source}"
+        for (layer, name), source in sources.items()
     )
     return warehouse.spark.sql(" UNION ALL ".join(counts))
