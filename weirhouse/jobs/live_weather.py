@@ -48,6 +48,11 @@ def create_table(target: Table) -> None:
     target.create_if_absent(schemas.WEATHER_5MIN, "extracted_on")
 
 
+def reload_table(polls: DataFrame, target: Table) -> None:
+    """Replace the raw live weather table by all good polls, stored by day as the loads that follow expect it."""
+    target.replace(observations(polls), "extracted_on")
+
+
 def land_polls(
     postal_codes: DataFrame, service: WeatherService, folder: str, run_at: datetime | None = None
 ) -> PollRun:

@@ -8,12 +8,13 @@ from operator import call
 from pyspark.sql import DataFrame
 
 from weirhouse import schemas
+from weirhouse.jobs import live_weather
 from weirhouse.jobs.catalog import refresh_catalog
 from weirhouse.operators.execution import map_concurrently
 from weirhouse.plans import marts, staging
 from weirhouse.plans.calendar import calendar
 from weirhouse.sources.tables import read_table, table_path
-from weirhouse.sources.weather import observations, read_poll_log
+from weirhouse.sources.weather import read_poll_log
 from weirhouse.warehouse import Warehouse
 
 CALENDAR = "calendar"
@@ -30,7 +31,7 @@ def register_sources(warehouse: Warehouse, data_dir: str, views: Iterable[str] =
     residential = sorted(sources & {"single_family", "multi_family"})
 
     def load_live_weather() -> None:
-        warehouse.raw("weather_5min").replace(observations(read_poll_log(spark, data_dir)))
+        live_weather.reload_table(read_poll_log(spark, data_dir), warehouse.raw("weather_5min"))
 
     def load_residential_use() -> None:
         refresh_catalog(read_table(spark, data_dir, "catalog_responses"), warehouse, residential, schemas.RAW_TABLES)
@@ -70,17 +71,17 @@ def build_all(warehouse: Warehouse, last_day: date | None = None) -> DataFrame:
     map_concurrently(warehouse.spark, lambda view: staging.publish(warehouse, view), staging.MODELS)
     rebuilds = [partial(marts.rebuild, warehouse, name) for name in marts.MARTS]
     map_concurrently(warehouse.spark, call, [*rebuilds, partial(rebuild_calendar, warehouse, last_day)])
-    return row_counts(warehouse, just_built=True)
+    return row_counts(warehouse, up_to_date=True)
 
 
-def row_counts(warehouse: Warehouse, just_built: bool = False) -> DataFrame:
+def row_counts(warehouse: Warehouse, up_to_date: bool = False) -> DataFrame:
     """One row per published relation: ``layer``, ``relation_name`` and ``row_count``.
 
-    If all marts were ``just_built``, a view that one of them stores is counted there instead of being evaluated again.
+    If all marts are ``up_to_date``, a view that one of them stores is counted there instead of being evaluated again.
     """
     published = {"staging": staging.MODELS, "marts": MART_NAMES}
     sources = {(layer, name): f"{warehouse.schema(layer)}.{name}" for layer in published for name in published[layer]}
-    if just_built:
+    if up_to_date:
         sources |= {("staging", view): sources["marts", mart] for view, mart in marts.stored_views().items()}
     counts = (
         f"SELECT '{layer}' AS layer, '{name}' AS relation_name, count(*) AS row_count FROM {source}"

@@ -23,69 +23,64 @@ SCREENED = ("field_results",)
 """The datasets whose faulty records are quarantined. In the others, such a record fails the run."""
 
 _FILES_PER_LOAD = 5_000
-_BUILT_FROM = "weirhouse.built_from_rows"
 
 
 def refresh(warehouse: Warehouse, delivery_folder: str, day: date) -> DataFrame:
     """Bring a built warehouse up to ``day``. CSV files lie in subfolders named ``<dataset>`` or ``<any>=<dataset>``.
 
-    Each file is appended once, and exactly the marts whose raw tables gained rows are rebuilt. A run that stopped may
-    be repeated: rows carry the name of their file, and a mart keeps a note of its sources' size until it is rebuilt.
+    Each file is appended once. A mart is rebuilt if its raw table gained rows, now or through any load since the mart
+    was built. A run that stopped may therefore be repeated, as rows carry the name of their file.
     Returns each published relation with its ``row_count``, the ``rows_added`` to it and whether it was ``rebuilt``.
     """
     spark = warehouse.spark
     before = storage.materialize(build.row_counts(warehouse)).withColumnRenamed("row_count", "rows_before")
-    fed = [name for name in marts.MARTS if set(_sources(name)) & set(DATASETS)]
-    for name in fed:
-        if warehouse.mart(name).get_property(_BUILT_FROM) is None:
-            warehouse.mart(name).set_property(_BUILT_FROM, _source_rows(warehouse, name))
 
     folders = {name.rpartition("=")[2]: name for name in storage.subfolders(spark, delivery_folder)}
-    delivered = [dataset for dataset in DATASETS if dataset in folders]
+    delivered = {dataset: f"{delivery_folder}/{folders[dataset]}" for dataset in DATASETS if dataset in folders}
     hidden_files(spark, delivery_folder)
     with tuning.for_many_files(spark):
-        map_concurrently(spark, lambda name: _load(warehouse, name, f"{delivery_folder}/{folders[name]}"), delivered)
+        added = map_concurrently(spark, lambda dataset: _load(warehouse, dataset, delivered[dataset]), delivered)
 
-    stale = [name for name in fed if warehouse.mart(name).get_property(_BUILT_FROM) != _source_rows(warehouse, name)]
+    grown = {dataset for dataset, rows in zip(delivered, added) if rows}
+    fed = {name for name, mart in marts.MARTS.items() if grown.intersection(map(staging.source_of, mart.views))}
+    stale = sorted(fed | _behind_their_views(before))
     if warehouse.mart(build.CALENDAR).read().agg(F.max("calendar_date")).first()[0] != max(day, FIRST_DAY):
         stale.append(build.CALENDAR)
     map_concurrently(spark, partial(build.build_mart, warehouse, last_day=day), stale)
-    for name in fed:
-        warehouse.mart(name).set_property(_BUILT_FROM, None)
 
-    counts = build.row_counts(warehouse).join(before, ["layer", "relation_name"])
+    counts = build.row_counts(warehouse, up_to_date=True).join(before, ["layer", "relation_name"])
     changes = {"rows_added": F.expr("row_count - rows_before"), "rebuilt": F.col("relation_name").isin(stale)}
     return storage.materialize(counts.withColumns(changes).drop("rows_before"))
 
 
-def _sources(mart: str) -> list[str]:
-    return [staging.source_of(view) for view in marts.MARTS[mart].views]
+def _behind_their_views(counts: DataFrame) -> set[str]:
+    """The marts that store a view unchanged, but no longer have as many rows as it."""
+    rows = dict(counts.select("relation_name", "rows_before").collect())
+    return {mart for view, mart in marts.stored_views().items() if rows[view] != rows[mart]}
 
 
-def _source_rows(warehouse: Warehouse, mart: str) -> str:
-    return str(sum(warehouse.raw(source).read().count() for source in _sources(mart)))
-
-
-def _load(warehouse: Warehouse, dataset: str, folder: str) -> None:
-    """Append the files that the table ``<dataset>_deliveries`` does not list yet, some thousands at a time."""
+def _load(warehouse: Warehouse, dataset: str, folder: str) -> int:
+    """Append the files that ``<dataset>_deliveries`` does not list yet, thousands at a time, and count their rows."""
     spark, columns, target = warehouse.spark, RAW_TABLES[dataset], warehouse.raw(dataset)
     ledger = target.companion("deliveries")
     ledger.create_if_absent({"file_path": "string"})
     target.add_column_if_absent("file_name", "string")
     present = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    added = 0
     while (new := present.join(ledger.read(), "file_path", "left_anti").limit(_FILES_PER_LOAD).toArrow()).num_rows:
         files = CsvFiles.from_folder(spark, folder, only=new["file_path"].to_pylist())
         if dataset in SCREENED:
             origin = ["file_name", "record_no"]
             with screened(files, with_time_types(columns), target.columns(), origin) as (sound, faulty):
-                _append_unseen(sound.drop("record_no"), target)
+                added += _append_unseen(sound.drop("record_no"), target)
                 _append_unseen(faulty, target.companion("quarantine"))
         else:
-            _append_unseen(files.select(columns, keep=["file_name"]), target)
+            added += _append_unseen(files.select(columns, keep=["file_name"]), target)
         ledger.append(spark.createDataFrame(new).coalesce(1))
+    return added
 
 
-def _append_unseen(rows: DataFrame, target: Table) -> None:
+def _append_unseen(rows: DataFrame, target: Table) -> int:
     target.create_if_absent(dict(rows.dtypes))
     seen = broadcast_if_small(target.read().select("file_name").dropna().distinct())
-    target.append(rows.join(seen, "file_name", "left_anti"))
+    return target.append(rows.join(seen, "file_name", "left_anti"))
