@@ -112,6 +112,18 @@ def test_large_and_compressed_files_load_from_any_file_system(warehouse, tmp_pat
     assert tuples(warehouse.raw("gauges").read().where("gauge_id = 2")) == [(2, None, "two\nlines")]
 
 
+def test_chosen_files_are_read_without_listing_the_others(spark, tmp_path):
+    chosen = ["a b+c%20.csv", "[ab]{c,d}.csv", "a*.csv", "año?.csv"]
+    for number, name in enumerate([*chosen, "ac.csv", "años.csv"]):
+        (tmp_path / name).write_text(f"gauge_id\n{number}\n")
+    paths = dict(tuples(CsvFiles.from_folder(spark, str(tmp_path)).files.select("file_name", "file_path")))
+    names = [f"file:{tmp_path / name}" for name in chosen]
+    files = CsvFiles.from_folder(spark, str(tmp_path), only=[paths[name] for name in names])
+    records = files.select({"gauge_id": "bigint"}, keep=["file_name"])
+    assert_same_rows(records, [(name, number) for number, name in enumerate(names)])
+    assert len(records.inputFiles()) == len(chosen)
+
+
 def test_a_field_may_be_very_long(spark, tmp_path):
     note = 'one "quoted" line,\n' * 50_000
     quoted = note.replace('"', '""')

@@ -136,6 +136,26 @@ def test_a_daily_run_that_was_stopped_appends_nothing_twice(warehouse, tmp_path)
     assert tuples(rerun.where("rebuilt")) == [("marts", "water_quality_lab_results", 1, 1, True)]
 
 
+def test_many_batches_search_the_stored_rows_once_and_resume_after_a_stop(warehouse, tmp_path, monkeypatch):
+    day, delivery = date(2010, 1, 1), tmp_path / "in" / "field_results"
+    build.register_sources(warehouse, write_tables(tmp_path / "sources"))
+    build.build_all(warehouse, day)
+    delivery.mkdir(parents=True)
+    for number in range(12):
+        (delivery / f"visit {number}.csv").write_text(f"station_id,fdr_result\n{number},7.4\n{number},high\n")
+    monkeypatch.setattr(refresh, "_FILES_PER_LOAD", 4)
+    with stop_at(Table, "append", call=2, afterwards=True):
+        refresh.refresh(warehouse, str(delivery.parent), day)
+
+    raw, read, searched = warehouse.raw("field_results"), Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: searched.append(table.name) or read(table))
+    refresh.refresh(warehouse, str(delivery.parent), day)
+    assert searched.count(raw.name) == searched.count(raw.companion("deliveries").name) == 1
+    for table in (raw, raw.companion("quarantine")):
+        assert_same_rows(table.read().selectExpr("int(station_id)"), [(number,) for number in range(12)])
+    assert raw.companion("deliveries").read().count() == 12
+
+
 def test_staged_observations_equal_their_documents(spark, warehouse, small_dir):
     nested = {"coordinates": "coord", **{name: name for name in ("weather", "main", "wind", "clouds", "sys")}}
     as_text = {"city_name": "name", **{name: name for name in ("id", "timezone", "base", "visibility", "dt")}}

@@ -90,6 +90,21 @@ def test_attaching_again_reads_the_new_source_and_no_load_writes_there(spark, ta
     assert copied < set(table.read().inputFiles())
 
 
+def test_appending_to_an_attached_folder_does_not_copy_it(spark, table, tmp_path):
+    source = str(tmp_path / "100% their rows")
+    spark.range(2).write.parquet(source)
+    table.attach(source)
+    table.add_column_if_absent("note", "string")
+    table.append(spark.sql("SELECT 'new' AS note, 2L AS id"))
+    assert_same_rows(table.read(), [(0, None), (1, None), (2, "new")])
+    assert set(spark.read.parquet(source).inputFiles()) < set(table.read().inputFiles())
+    assert table.columns() == {"id": "bigint", "note": "string"} and not table.superseded_folders()
+
+    table.replace(table.read().where("id > 0"))
+    assert_same_rows(table.read(), [(1, None), (2, "new")])
+    assert spark.read.parquet(source).count() == 2
+
+
 def test_a_table_discards_only_old_folders_that_it_wrote_itself(spark, warehouse, table):
     warehouse.raw("readings").replace(spark.range(1))
     for rows in (2, 3, 4):

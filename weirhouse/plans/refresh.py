@@ -1,7 +1,10 @@
 """The daily run: load the files that were delivered since the last one, and rebuild only what they affect."""
 
+import math
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from weirhouse.plans.calendar import FIRST_DAY
 from weirhouse.quality.uploads import screened, with_time_types
 from weirhouse.schemas import RAW_TABLES
 from weirhouse.sinks.table import Table
-from weirhouse.sources.csv import CsvFiles
+from weirhouse.sources.csv import FILE_NAME, CsvFiles
 from weirhouse.warehouse import Warehouse
 
 DATASETS = ("stations", "lab_results", "field_results", "period_of_record", "weather_history")
@@ -33,12 +36,12 @@ def refresh(warehouse: Warehouse, delivery_folder: str, day: date) -> DataFrame:
     Returns each published relation with its ``row_count``, the ``rows_added`` to it and whether it was ``rebuilt``.
     """
     spark = warehouse.spark
-    before = storage.materialize(build.row_counts(warehouse)).withColumnRenamed("row_count", "rows_before")
+    surveys = partial(storage.materialize, build.row_counts(warehouse)), partial(hidden_files, spark, delivery_folder)
+    before = map_concurrently(spark, call, surveys)[0].withColumnRenamed("row_count", "rows_before")
 
     folders = {name.rpartition("=")[2]: name for name in storage.subfolders(spark, delivery_folder)}
     delivered = {dataset: f"{delivery_folder}/{folders[dataset]}" for dataset in DATASETS if dataset in folders}
-    hidden_files(spark, delivery_folder)
-    with tuning.for_many_files(spark):
+    with tuning.for_compressed_files(spark), tuning.for_many_files(spark):
         added = map_concurrently(spark, lambda dataset: _load(warehouse, dataset, delivered[dataset]), delivered)
 
     grown = {dataset for dataset, rows in zip(delivered, added) if rows}
@@ -60,27 +63,50 @@ def _behind_their_views(counts: DataFrame) -> set[str]:
 
 
 def _load(warehouse: Warehouse, dataset: str, folder: str) -> int:
-    """Append the files that ``<dataset>_deliveries`` does not list yet, thousands at a time, and count their rows."""
+    """Append the files that ``<dataset>_deliveries`` does not list yet, thousands at a time, and count their rows.
+
+    The folder, the ledger and the stored rows are each looked at once, so a batch costs only what its own files do.
+    """
     spark, columns, target = warehouse.spark, RAW_TABLES[dataset], warehouse.raw(dataset)
-    ledger = target.companion("deliveries")
+    ledger, quarantine = target.companion("deliveries"), target.companion("quarantine")
     ledger.create_if_absent({"file_path": "string"})
     target.add_column_if_absent("file_name", "string")
     present = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    pending = storage.materialize(present.join(ledger.read(), "file_path", "left_anti"))
+    if pending.isEmpty():
+        return 0
+
+    loaded, quarantined = _stored_files(pending, target), _stored_files(pending, quarantine)
     added = 0
-    while (new := present.join(ledger.read(), "file_path", "left_anti").limit(_FILES_PER_LOAD).toArrow()).num_rows:
-        files = CsvFiles.from_folder(spark, folder, only=new["file_path"].to_pylist())
+    for batch in _batches(pending):
+        files = CsvFiles.from_folder(spark, folder, only=batch.toArrow()["file_path"].to_pylist())
         if dataset in SCREENED:
             origin = ["file_name", "record_no"]
             with screened(files, with_time_types(columns), target.columns(), origin) as (sound, faulty):
-                added += _append_unseen(sound.drop("record_no"), target)
-                _append_unseen(faulty, target.companion("quarantine"))
+                added += target.append(sound.drop("record_no").join(loaded, "file_name", "left_anti"))
+                quarantine.append(faulty.join(quarantined, "file_name", "left_anti"))
         else:
-            added += _append_unseen(files.select(columns, keep=["file_name"]), target)
-        ledger.append(spark.createDataFrame(new).coalesce(1))
+            added += target.append(files.select(columns, keep=["file_name"]).join(loaded, "file_name", "left_anti"))
+        ledger.append(batch.coalesce(1))
     return added
 
 
-def _append_unseen(rows: DataFrame, target: Table) -> int:
-    target.create_if_absent(dict(rows.dtypes))
-    seen = broadcast_if_small(target.read().select("file_name").dropna().distinct())
-    return target.append(rows.join(seen, "file_name", "left_anti"))
+def _batches(pending: DataFrame) -> Iterator[DataFrame]:
+    """Deal the files out by hash into batches of even size, each stored in a folder of its own."""
+    spark, count = pending.sparkSession, math.ceil(pending.count() / _FILES_PER_LOAD)
+    if count == 1:
+        yield pending
+        return
+    folder = storage.scratch_folder(spark, "batches")
+    dealt = pending.withColumn("batch", F.pmod(F.xxhash64("file_path"), F.lit(count)))
+    dealt.repartition("batch").write.parquet(folder, partitionBy="batch")
+    for batch in storage.subfolders(spark, folder):
+        yield spark.read.schema(pending.schema).parquet(f"{folder}/{batch}")
+
+
+def _stored_files(pending: DataFrame, table: Table) -> DataFrame:
+    """The ``file_name`` of each pending file whose rows a run that stopped has already put into the table."""
+    names = pending.selectExpr(FILE_NAME)
+    if not table.exists():
+        return names.limit(0)
+    return broadcast_if_small(table.read().select("file_name").dropna().distinct().join(names, "file_name", "semi"))

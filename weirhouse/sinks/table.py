@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED = "# Partition Information"
 _ATTACHED = "weirhouse.attached"
+# The partition column that keeps appended rows apart from attached ones.
+_ORIGIN = "_weirhouse_origin"
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,11 @@ class Table:
     def read(self) -> DataFrame:
         """The rows stored now, including those that a stream or another session has added."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(_ORIGIN)
 
     def columns(self) -> Columns:
         """The stored column names and types."""
-        return dict(self.spark.table(self.name).dtypes)
+        return {name: kind for name, kind in self.spark.table(self.name).dtypes if name != _ORIGIN}
 
     def create_if_absent(self, columns: Columns, partition_by: str | None = None) -> None:
         """Create the table empty. An existing table is left as it is."""
@@ -60,7 +62,7 @@ class Table:
     def attach(self, path: str) -> None:
         """Make existing Parquet data this table's rows, in place of any that it had, without copying the data.
 
-        Nothing is ever written there: the first append copies the rows into the table's own folder.
+        Nothing is ever written there: appended rows go into the table's own folder.
         """
         location = storage.qualified(self.spark, path)
         columns = dict(self.spark.read.parquet(location).dtypes)
@@ -89,10 +91,12 @@ class Table:
         """Add ``rows`` by column name without touching stored files, and return how many there were."""
         self.create_if_absent(dict(rows.dtypes))
         if self.get_property(_ATTACHED):
-            self.replace(self.read())
-        written = Observation()
+            self._open_for_appends()
+        written, rows = Observation(), self.aligned(rows)
+        if _ORIGIN in self.spark.table(self.name).columns:
+            rows = rows.withColumn(_ORIGIN, F.lit("appended"))
         with tuning.for_writing(rows.sparkSession):
-            self.aligned(rows).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
+            rows.observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         added = written.get["rows"]
         log.info("Appended %d rows to %s", added, self.name)
@@ -179,6 +183,23 @@ class Table:
         else:
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
 
+    def _open_for_appends(self) -> None:
+        """Give an attached table a folder of its own, and keep the attached folder as one partition of it.
+
+        The new table is complete before it takes over the name, which is absent for that moment. A partition can
+        only be a flat folder, so a single file or a tree of folders is copied instead.
+        """
+        details = self._details()
+        if not storage.is_flat_folder(self.spark, details["Location"]):
+            self.replace(self.read())
+            return
+        opened = Table(self.spark, self.companion(storage.new_run_id()).name, self.folder)
+        opened.create_if_absent({**self.columns(), _ORIGIN: "string"}, _ORIGIN)
+        partition = f"PARTITION ({_ORIGIN} = 'attached') LOCATION {literal(details['Location'])}"
+        self.spark.sql(f"ALTER TABLE {opened.name} ADD {partition}")
+        self._drop(details)
+        self.spark.sql(f"ALTER TABLE {opened.name} RENAME TO {self.name}")
+
     def _new_version(self) -> str:
         self._own_versions.append(f"{self.folder}/v{storage.new_run_id()}")
         return self._own_versions[-1]

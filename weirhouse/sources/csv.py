@@ -7,9 +7,11 @@ Commas divide fields and LF or CRLF ends a record, except inside double quotes,
 A leading byte-order mark and empty lines are not data. Spaces, backslashes and text after a closing quote are kept.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ _OPENS_WITH_CRLF = literal(r"\A\ufeff?\n?\r\n")
 _COLLIDES = "(size(array_distinct(names)) < size(names))"
 # Quoted names may hold line breaks, so a header is sought in this many lines. One that is still open then fails.
 _HEADER_LINES = 8
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+FILE_NAME = "url_decode(replace(file_path, '+', '%2B')) AS file_name"
+"""SQL for the name that records carry, from the ``file_path`` that Spark gives as a URL."""
 
 
 def split_records(content: str) -> str:
@@ -81,21 +87,19 @@ class CsvFiles:
         """Read all files under a folder, plain or compressed, or ``only`` those with the given ``_metadata.file_path``.
 
         ``file_name`` is the full path. One task reads each file, unless ``multi_line`` is turned off to promise that
-        no field holds a line break. Text that is not UTF-8 fails.
+        no field holds a line break. Text that is not UTF-8 fails. With ``only``, the folder is not even listed.
         """
+        paths = folder if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)) for path in only]
 
         def scan(reader: DataFrameReader) -> DataFrame:
-            rows = reader.option("recursiveFileLookup", True).load(folder)
-            if only is not None:
-                rows = rows.where(f"_metadata.file_path IN ({literals(only)})")
+            rows = reader.option("recursiveFileLookup", True).load(paths)
             return rows.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS block")
 
         lines = scan(spark.read.format("text").option("lineSep", "\n"))
         named = with_parsed(_first_lines(lines), names=_names("content", clean_names))
-        file_name = "url_decode(replace(file_path, '+', '%2B')) AS file_name"
         # Spark takes an empty CRLF line before the header for the header, which then comes as a record.
         late_header = f"IF(content RLIKE {_OPENS_WITH_CRLF}, {_header('content')}, NULL) AS late_header"
-        files = broadcast_if_small(named.selectExpr("file_path", file_name, "names", late_header))
+        files = broadcast_if_small(named.selectExpr("file_path", FILE_NAME, "names", late_header))
         width = (files.agg(F.max(F.size("names"))).first()[0] or 0) + 1
         expand = partial(_join_records, scan(_record_reader(spark, width, multi_line)), width)
         return cls(files, expand, lambda: len(only) if only else storage.input_file_count(lines))
